@@ -73,6 +73,10 @@ class FavoritesStore:
         """The favorite genres as of now."""
         return self.table.read().where(F.col("genre_rank") <= FAVORITE_RANKS)
 
+    def favorites_after(self, delivery: str) -> DataFrame:
+        """The favorite genres of a delivery's users, as that delivery left them."""
+        return self.table.delivered(delivery).where(F.col("genre_rank") <= FAVORITE_RANKS)
+
 
 class CurrentRatingsStore:
     """Each user's latest rating of each movie."""

@@ -1,18 +1,22 @@
 """The start-up job: from four CSV inputs to the derived tables that the commands query."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import side_by_side
 from reeltally.functions.ratings import is_user
 from reeltally.operators.catalog import movie_reviews, movie_stats
 from reeltally.operators.taste import favorite_genres, user_genre_counts
 from reeltally.sources.dataset import CsvDataset
+from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import write_table
 from reeltally.sources.versions import VersionedFolder
 
+DERIVED_TABLES = ("movie_reviews", "movie_stats", "user_genre_counts", "favorite_genres")
+
 
 def build_derived_tables(
     spark: SparkSession, input_folder: str, output_folder: str, **csv_options: bool
@@ -23,22 +27,37 @@ def build_derived_tables(
     last version in service and can simply be started again.
     """
     data = CsvDataset(spark, input_folder, **csv_options)
-    tables = {
-        "movies": data.movies,
-        "ratings": data.ratings,
+    # Every table needs these two, and parsing CSV costs more than any of them, so it is done once.
+    movies, ratings = side_by_side(
+        spark, [lambda: materialize(data.movies), lambda: materialize(data.ratings)]
+    )
+    with VersionedFolder(spark, output_folder).commit("tables") as path:
+
+        def publish(name: str, frame: DataFrame) -> DataFrame:
+            return write_table(frame, f"{path}/{name}")
+
+        from_inputs = {
+            "movie_reviews": movie_reviews(movies, ratings),
+            "movie_stats": movie_stats(movies, ratings),
+            "user_genre_counts": user_genre_counts(movies, ratings),
+        }
+        written = side_by_side(spark, [partial(publish, *table) for table in from_inputs.items()])
+        derived = dict(zip(from_inputs, written))
+        favorites = publish("favorite_genres", favorite_genres(derived["user_genre_counts"]))
+    return {
+        "movies": movies,
+        "ratings": ratings,
         "movie_tags": data.movie_tags,
         "movie_links": data.movie_links,
+        **derived,
+        "favorite_genres": favorites,
     }
-    with VersionedFolder(spark, output_folder).commit("tables") as path:
 
-        def publish(name: str, frame: DataFrame) -> None:
-            tables[name] = write_table(frame, f"{path}/{name}")
 
-        publish("movie_reviews", movie_reviews(data.movies, data.ratings))
-        publish("movie_stats", movie_stats(data.movies, data.ratings))
-        publish("user_genre_counts", user_genre_counts(data.movies, data.ratings))
-        publish("favorite_genres", favorite_genres(tables["user_genre_counts"]))
-    return tables
+def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The derived tables of the newest complete version, by name."""
+    path = VersionedFolder(spark, folder).require_latest().path
+    return {name: spark.read.parquet(f"{path}/{name}") for name in DERIVED_TABLES}
 
 
 def _describe(name: str, table: DataFrame) -> DataFrame:

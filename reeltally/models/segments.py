@@ -6,17 +6,17 @@ weighted by their number of users, and only the final assignment visits each use
 
 import json
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import side_by_side
 from reeltally.models import lloyd
 from reeltally.models.vectors import NOT_A_FAVORITE, TasteVectors
 from reeltally.operators.skew import spread
@@ -81,8 +81,9 @@ def _seeded_centers(points: DataFrame, scale: np.ndarray, k: int, seed: int) ->
         return np.empty((0, len(scale)))
     scaled = F.zip_with("cells", F.lit(scale), lambda cell, factor: cell * factor)
     features = points.select(array_to_vector(scaled).alias("features"), "users")
-    model = KMeans(k=k, seed=seed, maxIter=ITERATIONS, weightCol="users").fit(features)
-    return np.array(model.clusterCenters())
+    # The block solver, which Spark would choose, fails if it finds fewer than k starting points.
+    kmeans = KMeans(k=k, seed=seed, maxIter=ITERATIONS, weightCol="users", solver="row")
+    return np.array(kmeans.fit(features).clusterCenters())
 
 
 def fit_segments(
@@ -112,16 +113,15 @@ def choose_segment_count(
 ) -> DataFrame:
     """Fit each candidate ``k`` side by side, and mark the one with the best silhouette as chosen."""
     spark = vectors.frame.sparkSession
-    with weighted_points(vectors) as points, ThreadPoolExecutor(len(candidates)) as pool:
 
-        @inheritable_thread_target(spark)
-        def trial(k: int) -> tuple:
-            centers = _seeded_centers(points, np.ones(len(vectors.genres)), k, seed)
-            sizes, cost, silhouette = lloyd.quality(points, centers)
-            extremes = int(min(sizes, default=0)), int(max(sizes, default=0))
-            return k, int(sizes.sum()), len(sizes), *extremes, cost, silhouette
+    def trial(points: DataFrame, k: int) -> tuple:
+        centers = _seeded_centers(points, np.ones(len(vectors.genres)), k, seed)
+        sizes, cost, silhouette = lloyd.quality(points, centers)
+        extremes = int(min(sizes, default=0)), int(max(sizes, default=0))
+        return k, int(sizes.sum()), len(sizes), *extremes, cost, silhouette
 
-        trials = list(pool.map(trial, sorted(candidates)))
+    with weighted_points(vectors) as points:
+        trials = side_by_side(spark, [partial(trial, points, k) for k in sorted(candidates)])
     best = max(trials, key=lambda row: -np.inf if row[-1] is None else row[-1])
     return literal_frame(spark, [(*row, row is best) for row in trials], _TRIAL_SCHEMA)
 

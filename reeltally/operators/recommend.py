@@ -7,6 +7,7 @@ users to movies is then an equi-join on that name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import side_by_side
 from reeltally.functions.catalog import GENRE_SEPARATOR, distinct_genres, join_genres
 from reeltally.operators.catalog import movie_stats, with_score
 from reeltally.operators.ordering import number_rows
@@ -31,7 +32,8 @@ def cohorts(counts: DataFrame, n_genres: int = LEADING_GENRES, by: str = "user_i
     """
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("watch_count"), "genre")))["genre"]
     shelf = F.when(F.count("*") >= n_genres, join_genres(F.slice(ranked, 1, n_genres)))
-    return counts.groupBy(by).agg(F.count("*").alias("genre_count"), shelf.alias("shelf"))
+    per_reader = counts.repartition(by).groupBy(by)
+    return per_reader.agg(F.count("*").alias("genre_count"), shelf.alias("shelf"))
 
 
 def _readers(counts: DataFrame, n_genres: int, by: str = "user_id") -> DataFrame:
@@ -56,10 +58,13 @@ def shelf_entries(movies: DataFrame, n_genres: int = LEADING_GENRES) -> DataFram
     return entries.select(F.concat_ws(GENRE_SEPARATOR, *chosen).alias("shelf"), *movies.columns)
 
 
-def _ranked_shelves(movies: DataFrame, ratings: DataFrame, n_genres: int) -> DataFrame:
-    entries = shelf_entries(with_score(movie_stats(movies, ratings)), n_genres)
-    return build_shelves(
-        entries.select("shelf", "movie_id", "avg_rating", "watches", "score"), best_first()
+def _store_readers_and_shelves(
+    readers: DataFrame, stats: DataFrame, n_genres: int
+) -> list[DataFrame]:
+    entries = shelf_entries(with_score(stats), n_genres).drop("title", "genres", "year")
+    return side_by_side(
+        stats.sparkSession,
+        [lambda: materialize(readers), lambda: build_shelves(entries, best_first())],
     )
 
 
@@ -92,8 +97,11 @@ def recommend_all(
 ) -> DataFrame:
     """The first ``top_n`` rows of ``recommend`` for everybody, or for a frame of ``users``."""
     theirs = ratings if users is None else rows_of_users(ratings, users)
-    readers = materialize(_readers(user_genre_counts(movies, theirs), n_genres))
-    lists = first_unwatched(readers, _ranked_shelves(movies, ratings, n_genres), ratings, top_n)
+    counts = user_genre_counts(movies, theirs)
+    readers, shelves = _store_readers_and_shelves(
+        _readers(counts, n_genres), movie_stats(movies, ratings), n_genres
+    )
+    lists = first_unwatched(readers, shelves, ratings, top_n)
     return lists.select("user_id", "position", "movie_id", "avg_rating", "watches", "score")
 
 
@@ -105,10 +113,11 @@ def recommend_for_groups(
     n_genres: int = LEADING_GENRES,
 ) -> DataFrame:
     """For each group, the best movies of its pooled leading genres that no member has watched."""
-    shelves = _ranked_shelves(movies, ratings, n_genres)
     theirs = rows_of_users(ratings, groups)
     pooled = group_genre_counts(user_genre_counts(movies, theirs), groups)
-    readers = materialize(_readers(pooled, n_genres, by="group_id"))
+    readers, shelves = _store_readers_and_shelves(
+        _readers(pooled, n_genres, by="group_id"), movie_stats(movies, ratings), n_genres
+    )
     # Histories are folded into bits per member first, so a user who is in many groups hands each of
     # them a few words of one shelf rather than a list of movies.
     history = theirs.select("user_id", "movie_id").distinct()

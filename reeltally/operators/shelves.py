@@ -6,7 +6,9 @@ seen slots are folded into 64-bit words and the first free slots are read off th
 work is proportional to the history and the result, however long the shelf is.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.ordering import Order, number_rows, top_per_group
@@ -20,42 +22,59 @@ def build_shelves(entries: DataFrame, order: Order) -> DataFrame:
     return number_rows(entries, order, ["shelf"], "slot")
 
 
+def _only(bit: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+
+
+def _below(bit: Column) -> Column:
+    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit))
+
+
 def slot_bit(slot: Column) -> list[Column]:
     """A slot as the number of its ``word`` and its bit, ``taken``, within that word."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % _WORD).cast("int"))
-    return [F.floor(slot / _WORD).alias("word"), bit.alias("taken")]
+    return [F.floor(slot / _WORD).alias("word"), _only(slot % _WORD).alias("taken")]
 
 
-def first_unseen(
-    readers: DataFrame, shelves: DataFrame, seen: DataFrame, reader: str, top_n: int
-) -> DataFrame:
-    """For each (reader, shelf), the first ``top_n`` rows of the shelf not marked in ``seen``.
+def _open_words(marks: DataFrame, key: list[str], top_n: int) -> DataFrame:
+    """The words that hold each reader's first free slots, with the ``free_before`` each.
 
-    ``seen`` has the columns reader, shelf and those of ``slot_bit``; its rows may repeat or have
-    several bits set. The result has the reader, ``position`` from 1 and the columns of ``shelves``.
+    A wanted slot follows a marked one by at most ``top_n``, so words out of that reach are skipped.
     """
-    key = [reader, "shelf"]
-    # A wanted slot follows the start of the shelf, or a seen slot, by at most top_n. So only the
-    # words within that reach are looked at, and the unused slot 0 stands for the start.
-    marks = readers.select(*key, *slot_bit(F.lit(0))).unionByName(seen)
     near_the_end = F.shiftrightunsigned("taken", max(_WORD - top_n, 0)) != 0
-    reach = F.when(near_the_end, (top_n + _WORD - 1) // _WORD).otherwise(0)
+    reach = F.when(near_the_end, math.ceil(top_n / _WORD)).otherwise(0)
+    free = _WORD - F.bit_count("taken")
     words = (
         marks.withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
         .groupBy(*key, (F.col("word") + F.col("ahead")).alias("word"))
         .agg(F.bit_or(F.when(F.col("ahead") == 0, F.col("taken")).otherwise(0)).alias("taken"))
-        .where(F.bit_count("taken") < _WORD)
+        .where(free > 0)
     )
+    free_so_far = F.sum(free).over(Window.partitionBy(*key).orderBy("word"))
+    return (
+        top_per_group(words, ["word"], key, top_n)
+        .select(*key, "word", "taken", (free_so_far - free).alias("free_before"))
+        .where(F.col("free_before") < top_n)
+    )
+
+
+def first_unseen(
+    readers: DataFrame, shelves: DataFrame, seen: DataFrame, reader: str, top_n: int
+) -> DataFrame:
+    """For each (reader, shelf), the first ``top_n`` rows of the shelf not marked in ``seen``.
 
-    bits = F.sequence(F.lit(0), F.least(F.bit_count("taken") + top_n, F.lit(_WORD)) - 1)
-    free_bits = F.filter(bits, lambda bit: F.bit_get("taken", bit) == 0)
-    free_slots = F.transform(free_bits, lambda bit: F.col("word") * _WORD + bit)
+    ``seen`` has the columns reader, shelf and those of ``slot_bit``; its rows may repeat or have
+    several bits set. The result has the reader, ``position`` from 1 and the columns of ``shelves``.
+    """
+    key = [reader, "shelf"]
+    start_of_shelf = readers.select(*key, *slot_bit(F.lit(0)))
+    bit, taken = F.col("bit"), F.col("taken")
+    last_bit = F.least(F.bit_count(taken) + top_n, F.lit(_WORD)) - 1
+    position = F.col("free_before") + 1 + bit - F.bit_count(taken.bitwiseAND(_below(bit)))
     picks = (
-        top_per_group(words, ["word"], key, top_n)
-        .groupBy(*key)
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list(free_slots))), 1, top_n).alias("slots"))
-        .select(*key, F.posexplode("slots").alias("position", "slot"))
-        .withColumn("position", F.col("position") + 1)
+        _open_words(start_of_shelf.unionByName(seen), key, top_n)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), last_bit)))
+        .where((F.bit_get(taken, bit) == 0) & (position <= top_n))
+        .withColumns({"position": position.cast("int"), "slot": F.col("word") * _WORD + bit})
     )
     return skew_join(picks, shelves, ["shelf", "slot"]).select(reader, "position", *shelves.columns)
 

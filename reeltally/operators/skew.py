@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _ROUTE = "_route"
 _COPIES_PER_CHUNK = 10_000
@@ -17,13 +18,17 @@ def skew_join(
     Spark broadcasts a side that it finds to be under its size threshold. Beyond that, adaptive
     execution splits oversized partitions, but only if both sides are shuffled for this very join
     and no later step relies on the join's partitioning. A neighbouring aggregate or join on the
-    same key silently rules the split out. Joining on a hash of the key as well gives the join a
-    partitioning of its own, so the split is always possible. The result is that of a plain join.
+    same key silently rules the split out. Joining on a value derived from the key gives the join a
+    partitioning of its own, so the split is always possible. The rows are those of a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
-    routed_left, routed_right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)
-    return routed_left.join(routed_right, [*keys, _ROUTE], how).drop(_ROUTE)
+    if len(keys) == 1 and isinstance(left.schema[keys[0]].dataType, IntegralType):
+        # The complement alone identifies the key, and Spark joins fastest on a single integer.
+        route, joined_on, redundant = F.bitwise_not(keys[0]), [_ROUTE], keys
+    else:
+        route, joined_on, redundant = F.hash(*keys), [*keys, _ROUTE], []
+    routed = right.withColumn(_ROUTE, route).drop(*redundant)
+    return left.withColumn(_ROUTE, route).join(routed, joined_on, how).drop(_ROUTE)
 
 
 def task_count(spark: SparkSession) -> int:

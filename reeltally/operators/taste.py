@@ -1,6 +1,8 @@
 """Genre preferences of users and groups.
 
-Every window here runs over counts, so it sees one row per genre however active a user is.
+Every window here runs over counts, so it sees one row per genre however active a user is. Groups
+that small gain nothing from the sort with which Spark trims them ahead of the window's shuffle, and
+repartitioning by hand leaves that sort out.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,7 +32,7 @@ def user_genre_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def rank_genres(counts: DataFrame, by: str = "user_id") -> DataFrame:
     """Add ``genre_rank``, most watched first. Ties share a rank and leave gaps: 1, 1, 3."""
     most_watched = Window.partitionBy(by).orderBy(F.desc("watch_count"))
-    return counts.withColumn("genre_rank", F.rank().over(most_watched))
+    return counts.repartition(by).withColumn("genre_rank", F.rank().over(most_watched))
 
 
 def favorite_genres(
@@ -42,7 +44,8 @@ def favorite_genres(
 
 def top_genres(counts: DataFrame, n: int = LEADING_GENRES) -> DataFrame:
     """Each user's first ``n`` genres and never more. Ties go to the first name by code point."""
-    leading = top_per_group(counts, [F.desc("watch_count"), "genre"], ["user_id"], n)
+    most_watched = [F.desc("watch_count"), "genre"]
+    leading = top_per_group(counts.repartition("user_id"), most_watched, ["user_id"], n)
     return leading.select("user_id", "position", "genre", "watch_count")
 
 

@@ -1,10 +1,11 @@
 """Queries about the catalog: statistics, searches, sorting and paging."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import side_by_side
 from reeltally.operators import catalog, ordering, search
 from reeltally.plans.inputs import Inputs
 from reeltally.sources.scratch import materialize
@@ -74,7 +75,8 @@ def sort_movie_stats(
         rows = ordering.number_rows(stats, order)
         return rows.select(F.lit(name).alias("ordering"), "row_no", *stats.columns)
 
-    return reduce(DataFrame.union, map(numbered, orderings))
+    lists = side_by_side(spark, [partial(numbered, name) for name in orderings])
+    return reduce(DataFrame.union, lists)
 
 
 def page_search_results(

@@ -46,9 +46,10 @@ FROM {_full_lists("ratings")} WHERE position <= 10
 # Each group stands in as a user. Its number does, rather than its id, which need not be above 0.
 RECOMMEND_FOR_GROUPS_SQL = f"""
 WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY group_id) AS number FROM {MEMBERS}),
-pooled AS (SELECT number AS user_id, movie_id FROM numbered JOIN {WATCHES} USING (user_id))
+pooled AS (SELECT number AS user_id, movie_id, rating FROM numbered JOIN {WATCHES} USING (user_id))
 SELECT group_id, position, movie_id, score
-FROM {_full_lists("pooled")} JOIN (SELECT DISTINCT group_id, number FROM numbered) ON user_id = number
+FROM {_full_lists("pooled")}
+JOIN (SELECT DISTINCT group_id, number FROM numbered) ON user_id = number
 WHERE position <= 10
 """
 

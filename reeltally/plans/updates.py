@@ -51,5 +51,4 @@ def refresh_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     store.rebuild(data.movies, data.ratings)
     before = rows_of_users(store.favorites(), data.rating_updates)
     store.add(data.movies, data.rating_updates, _DELIVERY)
-    after = rows_of_users(store.favorites(), data.rating_updates)
-    return incremental.favorite_changes(before, after)
+    return incremental.favorite_changes(before, store.favorites_after(_DELIVERY))

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reeltally.concurrency import side_by_side
 from reeltally.sources import csv_files, filesystem, schemas
 from reeltally.sources.tables import read_table
 
@@ -100,10 +101,14 @@ class CsvDataset:
 
 def export_csv_dataset(data: Dataset | CsvDataset, folder: str) -> None:
     """Write the four base tables, unchanged, in the layout that ``CsvDataset`` reads."""
-    for table, layout in (
-        (data.movies, schemas.MOVIES_CSV),
-        (data.ratings, schemas.RATINGS_CSV),
-        (data.movie_tags, schemas.TAGS_CSV),
-        (data.movie_links, schemas.LINKS_CSV),
-    ):
+
+    def export(table: DataFrame, layout: schemas.CsvLayout) -> None:
         csv_files.write_csv(table.toDF(*layout.file_schema.names), f"{folder}/{layout.file_name}")
+
+    exports = [
+        lambda: export(data.movies, schemas.MOVIES_CSV),
+        lambda: export(data.ratings, schemas.RATINGS_CSV),
+        lambda: export(data.movie_tags, schemas.TAGS_CSV),
+        lambda: export(data.movie_links, schemas.LINKS_CSV),
+    ]
+    side_by_side(data.movies.sparkSession, exports)

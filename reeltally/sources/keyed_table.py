@@ -59,6 +59,10 @@ class KeyedTable:
         """Whether a delivery of this name has been stored."""
         return self._folder.find(self._label(delivery)) is not None
 
+    def delivered(self, delivery: str) -> DataFrame:
+        """The rows that were stored under this name."""
+        return self._scan(self._folder.find(self._label(delivery)))
+
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Store a delivery with one row per key, unless its name has been stored before."""
         if self.has(delivery):

@@ -11,7 +11,7 @@ from reeltally.operators.catalog import rating_totals, stats_from_totals, with_s
 from reeltally.operators.watches import latest_ratings
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import LONG, RATINGS, schema_of
-from reeltally.streaming.job import StreamJob, batch_name, discard
+from reeltally.streaming.job import StreamJob, batch_name, computed
 
 
 class LiveMovieStats(StreamJob):
@@ -34,9 +34,7 @@ class LiveMovieStats(StreamJob):
         return stats.select("movie_id", "avg_rating", "watches", "score")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        if self._totals.has(batch_name(batch_id)):
-            discard(changed)
-        else:
+        with computed(changed):
             self._totals.upsert(changed, batch_name(batch_id))
 
 

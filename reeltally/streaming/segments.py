@@ -105,7 +105,7 @@ class LiveSegments(StreamJob):
         state = self._load_state()
         state.remove(rows_of_users(self._members.read(), batch))
 
-        vectors = taste_vectors(rows_of_users(self._favorites.favorites(), batch), state.genres)
+        vectors = taste_vectors(self._favorites.favorites_after(name), state.genres)
         with weighted_points(vectors) as points:
             if len(state.centers) < self._k:
                 state.open_segments(commonest_vectors(points, self._k), self._k)
