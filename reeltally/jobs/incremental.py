@@ -4,16 +4,17 @@ Every delivery has a name. It is stored whole or not at all, and a name that has
 ignored, so a job that stopped anywhere can be run again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import recency
 from reeltally.operators.catalog import rating_totals, stats_from_totals
-from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, judge_lines
+from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, check_lines
 from reeltally.operators.taste import FAVORITE_RANKS, rank_genres, user_genre_counts
 from reeltally.operators.watches import latest_ratings, rows_of_users
+from reeltally.sources import schemas
 from reeltally.sources.keyed_table import KeyedTable
-from reeltally.sources.schemas import DOUBLE, INT, LONG, MOVIES, MOVIES_CSV, RATINGS, TEXT, schema_of
+from reeltally.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from reeltally.sources.scratch import materialize
 from reeltally.sources.versions import VersionedFolder
 
@@ -84,7 +85,7 @@ class CurrentRatingsStore:
     KEY = ["user_id", "movie_id"]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, RATINGS, self.KEY)
+        self.table = KeyedTable(spark, path, schemas.RATINGS, self.KEY)
 
     def rebuild(self, ratings: DataFrame) -> None:
         """Start over from a complete set of ratings."""
@@ -110,7 +111,7 @@ class CatalogStore:
     KEY = ["movie_id"]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, f"{path}/movies", MOVIES, self.KEY)
+        self.table = KeyedTable(spark, f"{path}/movies", schemas.MOVIES, self.KEY)
         self.quarantine = VersionedFolder(spark, f"{path}/quarantine")
 
     def rebuild(self, movies: DataFrame) -> None:
@@ -119,17 +120,16 @@ class CatalogStore:
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Add or correct movies. Of several lines for one, the greatest ``line_id`` wins."""
-        verdict = F.col("verdict")
-        reason = F.when(verdict != ACCEPTED, verdict).when(F.isnull("movie_id"), "no_movie_id")
-        judged = materialize(
-            judge_lines(lines, MOVIES_CSV).where(verdict != SKIPPED).withColumn("reason", reason)
-        )
+        outcome = F.col("outcome")
+        reason = F.when(outcome != ACCEPTED, outcome).when(F.isnull("movie_id"), "no_movie_id")
+        records = check_lines(lines, schemas.MOVIES_CSV).where(outcome != SKIPPED)
+        checked = materialize(records.withColumn("reason", reason))
         if self.quarantine.find(delivery) is None:
             with self.quarantine.commit(delivery) as path:
-                rejected = judged.where(F.isnotnull("reason")).select(*lines.columns, "reason")
+                rejected = checked.where(F.isnotnull("reason")).select(*lines.columns, "reason")
                 rejected.write.parquet(path)
         last_lines = (
-            judged.where(F.isnull("reason"))
+            checked.where(F.isnull("reason"))
             .groupBy("movie_id")
             .agg(F.max_by(F.struct("title", "genres"), "line_id").alias("last"))
         )
@@ -147,12 +147,9 @@ def label_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFr
 
 def favorite_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The genres that ``entered``, ``left`` or ``moved`` within a user's favorites."""
-    key = ["user_id", "genre"]
-
-    def ranks(favorites: DataFrame, name: str) -> tuple[DataFrame, Column]:
-        return favorites.select(*key, F.col("genre_rank").alias(name)), F.col(name)
-
-    (old_ranks, old), (new_ranks, new) = ranks(before, "old_rank"), ranks(after, "new_rank")
+    key, old, new = ["user_id", "genre"], F.col("old_rank"), F.col("new_rank")
+    old_ranks = before.select(*key, F.col("genre_rank").alias("old_rank"))
+    new_ranks = after.select(*key, F.col("genre_rank").alias("new_rank"))
     change = F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("moved")
     return (
         old_ranks.join(new_ranks, key, "full")

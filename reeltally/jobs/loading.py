@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, is_skipped, judge_lines
+from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, is_skipped, check_lines
 from reeltally.operators.quality import rating_faults
 from reeltally.operators.skew import repeat_rows
 from reeltally.sources.schemas import CsvLayout
@@ -23,8 +23,13 @@ class Split(NamedTuple):
 
 def _store_split(source: DataFrame, sound: DataFrame, faulty: DataFrame, folder: str) -> Split:
     """Publish both outputs as one version, and only if together they have every source row."""
-    with VersionedFolder(source.sparkSession, folder).commit("load") as path:
-        split = Split(write_table(sound, f"{path}/table"), write_table(faulty, f"{path}/quarantine"))
+    spark = source.sparkSession
+    with VersionedFolder(spark, folder).commit("load") as path:
+        writes = [
+            lambda: write_table(sound, f"{path}/table"),
+            lambda: write_table(faulty, f"{path}/quarantine"),
+        ]
+        split = Split(*side_by_side(spark, writes))
         expected, stored = source.count(), split.table.count() + split.quarantine.count()
         if stored != expected:
             raise RuntimeError(f"{expected} rows were read, but {stored} were written to {path}")
@@ -37,13 +42,13 @@ def load_csv(lines: DataFrame, layout: CsvLayout, folder: str) -> Split:
     ``lines`` needs a ``line_text``, as from ``csv_files.read_lines``. Its other columns, such as
     the file name, are kept in the quarantine. Headers and empty lines are skipped.
     """
-    judged = judge_lines(lines, layout)
-    verdict = F.col("verdict")
+    checked = check_lines(lines, layout)
+    outcome = F.col("outcome")
     return _store_split(
         lines.where(~is_skipped(layout)),
-        judged.where(verdict == ACCEPTED).select(*layout.schema.names),
-        judged.where(~verdict.isin(ACCEPTED, SKIPPED)).select(
-            *lines.columns, verdict.alias("reason")
+        checked.where(outcome == ACCEPTED).select(*layout.schema.names),
+        checked.where(~outcome.isin(ACCEPTED, SKIPPED)).select(
+            *lines.columns, outcome.alias("reason")
         ),
         folder,
     )

@@ -65,7 +65,7 @@ def _describe(name: str, table: DataFrame) -> DataFrame:
         return F.zeroifnull(figure) if column in table.columns else F.lit(0).cast("long")
 
     real_user = F.when(is_user(), F.col("user_id"))
-    total = if_present("watches", F.sum("watches")) + if_present("watch_count", F.sum("watch_count"))
+    total = sum(if_present(column, F.sum(column)) for column in ("watches", "watch_count"))
     return table.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),

@@ -36,7 +36,7 @@ def nearest(cells: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def assign(vectors: DataFrame, centers: np.ndarray, scale: np.ndarray | float = 1.0) -> DataFrame:
-    """Add the nearest center of the scaled ``cells`` as ``segment``, and the squared ``distance``."""
+    """Add the ``segment`` nearest to the scaled ``cells``, and the squared ``distance`` to it."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -1,18 +1,17 @@
 """Learned rivals of the genre recommender. They serve their lists from shelves as it does."""
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.models.segments import SEED
-from reeltally.operators.ordering import number_rows, top_per_group
+from reeltally.models.factors import dot, fit_factors, scaled
+from reeltally.operators.ordering import top_per_group
 from reeltally.operators.recommend import LIST_LENGTH
 from reeltally.operators.shelves import build_shelves, first_unwatched
-from reeltally.operators.skew import skew_join, spread, task_count
+from reeltally.operators.skew import skew_join
 from reeltally.operators.watches import viewings, watches
 from reeltally.sources.scratch import materialize
 
-_CANDIDATES_PER_PICK = 3
+_CANDIDATES_PER_PICK = 2
 
 
 def recommend_by_segment(
@@ -31,72 +30,44 @@ def recommend_by_segment(
     )
 
 
-def _dense_ids(seen: DataFrame, column: str, name: str) -> DataFrame:
-    """Number the distinct values of an id column from 1, as ALS takes only 32-bit ids."""
-    return number_rows(seen.select(column).distinct(), [column], name=name)
-
-
-def fit_factors(
-    seen: DataFrame, rank: int, iterations: int = 5, seed: int = SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Factorize who watched what (Hu, Koren and Volinsky, 2008).
-
-    Returns (user_id, taste) and (movie_id, appeal), each with ``rank`` non-negative factors.
-    """
-    users, movies = _dense_ids(seen, "user_id", "user"), _dense_ids(seen, "movie_id", "item")
-    numbered = skew_join(skew_join(seen, users, "user_id"), movies, "movie_id")
-    blocks = task_count(seen.sparkSession)
-    model = ALS(
-        rank=rank,
-        maxIter=iterations,
-        seed=seed,
-        implicitPrefs=True,
-        alpha=20.0,
-        regParam=0.1,
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(spread(numbered.select("user", "item", F.lit(1.0).alias("rating")), "user", "item"))
-    return (
-        materialize(users.join(model.userFactors.toDF("user", "taste"), "user").drop("user")),
-        materialize(movies.join(model.itemFactors.toDF("item", "appeal"), "item").drop("item")),
-    )
-
-
-def _dot(left: Column, right: Column, rank: int) -> Column:
-    return sum(left[index].cast("double") * right[index] for index in range(rank))
-
-
 def recommend_learned(
-    movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH, rank: int = 12
+    movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH, rank: int = 16
 ) -> DataFrame:
     """For every user with a watch, the unwatched movies of the highest learned ``affinity``.
 
-    Scoring every movie for every user does not scale. Instead users share a shelf with all who have
-    the same strongest factor, each shelf ranks the movies for its average user, and only a user's
-    first few unwatched movies there are scored with their own factors.
+    Scoring every movie for every user does not scale. Instead users share a shelf with all who
+    stand out in the same direction of the same factor, so there are at most ``2 * rank`` shelves.
+    Each ranks the movies for its average user. A user's first few unwatched movies there are then
+    scored by that average and their own taste together, which also steadies short histories.
     """
     seen = materialize(viewings(movies, ratings))
-    if seen.isEmpty():
-        return seen.select(
-            "user_id", F.lit(1).alias("position"), "movie_id", F.lit(0.0).alias("affinity")
-        )
-    users, appeals = fit_factors(seen, rank)
+    model = fit_factors(seen, rank)
     taste, appeal = F.col("taste"), F.col("appeal")
-    readers = users.withColumn("shelf", F.array_position(taste, F.array_max(taste)))
+    mean_taste = F.array(*(F.avg(taste[index]) for index in range(rank))).alias("taste")
+
+    leaning = F.zip_with(taste, "overall", lambda own, overall: own - overall)
+    both_ways = F.concat("leaning", scaled(F.col("leaning"), F.lit(-1)))
+    readers = materialize(
+        model.users.withColumn("overall", model.users.agg(mean_taste).scalar())
+        .withColumn("leaning", leaning)
+        .select("user_id", F.array_position(both_ways, F.array_max(both_ways)).alias("shelf"))
+    )
 
-    mean_taste = F.array(*(F.avg(taste[index]) for index in range(rank)))
-    typical = readers.groupBy("shelf").agg(mean_taste.alias("taste"))
-    one_per_factor = typical.agg(F.collect_list(F.struct("shelf", "taste"))).scalar()
+    typical = readers.join(model.users, "user_id").groupBy("shelf").agg(mean_taste)
+    every_shelf = typical.agg(F.collect_list(F.struct("shelf", "taste"))).scalar()
     entries = (
-        appeals.withColumn("typical", one_per_factor)
-        .select("movie_id", "appeal", F.inline("typical"))
-        .select("shelf", "movie_id", _dot(taste, appeal, rank).alias("fit"))
+        model.movies.withColumn("shelves", every_shelf)
+        .select("movie_id", "appeal", F.inline("shelves"))
+        .select("shelf", "movie_id", dot(taste, appeal, rank).alias("shelf_fit"))
     )
-    shelves = build_shelves(entries, [F.desc("fit"), "movie_id"])
+    shelves = build_shelves(entries, [F.desc("shelf_fit"), "movie_id"])
 
     candidates = first_unwatched(readers, shelves, seen, top_n * _CANDIDATES_PER_PICK)
-    scored = skew_join(candidates, appeals, "movie_id").join(users, "user_id")
-    scored = scored.select("user_id", "movie_id", _dot(taste, appeal, rank).alias("affinity"))
+    affinity = (F.col("shelf_fit") + dot(taste, appeal, rank)) / 2
+    scored = (
+        skew_join(candidates, model.movies, "movie_id")
+        .join(model.users, "user_id")
+        .select("user_id", "movie_id", affinity.alias("affinity"))
+    )
     best = top_per_group(scored, [F.desc("affinity"), "movie_id"], ["user_id"], top_n)
     return best.select("user_id", "position", "movie_id", "affinity")

@@ -62,7 +62,7 @@ class SegmentModel:
 
 @contextmanager
 def weighted_points(vectors: TasteVectors) -> Iterator[DataFrame]:
-    """The distinct vectors with their ``users``, cached in a layout that input order cannot change."""
+    """The distinct vectors with their ``users``, cached in an order of their own."""
     distinct = vectors.frame.groupBy("cells").agg(F.count("*").alias("users"))
     points = spread(distinct, "cells").sortWithinPartitions("cells").persist()
     try:
@@ -100,7 +100,7 @@ def fit_segments(
 
 
 def fit_reproducible_segments(vectors: TasteVectors, k: int = SEGMENT_COUNT) -> SegmentModel:
-    """Fit k-means from the ``k`` most common vectors, so that any cluster finds the same segments."""
+    """Fit k-means from the ``k`` most common vectors. Any cluster finds the same segments."""
     dimensions = len(vectors.genres)
     with weighted_points(vectors) as points:
         start = commonest_vectors(points, k)
@@ -111,7 +111,7 @@ def fit_reproducible_segments(vectors: TasteVectors, k: int = SEGMENT_COUNT) ->
 def choose_segment_count(
     vectors: TasteVectors, candidates: Sequence[int] = CANDIDATE_COUNTS, seed: int = SEED
 ) -> DataFrame:
-    """Fit each candidate ``k`` side by side, and mark the one with the best silhouette as chosen."""
+    """Fit each candidate ``k`` side by side; the one with the best silhouette is chosen."""
     spark = vectors.frame.sparkSession
 
     def trial(points: DataFrame, k: int) -> tuple:
@@ -127,7 +127,7 @@ def choose_segment_count(
 
 
 def segment_profiles(model: SegmentModel, vectors: TasteVectors) -> DataFrame:
-    """For each segment and genre: the segment's ``users``, the genre's ``fans`` and the mean cell."""
+    """Per segment and genre: the segment's ``users``, the genre's ``fans`` and the mean cell."""
     genre = F.get(F.lit(vectors.genres).cast("array<string>"), "index")
     return (
         model.assign(vectors)

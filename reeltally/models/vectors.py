@@ -22,7 +22,7 @@ def list_genres(rows: DataFrame) -> list[str]:
     """
     found = rows.select("genre").distinct().orderBy("genre").head(MAX_DIMENSIONS + 1)
     if len(found) > MAX_DIMENSIONS:
-        raise ValueError(f"Found over {MAX_DIMENSIONS} genres; name the ones that are to get a cell")
+        raise ValueError(f"Found over {MAX_DIMENSIONS} genres; name those that are to get a cell")
     return [row.genre for row in found]
 
 
@@ -45,7 +45,7 @@ def column_names(genres: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class TasteVectors:
-    """A ``frame`` of user_id and an array of ``cells``, with the genre that each cell stands for."""
+    """A ``frame`` of user_id and an array of ``cells``, with the genre of each cell."""
 
     genres: list[str]
     frame: DataFrame

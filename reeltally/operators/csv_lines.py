@@ -1,6 +1,6 @@
 """Typing and checking raw CSV lines, held as rows with a ``line_text``.
 
-Lines are judged one by one, so a large file is shared among tasks like any other table.
+Lines are checked one by one, so a large file is shared among tasks like any other table.
 """
 
 from functools import reduce
@@ -25,10 +25,10 @@ def is_skipped(layout: CsvLayout) -> Column:
     return F.col("line_text").isin("", layout.header)
 
 
-def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add the typed columns of the layout and a ``verdict`` to every line.
+def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add the typed columns of the layout and a ``outcome`` to every line.
 
-    The verdict is ``accepted``, ``skipped`` for headers and empty lines, or the reason to reject
+    The outcome is ``accepted``, ``skipped`` for headers and empty lines, or the reason to reject
     the line: ``broken_quoting``, ``field_count`` or ``unreadable_number``.
     """
     line = F.col("line_text")
@@ -38,7 +38,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         for text, field in zip(texts, layout.schema)
     }
     unreadable = [(F.col(text) != "") & F.col(name).isNull() for text, name in zip(texts, values)]
-    verdict = (
+    outcome = (
         F.when(is_skipped(layout), SKIPPED)
         .when(F.col("_fields").isNull(), "broken_quoting")
         .when(F.array_size("_fields") != len(layout.schema), "field_count")
@@ -46,12 +46,12 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     # Producing the fields with a generator keeps Spark from repeating the split in every filter
-    # that is later put on the verdict.
+    # that is later put on the outcome.
     return (
         lines.withColumn("_fields", F.explode(F.array(split_fields(line))))
         .withColumns(texts)
         .withColumns(values)
-        .select(*lines.columns, *values, verdict.alias("verdict"))
+        .select(*lines.columns, *values, outcome.alias("outcome"))
     )
 
 

@@ -101,7 +101,7 @@ def similar_users(
     min_movies: int = 20,
     max_crowd: int = 32,
 ) -> DataFrame:
-    """Pairs of users with ``min_movies`` or more whose Jaccard ``similarity`` is ``threshold`` or more.
+    """Pairs of users with ``min_movies`` or more whose Jaccard index reaches ``threshold``.
 
     All returned figures are exact. Equal histories are always found, a pair at the threshold 99
     times in 100, and closer pairs more often. ``max_crowd`` affects only the speed.

@@ -69,11 +69,16 @@ def genre_year_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.count_distinct("user_id").alias("viewers"))
     )
     has_genre, has_year = F.col("genre").isNotNull(), F.col("year") != ANY_YEAR
-    level = F.when(has_genre & has_year, "genre_year").when(has_genre, "genre").when(has_year, "year")
+    level = (
+        F.when(has_genre & has_year, "genre_year")
+        .when(has_genre, "genre")
+        .when(has_year, "year")
+        .otherwise("all")
+    )
     return (
         sums.unionByName(viewers, allowMissingColumns=True)
         .groupBy(
-            level.otherwise("all").alias("level"),
+            level.alias("level"),
             F.coalesce("genre", F.lit(ANY_GENRE)).alias("genre"),
             "year",
         )

@@ -75,7 +75,8 @@ def closest_users(
 
 def _with_heavy_bit(seen: DataFrame) -> DataFrame:
     """Add ``bit``: 1, 2, 4, ... for the users with the longest histories, and 0 for the rest."""
-    heaviest = seen.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").head(_HEAVY_USERS)
+    lengths = seen.groupBy("user_id").count()
+    heaviest = lengths.orderBy(F.desc("count"), "user_id").head(_HEAVY_USERS)
     bits = [(row.user_id, 1 << place) for place, row in enumerate(heaviest)]
     table = literal_frame(seen.sparkSession, bits, "user_id long, bit long")
     return seen.join(F.broadcast(table), "user_id", "left").fillna(0, ["bit"])

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 _ROUTE = "_route"
 _COPIES_PER_CHUNK = 10_000
 
@@ -31,6 +33,22 @@ def skew_join(
     return left.withColumn(_ROUTE, route).join(routed, joined_on, how).drop(_ROUTE)
 
 
+def can_broadcast(size_in_bytes: int) -> bool:
+    """Whether a table of this measured size may be copied to every executor."""
+    return size_in_bytes <= MAX_BROADCAST_BYTES
+
+
+def sized_join(left: DataFrame, right: DataFrame, on: str, right_bytes: int) -> DataFrame:
+    """An inner join with a computed table whose size the caller has measured.
+
+    Spark learns such a size only after it has shuffled both sides, which an iteration would pay for
+    again and again. A table that is too large to broadcast is hashed, so ``left`` is never sorted.
+    """
+    if can_broadcast(right_bytes):
+        return left.join(F.broadcast(right), on)
+    return skew_join(left, right.hint("shuffle_hash"), on)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many ways to share out heavy work: the session's shuffle width, or its cores if more."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
 
 Beside each module, a ``*_sql`` module states the same results as plain DuckDB SQL over the tables
-of the folder. The SQL is written for clarity rather than scale, and the tests hold the queries to it.
+of the folder. It is written for clarity rather than scale, and the tests hold the queries to it.
 """

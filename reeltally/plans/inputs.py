@@ -9,7 +9,7 @@ from reeltally.operators.taste import user_genre_counts
 from reeltally.operators.watches import rows_of_users
 from reeltally.sources.dataset import Dataset
 
-# 2024-10-01 00:00 UTC. Models are trained on what came before it and judged on the rest.
+# 2024-10-01 00:00 UTC. Models are trained on what came before it and tested on the rest.
 HOLDOUT_START = 1_727_740_800
 
 

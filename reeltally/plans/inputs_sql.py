@@ -47,8 +47,9 @@ def latest_of(ratings: str) -> str:
     return f"""(
         SELECT *, count(*) OVER (PARTITION BY user_id, movie_id) AS times_rated
         FROM {ratings} WHERE user_id > 0 AND movie_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
-                                   ORDER BY rated_at DESC NULLS LAST, rating DESC NULLS LAST) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, movie_id
+            ORDER BY rated_at DESC NULLS LAST, rating DESC NULLS LAST) = 1)"""
 
 
 WATCHES = watches_of("ratings")

@@ -1,4 +1,4 @@
-"""Queries that recommend movies, predict ratings and judge the recommendations."""
+"""Queries that recommend movies, predict ratings and evaluate the recommendations."""
 
 from functools import partial
 

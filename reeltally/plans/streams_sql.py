@@ -17,7 +17,8 @@ WITH paused AS (
     SELECT *, rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) AS pause
     FROM ratings WHERE user_id > 0 AND {PLAUSIBLE_TIME}),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
+    SELECT *,
+           count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY rated_at) AS sitting
     FROM paused)
 SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS rating_count,
        count(DISTINCT movie_id) AS movie_count, avg(coalesce(rating, 0)) AS mean_rating

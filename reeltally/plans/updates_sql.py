@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``updates``, computed afresh from all rows."""
 
-from reeltally.plans.inputs_sql import ALL_RATINGS, RANKS, STATS, YEAR, latest_of, ranks_of, stats_of
+from reeltally.plans.inputs_sql import ALL_RATINGS, YEAR, latest_of, ranks_of, stats_of
 from reeltally.plans.loading_sql import accepted_lines
 from reeltally.sources.schemas import MOVIES_CSV
 
@@ -29,14 +29,14 @@ FROM merged n LEFT JOIN movies o ON n.movie_id = o.movie_id
 
 REFRESH_MOVIE_STATS_SQL = f"""
 SELECT movie_id, o.avg_rating AS old_avg_rating, o.watches AS old_watches, n.avg_rating, n.watches
-FROM {STATS} o JOIN {stats_of(ALL_RATINGS)} n USING (movie_id)
+FROM {stats_of("ratings")} o JOIN {stats_of(ALL_RATINGS)} n USING (movie_id)
 """
 
 REFRESH_FAVORITES_SQL = f"""
 SELECT user_id, genre, o.genre_rank AS old_rank, n.genre_rank AS new_rank,
        CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
             ELSE 'moved' END AS change
-FROM (FROM {RANKS} WHERE genre_rank <= 5) o
+FROM (FROM {ranks_of("ratings")} WHERE genre_rank <= 5) o
 FULL JOIN (FROM {ranks_of(ALL_RATINGS)} WHERE genre_rank <= 5) n USING (user_id, genre)
 WHERE old_rank IS DISTINCT FROM new_rank
 """

@@ -18,6 +18,12 @@ def watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.watched_movies(data.movies, data.ratings, data.user_groups)
 
 
+def watch_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's watch history with a row per member, which suits groups of any size."""
+    data = Inputs(spark, data_dir)
+    return history.watch_history(data.movies, data.ratings, data.user_groups)
+
+
 def watch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct movies and genres each group has watched."""
     data = Inputs(spark, data_dir)

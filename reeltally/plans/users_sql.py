@@ -13,6 +13,12 @@ FROM {MEMBERS} JOIN {WATCHES} USING (user_id)
 GROUP BY group_id, movie_id, stars, title, genres
 """
 
+WATCH_HISTORY_SQL = f"""
+SELECT group_id, user_id, movie_id, stars AS rating, count(*) AS times
+FROM {MEMBERS} JOIN {WATCHES} USING (user_id)
+GROUP BY group_id, user_id, movie_id, stars
+"""
+
 
 def watch_summary_of(groups: str) -> str:
     """The distinct movies and genres of each list in some rows of (group_id, user_id)."""

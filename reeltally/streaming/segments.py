@@ -35,10 +35,7 @@ class _State:
     sums: np.ndarray
 
     def __post_init__(self) -> None:
-        self.users = np.array(self.users, float)
-        shape = len(self.users), len(self.genres)
-        self.centers = np.array(self.centers, float).reshape(shape)
-        self.sums = np.array(self.sums, float).reshape(shape)
+        self.centers, self.users, self.sums = map(np.array, (self.centers, self.users, self.sums))
 
     def remove(self, members: DataFrame) -> None:
         """Take stored members out of their segments' totals."""
@@ -47,13 +44,11 @@ class _State:
             self.users[segment] -= users
             self.sums[segment] -= cells
 
-    def open_segments(self, candidates: np.ndarray, k: int) -> None:
-        """Start empty segments at the candidates that are no center yet, up to ``k`` in all."""
-        known = self.centers.tolist()
-        new = [cells for cells in candidates.tolist() if cells not in known][: k - len(known)]
-        self.centers = np.vstack([self.centers, *new])
-        self.users = np.pad(self.users, (0, len(new)))
-        self.sums = np.pad(self.sums, ((0, len(new)), (0, 0)))
+    def restart_empty_segments(self, candidates: np.ndarray) -> None:
+        """Move the centers that have no users to those of the candidates that are no center yet."""
+        unused = [cells for cells in candidates.tolist() if cells not in self.centers.tolist()]
+        for segment, cells in zip(np.flatnonzero(self.users == 0), unused):
+            self.centers[segment] = cells
 
 
 class LiveSegments(StreamJob):
@@ -89,13 +84,14 @@ class LiveSegments(StreamJob):
         return lloyd.assign(vectors, self._load_state().centers).select("user_id", "segment")
 
     def _load_state(self) -> _State:
-        """The state of the last batch whose members were stored too; that write completes a batch."""
+        """The state of the last batch whose members were stored, which completes a batch."""
         for version in self._states.newest_first():
             if self._members.has(version.label):
                 text = filesystem.read_text(self.spark, f"{version.path}/{_STATE_FILE}")
                 return _State(**json.loads(text))
         genres = list_genres(self._movies.select(F.explode(split_genres()).alias("genre")))
-        return _State(genres, centers=[], users=[], sums=[])
+        nothing = np.zeros((self._k, len(genres)))
+        return _State(genres, centers=nothing, users=np.zeros(self._k), sums=nothing)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
@@ -103,12 +99,12 @@ class LiveSegments(StreamJob):
             return
         self._favorites.add(self._movies, batch, name)
         state = self._load_state()
-        state.remove(rows_of_users(self._members.read(), batch))
 
         vectors = taste_vectors(self._favorites.favorites_after(name), state.genres)
         with weighted_points(vectors) as points:
-            if len(state.centers) < self._k:
-                state.open_segments(commonest_vectors(points, self._k), self._k)
+            if not state.users.all():
+                state.restart_empty_segments(commonest_vectors(points, self._k))
+            state.remove(rows_of_users(self._members.read(), batch))
             centers = lloyd.refine(points, state.centers, self._passes, state.users, state.sums)
             users, sums, _ = lloyd.tally(points, centers)
 

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from reeltally.explorer import Explorer
 from reeltally.jobs import loading, publishing
-from reeltally.operators.csv_lines import judge_lines
+from reeltally.operators.csv_lines import check_lines
 from reeltally.sources import csv_files, schemas
 from reeltally.sources.dataset import CsvDataset, Dataset, export_csv_dataset
 from tests.support import bag, rows
@@ -29,8 +29,9 @@ def test_lines_of_a_standard_writer_are_read_back(frame, texts, quote_all):
     quoting = csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
     csv.writer(out, quoting=quoting).writerows((id_, *pair) for id_, pair in enumerate(texts))
     lines = frame([(line,) for line in out.getvalue().splitlines()], "line_text string")
-    assert rows(judge_lines(lines, schemas.MOVIES_CSV).drop("line_text")) == [
-        (id_, title or None, genres or None, "accepted") for id_, (title, genres) in enumerate(texts)
+    assert rows(check_lines(lines, schemas.MOVIES_CSV).drop("line_text")) == [
+        (id_, title or None, genres or None, "accepted")
+        for id_, (title, genres) in enumerate(texts)
     ]
 
 
@@ -71,7 +72,7 @@ def test_an_export_is_replaced_only_on_request_and_the_old_one_kept(spark, movie
 
 def test_files_are_loaded_with_a_reason_for_each_bad_line(spark, tmp_path):
     # The damaged lines are made up for the test.
-    lines = ["userId,movieId,rating,timestamp", "1,2,3.5,4", "", '1,"2', "1,2,3", "n/a,2,3,4", ",,,"]
+    lines = [schemas.RATINGS_CSV.header, "1,2,3.5,4", "", '1,"2', "1,2,3", "n/a,2,3,4", ",,,"]
     (tmp_path / "a.csv").write_text("\r\n".join(lines))
     raw = csv_files.read_lines(spark, f"{tmp_path}/a.csv")
     table, quarantine = loading.load_csv(raw, schemas.RATINGS_CSV, f"{tmp_path}/out")

@@ -1,5 +1,7 @@
 """The learned models, against in-memory versions and held-out ratings."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.times import is_from
 from reeltally.models import offsets
 from reeltally.models.recommenders import recommend_learned
+from reeltally.operators import skew
 from reeltally.plans import recommendations, reports
 from reeltally.plans.inputs import HOLDOUT_START, Inputs
 from reeltally.plans.inputs_sql import SEEN, WATCHES
@@ -24,9 +27,9 @@ def by_viewers(seen: pd.DataFrame) -> list[tuple[int, int]]:
     return sorted(viewers.items(), key=lambda entry: (-entry[1], entry[0]))
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])
+@pytest.mark.parametrize("broadcast_limit", [0, skew.MAX_BROADCAST_BYTES])
 def test_debiased_ratings_follow_the_procedure(spark, odd_data, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(offsets, "_MAX_BROADCAST_OFFSETS", broadcast_limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_limit)
     votes = run_sql(VOTES_SQL, odd_data).df()
     movie_ids, movie = np.unique(votes.movie_id, return_inverse=True)
     user_ids, user = np.unique(votes.user_id, return_inverse=True)
@@ -54,7 +57,7 @@ def test_predictions_beat_the_movies_mean(spark):
     assert (result.cold == ~known).all() and result.prediction.between(0.5, 5).all()
     means = result.movie_id.map(training.groupby("movie_id").rating.mean())
     baseline = means.fillna(training.rating.mean())
-    assert ((result.prediction - result.rating) ** 2).sum() < ((baseline - result.rating) ** 2).sum()
+    assert math.dist(result.prediction, result.rating) < math.dist(baseline, result.rating)
 
 
 def test_held_out_votes_do_not_influence_predictions(spark, odd_data):
@@ -86,7 +89,8 @@ def test_learned_lists_hit_more_often_and_vary_more_than_the_charts(spark, scale
     folder = sample_data(scale)
     is_later = f"coalesce(rated_at >= {HOLDOUT_START}, false)"
     watches = run_sql(f"SELECT user_id, movie_id, {is_later} AS later FROM {WATCHES}", folder).df()
-    history, future = movies_by_user(watches[~watches.later]), movies_by_user(watches[watches.later])
+    history = movies_by_user(watches[~watches.later])
+    future = movies_by_user(watches[watches.later])
     chart = [movie for movie, _ in by_viewers(watches[~watches.later])]
     baseline = {user: {*[m for m in chart if m not in seen][:10]} for user, seen in history.items()}
 

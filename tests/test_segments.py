@@ -39,7 +39,8 @@ def fixed_start_kmeans(points, k=16):
 def assert_good_segments(result, users, points, cost_ratio):
     served, labels = map(np.array, zip(*rows(result, "user_id", "segment")))
     assert served.tolist() == users and set(labels) <= set(range(16))
-    assert len({(*point, label) for point, label in zip(points, labels)}) == len({*map(tuple, points)})
+    vectors = list(map(tuple, points))
+    assert len(set(zip(vectors, labels))) == len(set(vectors))
     used, own = np.unique(labels, return_inverse=True)
     gaps = distances(points, np.array([points[labels == label].mean(axis=0) for label in used]))
     assert np.mean(gaps.argmin(axis=1) == own) >= 0.95
@@ -149,7 +150,8 @@ def test_stored_segments_are_served_until_a_refresh(spark, frame, movies, rating
 
 def test_updated_users_are_placed_by_the_saved_model(spark, frame, movies, ratings, tmp_path):
     movies = movies.union(frame([(10, None, "Unheard Of")], schemas.MOVIES))
-    fitted = dict(rows(SegmentStore(spark, str(tmp_path)).load_or_compute(movies, ratings).segments))
+    first_run = SegmentStore(spark, str(tmp_path)).load_or_compute(movies, ratings)
+    fitted = dict(rows(first_run.segments))
     updates = [(3, 8, 1.0, 1), (6, 8, 1.0, 1), (7, 10, 1.0, 1)] + [(4, 1, 1.0, 1)] * 5
 
     store = SegmentStore(spark, str(tmp_path))

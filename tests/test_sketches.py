@@ -54,7 +54,8 @@ def test_most_watched_finds_the_notable_among_more_movies_than_it_tracks(crowd):
 
 
 def test_most_watched_on_the_sample_data(spark, odd_data):
-    true_counts = {row[0]: row[1] for row in run_sql(reports_sql.MOVIE_AUDIENCE_SQL, odd_data).fetchall()}
+    audiences = run_sql(reports_sql.MOVIE_AUDIENCE_SQL, odd_data)
+    true_counts = dict(audiences.select("movie_id", "watches").fetchall())
     shares = {movie: count / sum(true_counts.values()) for movie, count in true_counts.items()}
     found = {row.movie_id for row in reports.approx_most_watched(spark, str(odd_data)).collect()}
     assert {movie for movie, share in shares.items() if share >= 0.002} <= found
