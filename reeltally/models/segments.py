@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltally.concurrency import side_by_side
 from reeltally.models import lloyd
-from reeltally.models.vectors import NOT_A_FAVORITE, TasteVectors
+from reeltally.models.vectors import NOT_A_FAVORITE, TasteVectors, genre_array
 from reeltally.operators.skew import spread
 from reeltally.sources.tables import literal_frame
 
@@ -128,7 +128,7 @@ def choose_segment_count(
 
 def segment_profiles(model: SegmentModel, vectors: TasteVectors) -> DataFrame:
     """Per segment and genre: the segment's ``users``, the genre's ``fans`` and the mean cell."""
-    genre = F.get(F.lit(vectors.genres).cast("array<string>"), "index")
+    genre = F.get(genre_array(vectors.genres), "index")
     return (
         model.assign(vectors)
         .select("segment", F.posexplode("cells").alias("index", "cell"))

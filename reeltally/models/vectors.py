@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import STANDARD_GENRES
@@ -26,6 +26,11 @@ def list_genres(rows: DataFrame) -> list[str]:
     return [row.genre for row in found]
 
 
+def genre_array(genres: Sequence[str]) -> Column:
+    """The genres as a constant array."""
+    return F.lit(list(genres)).cast("array<string>")
+
+
 def column_names(genres: Sequence[str]) -> list[str]:
     """A safe, distinct column name per genre, such as ``g_sci_fi``.
 
@@ -66,7 +71,7 @@ class TasteVectors:
 
         No mean is subtracted. A cell that is the same for everybody has the value 0.
         """
-        genres = F.lit(self.genres).cast("array<string>").alias("genre")
+        genres = genre_array(self.genres).alias("genre")
         deviations = F.lit(self.deviations()).cast("array<double>").alias("deviation")
         cells = F.inline(F.arrays_zip(genres, F.col("cells").alias("cell"), deviations))
         value = F.zeroifnull(F.try_divide("cell", "deviation"))
@@ -85,9 +90,10 @@ def taste_vectors(
     if genres is None:
         ranks = materialize(ranks)
         genres = list_genres(ranks.select(F.explode(F.map_keys("ranks")).alias("genre")))
-    cells = [F.coalesce(F.try_element_at("ranks", F.lit(genre)), F.lit(fill)) for genre in genres]
-    frame = ranks.select("user_id", F.array(*cells).cast("array<int>").alias("cells"))
-    return TasteVectors(list(genres), frame)
+    cells = F.transform(
+        genre_array(genres), lambda genre: F.coalesce(F.try_element_at("ranks", genre), F.lit(fill))
+    )
+    return TasteVectors(list(genres), ranks.select("user_id", cells.alias("cells")))
 
 
 def user_vectors(

@@ -8,4 +8,7 @@ They share these frames and words:
 ``counts``   user_id, genre, watch_count
 
 A *watch* is a rating row of a real user (id above 0) for a movie in the catalog.
+
+Most operators are lazy. One that needs a step's result several times computes it when called and
+keeps it in the cluster's shared folder; see ``sources.scratch``.
 """

@@ -1,6 +1,7 @@
 """Plain Parquet tables, and frames of a few given rows."""
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,16 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return read_table(frame.sparkSession, path, frame.schema)
 
 
+def append_rows(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add files to a table.
+
+    Each write stages its files under an attempt number of its own. Under the default number, it
+    would also publish whatever the finished tasks of a killed write had left behind.
+    """
+    writer = frame.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")
+
+
 def literal_frame(
     spark: SparkSession, rows: Iterable[tuple], schema: StructType | str
 ) -> DataFrame:

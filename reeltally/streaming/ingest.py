@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from reeltally.functions.times import is_plausible_time, month_label, utc_month
 from reeltally.sources import filesystem
 from reeltally.sources.schemas import RATINGS, TEXT, schema_of
-from reeltally.sources.tables import literal_frame, read_table
+from reeltally.sources.tables import append_rows, literal_frame, read_table
 from reeltally.streaming.job import StreamJob
 
 UNKNOWN_MONTH = "unknown"
@@ -56,4 +56,4 @@ class IngestRatings(StreamJob):
             .alias("resent")
         )
         new = arrived.distinct().join(resent, _same_row("arrived", "resent"), "left_anti")
-        new.hint("rebalance", "month").write.parquet(self._table, "append", partitionBy="month")
+        append_rows(new.hint("rebalance", "month"), self._table, partition_by=["month"])

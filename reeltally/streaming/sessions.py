@@ -16,7 +16,7 @@ from reeltally.operators.skew import skew_join
 from reeltally.operators.watches import rows_of_users
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import DOUBLE, LONG, schema_of
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import append_rows, read_table
 from reeltally.streaming.job import StreamJob, batch_name
 
 _KEY = ["user_id", "started_at"]
@@ -90,8 +90,7 @@ class RatingSessions(StreamJob):
         if self._sessions.has(batch_name(batch_id)):
             return
         # These rows only ever feed distinct counts, so appending them again on a retry is harmless.
-        slot_movies = batch.select(*_SLOT_MOVIES.names).dropna().distinct()
-        slot_movies.write.parquet(self._slot_movies, "append")
+        append_rows(batch.select(*_SLOT_MOVIES.names).dropna().distinct(), self._slot_movies)
 
         spans = batch.groupBy("user_id", "slot").agg(
             F.min("rated_at").alias("started_at"),
@@ -110,7 +109,7 @@ class RatingSessions(StreamJob):
             changes.unpersist()
 
     def _movie_counts(self, sessions: DataFrame) -> DataFrame:
-        """The distinct movies of each session. Files that are older than all of them are skipped."""
+        """The distinct movies of each session. Files older than all of them are skipped."""
         first, last = self._slot("started_at"), self._slot("ended_at")
         earliest = sessions.agg(F.min(first)).first()[0]
         slots = sessions.select(*_KEY, F.explode(F.sequence(first, last)).alias("slot"))
