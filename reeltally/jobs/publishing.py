@@ -34,7 +34,9 @@ def build_derived_tables(
     with VersionedFolder(spark, output_folder).commit("tables") as path:
 
         def publish(name: str, frame: DataFrame) -> DataFrame:
-            return write_table(frame, f"{path}/{name}")
+            # Sorted files let a command about a few users skip nearly all of their pages.
+            key = "user_id" if "user_id" in frame.columns else "movie_id"
+            return write_table(frame.sortWithinPartitions(key), f"{path}/{name}")
 
         from_inputs = {
             "movie_reviews": movie_reviews(movies, ratings),

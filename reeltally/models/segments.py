@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reeltally.concurrency import side_by_side
 from reeltally.models import lloyd
 from reeltally.models.vectors import NOT_A_FAVORITE, TasteVectors, genre_array
-from reeltally.operators.skew import spread
+from reeltally.operators.skew import task_count
 from reeltally.sources.tables import literal_frame
 
 SEGMENT_COUNT = 16
@@ -27,6 +27,7 @@ SEED = 69
 ITERATIONS = 20
 CANDIDATE_COUNTS = (4, 8, 16, 20, 32)
 
+_USERS_PER_TASK = 10_000
 _TRIAL_SCHEMA = (
     "k int, users long, segments int, smallest long, largest long, "
     "cost double, silhouette double, chosen boolean"
@@ -62,9 +63,14 @@ class SegmentModel:
 
 @contextmanager
 def weighted_points(vectors: TasteVectors) -> Iterator[DataFrame]:
-    """The distinct vectors with their ``users``, cached in an order of their own."""
+    """The distinct vectors with their ``users``, cached in an order of their own.
+
+    Every pass pays for each partition, so a small population gets only a few.
+    """
+    wanted = 1 + vectors.frame.count() // _USERS_PER_TASK
+    partitions = min(wanted, task_count(vectors.frame.sparkSession))
     distinct = vectors.frame.groupBy("cells").agg(F.count("*").alias("users"))
-    points = spread(distinct, "cells").sortWithinPartitions("cells").persist()
+    points = distinct.repartition(partitions, "cells").sortWithinPartitions("cells").persist()
     try:
         yield points
     finally:

@@ -4,11 +4,12 @@ Each verb is answered for all its commands at once, by joins with counts. No com
 is built just to be counted.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import side_by_side
 from reeltally.functions.commands import OK, command_status, command_terms, command_verb
 from reeltally.operators.catalog import with_year
 from reeltally.operators.compare import with_shared_count
@@ -18,7 +19,7 @@ from reeltally.operators.ordering import result_count
 from reeltally.operators.search import matching_genre_lists
 from reeltally.operators.skew import skew_join
 from reeltally.operators.taste import favorite_genres, user_genre_counts
-from reeltally.operators.watches import rows_of_users, watches
+from reeltally.operators.watches import opinions, rows_of_users, watches
 from reeltally.sources.scratch import materialize
 
 
@@ -101,7 +102,7 @@ def _answer_comp(questions: DataFrame, movies: DataFrame, ratings: DataFrame) ->
     pairs = _asking(questions, "comp").select(
         "question", first.alias("user_a"), second.alias("user_b")
     )
-    counted = with_shared_count(movies, ratings, pairs)
+    counted = with_shared_count(materialize(opinions(movies, ratings)), pairs)
     return counted.select("question", F.col("shared_count").alias("result_count"))
 
 
@@ -112,6 +113,18 @@ def _answer_rec(questions: DataFrame, movies: DataFrame, ratings: DataFrame) ->
     return answered.select("question", F.col("available").alias("result_count"))
 
 
+def _answer_about_users(
+    questions: DataFrame, movies: DataFrame, ratings: DataFrame
+) -> list[DataFrame]:
+    """Answer the verbs that name users, from one pass that picks out those users' ratings."""
+    verbs = {"fav": _answer_fav, "watch": _answer_watch, "comp": _answer_comp, "rec": _answer_rec}
+    terms = questions.where(F.col("verb").isin(*verbs)).select(F.explode("terms").alias("term"))
+    named = terms.select(F.col("term").try_cast("long").alias("user_id"))
+    theirs = materialize(rows_of_users(ratings, named).select("user_id", "movie_id", "rating"))
+    answers = [partial(answer, questions, movies, theirs) for answer in verbs.values()]
+    return side_by_side(questions.sparkSession, answers)
+
+
 def answer_commands(movies: DataFrame, ratings: DataFrame, commands: DataFrame) -> DataFrame:
     """Each command's ``status`` and, if it is ok, the size of its result.
 
@@ -126,10 +139,7 @@ def answer_commands(movies: DataFrame, ratings: DataFrame, commands: DataFrame)
         _answer_movie(questions, movies),
         _answer_genre(questions, movies),
         _answer_cluster(questions, movies, ratings),
-        _answer_fav(questions, movies, ratings),
-        _answer_watch(questions, movies, ratings),
-        _answer_comp(questions, movies, ratings),
-        _answer_rec(questions, movies, ratings),
+        *_answer_about_users(questions, movies, ratings),
     ]
     answers = (
         reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

@@ -107,12 +107,10 @@ def shared_movies(
     )
 
 
-def with_shared_count(
-    movies: DataFrame, ratings: DataFrame, pairs: DataFrame, same_rating: bool = True
-) -> DataFrame:
-    """Add ``shared_count`` to ``pairs``: the number of rows that ``shared_movies`` has for each."""
+def with_shared_count(given: DataFrame, pairs: DataFrame, same_rating: bool = True) -> DataFrame:
+    """Add ``shared_count``, a pair's number of ``shared_movies``, from stored ``opinions``."""
     counts = (
-        _shared_watches(_opinions_of(movies, ratings, pairs), pairs, same_rating)
+        _shared_watches(given, pairs, same_rating)
         .groupBy(*COUPLE)
         .agg(F.count("*").alias("shared_count"))
     )
@@ -137,9 +135,9 @@ def compare_users(
 
     A pair with a null user, or with one user twice, has the status ``invalid`` and no figures.
     """
-    counts = user_genre_counts(movies, rows_of_users(ratings, users_of(pairs)))
+    given = _opinions_of(movies, ratings, pairs)
     favorites = (
-        shared_favorites(counts, pairs)
+        shared_favorites(user_genre_counts(movies, given, times="times"), pairs)
         .groupBy("pair_id")
         .agg(
             F.count("*").cast("int").alias("favorite_count"),
@@ -148,7 +146,7 @@ def compare_users(
     )
     figures = ("shared_count", "favorite_count", "shared_favorites")
     return (
-        with_shared_count(movies, ratings, pairs, same_rating)
+        with_shared_count(given, pairs, same_rating)
         .join(favorites, "pair_id", "left")
         .fillna({"favorite_count": 0, "shared_favorites": ""})
         .select(

@@ -18,14 +18,17 @@ FAVORITE_RANKS = 5
 LEADING_GENRES = 3
 
 
-def user_genre_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The ``counts`` frame. A watch counts for each genre as often as its movie lists it."""
-    genre_lists = movies.select("movie_id", split_genres().alias("genres"))
+def user_genre_counts(movies: DataFrame, ratings: DataFrame, times: str | None = None) -> DataFrame:
+    """The ``counts`` frame. A watch counts for each genre as often as its movie lists it.
+
+    If a row of ``ratings`` stands for several watches, ``times`` names the column that says so.
+    """
+    genre_lists = movies.select("movie_id", split_genres().alias("genre_list"))
     return (
         skew_join(ratings.where(is_user()), genre_lists, "movie_id")
-        .select("user_id", F.explode("genres").alias("genre"))
+        .withColumn("genre", F.explode("genre_list"))
         .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("watch_count"))
+        .agg((F.sum(times) if times else F.count("*")).alias("watch_count"))
     )
 
 
