@@ -11,7 +11,7 @@ from reeltally.functions.ratings import recency
 from reeltally.operators.catalog import rating_totals, stats_from_totals
 from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, check_lines
 from reeltally.operators.taste import FAVORITE_RANKS, rank_genres, user_genre_counts
-from reeltally.operators.watches import latest_ratings, rows_of_users
+from reeltally.operators.watches import latest_ratings
 from reeltally.sources import schemas
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
@@ -58,7 +58,7 @@ class FavoritesStore:
 
     def add(self, movies: DataFrame, ratings: DataFrame, delivery: str) -> None:
         """Count further ratings. Only the users who gave them are ranked and written again."""
-        stored = rows_of_users(self.counts(), ratings)
+        stored = self.table.read(matching=ratings.select("user_id")).drop("genre_rank")
         counts = (
             stored.unionByName(user_genre_counts(movies, ratings))
             .groupBy("user_id", "genre")
@@ -82,10 +82,8 @@ class FavoritesStore:
 class CurrentRatingsStore:
     """Each user's latest rating of each movie."""
 
-    KEY = ["user_id", "movie_id"]
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, schemas.RATINGS, self.KEY)
+        self.table = KeyedTable(spark, path, schemas.RATINGS, ["user_id", "movie_id"])
 
     def rebuild(self, ratings: DataFrame) -> None:
         """Start over from a complete set of ratings."""
@@ -93,25 +91,18 @@ class CurrentRatingsStore:
 
     def merge(self, ratings: DataFrame, delivery: str) -> None:
         """Insert new ratings and replace outdated ones. Older and repeated rows change nothing."""
-        offered = latest_ratings(ratings)
-        # Narrowing the table to the delivered keys first lets Spark broadcast a small delivery
-        # instead of shuffling the table.
-        stored = (
-            self.table.read()
-            .join(offered, self.KEY, "left_semi")
-            .select(*self.KEY, recency().alias("stored"))
-        )
-        is_news = F.col("stored").isNull() | (recency() > F.col("stored"))
-        self.table.upsert(offered.join(stored, self.KEY, "left").where(is_news), delivery)
+        key = self.table.key
+        stored = self.table.read(matching=ratings.select(key)).select(*key, recency().alias("old"))
+        compared = latest_ratings(ratings).join(stored, key, "left")
+        is_news = F.isnull("old") | (recency() > F.col("old"))
+        self.table.upsert(compared.where(is_news), delivery)
 
 
 class CatalogStore:
     """The catalog, kept current from delivered CSV lines, with a quarantine beside it."""
 
-    KEY = ["movie_id"]
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, f"{path}/movies", schemas.MOVIES, self.KEY)
+        self.table = KeyedTable(spark, f"{path}/movies", schemas.MOVIES, ["movie_id"])
         self.quarantine = VersionedFolder(spark, f"{path}/quarantine")
 
     def rebuild(self, movies: DataFrame) -> None:
@@ -136,13 +127,14 @@ class CatalogStore:
         self.table.upsert(last_lines.select("movie_id", "last.*"), delivery)
 
 
-def label_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of ``after``, each with its ``change``: ``inserted``, ``updated`` or ``kept``."""
-    values = F.struct(*(name for name in after.columns if name not in key))
-    old = F.col("_old")
-    change = F.when(old.isNull(), "inserted").when(values != old, "updated").otherwise("kept")
-    compared = after.join(before.select(*key, values.alias("_old")), key, "left")
-    return compared.select(*after.columns, change.alias("change"))
+def label_changes(before: DataFrame, table: KeyedTable, delivery: str) -> DataFrame:
+    """The table with each row's ``change`` by the delivery: inserted, updated or kept."""
+    key, delivered = table.key, table.delivered(delivery)
+    values, old = F.struct(*(name for name in before.columns if name not in key)), F.col("old")
+    replaced = before.join(delivered, key, "left_semi").select(*key, values.alias("old"))
+    change = F.when(old.isNull(), "inserted").when(values != old, "updated")
+    changes = delivered.join(replaced, key, "left").select(*key, change.alias("change"))
+    return table.read().join(changes, key, "left").fillna({"change": "kept"})
 
 
 def favorite_changes(before: DataFrame, after: DataFrame) -> DataFrame:

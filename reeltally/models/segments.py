@@ -1,7 +1,7 @@
 """Taste segments: k-means over the users' taste vectors.
 
-Ranks take few values, so many users share a vector. Every fit runs on the distinct vectors,
-weighted by their number of users, and only the final assignment visits each user.
+Ranks take few values, so the more users there are, the more of them share a vector. Every fit runs
+on the distinct vectors, weighted by their users, and only the final assignment visits each user.
 """
 
 import json

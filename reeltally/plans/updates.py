@@ -20,7 +20,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     store.rebuild(data.ratings)
     before = store.table.read()
     store.merge(data.rating_updates, _DELIVERY)
-    return incremental.label_changes(before, store.table.read(), store.KEY)
+    return incremental.label_changes(before, store.table, _DELIVERY)
 
 
 def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     store = incremental.CatalogStore(spark, work_folder(spark, "catalog"))
     store.rebuild(data.movies)
     store.merge(data.csv_lines.where(F.col("file_kind") == MOVIES_CSV.kind), _DELIVERY)
-    merged = incremental.label_changes(data.movies, store.table.read(), store.KEY)
+    merged = incremental.label_changes(data.movies, store.table, _DELIVERY)
     return with_year(merged).select(*CATALOG_COLUMNS, "change")
 
 

@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def rename(spark: SparkSession, path: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
     system, location = _locate(spark, path)

@@ -7,20 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltally.sources import filesystem
 from reeltally.sources.tables import literal_frame, read_table
 from reeltally.sources.versions import Version, VersionedFolder
 
 _SNAPSHOT = "snapshot"
+_MERGED = "merged"
 _VERSION = "_version"
 
+# The snapshot is rewritten only once the deliveries have reached this share of its size.
+_REWRITE_SHARE = 0.2
+
 
 class KeyedTable:
     """One row per non-null key, stored as a snapshot and the deliveries that followed it.
 
     Storing a delivery writes only its own rows, atomically and at most once per delivery name.
     Reading lays the deliveries over the snapshot: the newest row of a key wins, or, if ``combine``
-    gives an aggregate for each other column, all rows of the key are aggregated. After
-    ``compact_after`` deliveries a new snapshot is written, which keeps reads short.
+    gives an aggregate for each other column, all rows of the key are aggregated. To keep reads
+    short, every ``compact_after`` deliveries are merged into one, or into a new snapshot.
     """
 
     def __init__(
@@ -32,24 +37,34 @@ class KeyedTable:
         combine: Sequence[Column] = (),
         compact_after: int = 32,
     ) -> None:
+        self.key = list(key)
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
-        self._key = list(key)
         self._combine = combine
         self._compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        """The table as it is now. The frame does not change when more is stored later."""
-        snapshot, deliveries = self._current_versions()
-        base = self._scan(snapshot)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. The frame does not change when more is stored later.
+
+        ``matching`` holds values of some key columns. Other rows are dropped as they are scanned,
+        so looking up a small batch shuffles only what it finds.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            found = rows.join(matching.distinct(), matching.columns, "left_semi")
+            return found.select(rows.columns)
+
+        base, deliveries = narrow(self._scan(self._folder.find(_SNAPSHOT))), self._deliveries()
         if not deliveries:
             return base
+        delivered = narrow(self._scan_all(deliveries))
         if self._combine:
-            rows = reduce(DataFrame.union, map(self._scan, deliveries), base)
-            return rows.groupBy(*self._key).agg(*self._combine).select(*self._schema.names)
-        changed = self._newest_rows(deliveries)
-        return changed.unionByName(base.join(changed.select(*self._key), self._key, "left_anti"))
+            return self._one_per_key(delivered.unionByName(base, allowMissingColumns=True))
+        changed = delivered.drop(_VERSION) if len(deliveries) == 1 else self._one_per_key(delivered)
+        return changed.unionByName(base.join(delivered.select(self.key), self.key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -65,12 +80,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Store a delivery with one row per key, unless its name has been stored before."""
-        if self.has(delivery):
-            return
-        self._write(rows, self._label(delivery))
-        _, deliveries = self._current_versions()
-        if len(deliveries) >= self._compact_after:
-            self.replace(self.read())
+        if not self.has(delivery):
+            self._write(rows, self._label(delivery))
+            self._compact_if_due()
 
     @staticmethod
     def _label(delivery: str) -> str:
@@ -78,29 +90,39 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._folder.commit(label) as path:
-            rows.select(*self._schema.names).to(self._schema).write.parquet(path)
+            rows.select(self._schema.names).to(self._schema).write.parquet(path)
 
     def _scan(self, version: Version | None) -> DataFrame:
         if version is None:
             return literal_frame(self._spark, [], self._schema)
         return read_table(self._spark, version.path, self._schema)
 
-    def _current_versions(self) -> tuple[Version | None, list[Version]]:
-        deliveries = []
+    def _scan_all(self, versions: list[Version]) -> DataFrame:
+        numbered = (self._scan(one).withColumn(_VERSION, F.lit(one.number)) for one in versions)
+        return reduce(DataFrame.union, numbered)
+
+    def _deliveries(self) -> list[Version]:
+        """The versions that have to be laid over the snapshot."""
+        found = []
         for version in self._folder.newest_first():
-            if version.label == _SNAPSHOT:
-                return version, deliveries
-            deliveries.append(version)
-        return None, deliveries
-
-    def _newest_rows(self, deliveries: list[Version]) -> DataFrame:
-        if len(deliveries) == 1:
-            return self._scan(deliveries[0])
-        numbered = (self._scan(one).withColumn(_VERSION, F.lit(one.number)) for one in deliveries)
-        values = [name for name in self._schema.names if name not in self._key]
-        return (
-            reduce(DataFrame.union, numbered)
-            .groupBy(*self._key)
-            .agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
-            .select(*self._schema.names)
-        )
+            if version.label != _SNAPSHOT:
+                found.append(version)
+            if version.label in (_SNAPSHOT, _MERGED):
+                break
+        return found
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._schema.names if name not in self.key]
+        newest = [F.max_by(name, _VERSION).alias(name) for name in values]
+        return rows.groupBy(self.key).agg(*(self._combine or newest)).select(self._schema.names)
+
+    def _compact_if_due(self) -> None:
+        deliveries = self._deliveries()
+        if len(deliveries) < self._compact_after:
+            return
+        snapshot = self._folder.find(_SNAPSHOT)
+        added = sum(filesystem.size(self._spark, version.path) for version in deliveries)
+        if snapshot and added < _REWRITE_SHARE * filesystem.size(self._spark, snapshot.path):
+            self._write(self._one_per_key(self._scan_all(deliveries)), _MERGED)
+        else:
+            self.replace(self.read())

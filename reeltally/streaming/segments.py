@@ -14,7 +14,6 @@ from reeltally.jobs.incremental import FavoritesStore
 from reeltally.models import lloyd
 from reeltally.models.segments import SEGMENT_COUNT, commonest_vectors, weighted_points
 from reeltally.models.vectors import list_genres, taste_vectors
-from reeltally.operators.watches import rows_of_users
 from reeltally.sources import filesystem
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import INT, LONG, schema_of
@@ -104,7 +103,7 @@ class LiveSegments(StreamJob):
         with weighted_points(vectors) as points:
             if not state.users.all():
                 state.restart_empty_segments(commonest_vectors(points, self._k))
-            state.remove(rows_of_users(self._members.read(), batch))
+            state.remove(self._members.read(matching=batch.select("user_id")))
             centers = lloyd.refine(points, state.centers, self._passes, state.users, state.sums)
             users, sums, _ = lloyd.tally(points, centers)
 

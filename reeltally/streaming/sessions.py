@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from reeltally.functions.ratings import is_user, rating_or_zero
 from reeltally.functions.times import is_plausible_time
 from reeltally.operators.skew import skew_join
-from reeltally.operators.watches import rows_of_users
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import DOUBLE, LONG, schema_of
 from reeltally.sources.tables import append_rows, read_table
@@ -83,8 +82,8 @@ class RatingSessions(StreamJob):
     def _slot(self, time: str) -> Column:
         return F.floor(F.col(time) / self._gap)
 
-    def _sessions_so_far(self) -> DataFrame:
-        return self._sessions.read().where(F.isnotnull("rating_count"))
+    def _sessions_so_far(self, users: DataFrame | None = None) -> DataFrame:
+        return self._sessions.read(matching=users).where(F.isnotnull("rating_count"))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.has(batch_name(batch_id)):
@@ -99,7 +98,7 @@ class RatingSessions(StreamJob):
             F.sum(rating_or_zero()).alias("stars"),
             F.lit(True).alias("is_new"),
         )
-        stored = rows_of_users(self._sessions_so_far(), batch).withColumn("is_new", F.lit(False))
+        stored = self._sessions_so_far(batch.select("user_id")).withColumn("is_new", F.lit(False))
         pieces = stored.drop("movie_count").unionByName(spans.drop("slot"))
         changes = _join_up(pieces, self._gap).persist()
         try:

@@ -74,6 +74,21 @@ def test_combined_rows_count_once_across_compactions(spark, frame, tmp_path):
     assert rows(table.read()) == [("a", 3)]
 
 
+@pytest.mark.parametrize("add_up, value", [(False, 5), (True, 15)])
+def test_small_deliveries_are_merged_without_rewriting_a_large_snapshot(
+    spark, frame, tmp_path, add_up, value
+):
+    combine = [F.sum("value").alias("value")] if add_up else []
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], combine, compact_after=3)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+    for number in (1, 2, 3, 4, 5, 1):
+        table.upsert(frame([("0", number), (f"new {number}", 1)], PAIRS), str(number))
+    assert (len(list(tmp_path.glob("*-snapshot"))), len(list(tmp_path.glob("*-merged")))) == (1, 2)
+    assert table.read().count() == 50_005
+    wanted = frame([("0",), ("0",), ("7",), ("new 1",), (None,)], "key string")
+    assert rows(table.read(matching=wanted)) == [("0", value), ("7", 7), ("new 1", 1)]
+
+
 def test_movie_stats_take_a_retried_delivery_once(
     spark, movies, ratings, updates, tmp_path, monkeypatch
 ):
