@@ -88,7 +88,7 @@ def _co_viewings(seen: DataFrame) -> DataFrame:
     A history is cut into baskets and each two baskets form a tile, so no task gets more than a
     bounded share of one user. Tiles are summed as they are expanded; only sums are shuffled.
     """
-    packed = baskets(seen, carry=["weight"])
+    packed = materialize(baskets(seen, carry=["weight"]))
     rows = packed.withColumn("partner", F.explode(F.sequence("basket", F.col("baskets") - 1)))
     partners = packed.select("user_id", "basket", "movies").toDF("user_id", "partner", "others")
     tiles = spread(rows, "user_id", "partner").join(partners.hint("merge"), ["user_id", "partner"])

@@ -1,5 +1,6 @@
 """Every query that has one right answer gives the answer of the SQL beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -19,13 +20,35 @@ def sql_for(name: str) -> str | None:
     return getattr(beside, f"{name.upper()}_SQL", None)
 
 
+def run_selected(request, spark, folder):
+    """Run the queries of the selected tests a few at a time, as each leaves most cores idle."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name):
+        return QUERIES[name](spark, str(folder)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_data(request, spark, odd_data):
+    return run_selected(request, spark, odd_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_data(request, spark, empty_data):
+    return run_selected(request, spark, empty_data)
+
+
 @pytest.mark.parametrize("name", list(filter(sql_for, QUERIES)))
-def test_query_matches_its_sql(spark, odd_data, name):
-    actual = QUERIES[name](spark, str(odd_data)).toArrow()
+def test_query_matches_its_sql(on_odd_data, odd_data, name):
+    actual = on_odd_data[name].result()
     assert actual.num_rows > 0
     assert_same_table(actual, run_sql(sql_for(name), odd_data).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", list(QUERIES))
-def test_query_runs_on_empty_tables(spark, empty_data, name):
-    assert len(QUERIES[name](spark, str(empty_data)).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_query_runs_on_empty_tables(on_empty_data, name):
+    assert on_empty_data[name].result().num_rows == FIXED_ROW_COUNTS.get(name, 0)
