@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reeltally.explorer import Explorer
@@ -148,7 +149,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(args)
-    except (ValueError, OSError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         print(f"reeltally: {error}", file=sys.stderr)
         return 1
     return 0

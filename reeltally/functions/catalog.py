@@ -62,6 +62,11 @@ def plain_title(title: Column | str = "title") -> Column:
     return F.lower(F.regexp_replace(F.trim(title), " {2,}", " "))
 
 
+def bare_title(title: Column | str = "title") -> Column:
+    """The ``plain_title`` without its year."""
+    return F.rtrim(F.regexp_replace(plain_title(title), _YEAR_AT_END, ""))
+
+
 def plain_tag(tag: Column | str = "tag") -> Column:
     """The tag in lower case, without outer spaces."""
     return F.lower(F.trim(tag))

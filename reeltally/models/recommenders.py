@@ -1,9 +1,11 @@
-"""Learned rivals of the genre recommender. They serve their lists from shelves as it does."""
+"""Rivals of the genre recommender. They serve their lists from shelves as it does."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.models.factors import dot, fit_factors, scaled
+from reeltally.models.segments import fit_segments
+from reeltally.models.vectors import user_vectors
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.recommend import LIST_LENGTH
 from reeltally.operators.shelves import build_shelves, first_unwatched
@@ -15,9 +17,18 @@ _CANDIDATES_PER_PICK = 2
 
 
 def recommend_by_segment(
-    movies: DataFrame, ratings: DataFrame, segments: DataFrame, top_n: int = LIST_LENGTH
+    movies: DataFrame,
+    ratings: DataFrame,
+    segments: DataFrame | None = None,
+    top_n: int = LIST_LENGTH,
 ) -> DataFrame:
-    """For each (user_id, segment), the unwatched movies that most users of the segment saw."""
+    """For each (user_id, segment), the unwatched movies that most users of the segment saw.
+
+    Without ``segments``, the taste segments are fitted to the ratings.
+    """
+    if segments is None:
+        vectors = user_vectors(movies, ratings)
+        segments = fit_segments(vectors).assign(vectors)
     readers = materialize(segments.select("user_id", F.col("segment").alias("shelf")))
     audiences = (
         skew_join(watches(movies, ratings), readers, "user_id")
@@ -30,6 +41,16 @@ def recommend_by_segment(
     )
 
 
+def recommend_popular(movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH) -> DataFrame:
+    """For every user with a watch, the unwatched movies with the most ``viewers``.
+
+    It serves those whose history is too short for the others, and is the baseline they must beat.
+    """
+    everybody = watches(movies, ratings).select("user_id", F.lit(0).alias("segment")).distinct()
+    lists = recommend_by_segment(movies, ratings, everybody, top_n)
+    return lists.drop("segment").withColumnRenamed("segment_viewers", "viewers")
+
+
 def recommend_learned(
     movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH, rank: int = 16
 ) -> DataFrame:

@@ -22,9 +22,11 @@ from reeltally.models.vectors import NOT_A_FAVORITE, TasteVectors, genre_array
 from reeltally.operators.skew import task_count
 from reeltally.sources.tables import literal_frame
 
+# The standard fit: its number of segments, the seed of its random start and its most passes.
 SEGMENT_COUNT = 16
 SEED = 69
 ITERATIONS = 20
+
 CANDIDATE_COUNTS = (4, 8, 16, 20, 32)
 
 _USERS_PER_TASK = 10_000

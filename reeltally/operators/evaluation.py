@@ -1,18 +1,23 @@
 """Reports on a recommender: whom it can serve, what it shows and how often it is right."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import side_by_side
 from reeltally.functions.ratings import is_user
 from reeltally.functions.times import is_from
-from reeltally.operators.recommend import cohorts, shelf_entries
+from reeltally.operators.recommend import cohorts, recommend_all, shelf_entries
 from reeltally.operators.skew import skew_join
 from reeltally.operators.taste import user_genre_counts
-from reeltally.operators.watches import watches
+from reeltally.operators.watches import rows_of_users, viewings, watches
 from reeltally.sources.scratch import materialize
 
+# Turns ratings into lists: rows of user_id, position and movie_id.
+Recommender = Callable[[DataFrame], DataFrame]
+
 
 def recommendation_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """For every user with a watch, how many movies the genre recommender has left, or why none.
@@ -86,37 +91,61 @@ def recommendation_exposure(stats: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_backtest(
-    movies: DataFrame,
-    ratings: DataFrame,
-    recommender: Callable[[DataFrame], DataFrame],
-    cutoff: int,
-) -> DataFrame:
-    """Recommend from the ratings before ``cutoff`` and count what users went on to watch.
+def _held_out(movies: DataFrame, ratings: DataFrame, cutoff: int) -> DataFrame:
+    """The (user_id, movie_id) first watched from ``cutoff`` on, by users with an earlier watch."""
+    later = viewings(movies, ratings.where(is_from(cutoff)))
+    earlier = viewings(movies, rows_of_users(ratings.where(~is_from(cutoff)), later))
+    new = later.join(earlier, ["user_id", "movie_id"], "left_anti")
+    return materialize(rows_of_users(new, earlier))
 
-    ``recommender`` turns ratings into rows of user_id, position and movie_id. A movie is held out
-    if the user first watched it from the cutoff on; users need an earlier watch to be tested.
-    """
-    lists = recommender(ratings.where(~is_from(cutoff))).select("user_id", "position", "movie_id")
-    history = (
-        watches(movies, ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(F.bool_and(is_from(cutoff)).alias("is_new"))
-    )
-    tested = (
-        history.groupBy("user_id")
-        .agg(F.count_if("is_new").alias("held_out"), F.count("*").alias("movies"))
-        .where(F.col("held_out").between(1, F.col("movies") - 1))
-        .drop("movies")
-    )
+
+def _score_lists(lists: DataFrame, held_out: DataFrame) -> DataFrame:
+    """For each user with held-out movies, their number and how the user's list fared on them."""
+    tested = held_out.groupBy("user_id").agg(F.count("*").alias("held_out"))
     outcomes = (
-        lists.join(tested, "user_id", "left_semi")
-        .join(history.where("is_new"), ["user_id", "movie_id"], "left")
+        rows_of_users(lists, held_out)
+        .join(held_out.withColumn("is_hit", F.lit(True)), ["user_id", "movie_id"], "left")
         .groupBy("user_id")
         .agg(
             F.count("*").cast("int").alias("recommended"),
-            F.count("is_new").cast("int").alias("hits"),
-            F.min(F.when(F.col("is_new"), F.col("position"))).alias("first_hit"),
+            F.count("is_hit").cast("int").alias("hits"),
+            F.min(F.when(F.col("is_hit"), F.col("position"))).alias("first_hit"),
         )
     )
     return tested.join(outcomes, "user_id", "left").fillna(0, ["recommended", "hits"])
+
+
+def recommendation_backtest(movies: DataFrame, ratings: DataFrame, cutoff: int) -> DataFrame:
+    """Recommend by genre from the ratings before ``cutoff``, and count what users went on to watch.
+
+    A movie is held out if the user first watched it from the cutoff on. Only users who have such a
+    movie and an earlier watch are tested, so lists are made for them alone.
+    """
+    held_out = _held_out(movies, ratings, cutoff)
+    return _score_lists(recommend_all(movies, ratings.where(~is_from(cutoff)), held_out), held_out)
+
+
+def compare_recommenders(
+    movies: DataFrame, ratings: DataFrame, recommenders: Mapping[str, Recommender], cutoff: int
+) -> DataFrame:
+    """One row of backtest totals for each named recommender, all on the same users.
+
+    Of the tested ``users``, ``served`` got a list and ``satisfied`` went on to watch something from
+    it. ``movies_shown`` counts the distinct movies in their lists.
+    """
+    held_out = _held_out(movies, ratings, cutoff)
+
+    def totals(name: str) -> DataFrame:
+        lists = recommenders[name](ratings.where(~is_from(cutoff)))
+        shown = materialize(rows_of_users(lists, held_out))
+        figures = _score_lists(shown, held_out).agg(
+            F.lit(name).alias("recommender"),
+            F.count("*").alias("users"),
+            F.count_if(F.col("recommended") > 0).alias("served"),
+            F.count("first_hit").alias("satisfied"),
+            F.avg(F.zeroifnull(1 / F.col("first_hit"))).alias("mean_reciprocal_rank"),
+        )
+        return figures.withColumn("movies_shown", shown.agg(F.count_distinct("movie_id")).scalar())
+
+    rows = side_by_side(movies.sparkSession, [partial(totals, name) for name in recommenders])
+    return reduce(DataFrame.union, rows)

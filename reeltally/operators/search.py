@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.catalog import distinct_genres
+from reeltally.functions.catalog import bare_title, distinct_genres, plain_title
 from reeltally.operators.skew import skew_join
 
 
@@ -20,6 +20,31 @@ def find_movies(stats: DataFrame, lookups: DataFrame) -> DataFrame:
     return skew_join(hits, stats, "movie_id").select("lookup_id", *stats.columns)
 
 
+def suggest_titles(stats: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each ``asked`` title that no movie has exactly, the movie that was probably meant.
+
+    That is the most watched one whose title differs only in case or spacing, or whose year was
+    left off. ``candidates`` counts all such movies; without any, there is no row.
+    """
+    spellings = F.explode(F.array_distinct(F.array(plain_title(), bare_title())))
+    best = (
+        stats.withColumn("spelling", spellings)
+        .where(F.col("spelling") != "")
+        .groupBy("spelling")
+        .agg(
+            F.min(F.struct(-F.col("watches"), "movie_id", "title")).alias("best"),
+            F.count("*").alias("candidates"),
+        )
+    )
+    known = stats.select("title").distinct()
+    missed = skew_join(_terms(lookups, "lookup_id", "title"), known, "title", "left_anti").select(
+        "lookup_id", F.col("title").alias("asked"), plain_title().alias("spelling")
+    )
+    return skew_join(missed, best, "spelling").select(
+        "lookup_id", "asked", "best.movie_id", "best.title", "candidates"
+    )
+
+
 def movies_by_year(stats: DataFrame, searches: DataFrame) -> DataFrame:
     """For each ``search_id``, the movies of any ``release_year``. Year 0 finds those without."""
     years = _terms(searches, "search_id", "release_year").withColumnRenamed("release_year", "year")

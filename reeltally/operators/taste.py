@@ -14,6 +14,7 @@ from reeltally.operators.ordering import top_per_group
 from reeltally.operators.skew import skew_join
 from reeltally.operators.watches import members_of
 
+# The worst rank that still makes a genre a favorite, and how many genres lead a user's taste.
 FAVORITE_RANKS = 5
 LEADING_GENRES = 3
 

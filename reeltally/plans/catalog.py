@@ -46,6 +46,12 @@ def find_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.find_movies(data.stats, data.movie_lookups)
 
 
+def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie that was probably meant by each looked-up title that found nothing."""
+    data = Inputs(spark, data_dir)
+    return search.suggest_titles(data.stats, data.movie_lookups)
+
+
 def movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that have any genre of each saved search."""
     data = Inputs(spark, data_dir)

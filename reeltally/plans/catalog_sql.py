@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in ``catalog``."""
 
-from reeltally.plans.inputs_sql import STATS, YEAR
+from reeltally.plans.inputs_sql import PLAIN_TITLE, STATS, YEAR
 
 PARSE_CATALOG_SQL = f"""
 SELECT movie_id, title, {YEAR} AS year,
@@ -37,6 +37,21 @@ UNION
 SELECT lookup_id, s.* FROM movie_lookups l JOIN {STATS} s ON l.title = s.title
 """
 
+SUGGEST_TITLES_SQL = f"""
+WITH spellings AS (
+    SELECT DISTINCT movie_id, title, watches,
+           unnest([plain, regexp_replace(plain, ' ?[(][0-9]{{4}}[)]$', '')]) AS spelling
+    FROM (SELECT *, {PLAIN_TITLE} AS plain FROM {STATS})),
+missed AS (
+    SELECT DISTINCT lookup_id, title AS asked, {PLAIN_TITLE} AS spelling
+    FROM movie_lookups ANTI JOIN movies USING (title))
+SELECT lookup_id, asked, movie_id, title, count(*) OVER term AS candidates
+FROM missed JOIN spellings USING (spelling)
+WHERE spelling <> ''
+WINDOW term AS (PARTITION BY lookup_id, asked)
+QUALIFY row_number() OVER (term ORDER BY watches DESC, movie_id) = 1
+"""
+
 MOVIES_BY_GENRE_SQL = f"""
 SELECT DISTINCT search_id, s.*
 FROM catalog_searches JOIN {STATS} s ON list_contains(string_split(genres, '|'), genre)

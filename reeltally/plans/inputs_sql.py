@@ -2,6 +2,8 @@
 
 YEAR = r"coalesce(try_cast(regexp_extract(title, '\(([0-9]{4})\) ?$', 1) AS INTEGER), 0)"
 
+PLAIN_TITLE = "regexp_replace(trim(lower(title), ' '), ' +', ' ', 'g')"
+
 SCORE = "CASE WHEN watches > 0 THEN round(avg_rating * log10(watches), 6) END"
 
 PLAUSIBLE_TIME = "rated_at BETWEEN 1 AND 4102444800"

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in ``loading``."""
 
 from reeltally.plans.catalog_sql import MOVIE_REVIEWS_SQL
-from reeltally.plans.inputs_sql import STATS
+from reeltally.plans.inputs_sql import PLAIN_TITLE, STATS
 from reeltally.plans.users_sql import FAVORITE_GENRES_SQL, USER_GENRE_COUNTS_SQL
 from reeltally.sources.schemas import LINKS_CSV, MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
 
@@ -134,7 +134,7 @@ DUPLICATE_TITLES_SQL = f"""
 SELECT movie_id, title, plain_title, count(*) OVER same AS entries, watches,
        (sum(watches) OVER same)::BIGINT AS total_watches,
        first_value(movie_id) OVER (same ORDER BY watches DESC, movie_id) AS main_movie_id
-FROM (SELECT *, regexp_replace(trim(lower(title), ' '), ' +', ' ', 'g') AS plain_title FROM {STATS})
+FROM (SELECT *, {PLAIN_TITLE} AS plain_title FROM {STATS})
 WHERE plain_title <> ''
 WINDOW same AS (PARTITION BY plain_title)
 QUALIFY entries > 1

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.times import is_from
 from reeltally.models import offsets, recommenders
-from reeltally.models.segments import fit_segments
-from reeltally.models.vectors import user_vectors
 from reeltally.operators import evaluation
 from reeltally.operators import recommend as by_genre
 from reeltally.plans.inputs import HOLDOUT_START, Inputs
@@ -35,9 +33,13 @@ def recommend_for_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten unwatched movies that most users of their taste segment have seen."""
     data = Inputs(spark, data_dir)
-    vectors = user_vectors(data.movies, data.ratings)
-    segments = fit_segments(vectors).assign(vectors)
-    return recommenders.recommend_by_segment(data.movies, data.ratings, segments)
+    return recommenders.recommend_by_segment(data.movies, data.ratings)
+
+
+def recommend_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ten unwatched movies with the most viewers, however short their history."""
+    data = Inputs(spark, data_dir)
+    return recommenders.recommend_popular(data.movies, data.ratings)
 
 
 def recommend_learned(spark: SparkSession, data_dir: str, cutoff: int = HOLDOUT_START) -> DataFrame:
@@ -69,8 +71,21 @@ def recommendation_backtest(
 ) -> DataFrame:
     """How many movies of the top-ten list made at the cutoff each user went on to watch."""
     data = Inputs(spark, data_dir)
-    recommender = partial(by_genre.recommend_all, data.movies)
-    return evaluation.recommendation_backtest(data.movies, data.ratings, recommender, cutoff)
+    return evaluation.recommendation_backtest(data.movies, data.ratings, cutoff)
+
+
+def compare_recommenders(
+    spark: SparkSession, data_dir: str, cutoff: int = HOLDOUT_START
+) -> DataFrame:
+    """How well each of the four recommenders foresaw what users watched after the cutoff."""
+    data = Inputs(spark, data_dir)
+    rivals = {
+        "genre": partial(by_genre.recommend_all, data.movies),
+        "popular": partial(recommenders.recommend_popular, data.movies),
+        "segment": partial(recommenders.recommend_by_segment, data.movies),
+        "learned": partial(recommenders.recommend_learned, data.movies),
+    }
+    return evaluation.compare_recommenders(data.movies, data.ratings, rivals, cutoff)
 
 
 def taste_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in ``recommendations`` that have one right answer."""
 
 from reeltally.plans.inputs import HOLDOUT_START
-from reeltally.plans.inputs_sql import MEMBERS, RANKS, SCORE, STATS, WATCHES, ranks_of, stats_of
+from reeltally.plans.inputs_sql import MEMBERS, SCORE, SEEN, STATS, WATCHES, ranks_of, stats_of
 
 
 def _leading_genres(history: str) -> str:
@@ -53,13 +53,27 @@ JOIN (SELECT DISTINCT group_id, number FROM numbered) ON user_id = number
 WHERE position <= 10
 """
 
+RECOMMEND_POPULAR_SQL = f"""
+WITH chart AS (
+    SELECT movie_id, count(*) AS viewers,
+           row_number() OVER (ORDER BY count(*) DESC, movie_id) AS place
+    FROM {SEEN} GROUP BY movie_id)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY place)::INTEGER AS position,
+       movie_id, viewers
+FROM (SELECT user_id, count(*) AS n FROM {SEEN} GROUP BY user_id)
+JOIN chart ON place <= n + 10
+ANTI JOIN {SEEN} USING (user_id, movie_id)
+QUALIFY position <= 10
+"""
+
 RECOMMENDATION_COVERAGE_SQL = f"""
 SELECT user_id, coalesce(g.n, 0) AS genre_count, coalesce(s.matching, 0) AS matching,
        coalesce(l.n, 0) AS available,
        CASE WHEN genre_count < 3 THEN 'few_genres' WHEN s.matching = 0 THEN 'no_movie'
             WHEN available = 0 THEN 'all_watched' ELSE 'ok' END AS reason
 FROM (SELECT DISTINCT user_id FROM {WATCHES})
-LEFT JOIN (SELECT user_id, count(*) AS n FROM {RANKS} GROUP BY user_id) g USING (user_id)
+LEFT JOIN (SELECT user_id, count(*) AS n FROM {ranks_of("ratings")} GROUP BY user_id) g
+    USING (user_id)
 LEFT JOIN (SELECT user_id, count(*) AS n FROM {_full_lists("ratings")} GROUP BY user_id) l
     USING (user_id)
 LEFT JOIN {_leading_genres("ratings")} USING (user_id)

@@ -12,8 +12,8 @@ LATER = 1_730_000_000
 MOVIES = [
     (M + 1, None, None),
     (M + 2, "", ""),
-    (M + 3, "  Twin   Peaks Island (1990) ", "Drama|Drama|War|"),
-    (M + 4, "twin peaks island (1990)", "|War|Drama"),
+    (M + 3, "  Twin   Piers Ferry (1990) ", "Drama|Drama|War|"),
+    (M + 4, "twin piers ferry (1990)", "|War|Drama"),
     (M + 5, "Two Spaces (1990)  ", "drama| Drama|Drama|*"),
     (M + 6, "Line\nBreak (1990)\n", "War|Western|Drama|😀|～"),
     (M + 7, 'Back\\slash, "quoted\\" (0000)', "War|Western|Drama"),
@@ -90,6 +90,17 @@ MOVIE_TAGS = [
 
 MOVIE_LINKS = [(M + 1, None, None), (M + 2, "", 1), (M + 3, "0000007", 2), (M + 99, "0000007", 2)]
 
+MOVIE_LOOKUPS = [
+    (-1, None, None),
+    (-2, M + 1, ""),
+    (-2, M + 2, None),
+    (-2, M + 99, "Tight(2020)"),
+    (-3, None, "TWIN PIERS  FERRY "),
+    (-3, None, "tight"),
+    (-3, None, "Tight (2021)"),
+    (-3, None, "   "),
+]
+
 _FILES = {
     ("odd-movies.csv", "movies"): [
         "movieId,title,genres",
@@ -164,7 +175,7 @@ COMMANDS = [
     'genre "War"',
     "genre War,,Drama",
     "genre  ",
-    f'movie {M + 4}, "twin peaks island (1990)",0{M + 4}, " ", "7", 0',
+    f'movie {M + 4}, "twin piers ferry (1990)",0{M + 4}, " ", "7", 0',
     'movie "a,b", "c"',
     'movie ""',
     'movie "a" "b"',
@@ -179,10 +190,7 @@ ODD_ROWS = {
     "movie_links": (schemas.MOVIE_LINKS, MOVIE_LINKS),
     "csv_lines": (schemas.CSV_LINES, CSV_LINES),
     "typed_commands": (schemas.TYPED_COMMANDS, list(enumerate(COMMANDS, ID))),
-    "movie_lookups": (
-        schemas.MOVIE_LOOKUPS,
-        [(-1, None, None), (-2, M + 1, ""), (-2, M + 2, None), (-2, M + 99, "Tight(2020)")],
-    ),
+    "movie_lookups": (schemas.MOVIE_LOOKUPS, MOVIE_LOOKUPS),
     "catalog_searches": (
         schemas.CATALOG_SEARCHES,
         [(-1, None, None), (-2, "", 0), (-2, "War", 9999), (-2, "War", 0), (-3, "*", -1)],

@@ -11,9 +11,11 @@ from reeltally.functions.times import is_from
 from reeltally.models import offsets
 from reeltally.models.recommenders import recommend_learned
 from reeltally.operators import skew
+from reeltally.operators.evaluation import compare_recommenders
 from reeltally.plans import recommendations, reports
 from reeltally.plans.inputs import HOLDOUT_START, Inputs
 from reeltally.plans.inputs_sql import SEEN, WATCHES
+from reeltally.plans.recommendations_sql import RECOMMENDATION_BACKTEST_SQL
 from reeltally.plans.reports_sql import VOTES_SQL
 from tests.support import rows, run_sql, sample_data
 
@@ -113,3 +115,21 @@ def test_learned_lists_hold_all_that_is_left_of_a_small_catalog(movies, ratings)
     served = movies_by_user(recommend_learned(movies, ratings).toPandas())
     rated = movies_by_user(ratings.toPandas())
     assert served == {user: {1, 2, 3, 4, 5, 6, 8, 9} - seen for user, seen in rated.items()}
+
+
+def test_recommenders_are_compared_on_the_users_who_came_back(frame, movies, ratings):
+    shown = [(2, 1, 9), (2, 2, 3), (2, 3, 2), (1, 1, 8), (5, 1, 1)]
+    lists = frame(shown, "user_id long, position int, movie_id long")
+    rivals = {"fixed": lambda _: lists, "silent": lambda _: lists.limit(0)}
+    assert rows(compare_recommenders(movies, ratings, rivals, cutoff=1004)) == [
+        ("fixed", 1, 1, 1, 0.5, 3),
+        ("silent", 1, 0, 0, 0.0, 0),
+    ]
+
+
+def test_the_comparison_agrees_with_the_genre_backtest(spark, odd_data):
+    per_user = run_sql(RECOMMENDATION_BACKTEST_SQL, odd_data).df()
+    compared = recommendations.compare_recommenders(spark, str(odd_data))
+    totals = {row.recommender: row[1:4] for row in compared.collect()}
+    assert totals["genre"] == (len(per_user), sum(per_user.recommended > 0), sum(per_user.hits > 0))
+    assert [users for users, _, _ in totals.values()] == [len(per_user)] * 4

@@ -11,6 +11,7 @@ from tests.support import assert_same_table, run_sql
 FIXED_ROW_COUNTS = {
     "build_derived_tables": 8,
     "choose_segment_count": 5,
+    "compare_recommenders": 4,
     "dataset_integrity_report": 13,
 }
 
