@@ -23,10 +23,12 @@ def build_shelves(entries: DataFrame, order: Order) -> DataFrame:
 
 
 def _only(bit: Column) -> Column:
+    """The word in which just this bit is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
 
 
 def _below(bit: Column) -> Column:
+    """The word in which all lower bits are set."""
     return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit))
 
 
@@ -66,6 +68,7 @@ def first_unseen(
     several bits set. The result has the reader, ``position`` from 1 and the columns of ``shelves``.
     """
     key = [reader, "shelf"]
+    # Slot 0 holds no movie. Marking it gives every reader a first word, even with nothing seen.
     start_of_shelf = readers.select(*key, *slot_bit(F.lit(0)))
     bit, taken = F.col("bit"), F.col("taken")
     last_bit = F.least(F.bit_count(taken) + top_n, F.lit(_WORD)) - 1

@@ -85,8 +85,8 @@ def _with_heavy_bit(seen: DataFrame) -> DataFrame:
 def _co_viewings(seen: DataFrame) -> DataFrame:
     """Each movie_a < movie_b that share a row in ``seen``, with the sum of the users' ``weight``.
 
-    A history is cut into baskets and each two baskets form a tile, so no task gets more than a
-    bounded share of one user. Tiles are summed as they are expanded; only sums are shuffled.
+    A history is cut into baskets and each two baskets form a tile, so a long history is shared
+    among many tasks. Tiles are summed as they are expanded; only the sums are shuffled.
     """
     packed = materialize(baskets(seen, carry=["weight"]))
     rows = packed.withColumn("partner", F.explode(F.sequence("basket", F.col("baskets") - 1)))

@@ -79,13 +79,13 @@ def scan(
 ) -> DataFrame:
     """Read CSV files of one layout under the column names of its table.
 
-    Set ``line_breaks`` if titles or tags may hold any; files without free text stay splittable.
+    Set ``line_breaks`` if text fields may hold any. Files of numbers stay splittable.
     """
     rows = read_csv(
         spark,
         path,
         None if infer_schema else layout.file_schema,
-        multiline=line_breaks and layout.has_free_text,
+        multiline=line_breaks and layout.has_text,
         keep_empty_text=True,
     )
     return rows.select(*layout.file_schema.names).toDF(*layout.schema.names)

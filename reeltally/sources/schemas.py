@@ -40,7 +40,11 @@ class CsvLayout:
     kind: str
     header: str
     schema: StructType
-    has_free_text: bool
+
+    @property
+    def has_text(self) -> bool:
+        """Whether any field is text, and so could hold a line break."""
+        return any(field.dataType == TEXT for field in self.schema)
 
     @property
     def file_name(self) -> str:
@@ -54,9 +58,9 @@ class CsvLayout:
         return schema_of(**dict(zip(self.header.split(","), types, strict=True)))
 
 
-MOVIES_CSV = CsvLayout("movies", "movieId,title,genres", MOVIES, has_free_text=True)
-RATINGS_CSV = CsvLayout("ratings", "userId,movieId,rating,timestamp", RATINGS, has_free_text=False)
-TAGS_CSV = CsvLayout("tags", "userId,movieId,tag,timestamp", MOVIE_TAGS, has_free_text=True)
-LINKS_CSV = CsvLayout("links", "movieId,imdbId,tmdbId", MOVIE_LINKS, has_free_text=False)
+MOVIES_CSV = CsvLayout("movies", "movieId,title,genres", MOVIES)
+RATINGS_CSV = CsvLayout("ratings", "userId,movieId,rating,timestamp", RATINGS)
+TAGS_CSV = CsvLayout("tags", "userId,movieId,tag,timestamp", MOVIE_TAGS)
+LINKS_CSV = CsvLayout("links", "movieId,imdbId,tmdbId", MOVIE_LINKS)
 
 CSV_LAYOUTS = {layout.kind: layout for layout in (MOVIES_CSV, RATINGS_CSV, TAGS_CSV, LINKS_CSV)}

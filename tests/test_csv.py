@@ -17,7 +17,8 @@ from reeltally.sources.dataset import CsvDataset, Dataset, export_csv_dataset
 from tests.support import bag, rows
 
 # Made up for the tests: text that CSV writers and readers are known to get wrong.
-AWKWARD = ['"', '""', ",", "\\", '\\"', " a ", "a\nb", "a\r\nb", "\r", "#", "\t", "null", "é😀"]
+AWKWARD = ['"', '""', ",", "\\", '\\"', " a ", "#", "\t", "null", "é😀"]
+AWKWARD += ["a\nb", "a\r\nb", "a\rb", "\r", "a\0b", "\0", "\N{BYTE ORDER MARK}a"]
 
 one_line = st.text(st.sampled_from('",\\ a#é\t\0'), max_size=6)
 
@@ -41,6 +42,12 @@ def test_awkward_text_survives_a_csv_folder(spark, frame, tmp_path):
     csv_files.write_csv(movies.toDF("movieId", "title", "genres"), f"{tmp_path}/out")
     assert rows(csv_files.scan_movies(spark, f"{tmp_path}/out", line_breaks=True)) == rows(movies)
 
+    by_another_reader = {}
+    for part in tmp_path.glob("out/part-*"):
+        with part.open(newline="", encoding="utf-8") as file:
+            by_another_reader |= {int(row["movieId"]): row["title"] for row in csv.DictReader(file)}
+    assert by_another_reader == {id_: text or "" for id_, text in enumerate(texts)}
+
 
 def test_a_whole_data_set_survives_its_csv_form(spark, odd_data, tmp_path):
     original = Dataset(spark, str(odd_data))
