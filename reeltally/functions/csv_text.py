@@ -11,20 +11,20 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_COMMA_AND_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the line's quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    """A line's fields without their outer quotes; null if the line's quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CONTENT), 1)
     return F.when(line.rlike(_LINE), fields)
 
 
 def unquote(field: Column) -> Column:
-    """The text of one field of ``split_fields``."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of one field of ``split_fields``, in which inner quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def read_value(text: Column, data_type: DataType) -> Column:

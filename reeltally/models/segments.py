@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from reeltally.concurrency import side_by_side
 from reeltally.models import lloyd
 from reeltally.models.vectors import NOT_A_FAVORITE, TasteVectors, genre_array
-from reeltally.operators.skew import task_count
 from reeltally.sources.tables import literal_frame
 
 # The standard fit: its number of segments, the seed of its random start and its most passes.
@@ -29,7 +28,7 @@ ITERATIONS = 20
 
 CANDIDATE_COUNTS = (4, 8, 16, 20, 32)
 
-_USERS_PER_TASK = 10_000
+_USERS_PER_TASK = 500_000
 _TRIAL_SCHEMA = (
     "k int, users long, segments int, smallest long, largest long, "
     "cost double, silhouette double, chosen boolean"
@@ -67,10 +66,10 @@ class SegmentModel:
 def weighted_points(vectors: TasteVectors) -> Iterator[DataFrame]:
     """The distinct vectors with their ``users``, cached in an order of their own.
 
-    Every pass pays for each partition, so a small population gets only a few.
+    Every pass pays for each partition, so there is one per core unless that would be too large.
     """
-    wanted = 1 + vectors.frame.count() // _USERS_PER_TASK
-    partitions = min(wanted, task_count(vectors.frame.sparkSession))
+    cores = vectors.frame.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, vectors.frame.count() // _USERS_PER_TASK)
     distinct = vectors.frame.groupBy("cells").agg(F.count("*").alias("users"))
     points = distinct.repartition(partitions, "cells").sortWithinPartitions("cells").persist()
     try:

@@ -6,7 +6,6 @@ the estimate depends only on the set of users, not on row order, repeats or part
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,20 +65,17 @@ def approx_activity_quantiles(
 
     A value's rank is off by at most ``rank_error`` times the ``population``.
     """
-    stats = with_score(movie_stats(movies, ratings))
-    metrics = {
-        "watches_per_user": watches(movies, ratings).groupBy("user_id").count().select("count"),
-        "watches_per_movie": stats.select("watches"),
-        "score": stats.select("score").dropna(),
-    }
-    values = (
-        column.toDF("value").select(F.lit(name).alias("metric"), F.col("value").cast("double"))
-        for name, column in metrics.items()
+    per_user = watches(movies, ratings).groupBy("user_id").count()
+    per_movie = with_score(movie_stats(movies, ratings)).select(
+        F.col("watches").alias("watches_per_movie"), "score"
+    )
+    values = per_movie.unpivot([], None, "metric", "value").union(
+        per_user.select(F.lit("watches_per_user"), "count")
     )
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx("value", fractions, math.ceil(1 / rank_error))
     return (
-        reduce(DataFrame.union, values)
+        values.dropna()
         .groupBy("metric")
         .agg(F.count("*").alias("population"), quantiles.alias("value"))
         .withColumn("percent", F.lit(list(percents)))
