@@ -2,14 +2,17 @@
 
 import csv
 import io
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from reeltally.explorer import Explorer
+from reeltally.functions.csv_text import split_fields, unquote
 from reeltally.jobs import loading, publishing
 from reeltally.operators.csv_lines import check_lines
 from reeltally.sources import csv_files, schemas
@@ -36,6 +39,23 @@ def test_lines_of_a_standard_writer_are_read_back(frame, texts, quote_all):
     ]
 
 
+def strict_fields(line):
+    """The line's fields, or None unless some way of quoting them gives back exactly this line."""
+    fields = next(csv.reader([line])) or [""]
+    spellings = [
+        ['"' + field.replace('"', '""') + '"', *([] if {*field} & {*'",'} else [field])]
+        for field in fields
+    ]
+    return fields if line in map(",".join, product(*spellings)) else None
+
+
+def test_every_short_line_is_split_or_refused_like_a_strict_reader_would(frame):
+    lines = ["".join(letters) for length in range(9) for letters in product('",a', repeat=length)]
+    fields = F.transform(split_fields(F.col("line")), unquote)
+    split = frame(zip(lines), "line string").select("line", fields)
+    assert dict(split.collect()) == {line: strict_fields(line) for line in lines}
+
+
 def test_awkward_text_survives_a_csv_folder(spark, frame, tmp_path):
     texts = [*AWKWARD, "", None, "x" * 100_000]
     movies = frame([(id_, text, text) for id_, text in enumerate(texts)], schemas.MOVIES)
