@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reeltally.explorer import Explorer
+from reeltally.jobs.incremental import deliver_ratings
 from reeltally.jobs.loading import load_csv
 from reeltally.jobs.publishing import build_derived_tables, describe_tables
 from reeltally.plans.registry import QUERIES
@@ -79,6 +81,13 @@ def _load(args: argparse.Namespace) -> None:
     print(f"accepted: {table.count()}, quarantined: {quarantine.count()}")
 
 
+def _deliver(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    movies = read_table(spark, args.movies, schemas.MOVIES)
+    ratings = read_table(spark, args.ratings, schemas.RATINGS)
+    deliver_ratings(movies, ratings, args.stores, args.name)
+
+
 def _stream(args: argparse.Namespace) -> None:
     if args.job in _STREAMS_WITH_CATALOG and not args.movies:
         raise ValueError(f"The {args.job} stream needs --movies")
@@ -133,6 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("output")
     load.set_defaults(run=_load)
 
+    deliver = tasks.add_parser("deliver", help="apply a delivery of ratings to the stored tables")
+    deliver.add_argument("ratings", help="Parquet table of the delivered ratings")
+    deliver.add_argument("stores", help="folder of the stored tables")
+    deliver.add_argument("--name", required=True, help="a name that is applied only once")
+    deliver.add_argument("--movies", required=True, help="Parquet table of the catalog")
+    deliver.set_defaults(run=_deliver)
+
     stream = tasks.add_parser("stream", help="keep a table current from arriving rating files")
     stream.add_argument("job", choices=[*_STREAMS, *_STREAMS_WITH_CATALOG])
     stream.add_argument("inbox", help="folder in which Parquet files of ratings arrive")
@@ -147,6 +163,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one task and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reeltally").setLevel(logging.INFO)
     try:
         args.run(args)
     except (ValueError, OSError, AnalysisException) as error:

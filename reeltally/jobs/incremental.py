@@ -4,9 +4,12 @@ Every delivery has a name. It is stored whole or not at all, and a name that has
 ignored, so a job that stopped anywhere can be run again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.concurrency import side_by_side
 from reeltally.functions.ratings import recency
 from reeltally.operators.catalog import rating_totals, stats_from_totals
 from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, check_lines
@@ -33,7 +36,7 @@ class MovieStatsStore:
         """Start over from a complete set of ratings."""
         self.table.replace(rating_totals(ratings))
 
-    def add(self, ratings: DataFrame, delivery: str) -> None:
+    def apply(self, ratings: DataFrame, delivery: str) -> None:
         """Count further ratings; they replace nothing."""
         self.table.upsert(rating_totals(ratings), delivery)
 
@@ -49,18 +52,19 @@ class FavoritesStore:
     of the favorites keeps its count for the day it returns.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, movies: DataFrame) -> None:
         self.table = KeyedTable(spark, path, RANKED_GENRES, ["user_id", "genre"])
+        self._movies = movies
 
-    def rebuild(self, movies: DataFrame, ratings: DataFrame) -> None:
+    def rebuild(self, ratings: DataFrame) -> None:
         """Start over from a complete set of ratings."""
-        self.table.replace(rank_genres(user_genre_counts(movies, ratings)))
+        self.table.replace(rank_genres(user_genre_counts(self._movies, ratings)))
 
-    def add(self, movies: DataFrame, ratings: DataFrame, delivery: str) -> None:
+    def apply(self, ratings: DataFrame, delivery: str) -> None:
         """Count further ratings. Only the users who gave them are ranked and written again."""
         stored = self.table.read(matching=ratings.select("user_id")).drop("genre_rank")
         counts = (
-            stored.unionByName(user_genre_counts(movies, ratings))
+            stored.unionByName(user_genre_counts(self._movies, ratings))
             .groupBy("user_id", "genre")
             .agg(F.sum("watch_count").alias("watch_count"))
         )
@@ -89,7 +93,7 @@ class CurrentRatingsStore:
         """Start over from a complete set of ratings."""
         self.table.replace(latest_ratings(ratings))
 
-    def merge(self, ratings: DataFrame, delivery: str) -> None:
+    def apply(self, ratings: DataFrame, delivery: str) -> None:
         """Insert new ratings and replace outdated ones. Older and repeated rows change nothing."""
         key = self.table.key
         stored = self.table.read(matching=ratings.select(key)).select(*key, recency().alias("old"))
@@ -109,7 +113,7 @@ class CatalogStore:
         """Start over from a complete catalog."""
         self.table.replace(movies)
 
-    def merge(self, lines: DataFrame, delivery: str) -> None:
+    def apply(self, lines: DataFrame, delivery: str) -> None:
         """Add or correct movies. Of several lines for one, the greatest ``line_id`` wins."""
         outcome = F.col("outcome")
         reason = F.when(outcome != ACCEPTED, outcome).when(F.isnull("movie_id"), "no_movie_id")
@@ -127,6 +131,20 @@ class CatalogStore:
         self.table.upsert(last_lines.select("movie_id", "last.*"), delivery)
 
 
+def deliver_ratings(movies: DataFrame, ratings: DataFrame, folder: str, delivery: str) -> None:
+    """Apply a delivery to the three stores under ``folder`` that follow the ratings.
+
+    The stores start out empty, so the history so far is simply the first delivery.
+    """
+    spark = ratings.sparkSession
+    stores = [
+        MovieStatsStore(spark, f"{folder}/movie_totals"),
+        FavoritesStore(spark, f"{folder}/genres", movies),
+        CurrentRatingsStore(spark, f"{folder}/current_ratings"),
+    ]
+    side_by_side(spark, [partial(store.apply, ratings, delivery) for store in stores])
+
+
 def label_changes(before: DataFrame, table: KeyedTable, delivery: str) -> DataFrame:
     """The table with each row's ``change`` by the delivery: inserted, updated or kept."""
     key, delivered = table.key, table.delivered(delivery)

@@ -19,7 +19,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = incremental.CurrentRatingsStore(spark, work_folder(spark, "current-ratings"))
     store.rebuild(data.ratings)
     before = store.table.read()
-    store.merge(data.rating_updates, _DELIVERY)
+    store.apply(data.rating_updates, _DELIVERY)
     return incremental.label_changes(before, store.table, _DELIVERY)
 
 
@@ -28,7 +28,7 @@ def merge_catalog_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = incremental.CatalogStore(spark, work_folder(spark, "catalog"))
     store.rebuild(data.movies)
-    store.merge(data.csv_lines.where(F.col("file_kind") == MOVIES_CSV.kind), _DELIVERY)
+    store.apply(data.csv_lines.where(F.col("file_kind") == MOVIES_CSV.kind), _DELIVERY)
     merged = incremental.label_changes(data.movies, store.table, _DELIVERY)
     return with_year(merged).select(*CATALOG_COLUMNS, "change")
 
@@ -39,7 +39,7 @@ def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     store = incremental.MovieStatsStore(spark, work_folder(spark, "movie-totals"))
     store.rebuild(data.ratings)
     before = store.stats(data.movies).select("movie_id", "avg_rating", "watches")
-    store.add(data.rating_updates, _DELIVERY)
+    store.apply(data.rating_updates, _DELIVERY)
     after = store.stats(data.movies).select(*before.columns)
     return before.toDF("movie_id", "old_avg_rating", "old_watches").join(after, "movie_id")
 
@@ -47,8 +47,8 @@ def refresh_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that entered, left or moved in somebody's favorites through the delivery."""
     data = Inputs(spark, data_dir)
-    store = incremental.FavoritesStore(spark, work_folder(spark, "favorites"))
-    store.rebuild(data.movies, data.ratings)
+    store = incremental.FavoritesStore(spark, work_folder(spark, "favorites"), data.movies)
+    store.rebuild(data.ratings)
     before = rows_of_users(store.favorites(), data.rating_updates)
-    store.add(data.movies, data.rating_updates, _DELIVERY)
+    store.apply(data.rating_updates, _DELIVERY)
     return incremental.favorite_changes(before, store.favorites_after(_DELIVERY))

@@ -1,5 +1,6 @@
 """A Parquet table that takes deliveries of changed rows without being rewritten."""
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,8 @@ from reeltally.sources import filesystem
 from reeltally.sources.tables import literal_frame, read_table
 from reeltally.sources.versions import Version, VersionedFolder
 
+logger = logging.getLogger(__name__)
+
 _SNAPSHOT = "snapshot"
 _MERGED = "merged"
 _VERSION = "_version"
@@ -80,9 +83,11 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Store a delivery with one row per key, unless its name has been stored before."""
-        if not self.has(delivery):
-            self._write(rows, self._label(delivery))
-            self._compact_if_due()
+        if self.has(delivery):
+            logger.info("Skipped %s, which %s already holds", delivery, self._folder.path)
+            return
+        self._write(rows, self._label(delivery))
+        self._compact_if_due()
 
     @staticmethod
     def _label(delivery: str) -> str:

@@ -1,5 +1,6 @@
 """All-or-nothing writes on a plain file system."""
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from reeltally.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 COMMIT_MARKER = "_COMMITTED"
 
 _LABEL = r"[A-Za-z0-9_.-]+"
@@ -65,6 +68,7 @@ class VersionedFolder:
         path = f"{self.path}/v{number:06d}-{label}"
         yield path
         filesystem.write_text(self.spark, f"{path}/{COMMIT_MARKER}", "")
+        logger.info("Published %s", path)
 
     def _attempts(self) -> list[Version]:
         names = map(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))

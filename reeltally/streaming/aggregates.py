@@ -43,8 +43,7 @@ class LiveFavoriteGenres(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._movies = movies
-        self._favorites = FavoritesStore(spark, f"{folder}/genres")
+        self._favorites = FavoritesStore(spark, f"{folder}/genres", movies)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("user_id", "movie_id").writeStream.foreachBatch(self._store)
@@ -53,7 +52,7 @@ class LiveFavoriteGenres(StreamJob):
         return self._favorites.favorites()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._favorites.add(self._movies, batch, batch_name(batch_id))
+        self._favorites.apply(batch, batch_name(batch_id))
 
 
 class LiveLatestRatings(StreamJob):

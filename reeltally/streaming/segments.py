@@ -71,7 +71,7 @@ class LiveSegments(StreamJob):
         self._movies = movies
         self._k = k
         self._passes = passes_per_batch
-        self._favorites = FavoritesStore(spark, f"{folder}/genres")
+        self._favorites = FavoritesStore(spark, f"{folder}/genres", movies)
         self._states = VersionedFolder(spark, f"{folder}/centers")
         self._members = KeyedTable(spark, f"{folder}/members", _MEMBERS, ["user_id"])
 
@@ -96,7 +96,7 @@ class LiveSegments(StreamJob):
         name = batch_name(batch_id)
         if self._members.has(name):
             return
-        self._favorites.add(self._movies, batch, name)
+        self._favorites.apply(batch, name)
         state = self._load_state()
 
         vectors = taste_vectors(self._favorites.favorites_after(name), state.genres)

@@ -3,7 +3,11 @@
 import pytest
 
 from reeltally.cli import main
+from reeltally.jobs.incremental import MovieStatsStore
+from reeltally.operators.catalog import movie_stats
 from reeltally.plans.registry import QUERIES
+from reeltally.sources.dataset import Dataset
+from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -50,6 +54,16 @@ def test_loaded_ratings_can_feed_a_stream(csv_folder, tmp_path, capsys):
     assert "4.5" in capsys.readouterr().out
 
 
+def test_a_delivery_reaches_the_stores_once(spark, odd_data, tmp_path, caplog):
+    for table in ("ratings", "rating_updates", "rating_updates"):
+        options = ["--name", table, "--movies", f"{odd_data}/movies.parquet"]
+        assert main(["deliver", f"{odd_data}/{table}.parquet", str(tmp_path), *options]) == 0
+    assert caplog.text.count("Skipped rating_updates") == 3
+    data = Dataset(spark, str(odd_data))
+    stored = MovieStatsStore(spark, f"{tmp_path}/movie_totals").stats(data.movies)
+    assert rows(stored) == rows(movie_stats(data.movies, data.ratings.union(data.rating_updates)))
+
+
 def test_every_query_is_listed_and_can_be_written(spark, odd_data, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -94,21 +94,21 @@ def test_movie_stats_take_a_retried_delivery_once(
 ):
     store = incremental.MovieStatsStore(spark, str(tmp_path))
     store.rebuild(ratings)
-    stop_before_commit(monkeypatch, lambda: store.add(updates, "january"))
+    stop_before_commit(monkeypatch, lambda: store.apply(updates, "january"))
     assert rows(store.stats(movies)) == rows(movie_stats(movies, ratings))
     for _ in range(2):
-        store.add(updates, "january")
+        store.apply(updates, "january")
     assert rows(store.stats(movies)) == rows(movie_stats(movies, ratings.union(updates)))
 
 
 def test_favorites_take_a_retried_delivery_once(
     spark, movies, ratings, updates, tmp_path, monkeypatch
 ):
-    store = incremental.FavoritesStore(spark, str(tmp_path))
-    store.rebuild(movies, ratings)
-    stop_before_commit(monkeypatch, lambda: store.add(movies, updates, "january"))
+    store = incremental.FavoritesStore(spark, str(tmp_path), movies)
+    store.rebuild(ratings)
+    stop_before_commit(monkeypatch, lambda: store.apply(updates, "january"))
     for _ in range(2):
-        store.add(movies, updates, "january")
+        store.apply(updates, "january")
     counts = user_genre_counts(movies, ratings.union(updates))
     assert rows(store.counts()) == rows(counts)
     assert rows(store.favorites()) == rows(favorite_genres(counts))
@@ -119,10 +119,10 @@ def test_current_ratings_are_old_or_new_and_ignore_a_resent_delivery(
 ):
     store = incremental.CurrentRatingsStore(spark, str(tmp_path))
     store.rebuild(ratings)
-    stop_before_commit(monkeypatch, lambda: store.merge(updates, "january"))
+    stop_before_commit(monkeypatch, lambda: store.apply(updates, "january"))
     assert rows(store.table.read()) == rows(ratings)
-    store.merge(updates, "january")
-    store.merge(updates, "january-resent")
+    store.apply(updates, "january")
+    store.apply(updates, "january-resent")
     assert rows(store.table.delivered("january")) == [(1, 1, 1.0, 2000), (6, 7, 4.5, 2001)]
     assert store.table.delivered("january-resent").isEmpty()
     assert store.table.read().count() == 13
@@ -135,7 +135,7 @@ def test_the_catalog_quarantines_what_it_cannot_merge(spark, frame, movies, tmp_
     store = incremental.CatalogStore(spark, str(tmp_path))
     store.rebuild(movies)
     for delivery in ("february", "february", "february-resent"):
-        store.merge(lines, delivery)
+        store.apply(lines, delivery)
     assert rows(store.table.read()) == [(1, "Second", None), *rows(movies)[1:], (10, "New", "B")]
     rejected = spark.read.parquet(store.quarantine.find("february").path)
     assert rows(rejected, "line_id", "reason") == [(4, "no_movie_id"), (5, "broken_quoting")]
