@@ -13,12 +13,12 @@ from reeltally.functions.catalog import split_genres
 from reeltally.jobs.incremental import FavoritesStore
 from reeltally.models import lloyd
 from reeltally.models.segments import SEGMENT_COUNT, commonest_vectors, weighted_points
-from reeltally.models.vectors import list_genres, taste_vectors
+from reeltally.models.vectors import TasteVectors, list_genres, taste_vectors
 from reeltally.sources import filesystem
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import INT, LONG, schema_of
 from reeltally.sources.versions import VersionedFolder
-from reeltally.streaming.job import StreamJob, batch_name
+from reeltally.streaming.job import StreamJob, batch_name, computed
 
 _MEMBERS = schema_of(user_id=LONG, cells=ArrayType(INT), segment=INT)
 _STATE_FILE = "centers.json"
@@ -43,6 +43,13 @@ class _State:
             self.users[segment] -= users
             self.sums[segment] -= cells
 
+    def add(self, points: DataFrame, passes: int) -> None:
+        """Let the points pull on the centers, then put them into their segments' totals."""
+        self.centers = lloyd.refine(points, self.centers, passes, self.users, self.sums)
+        users, sums, _ = lloyd.tally(points, self.centers)
+        self.users += users
+        self.sums += sums
+
     def restart_empty_segments(self, candidates: np.ndarray) -> None:
         """Move the centers that have no users to those of the candidates that are no center yet."""
         unused = [cells for cells in candidates.tolist() if cells not in self.centers.tolist()]
@@ -98,17 +105,18 @@ class LiveSegments(StreamJob):
             return
         self._favorites.apply(batch, name)
         state = self._load_state()
-
         vectors = taste_vectors(self._favorites.favorites_after(name), state.genres)
+        with computed(vectors.frame):
+            self._move_centers(state, vectors)
+            with self._states.commit(name) as path:
+                text = json.dumps(vars(state), default=np.ndarray.tolist)
+                filesystem.write_text(self.spark, f"{path}/{_STATE_FILE}", text)
+            self._members.upsert(lloyd.assign(vectors.frame, state.centers), name)
+
+    def _move_centers(self, state: _State, vectors: TasteVectors) -> None:
+        """Exchange these users' stored vectors for their new ones in the state."""
         with weighted_points(vectors) as points:
             if not state.users.all():
                 state.restart_empty_segments(commonest_vectors(points, self._k))
-            state.remove(self._members.read(matching=batch.select("user_id")))
-            centers = lloyd.refine(points, state.centers, self._passes, state.users, state.sums)
-            users, sums, _ = lloyd.tally(points, centers)
-
-        state = _State(state.genres, centers, state.users + users, state.sums + sums)
-        with self._states.commit(name) as path:
-            text = json.dumps(vars(state), default=np.ndarray.tolist)
-            filesystem.write_text(self.spark, f"{path}/{_STATE_FILE}", text)
-        self._members.upsert(lloyd.assign(vectors.frame, centers), name)
+            state.remove(self._members.read(matching=vectors.frame.select("user_id")))
+            state.add(points, self._passes)

@@ -16,7 +16,7 @@ from reeltally.operators.skew import skew_join
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import DOUBLE, LONG, schema_of
 from reeltally.sources.tables import append_rows, read_table
-from reeltally.streaming.job import StreamJob, batch_name
+from reeltally.streaming.job import StreamJob, batch_name, computed
 
 _KEY = ["user_id", "started_at"]
 _SESSIONS = schema_of(
@@ -100,12 +100,9 @@ class RatingSessions(StreamJob):
         )
         stored = self._sessions_so_far(batch.select("user_id")).withColumn("is_new", F.lit(False))
         pieces = stored.drop("movie_count").unionByName(spans.drop("slot"))
-        changes = _join_up(pieces, self._gap).persist()
-        try:
+        with computed(_join_up(pieces, self._gap)) as changes:
             counted = changes.join(self._movie_counts(changes), _KEY, "left")
             self._sessions.upsert(counted.fillna(0, ["movie_count"]), batch_name(batch_id))
-        finally:
-            changes.unpersist()
 
     def _movie_counts(self, sessions: DataFrame) -> DataFrame:
         """The distinct movies of each session. Files older than all of them are skipped."""
