@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import side_by_side
+from reeltally.functions.bits import slot_bit
 from reeltally.functions.catalog import GENRE_SEPARATOR, distinct_genres, join_genres
 from reeltally.operators.catalog import movie_stats, with_score
 from reeltally.operators.ordering import number_rows
-from reeltally.operators.shelves import build_shelves, first_unseen, first_unwatched, slot_bit
+from reeltally.operators.shelves import build_shelves, first_unseen, first_unwatched
 from reeltally.operators.skew import skew_join
 from reeltally.operators.taste import LEADING_GENRES, group_genre_counts, user_genre_counts
 from reeltally.operators.watches import members_of, rows_of_users
@@ -123,7 +124,7 @@ def recommend_for_groups(
     history = theirs.select("user_id", "movie_id").distinct()
     seen_by_member = (
         skew_join(history, shelves, "movie_id")
-        .select("user_id", "shelf", *slot_bit(F.col("slot")))
+        .select("user_id", "shelf", *slot_bit())
         .groupBy("user_id", "shelf", "word")
         .agg(F.bit_or("taken").alias("taken"))
     )

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.bits import WORD_BITS, slot_at, slot_bit
 from reeltally.functions.catalog import distinct_genres
 from reeltally.functions.ratings import is_user, rating_or_zero
 from reeltally.functions.times import is_plausible_time, month_label, utc_month
 from reeltally.operators.catalog import with_score, with_year
-from reeltally.operators.ordering import top_per_group
+from reeltally.operators.ordering import number_rows, top_per_group
 from reeltally.operators.recommend import best_first
 from reeltally.operators.skew import skew_join
 from reeltally.operators.watches import latest_ratings
+from reeltally.sources.scratch import materialize
 
 ANY_GENRE = "*"
 ANY_YEAR = -1
@@ -46,28 +48,52 @@ def top_movies_per_genre(stats: DataFrame, top_n: int = 20) -> DataFrame:
     )
 
 
+def _with_any_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", F.explode(F.array("year", F.lit(ANY_YEAR))))
+
+
+def _viewers_by_genre_and_year(listings: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The distinct ``viewers`` of each genre and year in rows of (movie_id, year, genre).
+
+    Genres travel as bits, so a user is shuffled once per year instead of once per year and genre.
+    """
+    slots = number_rows(listings.select("genre").distinct(), ["genre"], name="slot")
+    bits = slots.select(F.col("genre").alias("name"), *slot_bit())
+    masks = materialize(
+        listings.join(bits, F.col("genre").eqNullSafe(F.col("name")))
+        .groupBy("movie_id", "year", "word")
+        .agg(F.bit_or("taken").alias("taken"))
+    )
+    return (
+        _with_any_year(skew_join(ratings, masks, "movie_id"))
+        .groupBy("user_id", "year", "word")
+        .agg(F.bit_or("taken").alias("taken"))
+        .groupBy("year", "word", "taken")
+        .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.bit_get("taken", "bit") == 1)
+        .groupBy("year", slot_at(F.col("bit")).alias("slot"))
+        .agg(F.sum("count").alias("viewers"))
+        .join(slots, "slot")
+        .drop("slot")
+    )
+
+
 def genre_year_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movies, watches, distinct viewers and mean rating by genre and year, with all subtotals.
 
     ``level`` tells which of the two a row is broken down by; the other shows ``*`` or -1.
     """
-    catalog = with_year(movies).select("movie_id", "year", _genres_and_total().alias("genres"))
+    genre = F.explode(_genres_and_total()).alias("genre")
+    listings = with_year(movies).select("movie_id", "year", genre)
     real = ratings.where(is_user())
 
-    def in_every_cell(rows: DataFrame) -> DataFrame:
-        years = F.explode(F.array("year", F.lit(ANY_YEAR)))
-        return rows.withColumn("genre", F.explode("genres")).withColumn("year", years)
-
     # Sums are rolled up from one row per movie. Only the distinct viewers need the single watches.
     per_movie = real.groupBy("movie_id").agg(
         F.count("*").alias("watches"), F.sum(rating_or_zero()).alias("stars")
     )
-    sums = in_every_cell(catalog.join(per_movie, "movie_id", "left"))
-    viewers = (
-        in_every_cell(skew_join(real, catalog, "movie_id"))
-        .groupBy("genre", "year")
-        .agg(F.count_distinct("user_id").alias("viewers"))
-    )
+    sums = _with_any_year(listings.join(per_movie, "movie_id", "left"))
+    viewers = _viewers_by_genre_and_year(listings, real)
     has_genre, has_year = F.col("genre").isNotNull(), F.col("year") != ANY_YEAR
     level = (
         F.when(has_genre & has_year, "genre_year")

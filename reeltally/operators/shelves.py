@@ -8,43 +8,27 @@ work is proportional to the history and the result, however long the shelf is.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.bits import WORD_BITS, count_below, slot_at, slot_bit
 from reeltally.operators.ordering import Order, number_rows, top_per_group
 from reeltally.operators.skew import skew_join
 
-_WORD = 64
-
 
 def build_shelves(entries: DataFrame, order: Order) -> DataFrame:
     """Add ``slot`` to rows of shelf, movie_id and anything else, numbering each shelf in order."""
     return number_rows(entries, order, ["shelf"], "slot")
 
 
-def _only(bit: Column) -> Column:
-    """The word in which just this bit is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-
-
-def _below(bit: Column) -> Column:
-    """The word in which all lower bits are set."""
-    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit))
-
-
-def slot_bit(slot: Column) -> list[Column]:
-    """A slot as the number of its ``word`` and its bit, ``taken``, within that word."""
-    return [F.floor(slot / _WORD).alias("word"), _only(slot % _WORD).alias("taken")]
-
-
 def _open_words(marks: DataFrame, key: list[str], top_n: int) -> DataFrame:
     """The words that hold each reader's first free slots, with the ``free_before`` each.
 
     A wanted slot follows a marked one by at most ``top_n``, so words out of that reach are skipped.
     """
-    near_the_end = F.shiftrightunsigned("taken", max(_WORD - top_n, 0)) != 0
-    reach = F.when(near_the_end, math.ceil(top_n / _WORD)).otherwise(0)
-    free = _WORD - F.bit_count("taken")
+    near_the_end = F.shiftrightunsigned("taken", max(WORD_BITS - top_n, 0)) != 0
+    reach = F.when(near_the_end, math.ceil(top_n / WORD_BITS)).otherwise(0)
+    free = WORD_BITS - F.bit_count("taken")
     words = (
         marks.withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
         .groupBy(*key, (F.col("word") + F.col("ahead")).alias("word"))
@@ -69,15 +53,15 @@ def first_unseen(
     """
     key = [reader, "shelf"]
     # Slot 0 holds no movie. Marking it gives every reader a first word, even with nothing seen.
-    start_of_shelf = readers.select(*key, *slot_bit(F.lit(0)))
+    start_of_shelf = readers.withColumn("slot", F.lit(0)).select(*key, *slot_bit())
     bit, taken = F.col("bit"), F.col("taken")
-    last_bit = F.least(F.bit_count(taken) + top_n, F.lit(_WORD)) - 1
-    position = F.col("free_before") + 1 + bit - F.bit_count(taken.bitwiseAND(_below(bit)))
+    last_bit = F.least(F.bit_count(taken) + top_n, F.lit(WORD_BITS)) - 1
+    position = F.col("free_before") + 1 + bit - count_below(taken, bit)
     picks = (
         _open_words(start_of_shelf.unionByName(seen), key, top_n)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), last_bit)))
         .where((F.bit_get(taken, bit) == 0) & (position <= top_n))
-        .withColumns({"position": position.cast("int"), "slot": F.col("word") * _WORD + bit})
+        .withColumns({"position": position.cast("int"), "slot": slot_at(bit)})
     )
     return skew_join(picks, shelves, ["shelf", "slot"]).select(reader, "position", *shelves.columns)
 
@@ -88,7 +72,5 @@ def first_unwatched(
     """``first_unseen`` for rows of (user_id, shelf), skipping the movies that the user rated."""
     readers = readers.select("user_id", "shelf")
     rated = skew_join(ratings.select("user_id", "movie_id"), readers, "user_id")
-    seen = skew_join(rated, shelves, ["shelf", "movie_id"]).select(
-        "user_id", "shelf", *slot_bit(F.col("slot"))
-    )
+    seen = skew_join(rated, shelves, ["shelf", "movie_id"]).select("user_id", "shelf", *slot_bit())
     return first_unseen(readers, shelves, seen, "user_id", top_n)
