@@ -1,9 +1,9 @@
 """Rivals of the genre recommender. They serve their lists from shelves as it does."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.models.factors import dot, fit_factors, scaled
+from reeltally.models.factors import dot, fit_factors
 from reeltally.models.segments import fit_segments
 from reeltally.models.vectors import user_vectors
 from reeltally.operators.ordering import top_per_group
@@ -13,8 +13,6 @@ from reeltally.operators.skew import skew_join
 from reeltally.operators.watches import viewings, watches
 from reeltally.sources.scratch import materialize
 
-_CANDIDATES_PER_PICK = 2
-
 
 def recommend_by_segment(
     movies: DataFrame,
@@ -51,44 +49,66 @@ def recommend_popular(movies: DataFrame, ratings: DataFrame, top_n: int = LIST_L
     return lists.drop("segment").withColumnRenamed("segment_viewers", "viewers")
 
 
-def recommend_learned(
-    movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH, rank: int = 16
-) -> DataFrame:
-    """For every user with a watch, the unwatched movies of the highest learned ``affinity``.
+def _mean_taste(rank: int) -> Column:
+    return F.array(*(F.avg(F.col("taste")[index]) for index in range(rank))).alias("taste")
+
+
+def _with_interests(users: DataFrame, rank: int, count: int) -> DataFrame:
+    """Add the ``interests`` in which each user differs most from the average, strongest first.
 
-    Scoring every movie for every user does not scale. Instead users share a shelf with all who
-    stand out in the same direction of the same factor, so there are at most ``2 * rank`` shelves.
-    Each ranks the movies for its average user. A user's first few unwatched movies there are then
-    scored by that average and their own taste together, which also steadies short histories.
+    An interest is one direction of one factor, numbered as a ``shelf``, and its ``strength``
+    relative to the user's strongest.
     """
-    seen = materialize(viewings(movies, ratings))
-    model = fit_factors(seen, rank)
-    taste, appeal = F.col("taste"), F.col("appeal")
-    mean_taste = F.array(*(F.avg(taste[index]) for index in range(rank))).alias("taste")
-
-    leaning = F.zip_with(taste, "overall", lambda own, overall: own - overall)
-    both_ways = F.concat("leaning", scaled(F.col("leaning"), F.lit(-1)))
-    readers = materialize(
-        model.users.withColumn("overall", model.users.agg(mean_taste).scalar())
-        .withColumn("leaning", leaning)
-        .select("user_id", F.array_position(both_ways, F.array_max(both_ways)).alias("shelf"))
+
+    def interest(leaning: Column, factor: Column) -> Column:
+        strength = F.coalesce(F.try_divide(F.abs(leaning), "strongest"), F.lit(1.0))
+        shelf = 2 * factor + (leaning < 0).cast("int")
+        return F.struct(strength.alias("strength"), shelf.alias("shelf"))
+
+    strongest_first = F.sort_array(F.transform("leanings", interest), asc=False)
+    return (
+        users.withColumn("average", users.agg(_mean_taste(rank)).scalar())
+        .withColumn("leanings", F.zip_with("taste", "average", lambda own, mean: own - mean))
+        .withColumn("strongest", F.greatest(F.array_max("leanings"), -F.array_min("leanings")))
+        .select("user_id", "taste", F.slice(strongest_first, 1, count).alias("interests"))
     )
 
-    typical = readers.join(model.users, "user_id").groupBy("shelf").agg(mean_taste)
+
+def _interest_shelves(users: DataFrame, movies: DataFrame, rank: int) -> DataFrame:
+    """All movies by their ``fit`` to the average user who has each interest as their strongest."""
+    typical = users.groupBy(F.col("interests")[0]["shelf"].alias("shelf")).agg(_mean_taste(rank))
+    # There are at most two shelves per factor, so all of them fit in one value.
     every_shelf = typical.agg(F.collect_list(F.struct("shelf", "taste"))).scalar()
     entries = (
-        model.movies.withColumn("shelves", every_shelf)
+        movies.withColumn("shelves", every_shelf)
         .select("movie_id", "appeal", F.inline("shelves"))
-        .select("shelf", "movie_id", dot(taste, appeal, rank).alias("shelf_fit"))
+        .select("shelf", "movie_id", dot(F.col("taste"), F.col("appeal"), rank).alias("fit"))
     )
-    shelves = build_shelves(entries, [F.desc("shelf_fit"), "movie_id"])
+    return build_shelves(entries, [F.desc("fit"), "movie_id"])
 
-    candidates = first_unwatched(readers, shelves, seen, top_n * _CANDIDATES_PER_PICK)
-    affinity = (F.col("shelf_fit") + dot(taste, appeal, rank)) / 2
+
+def recommend_learned(
+    movies: DataFrame,
+    ratings: DataFrame,
+    top_n: int = LIST_LENGTH,
+    rank: int = 16,
+    interests_per_user: int = 2,
+) -> DataFrame:
+    """For every user with a watch, the unwatched movies of the highest learned ``affinity``.
+
+    A movie's affinity is its best fit to one of the user's interests, weighted by the strength of
+    that interest. A user's best movies are therefore all among the first unwatched ones on their
+    interests' shelves, and no other movie has to be scored for them.
+    """
+    seen = materialize(viewings(movies, ratings))
+    model = fit_factors(seen, rank)
+    users = materialize(_with_interests(model.users, rank, interests_per_user))
+    interests = users.select("user_id", F.inline("interests"))
     scored = (
-        skew_join(candidates, model.movies, "movie_id")
-        .join(model.users, "user_id")
-        .select("user_id", "movie_id", affinity.alias("affinity"))
+        first_unwatched(interests, _interest_shelves(users, model.movies, rank), seen, top_n)
+        .join(interests, ["user_id", "shelf"])
+        .groupBy("user_id", "movie_id")
+        .agg(F.max(F.col("strength") * F.col("fit")).alias("affinity"))
     )
     best = top_per_group(scored, [F.desc("affinity"), "movie_id"], ["user_id"], top_n)
     return best.select("user_id", "position", "movie_id", "affinity")

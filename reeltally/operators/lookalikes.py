@@ -19,6 +19,7 @@ from reeltally.sources.scratch import materialize
 
 _HASHES_PER_BAND = 4
 _RECALL_AT_THRESHOLD = 0.99
+_TOLERANCE = 1e-12
 
 
 def _band_count(threshold: float) -> int:
@@ -61,7 +62,9 @@ def _shared_buckets(seen: DataFrame, bands: int) -> DataFrame:
 def _rarest_movies(seen: DataFrame, threshold: float) -> DataFrame:
     """So many of each user's rarest movies that a similar history cannot miss them all.
 
-    Movies are taken by classes of rarity, so the window sees a few dozen rows for any user.
+    A similar history that is at least as long must share even more, so it cannot miss all of the
+    still rarer ones that are marked as ``invites``. Movies are taken by classes of rarity, so the
+    window sees a few dozen rows for any user.
     """
     rarity = seen.groupBy("movie_id").agg(F.floor(F.log2(F.count("*"))).alias("class"))
     classed = skew_join(seen, rarity, "movie_id")
@@ -70,26 +73,29 @@ def _rarest_movies(seen: DataFrame, threshold: float) -> DataFrame:
     needed = (
         classed.groupBy("user_id", "class")
         .count()
-        .withColumn("share", this_or_commoner / F.sum("count").over(user))
+        .withColumn("share", this_or_commoner / F.sum("count").over(user) + _TOLERANCE)
         .where(F.col("share") >= threshold)
+        .withColumn("invites", F.col("share") >= 2 * threshold / (1 + threshold))
     )
-    rarest = skew_join(classed, needed, ["user_id", "class"], "left_semi")
-    return rarest.select("user_id", "movie_id")
+    return skew_join(classed, needed, ["user_id", "class"]).select("user_id", "movie_id", "invites")
 
 
-def _candidates(seen: DataFrame, threshold: float, max_crowd: int) -> DataFrame:
-    """The distinct user_a < user_b who meet in a bucket."""
+def candidate_pairs(seen: DataFrame, threshold: float, max_crowd: int) -> DataFrame:
+    """The distinct user_a < user_b who meet in a bucket, and so are worth measuring."""
     buckets = materialize(_shared_buckets(seen, _band_count(threshold)))
     crowded = buckets.where(F.col("crowd") > max_crowd)
-    meetings = buckets.where(F.col("crowd") <= max_crowd).select("user_id", "bucket")
+    visits = buckets.where(F.col("crowd") <= max_crowd).withColumn("invites", F.lit(True))
     if not crowded.isEmpty():
         rarest = _rarest_movies(rows_of_users(seen, crowded), threshold)
         split = skew_join(rarest, crowded, "user_id")
-        meetings = meetings.union(split.select("user_id", F.xxhash64("bucket", "movie_id")))
+        split = split.withColumn("bucket", F.xxhash64("bucket", "movie_id")).drop("movie_id")
+        visits = visits.unionByName(materialize(split))
+    hosts = visits.where("invites").select(F.col("user_id").alias("host"), "bucket")
     return (
-        skew_join(meetings.toDF("user_a", "bucket"), meetings.toDF("user_b", "bucket"), "bucket")
-        .where(F.col("user_a") < F.col("user_b"))
-        .select(*COUPLE)
+        skew_join(visits, hosts, "bucket")
+        .where(F.col("user_id") != F.col("host"))
+        .select(F.least("user_id", "host"), F.greatest("user_id", "host"))
+        .toDF(*COUPLE)
         .distinct()
     )
 
@@ -112,15 +118,16 @@ def similar_users(
     active = materialize(_spokespeople(seen, min_movies))
     lengths = active.where(F.col("user_id") == F.col("spokesperson")).drop("spokesperson")
 
-    candidates = materialize(_candidates(rows_of_users(seen, lengths), threshold, max_crowd))
+    candidates = materialize(candidate_pairs(rows_of_users(seen, lengths), threshold, max_crowd))
+    # Pairing each spokesperson with themself later unfolds into the pairs of equal histories.
     with_themselves = lengths.select("user_id", "user_id", "length")
     pairs = common_movie_counts(seen, candidates).union(with_themselves)
     for side in "ab":
         pairs = skew_join(pairs, lengths.toDF(f"user_{side}", f"length_{side}"), f"user_{side}")
     in_either = F.col("length_a") + F.col("length_b") - F.col("in_common")
     pairs = pairs.withColumn("similarity", F.col("in_common") / in_either)
-
     pairs = pairs.where(F.col("similarity") >= threshold)
+
     for side in "ab":
         folded = active.select("spokesperson", "user_id").toDF(f"user_{side}", side)
         pairs = skew_join(pairs, folded, f"user_{side}")

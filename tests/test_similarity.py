@@ -1,12 +1,13 @@
 """The neighbour searches against comparing everything with everything."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
-from reeltally.operators.lookalikes import similar_users
+from reeltally.operators.lookalikes import candidate_pairs, similar_users
 from reeltally.operators.similarity import closest_users, similar_movies
 from reeltally.plans.comparisons import approx_similar_users
 from reeltally.plans.comparisons_sql import ALL_SIMILAR_USERS_SQL
@@ -82,6 +83,13 @@ def test_similar_users_finds_copies_and_near_copies(frame, catalog, max_crowd):
     assert len(set(found) - equal) >= 0.9 * len(qualifying - equal)
 
 
+def test_users_who_share_only_the_hits_are_not_all_compared(frame):
+    users, hits = range(1, 1501), range(12)
+    seen = [(user, movie) for user in users for movie in [*hits, *range(user * 20, user * 20 + 8)]]
+    candidates = candidate_pairs(frame(seen, "user_id long, movie_id long"), 0.5, max_crowd=32)
+    assert candidates.count() < 0.01 * math.comb(len(users), 2)
+
+
 def test_approx_similar_users_on_the_sample_data(spark, odd_data):
     qualifying = set(run_sql(ALL_SIMILAR_USERS_SQL, odd_data).fetchall())
     found = set(rows(approx_similar_users(spark, str(odd_data))))
