@@ -82,21 +82,44 @@ def _with_heavy_bit(seen: DataFrame) -> DataFrame:
     return seen.join(F.broadcast(table), "user_id", "left").fillna(0, ["bit"])
 
 
+def _witnesses(heavy: DataFrame, top_n: int, min_common: int) -> DataFrame:
+    """The viewings by which heavy users must reveal the pairs that only they have in common.
+
+    Such a pair has ``min_common`` heavy viewers, and it is enough that the lightest of them reveals
+    it. Among that user's movies with the same heavier viewers, those with the smallest audiences
+    are the more similar to any movie. Only they can make a list, so only they ``invite`` partners.
+    """
+    heavier = heavy.withColumn("heavier", F.col("mask").bitwiseAND(F.col("bit") - 1))
+    needed = heavier.where(F.bit_count("heavier") >= min_common - 1)
+    smallest = top_per_group(needed, ["viewers", "movie_id"], ["user_id", "heavier"], top_n + 1)
+    key = ["user_id", "movie_id"]
+    return needed.join(smallest.select(*key, "position"), key, "left").select(
+        *key, F.lit(0).alias("weight"), F.isnotnull("position").alias("invite")
+    )
+
+
 def _co_viewings(seen: DataFrame) -> DataFrame:
-    """Each movie_a < movie_b that share a row in ``seen``, with the sum of the users' ``weight``.
+    """Each movie_a < movie_b of a user, if one may ``invite``, with the summed ``weight``.
 
     A history is cut into baskets and each two baskets form a tile, so a long history is shared
     among many tasks. Tiles are summed as they are expanded; only the sums are shuffled.
     """
-    packed = materialize(baskets(seen, carry=["weight"]))
-    rows = packed.withColumn("partner", F.explode(F.sequence("basket", F.col("baskets") - 1)))
-    partners = packed.select("user_id", "basket", "movies").toDF("user_id", "partner", "others")
-    tiles = spread(rows, "user_id", "partner").join(partners.hint("merge"), ["user_id", "partner"])
+    packed = materialize(baskets(seen, carry=["weight", "invite"]))
+    every_basket = F.explode(F.sequence(F.lit(0), F.col("baskets") - 1))
+    hosts = packed.where("invite").withColumn("partner", every_basket)
+    guests = packed.select("user_id", "basket", "movies", "invite")
+    guests = guests.toDF("user_id", "partner", "others", "mutual").hint("merge")
+    tiles = (
+        spread(hosts, "user_id", "partner")
+        .join(guests, ["user_id", "partner"])
+        .where(~F.col("mutual") | (F.col("basket") <= F.col("partner")))
+        .withColumn("with_itself", F.col("mutual") & (F.col("basket") == F.col("partner")))
+    )
     one, other = F.col("one"), F.col("other")
     return (
-        tiles.select("weight", "basket", "partner", "others", F.explode("movies").alias("one"))
-        .select("weight", "basket", "partner", "one", F.explode("others").alias("other"))
-        .where((F.col("basket") != F.col("partner")) | (one < other))
+        tiles.select("weight", "with_itself", "others", F.explode("movies").alias("one"))
+        .select("weight", "with_itself", "one", F.explode("others").alias("other"))
+        .where(~F.col("with_itself") | (one < other))
         .groupBy(F.least(one, other).alias("movie_a"), F.greatest(one, other).alias("movie_b"))
         .agg(F.sum("weight").alias("weight"))
     )
@@ -105,13 +128,11 @@ def _co_viewings(seen: DataFrame) -> DataFrame:
 def similar_movies(
     movies: DataFrame, ratings: DataFrame, top_n: int = 10, min_common: int = 3
 ) -> DataFrame:
-    """For every movie, the ``top_n`` others by the Jaccard index of their viewers.
+    """For every movie, the ``top_n`` others by the Jaccard index of their viewers, exactly.
 
-    A history's cost grows with its square, so the heaviest users are counted another way: each is
-    one bit in a per-movie mask, and two masks give their part of any overlap at once. They still
-    have to reveal pairs that only they have in common, but such a pair has ``min_common`` of them,
-    so it is enough that the lightest one does. The result is exact, and the ``min_common - 1``
-    longest histories are never expanded at all.
+    Counting the pairs in a history costs its square, so the heaviest users are counted another way:
+    each is one bit in a per-movie mask, and two masks give their part of any overlap at once. They
+    add only the few pairs that could reach a list through them alone.
     """
     seen = _with_heavy_bit(materialize(viewings(movies, ratings)))
     audiences = materialize(
@@ -119,13 +140,12 @@ def similar_movies(
         .agg(F.count("*").alias("viewers"), F.bit_or("bit").alias("mask"))
         .where(F.col("viewers") >= min_common)
     )
-    is_light = F.col("bit") == 0
-    heavier_viewers = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    pairs = _co_viewings(
-        skew_join(seen, audiences, "movie_id")
-        .where(is_light | (heavier_viewers >= min_common - 1))
-        .select("user_id", "movie_id", is_light.cast("int").alias("weight"))
+    entries, is_heavy = skew_join(seen, audiences, "movie_id"), F.col("bit") != 0
+    light = entries.where(~is_heavy).select(
+        "user_id", "movie_id", F.lit(1).alias("weight"), F.lit(True).alias("invite")
     )
+    heavy = _witnesses(materialize(entries.where(is_heavy)), top_n, min_common)
+    pairs = _co_viewings(light.unionByName(heavy))
     for side in "ab":
         audience = audiences.toDF(f"movie_{side}", f"viewers_{side}", f"mask_{side}")
         pairs = skew_join(pairs, audience, f"movie_{side}")

@@ -55,6 +55,16 @@ def test_similar_movies_is_exact_with_very_heavy_users(frame, catalog, min_commo
     assert rows(found) == expected
 
 
+def test_copies_of_a_huge_history_are_not_expanded_into_all_pairs(spark):
+    catalog = spark.range(40_000).toDF("movie_id")
+    given = catalog.selectExpr("movie_id", "explode(sequence(1L, 8L)) AS user_id")
+    found = similar_movies(catalog, given).where("movie_id IN (3, 39999)")
+    assert rows(found, "movie_id", "other_movie_id", "common_viewers", "similarity") == [
+        *((3, other, 8, 1.0) for other in range(11) if other != 3),
+        *((39_999, other, 8, 1.0) for other in range(10)),
+    ]
+
+
 def test_closest_users_fills_up_with_the_first_fans_of_a_blockbuster(frame, catalog):
     given = [(user, 1, 5.0, 1) for user in range(1, 200)]
     given += [(2, 2, 1.0, 1), (150, 2, 1.0, 1), (300, 2, 1.0, 1), (3, 2, 4.0, 1)]
