@@ -47,7 +47,7 @@ class IngestRatings(StreamJob):
     def _land(self, batch: DataFrame, _batch_id: int) -> None:
         # Plausible times span 130 years, so this list has at most some 1,600 entries.
         months = [row.month for row in batch.select("month").distinct().collect()]
-        arrived = batch.alias("arrived")
+        arrived = batch.distinct().alias("arrived")
         resent = (
             self.result()
             .where(F.col("month").isin(months))
@@ -55,5 +55,5 @@ class IngestRatings(StreamJob):
             .join(arrived, _same_row("stored", "arrived"), "left_semi")
             .alias("resent")
         )
-        new = arrived.distinct().join(resent, _same_row("arrived", "resent"), "left_anti")
+        new = arrived.join(resent, _same_row("arrived", "resent"), "left_anti")
         append_rows(new.hint("rebalance", "month"), self._table, partition_by=["month"])
