@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,11 @@ T = TypeVar("T")
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the actions at the same time, in the caller's job group, and return their results."""
+    """Run the actions at the same time and return their results.
+
+    They share the caller's job group and scratch scope.
+    """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can write to."""
 
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
     system, location = _locate(spark, path)
@@ -56,10 +64,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. Fails if the path is taken."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder. Fails if the path is taken."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that is removed when the application ends. Fails if the path is taken.
+
+    Calling the returned function removes it sooner.
+    """
+    make_folder(spark, path)
+    system, location = _locate(spark, path)
     system.deleteOnExit(location)
+
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove

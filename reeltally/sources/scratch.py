@@ -3,6 +3,11 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +16,10 @@ from reeltally.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+
+_OWNER: ContextVar[ExitStack | None] = ContextVar("owner_of_temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -33,9 +42,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared folder that lasts until the application ends."""
+    """A new, empty folder in the shared folder.
+
+    It lasts as long as the scope that it is made in, or else until the application ends.
+    """
     path = work_folder(spark, purpose)
-    filesystem.make_temporary_folder(spark, path)
+    remove = filesystem.make_temporary_folder(spark, path)
+    if owner := _OWNER.get():
+        owner.callback(remove)
     return path
 
 
@@ -46,3 +60,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     known size, which Spark checks before it decides to broadcast it.
     """
     return write_table(frame, f"{temporary_folder(frame.sparkSession, 'step')}/rows")
+
+
+@contextmanager
+def owned_by(owner: ExitStack | None) -> Iterator[None]:
+    """Have the temporary tables made in this block removed when ``owner`` is closed.
+
+    Without an owner they last until the application ends.
+    """
+    token = _OWNER.set(owner)
+    try:
+        yield
+    finally:
+        _OWNER.reset(token)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary tables made in a block, or in a decorated function, when it ends."""
+    with ExitStack() as owner, owned_by(owner):
+        yield
+
+
+def stores_result(compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store the frame that it returns and remove the tables of its steps."""
+
+    @wraps(compute)
+    def stored(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with ExitStack() as steps:
+            with owned_by(steps):
+                result = compute(*args, **kwargs)
+            return materialize(result)
+
+    return stored
