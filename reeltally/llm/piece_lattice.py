@@ -20,8 +20,8 @@ Relaxation = Callable[[Column, Column], tuple[Column, Column]]
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to distinct rows that hold a normalized ``word``.
 
-    A character that is no piece must be a word of its own. Rows that arrive partitioned by word
-    need no shuffle, so the edges never leave their task.
+    A character that is no piece is an edge without an id. Rows that arrive partitioned by word need
+    no shuffle, so the edges never leave their task.
     """
     keys = words.columns
     pieces = model.table(words.sparkSession)
@@ -38,10 +38,13 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
-    edges = F.col("edges")
-    path = _viterbi(edges, _by_score if model.is_unigram else _by_merges)
-    ids = F.when(edges[0]["id"].isNull(), _unknown_ids(F.col("word"), model)).otherwise(path["id"])
-    return lattices.select(*keys, ids.alias("ids"))
+    path = _viterbi(F.col("edges"), _by_score if model.is_unigram else _by_merges)
+
+    def ids_of(step: Column) -> Column:
+        unknown = _unknown_ids(F.substring("word", step["end"], 1), model)
+        return F.when(step["id"].isNull(), unknown).otherwise(F.array(step["id"]))
+
+    return lattices.select(*keys, F.flatten(F.transform(path, ids_of)).alias("ids"))
 
 
 def _viterbi(edges: Column, relax: Relaxation) -> Column:
