@@ -52,14 +52,13 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
     occurrences = materialize(_line_hashes(docs, min_chars))
     # A common line is ranged by document as well, which spreads it over as many tasks as it needs.
     lane = F.when(F.isnotnull("known_owner"), F.hash("document")).otherwise(0)
-    in_order = [F.desc("document"), "position"]
     ranged = (
         occurrences.join(F.broadcast(_common_lines(occurrences)), "hash", "left")
         .withColumn("lane", lane)
         .repartitionByRange(task_count(docs.sparkSession), "hash", "lane")
-        .sortWithinPartitions("hash", "lane", *in_order)
+        .sortWithinPartitions("hash", "lane", F.desc("document"), "position")
     )
-    so_far = Window.partitionBy("hash", "lane").orderBy(*in_order)
+    so_far = Window.partitionBy("hash", "lane").orderBy(F.desc("document"))
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     streamed = ranged.withColumn("nth_document", F.dense_rank().over(so_far)).select(
         "document",
