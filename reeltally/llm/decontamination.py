@@ -46,8 +46,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     text has no words, on either side, and an item without an id hits words but is not listed.
 
     Returns a row for every row of ``docs``, repeats included, and none of its other columns:
-    ``document``, ``doc_id``, ``n_words``, ``n_hit`` (words inside a shared window), ``spans`` (their
-    runs, as word numbers from 0 with the end excluded) and the sorted ``item_ids``.
+    ``document``, ``doc_id``, ``n_words``, ``n_hit`` (words inside a shared window), ``spans``
+    (their runs, as word numbers from 0 with the end excluded) and the sorted ``item_ids``.
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")

@@ -43,9 +43,9 @@ def find_near_duplicates(
     """Group documents that are linked by a Jaccard similarity of at least ``min_percent``.
 
     Words lie between ASCII white space, with A-Z lower-cased. A document's set is its distinct runs
-    of ``shingle_words`` words, or all its words as one shingle if it has fewer. A null or blank text
-    is linked with nothing. Links are never false, and one right at the threshold is missed at about
-    ``miss_rate``.
+    of ``shingle_words`` words, or all its words as one shingle if it has fewer. A null or blank
+    text is linked with nothing. Links are never false, and one right at the threshold is missed at
+    about ``miss_rate``.
 
     Returns a row for every row of ``docs`` and none of its other columns: ``document``, ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id in its group, where null is the smallest) and
@@ -85,7 +85,7 @@ def _sketch(text: bytes, shingle_words: int, banding: Banding) -> tuple:
 
 
 def _fold_equal_sets(sketches: DataFrame) -> DataFrame:
-    """Add ``node``: the first serial number among the rows with the same set, unless it is empty."""
+    """Add ``node``: the first serial number among the rows with the same, non-empty set."""
     copied = (
         sketches.where(F.col("size") > 0)
         .groupBy("digest")

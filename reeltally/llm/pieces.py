@@ -61,7 +61,8 @@ def encode(docs: DataFrame, model: PieceModel, max_word_bytes: int = 512) -> Dat
         task_encoder = encoder(cutter())
         return (task_encoder.encode(parts[0].as_py(), texts) for parts, texts in batches)
 
-    return docs.withColumn("ids", F.arrow_udf(look_up, "array<int>")(F.spark_partition_id(), "text"))
+    ids = F.arrow_udf(look_up, "array<int>")(F.spark_partition_id(), "text")
+    return docs.withColumn("ids", ids)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:

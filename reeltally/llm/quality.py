@@ -5,8 +5,6 @@ logistic of their difference. The weights are learned from preference pairs. Str
 the line between good and bad is then drawn at a quantile of the strengths of all documents.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,9 +44,10 @@ def score_quality(
     labels. Equal texts are never told apart.
 
     Returns a row for every row of ``docs`` and none of its other columns: ``document``, ``doc_id``,
-    ``score`` between 0 and 1, and ``accepted``, which means a score of ``PASS_SCORE`` or more. A null
-    text scores as an empty one. Labels that are null, contradict each other or name no document are
-    ignored. Without both kinds of label nothing can be learned, and all documents score alike.
+    ``score`` between 0 and 1, and ``accepted``, which means a score of ``PASS_SCORE`` or more. A
+    null text scores as an empty one. Labels that are null, contradict each other or name no
+    document are ignored. Without both kinds of label nothing can be learned, and all documents
+    score alike.
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError(f"The share to reject must be between 0 and 1, not {reject_share}")
@@ -87,8 +86,8 @@ def pair_up(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
     good, bad = sample(1), sample(0)
     places = np.arange(max(len(good), len(bad)) if len(good) and len(bad) else 0)
     rivals = (places[:, None] + np.arange(_RIVALS)).ravel()
-    pairs = {"winner": good.take(places.repeat(_RIVALS) % len(good)), "loser": bad.take(rivals % len(bad))}
-    return labels.sparkSession.createDataFrame(pa.table(pairs))
+    pairs = [good.take(places.repeat(_RIVALS) % len(good)), bad.take(rivals % len(bad))]
+    return labels.sparkSession.createDataFrame(pa.table(pairs, ["winner", "loser"]))
 
 
 def fit_weights(
@@ -102,7 +101,8 @@ def fit_weights(
     pairs = materialize(preferences.select("winner", "loser").orderBy(*in_order).limit(max_pairs))
     involved = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct()
     known = features.join(F.broadcast(involved), "doc_id").groupBy("doc_id").agg(F.min("features"))
-    both = pairs.join(known.toDF("winner", "won"), "winner").join(known.toDF("loser", "lost"), "loser")
+    with_winner = pairs.join(known.toDF("winner", "won"), "winner")
+    both = with_winner.join(known.toDF("loser", "lost"), "loser")
     gap = F.zip_with("won", "lost", lambda won, lost: won - lost)
     fetched = both.select("winner", "loser", gap.alias("gap")).toArrow()
     fetched = fetched.sort_by([("winner", "ascending"), ("loser", "ascending")])

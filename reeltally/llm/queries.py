@@ -71,7 +71,8 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of what is left."""
-    cleaned = drop_shared_lines(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_corpus_table(spark, folder, "documents")
+    cleaned = drop_shared_lines(docs.select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
@@ -101,7 +102,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the documents to eight shards; list each one's place, and its shard if there were nine."""
+    """Write the documents to eight shards; list each one's place, and its shard among nine."""
     output = output or f"{temporary_folder(spark, 'shards')}/documents"
     docs = read_corpus_table(spark, folder, "documents")
     utf8 = F.coalesce("text", F.lit("")).cast("binary")

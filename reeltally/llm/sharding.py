@@ -59,8 +59,9 @@ def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc
     tasks_per_weight = task_count(spark) / sum(weights.values())
     widths = [math.ceil(weight * tasks_per_weight) for weight in weights.values()]
     layout = zip(weights, widths, accumulate([0, *widths[:-1]]), strict=True)
+    shards = literal_frame(spark, layout, "shard int, width int, base int")
     ranged = (
-        packed.join(F.broadcast(literal_frame(spark, layout, "shard int, width int, base int")), "shard")
+        packed.join(F.broadcast(shards), "shard")
         .withColumn("order", _fraction(F.xxhash64("key")))
         .withColumn("range", F.col("base") + F.floor(F.col("order") * F.col("width")).cast("int"))
     )

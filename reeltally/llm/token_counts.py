@@ -40,8 +40,8 @@ def count_tokens(
     No special tokens are added, and nothing is padded or cut off. A text of more than
     ``chunk_chars`` code points is split into chunks that reach ``overlap_chars`` past each seam.
 
-    Returns ``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, repeats included, and none of its
-    other columns. A null text is empty and has no tokens.
+    Returns ``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, repeats included, and none of
+    its other columns. A null text is empty and has no tokens.
     """
     if not 0 < 2 * overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and at most half of a chunk")

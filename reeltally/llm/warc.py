@@ -23,7 +23,9 @@ from reeltally.sources import filesystem
 from reeltally.sources.scratch import materialize, scratch_scope
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BATCH_BYTES = 4 * 2**20
 _BATCH_RECORDS = 2_000
 
@@ -60,8 +62,10 @@ def write_archives(
         .withColumn("sha256", F.unhex(F.sha2("payload", 256)))
         .withColumn("record_id", identity)
     )
-    records = records.join(_revisits(records, min_revisit_bytes), "record_id", "left").select(
-        "page_id", "url", "payload", "record_id", "refers_to", F.unhex(F.sha1("payload")).alias("sha1")
+    records = (
+        records.join(_revisits(records, min_revisit_bytes), "record_id", "left")
+        .withColumn("sha1", F.unhex(F.sha1("payload")))
+        .drop("sha256")
     )
     date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     filesystem.make_folder(spark, folder)
@@ -83,7 +87,8 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     )
     read = partial(_read_archives, strict=strict)
     header = F.col("headers")
-    return files.select("path").mapInArrow(read, from_arrow_schema(_RECORDS)).select(
+    records = files.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return records.select(
         header["warc-page-id"].try_cast("long").alias("page_id"),
         header["warc-target-uri"].alias("url"),
         header["warc-type"].alias("record_type"),
