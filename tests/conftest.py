@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.session import get_session
 from reeltally.sources import schemas
 from reeltally.sources.tables import literal_frame
+from tests.event_log import log_settings
 from tests.odd_rows import ODD_ROWS
 from tests.small_catalog import MOVIES, RATINGS
 from tests.support import arrow_table, sample_data
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone far from UTC, which must not show in any result."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **log_settings(tmp_path_factory.mktemp("events")),
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

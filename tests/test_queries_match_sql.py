@@ -1,11 +1,13 @@
 """Every query that has one right answer gives the answer of the SQL beside it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from reeltally.plans.registry import QUERIES
+from tests.event_log import recorded
 from tests.support import assert_same_table, run_sql
 
 FIXED_ROW_COUNTS = {
@@ -29,13 +31,22 @@ def run_selected(request, spark, folder):
         return QUERIES[name](spark, str(folder)).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        names = [test.callspec.params["name"] for test in tests]
+        names = [test.callspec.params["name"] for test in tests if hasattr(test, "callspec")]
         return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.fixture(scope="module")
-def on_odd_data(request, spark, odd_data):
-    return run_selected(request, spark, odd_data)
+def plans():
+    """The physical plan of every step of the queries that ran on the odd data."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def on_odd_data(request, spark, odd_data, plans):
+    with recorded(spark) as work:
+        results = run_selected(request, spark, odd_data)
+    plans.extend(work.plans)
+    return results
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +61,21 @@ def test_query_matches_its_sql(on_odd_data, odd_data, name):
     assert_same_table(actual, run_sql(sql_for(name), odd_data).to_arrow_table())
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if not sql_for(name)])
+def test_query_without_sql_has_rows(on_odd_data, name):
+    assert on_odd_data[name].result().num_rows > 0
+
+
+def test_no_step_forms_a_product_or_sends_all_rows_to_one_task(on_odd_data, plans):
+    assert len(plans) >= len(on_odd_data)
+    for plan in plans:
+        assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+        nodes = re.split(r"\n\n\(\d+\) ", plan)
+        for below, node in zip(nodes, nodes[1:]):
+            if "Arguments: SinglePartition" in node:
+                assert re.match(r"\w*Aggregate.*Keys: \[\]|LocalLimit", below, re.DOTALL), plan
+
+
 @pytest.mark.parametrize("name", list(QUERIES))
 def test_query_runs_on_empty_tables(on_empty_data, name):
     assert on_empty_data[name].result().num_rows == FIXED_ROW_COUNTS.get(name, 0)
