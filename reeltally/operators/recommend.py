@@ -15,7 +15,7 @@ from reeltally.operators.ordering import number_rows
 from reeltally.operators.shelves import build_shelves, first_unseen, first_unwatched
 from reeltally.operators.skew import skew_join
 from reeltally.operators.taste import LEADING_GENRES, group_genre_counts, user_genre_counts
-from reeltally.operators.watches import members_of, rows_of_users
+from reeltally.operators.watches import Histories, members_of, rows_of_users, store_histories
 from reeltally.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -59,14 +59,9 @@ def shelf_entries(movies: DataFrame, n_genres: int = LEADING_GENRES) -> DataFram
     return entries.select(F.concat_ws(GENRE_SEPARATOR, *chosen).alias("shelf"), *movies.columns)
 
 
-def _store_readers_and_shelves(
-    readers: DataFrame, stats: DataFrame, n_genres: int
-) -> list[DataFrame]:
-    entries = shelf_entries(with_score(stats), n_genres).drop("title", "genres", "year")
-    return side_by_side(
-        stats.sparkSession,
-        [lambda: materialize(readers), lambda: build_shelves(entries, best_first())],
-    )
+def _genre_shelves(movies: DataFrame, ratings: DataFrame, n_genres: int) -> DataFrame:
+    entries = shelf_entries(with_score(movie_stats(movies, ratings)), n_genres)
+    return build_shelves(entries.drop("title", "genres", "year"), best_first())
 
 
 def recommend(
@@ -97,12 +92,16 @@ def recommend_all(
     n_genres: int = LEADING_GENRES,
 ) -> DataFrame:
     """The first ``top_n`` rows of ``recommend`` for everybody, or for a frame of ``users``."""
-    theirs = ratings if users is None else rows_of_users(ratings, users)
-    counts = user_genre_counts(movies, theirs)
-    readers, shelves = _store_readers_and_shelves(
-        _readers(counts, n_genres), movie_stats(movies, ratings), n_genres
+
+    def read_users() -> tuple[Histories, DataFrame]:
+        histories = store_histories(ratings if users is None else rows_of_users(ratings, users))
+        counts = user_genre_counts(movies, histories.rows, "times", histories.hot_movies)
+        return histories, materialize(_readers(counts, n_genres))
+
+    (histories, readers), shelves = side_by_side(
+        movies.sparkSession, [read_users, lambda: _genre_shelves(movies, ratings, n_genres)]
     )
-    lists = first_unwatched(readers, shelves, ratings, top_n)
+    lists = first_unwatched(readers, shelves, histories, top_n)
     return lists.select("user_id", "position", "movie_id", "avg_rating", "watches", "score")
 
 
@@ -116,9 +115,11 @@ def recommend_for_groups(
     """For each group, the best movies of its pooled leading genres that no member has watched."""
     theirs = rows_of_users(ratings, groups)
     pooled = group_genre_counts(user_genre_counts(movies, theirs), groups)
-    readers, shelves = _store_readers_and_shelves(
-        _readers(pooled, n_genres, by="group_id"), movie_stats(movies, ratings), n_genres
-    )
+    preparations = [
+        lambda: materialize(_readers(pooled, n_genres, by="group_id")),
+        lambda: _genre_shelves(movies, ratings, n_genres),
+    ]
+    readers, shelves = side_by_side(movies.sparkSession, preparations)
     # Histories are folded into bits per member first, so a user who is in many groups hands each of
     # them a few words of one shelf rather than a list of movies.
     history = theirs.select("user_id", "movie_id").distinct()

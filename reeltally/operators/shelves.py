@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.bits import WORD_BITS, count_below, slot_at, slot_bit
 from reeltally.operators.ordering import Order, number_rows, top_per_group
-from reeltally.operators.skew import skew_join
+from reeltally.operators.skew import salted_join, skew_join
+from reeltally.operators.watches import Histories
+from reeltally.sources.scratch import materialize
 
 
 def build_shelves(entries: DataFrame, order: Order) -> DataFrame:
     """Add ``slot`` to rows of shelf, movie_id and anything else, numbering each shelf in order."""
-    return number_rows(entries, order, ["shelf"], "slot")
+    return materialize(number_rows(entries, order, ["shelf"], "slot"))
 
 
 def _open_words(marks: DataFrame, key: list[str], top_n: int) -> DataFrame:
@@ -67,10 +69,13 @@ def first_unseen(
 
 
 def first_unwatched(
-    readers: DataFrame, shelves: DataFrame, ratings: DataFrame, top_n: int
+    readers: DataFrame, shelves: DataFrame, histories: Histories, top_n: int
 ) -> DataFrame:
     """``first_unseen`` for rows of (user_id, shelf), skipping the movies that the user rated."""
-    readers = readers.select("user_id", "shelf")
-    rated = skew_join(ratings.select("user_id", "movie_id"), readers, "user_id")
-    seen = skew_join(rated, shelves, ["shelf", "movie_id"]).select("user_id", "shelf", *slot_bit())
-    return first_unseen(readers, shelves, seen, "user_id", top_n)
+    readers, (rated, hot_users, hot_movies) = readers.select("user_id", "shelf"), histories
+    slots = shelves.select("shelf", "movie_id", "slot")
+    shelved = salted_join(rated, slots.select("movie_id"), ["movie_id"], hot_movies, "left_semi")
+    of_readers = salted_join(shelved.drop("times"), readers, ["user_id"], hot_users)
+    seen = salted_join(of_readers, slots, ["movie_id", "shelf"], hot_movies)
+    marks = seen.select("user_id", "shelf", *slot_bit())
+    return first_unseen(readers, shelves, marks, "user_id", top_n)

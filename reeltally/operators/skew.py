@@ -9,7 +9,10 @@ from pyspark.sql.types import IntegralType
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _ROUTE = "_route"
+_SALT = "_salt"
 _COPIES_PER_CHUNK = 10_000
+_ROWS_PER_TILE = 64
+_SAMPLED_ROWS_PER_TASK = 1_000
 
 
 def skew_join(
@@ -33,6 +36,54 @@ def skew_join(
     return left.withColumn(_ROUTE, route).join(routed, joined_on, how).drop(_ROUTE)
 
 
+def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list[int]]:
+    """For each column of ids, those that hold about half of a task's share of the rows, or more.
+
+    That is at most two ids per task. They are read off a sample, so store ``frame`` first.
+    """
+    tasks, rows = task_count(frame.sparkSession), frame.count()
+    share = min(tasks * _SAMPLED_ROWS_PER_TASK / max(rows, 1), 1.0)
+    sampled = frame.sample(share, seed=0).unpivot([], list(columns), "column", "id").dropna()
+    found = sampled.groupBy("column", "id").count().where(F.col("count") * 2 * tasks > share * rows)
+    hot = found.collect()
+    return {column: [row.id for row in hot if row.column == column] for column in columns}
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
+    """An equi-join that deals the ``hot`` values of its first key over all tasks.
+
+    Unlike ``skew_join`` it needs no session settings, and it works where a hot key's rows compress
+    too well to look large. The rows of ``right`` with such a key are copied to every task.
+    """
+    if not hot:
+        return skew_join(left, right, on, how)
+    is_hot, tasks = F.col(on[0]).isin(hot), task_count(left.sparkSession)
+    one_salt = F.when(is_hot, F.pmod(F.hash(*left.columns), F.lit(tasks))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+    copied = right.withColumn(_SALT, F.explode(every_salt))
+    return left.withColumn(_SALT, one_salt).join(copied, [*on, _SALT], how).drop(_SALT)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides.
+
+    Such a key is small going in and huge coming out, which no measure of its bytes foresees. Its
+    right rows are therefore cut into tiles, and its left rows meet each tile in another task.
+    """
+    tiles = right.groupBy(on).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("_tiles"))
+    several, count = tiles.where(F.col("_tiles") > 1), F.coalesce("_tiles", F.lit(1))
+
+    def tiled(side: DataFrame, tile: Column) -> DataFrame:
+        placed = skew_join(side, several, on, "left").select(*side.columns, tile.alias("_tile"))
+        return spread(placed, on, "_tile")
+
+    visitors = tiled(left, F.explode(F.sequence(F.lit(0), count - 1)))
+    hosts = tiled(right, F.pmod(F.xxhash64(*right.columns), count))
+    return visitors.join(hosts.hint("merge"), [on, "_tile"]).drop("_tile")
+
+
 def can_broadcast(size_in_bytes: int) -> bool:
     """Whether a table of this measured size may be copied to every executor."""
     return size_in_bytes <= MAX_BROADCAST_BYTES

@@ -5,13 +5,15 @@ that small gain nothing from the sort with which Spark trims them ahead of the w
 repartitioning by hand leaves that sort out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import split_genres
 from reeltally.functions.ratings import is_user
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.skew import skew_join
+from reeltally.operators.skew import salted_join, skew_join
 from reeltally.operators.watches import members_of
 
 # The worst rank that still makes a genre a favorite, and how many genres lead a user's taste.
@@ -19,14 +21,17 @@ FAVORITE_RANKS = 5
 LEADING_GENRES = 3
 
 
-def user_genre_counts(movies: DataFrame, ratings: DataFrame, times: str | None = None) -> DataFrame:
+def user_genre_counts(
+    movies: DataFrame, ratings: DataFrame, times: str | None = None, hot_movies: Sequence[int] = ()
+) -> DataFrame:
     """The ``counts`` frame. A watch counts for each genre as often as its movie lists it.
 
     If a row of ``ratings`` stands for several watches, ``times`` names the column that says so.
+    Known ``hot_movies`` are salted; otherwise their split is left to adaptive execution.
     """
     genre_lists = movies.select("movie_id", split_genres().alias("genre_list"))
     return (
-        skew_join(ratings.where(is_user()), genre_lists, "movie_id")
+        salted_join(ratings.where(is_user()), genre_lists, ["movie_id"], hot_movies)
         .withColumn("genre", F.explode("genre_list"))
         .groupBy("user_id", "genre")
         .agg((F.sum(times) if times else F.count("*")).alias("watch_count"))

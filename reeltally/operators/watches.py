@@ -1,12 +1,29 @@
 """Views of the raw ratings that the other operators start from."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import is_user, rating_or_zero, recency
-from reeltally.operators.skew import skew_join
+from reeltally.operators.skew import hot_keys, skew_join
+from reeltally.sources.scratch import materialize
+
+
+class Histories(NamedTuple):
+    """Stored ``rows`` of user_id, movie_id and times, and the ids that hold many of them."""
+
+    rows: DataFrame
+    hot_users: list[int]
+    hot_movies: list[int]
+
+
+def store_histories(ratings: DataFrame) -> Histories:
+    """Reduce the ratings of real users to one row per user and movie."""
+    rated = ratings.where(is_user() & F.isnotnull("movie_id"))
+    rows = materialize(rated.groupBy("user_id", "movie_id").agg(F.count("*").alias("times")))
+    return Histories(rows, *hot_keys(rows, "user_id", "movie_id").values())
 
 
 def watches(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -49,6 +66,17 @@ def members_of(groups: DataFrame) -> DataFrame:
     return groups.select("group_id", "user_id").where(is_user()).distinct()
 
 
+def spokespeople(seen: DataFrame) -> DataFrame:
+    """Each user's ``length`` in ``viewings``, and the smallest user with the same history."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "movie_id")) for seed in (1, 2)]
+    histories = seen.groupBy("user_id").agg(
+        F.count("*").alias("length"), F.array(*halves).alias("fingerprint")
+    )
+    same = ["length", "fingerprint"]
+    first = histories.groupBy(*same).agg(F.min("user_id").alias("spokesperson"))
+    return skew_join(histories, first, same).select("user_id", "length", "spokesperson")
+
+
 def baskets(seen: DataFrame, carry: Sequence[str] = (), size: int = 256) -> DataFrame:
     """Pack each user's ``viewings`` into arrays of about ``size`` movies or fewer.
 
