@@ -1,17 +1,17 @@
-"""Rivals of the genre recommender. They serve their lists from shelves as it does."""
+"""Rivals of the genre recommender."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.models.factors import dot, fit_factors
+from reeltally.models.affinity import best_unseen
+from reeltally.models.factors import fit_factors
 from reeltally.models.segments import fit_segments
 from reeltally.models.vectors import user_vectors
-from reeltally.operators.ordering import top_per_group
 from reeltally.operators.recommend import LIST_LENGTH
 from reeltally.operators.shelves import build_shelves, first_unwatched
-from reeltally.operators.skew import skew_join
-from reeltally.operators.watches import viewings, watches
-from reeltally.sources.scratch import materialize
+from reeltally.operators.skew import salted_join
+from reeltally.operators.watches import store_histories, viewings, watches
+from reeltally.sources.scratch import materialize, stores_result
 
 
 def recommend_by_segment(
@@ -28,13 +28,14 @@ def recommend_by_segment(
         vectors = user_vectors(movies, ratings)
         segments = fit_segments(vectors).assign(vectors)
     readers = materialize(segments.select("user_id", F.col("segment").alias("shelf")))
+    histories = store_histories(watches(movies, ratings))
     audiences = (
-        skew_join(watches(movies, ratings), readers, "user_id")
+        salted_join(histories.rows, readers, ["user_id"], histories.hot_users)
         .groupBy("shelf", "movie_id")
-        .agg(F.count_distinct("user_id").alias("segment_viewers"))
+        .agg(F.count("*").alias("segment_viewers"))
     )
     shelves = build_shelves(audiences, [F.desc("segment_viewers"), "movie_id"])
-    return first_unwatched(readers, shelves, ratings, top_n).select(
+    return first_unwatched(readers, shelves, histories, top_n).select(
         "user_id", "position", F.col("shelf").alias("segment"), "movie_id", "segment_viewers"
     )
 
@@ -49,66 +50,13 @@ def recommend_popular(movies: DataFrame, ratings: DataFrame, top_n: int = LIST_L
     return lists.drop("segment").withColumnRenamed("segment_viewers", "viewers")
 
 
-def _mean_taste(rank: int) -> Column:
-    return F.array(*(F.avg(F.col("taste")[index]) for index in range(rank))).alias("taste")
-
-
-def _with_interests(users: DataFrame, rank: int, count: int) -> DataFrame:
-    """Add the ``interests`` in which each user differs most from the average, strongest first.
-
-    An interest is one direction of one factor, numbered as a ``shelf``, and its ``strength``
-    relative to the user's strongest.
-    """
-
-    def interest(leaning: Column, factor: Column) -> Column:
-        strength = F.coalesce(F.try_divide(F.abs(leaning), "strongest"), F.lit(1.0))
-        shelf = 2 * factor + (leaning < 0).cast("int")
-        return F.struct(strength.alias("strength"), shelf.alias("shelf"))
-
-    strongest_first = F.sort_array(F.transform("leanings", interest), asc=False)
-    return (
-        users.withColumn("average", users.agg(_mean_taste(rank)).scalar())
-        .withColumn("leanings", F.zip_with("taste", "average", lambda own, mean: own - mean))
-        .withColumn("strongest", F.greatest(F.array_max("leanings"), -F.array_min("leanings")))
-        .select("user_id", "taste", F.slice(strongest_first, 1, count).alias("interests"))
-    )
-
-
-def _interest_shelves(users: DataFrame, movies: DataFrame, rank: int) -> DataFrame:
-    """All movies by their ``fit`` to the average user who has each interest as their strongest."""
-    typical = users.groupBy(F.col("interests")[0]["shelf"].alias("shelf")).agg(_mean_taste(rank))
-    # There are at most two shelves per factor, so all of them fit in one value.
-    every_shelf = typical.agg(F.collect_list(F.struct("shelf", "taste"))).scalar()
-    entries = (
-        movies.withColumn("shelves", every_shelf)
-        .select("movie_id", "appeal", F.inline("shelves"))
-        .select("shelf", "movie_id", dot(F.col("taste"), F.col("appeal"), rank).alias("fit"))
-    )
-    return build_shelves(entries, [F.desc("fit"), "movie_id"])
-
-
+@stores_result
 def recommend_learned(
-    movies: DataFrame,
-    ratings: DataFrame,
-    top_n: int = LIST_LENGTH,
-    rank: int = 16,
-    interests_per_user: int = 2,
+    movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH, rank: int = 16
 ) -> DataFrame:
     """For every user with a watch, the unwatched movies of the highest learned ``affinity``.
 
-    A movie's affinity is its best fit to one of the user's interests, weighted by the strength of
-    that interest. A user's best movies are therefore all among the first unwatched ones on their
-    interests' shelves, and no other movie has to be scored for them.
+    The affinity is the inner product of all ``rank`` factors, and the lists are its exact top.
     """
     seen = materialize(viewings(movies, ratings))
-    model = fit_factors(seen, rank)
-    users = materialize(_with_interests(model.users, rank, interests_per_user))
-    interests = users.select("user_id", F.inline("interests"))
-    scored = (
-        first_unwatched(interests, _interest_shelves(users, model.movies, rank), seen, top_n)
-        .join(interests, ["user_id", "shelf"])
-        .groupBy("user_id", "movie_id")
-        .agg(F.max(F.col("strength") * F.col("fit")).alias("affinity"))
-    )
-    best = top_per_group(scored, [F.desc("affinity"), "movie_id"], ["user_id"], top_n)
-    return best.select("user_id", "position", "movie_id", "affinity")
+    return best_unseen(fit_factors(seen, rank), seen, top_n)
