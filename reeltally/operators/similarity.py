@@ -1,17 +1,15 @@
-"""Exact nearest neighbours: users who rate alike, and movies that share an audience."""
+"""Exact nearest neighbours among users: those who most often gave the same rating."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.compare import common_movie_counts
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.skew import skew_join, spread
-from reeltally.operators.watches import baskets, opinions, rows_of_users, viewings
-from reeltally.sources.scratch import materialize
-from reeltally.sources.tables import literal_frame
+from reeltally.operators.skew import skew_join
+from reeltally.operators.watches import opinions, rows_of_users
+from reeltally.sources.scratch import materialize, stores_result
 
 _OPINION = ["movie_id", "rating"]
-_HEAVY_USERS = 63
 
 
 def _shared_opinion_counts(held: DataFrame, users: DataFrame, top_n: int) -> DataFrame:
@@ -49,6 +47,7 @@ def _shared_opinion_counts(held: DataFrame, users: DataFrame, top_n: int) -> Dat
     return looked_up.select("user_a", "user_b", shared_count.alias("shared_count"))
 
 
+@stores_result
 def closest_users(
     movies: DataFrame, ratings: DataFrame, users: DataFrame, top_n: int = 10
 ) -> DataFrame:
@@ -71,94 +70,3 @@ def closest_users(
         "shared_count",
         "in_common",
     )
-
-
-def _with_heavy_bit(seen: DataFrame) -> DataFrame:
-    """Add ``bit``: 1, 2, 4, ... for the users with the longest histories, and 0 for the rest."""
-    lengths = seen.groupBy("user_id").count()
-    heaviest = lengths.orderBy(F.desc("count"), "user_id").head(_HEAVY_USERS)
-    bits = [(row.user_id, 1 << place) for place, row in enumerate(heaviest)]
-    table = literal_frame(seen.sparkSession, bits, "user_id long, bit long")
-    return seen.join(F.broadcast(table), "user_id", "left").fillna(0, ["bit"])
-
-
-def _witnesses(heavy: DataFrame, top_n: int, min_common: int) -> DataFrame:
-    """The viewings by which heavy users must reveal the pairs that only they have in common.
-
-    Such a pair has ``min_common`` heavy viewers, and it is enough that the lightest of them reveals
-    it. Among that user's movies with the same heavier viewers, those with the smallest audiences
-    are the more similar to any movie. Only they can make a list, so only they ``invite`` partners.
-    """
-    heavier = heavy.withColumn("heavier", F.col("mask").bitwiseAND(F.col("bit") - 1))
-    needed = heavier.where(F.bit_count("heavier") >= min_common - 1)
-    smallest = top_per_group(needed, ["viewers", "movie_id"], ["user_id", "heavier"], top_n + 1)
-    key = ["user_id", "movie_id"]
-    return needed.join(smallest.select(*key, "position"), key, "left").select(
-        *key, F.lit(0).alias("weight"), F.isnotnull("position").alias("invite")
-    )
-
-
-def _co_viewings(seen: DataFrame) -> DataFrame:
-    """Each movie_a < movie_b of a user, if one may ``invite``, with the summed ``weight``.
-
-    A history is cut into baskets and each two baskets form a tile, so a long history is shared
-    among many tasks. Tiles are summed as they are expanded; only the sums are shuffled.
-    """
-    packed = materialize(baskets(seen, carry=["weight", "invite"]))
-    every_basket = F.explode(F.sequence(F.lit(0), F.col("baskets") - 1))
-    hosts = packed.where("invite").withColumn("partner", every_basket)
-    guests = packed.select("user_id", "basket", "movies", "invite")
-    guests = guests.toDF("user_id", "partner", "others", "mutual").hint("merge")
-    tiles = (
-        spread(hosts, "user_id", "partner")
-        .join(guests, ["user_id", "partner"])
-        .where(~F.col("mutual") | (F.col("basket") <= F.col("partner")))
-        .withColumn("with_itself", F.col("mutual") & (F.col("basket") == F.col("partner")))
-    )
-    one, other = F.col("one"), F.col("other")
-    return (
-        tiles.select("weight", "with_itself", "others", F.explode("movies").alias("one"))
-        .select("weight", "with_itself", "one", F.explode("others").alias("other"))
-        .where(~F.col("with_itself") | (one < other))
-        .groupBy(F.least(one, other).alias("movie_a"), F.greatest(one, other).alias("movie_b"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
-def similar_movies(
-    movies: DataFrame, ratings: DataFrame, top_n: int = 10, min_common: int = 3
-) -> DataFrame:
-    """For every movie, the ``top_n`` others by the Jaccard index of their viewers, exactly.
-
-    Counting the pairs in a history costs its square, so the heaviest users are counted another way:
-    each is one bit in a per-movie mask, and two masks give their part of any overlap at once. They
-    add only the few pairs that could reach a list through them alone.
-    """
-    seen = _with_heavy_bit(materialize(viewings(movies, ratings)))
-    audiences = materialize(
-        seen.groupBy("movie_id")
-        .agg(F.count("*").alias("viewers"), F.bit_or("bit").alias("mask"))
-        .where(F.col("viewers") >= min_common)
-    )
-    entries, is_heavy = skew_join(seen, audiences, "movie_id"), F.col("bit") != 0
-    light = entries.where(~is_heavy).select(
-        "user_id", "movie_id", F.lit(1).alias("weight"), F.lit(True).alias("invite")
-    )
-    heavy = _witnesses(materialize(entries.where(is_heavy)), top_n, min_common)
-    pairs = _co_viewings(light.unionByName(heavy))
-    for side in "ab":
-        audience = audiences.toDF(f"movie_{side}", f"viewers_{side}", f"mask_{side}")
-        pairs = skew_join(pairs, audience, f"movie_{side}")
-
-    common = F.col("weight") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
-    directions = [
-        F.struct(F.col(movie).alias("movie_id"), F.col(other).alias("other_movie_id"))
-        for movie, other in (("movie_a", "movie_b"), ("movie_b", "movie_a"))
-    ]
-    neighbours = pairs.where(common >= min_common).select(
-        F.inline(F.array(*directions)),
-        common.alias("common_viewers"),
-        (common / (F.col("viewers_a") + F.col("viewers_b") - common)).alias("similarity"),
-    )
-    best = top_per_group(neighbours, [F.desc("similarity"), "other_movie_id"], ["movie_id"], top_n)
-    return best.select("movie_id", "position", "other_movie_id", "common_viewers", "similarity")
