@@ -2,8 +2,8 @@
 
 1. Users with equal histories are folded into one *spokesperson*.
 2. MinHash bands (Broder, 1997) put spokespeople with similar histories in the same bucket.
-3. Popular movies can crowd a bucket with unrelated users. Such a bucket is split by its users'
-   rarest movies, of which any similar pair must share one (Chaudhuri et al., 2006).
+3. Popular movies can crowd a bucket with unrelated users. The users of all crowded buckets meet
+   once, by their rarest movies, of which any similar pair must share one (Chaudhuri et al., 2006).
 4. The pairs that met are measured exactly, and the folded users are restored.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.operators.compare import COUPLE, common_movie_counts
-from reeltally.operators.skew import skew_join, spread
-from reeltally.operators.watches import baskets, rows_of_users, viewings
-from reeltally.sources.scratch import materialize
+from reeltally.operators.skew import skew_join, spread, tiled_join
+from reeltally.operators.watches import baskets, rows_of_users, spokespeople, viewings
+from reeltally.sources.scratch import materialize, stores_result
 
 _HASHES_PER_BAND = 4
 _RECALL_AT_THRESHOLD = 0.99
@@ -28,19 +28,6 @@ def _band_count(threshold: float) -> int:
     return math.ceil(math.log(1 - _RECALL_AT_THRESHOLD, miss)) if miss else 1
 
 
-def _spokespeople(seen: DataFrame, min_movies: int) -> DataFrame:
-    """Each active user's history ``length`` and the smallest user with the same history."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "movie_id")) for seed in (1, 2)]
-    histories = (
-        seen.groupBy("user_id")
-        .agg(F.count("*").alias("length"), F.array(*halves).alias("fingerprint"))
-        .where(F.col("length") >= min_movies)
-    )
-    same = ["length", "fingerprint"]
-    first = histories.groupBy(*same).agg(F.min("user_id").alias("spokesperson"))
-    return skew_join(histories, first, same).select("user_id", "length", "spokesperson")
-
-
 def _shared_buckets(seen: DataFrame, bands: int) -> DataFrame:
     """The (user_id, bucket) rows of the buckets with several users, and each bucket's ``crowd``."""
     minima = [
@@ -80,26 +67,26 @@ def _rarest_movies(seen: DataFrame, threshold: float) -> DataFrame:
     return skew_join(classed, needed, ["user_id", "class"]).select("user_id", "movie_id", "invites")
 
 
-def candidate_pairs(seen: DataFrame, threshold: float, max_crowd: int) -> DataFrame:
-    """The distinct user_a < user_b who meet in a bucket, and so are worth measuring."""
-    buckets = materialize(_shared_buckets(seen, _band_count(threshold)))
+def meetings(seen: DataFrame, threshold: float, max_crowd: int, bands: int) -> DataFrame:
+    """A row of user_a < user_b for each time that two users meet in a bucket or over a movie."""
+    buckets = materialize(_shared_buckets(seen, bands))
     crowded = buckets.where(F.col("crowd") > max_crowd)
-    visits = buckets.where(F.col("crowd") <= max_crowd).withColumn("invites", F.lit(True))
+    roomy = buckets.where(F.col("crowd") <= max_crowd).select("user_id", "bucket")
+    met = roomy.join(roomy.toDF("host", "bucket"), "bucket").select("user_id", "host")
     if not crowded.isEmpty():
-        rarest = _rarest_movies(rows_of_users(seen, crowded), threshold)
-        split = skew_join(rarest, crowded, "user_id")
-        split = split.withColumn("bucket", F.xxhash64("bucket", "movie_id")).drop("movie_id")
-        visits = visits.unionByName(materialize(split))
-    hosts = visits.where("invites").select(F.col("user_id").alias("host"), "bucket")
-    return (
-        skew_join(visits, hosts, "bucket")
-        .where(F.col("user_id") != F.col("host"))
-        .select(F.least("user_id", "host"), F.greatest("user_id", "host"))
-        .toDF(*COUPLE)
-        .distinct()
-    )
+        rarest = materialize(_rarest_movies(rows_of_users(seen, crowded), threshold))
+        hosts = rarest.where("invites").select(F.col("user_id").alias("host"), "movie_id")
+        met = met.union(tiled_join(rarest, hosts, "movie_id").select("user_id", "host"))
+    in_order = F.least("user_id", "host"), F.greatest("user_id", "host")
+    return met.where(F.col("user_id") != F.col("host")).select(*in_order).toDF(*COUPLE)
+
+
+def candidate_pairs(seen: DataFrame, threshold: float, max_crowd: int) -> DataFrame:
+    """The distinct user_a < user_b who meet, and so are worth measuring."""
+    return meetings(seen, threshold, max_crowd, _band_count(threshold)).distinct()
 
 
+@stores_result
 def similar_users(
     movies: DataFrame,
     ratings: DataFrame,
@@ -115,7 +102,7 @@ def similar_users(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     seen = materialize(viewings(movies, ratings))
-    active = materialize(_spokespeople(seen, min_movies))
+    active = materialize(spokespeople(seen).where(F.col("length") >= min_movies))
     lengths = active.where(F.col("user_id") == F.col("spokesperson")).drop("spokesperson")
 
     candidates = materialize(candidate_pairs(rows_of_users(seen, lengths), threshold, max_crowd))
@@ -130,7 +117,7 @@ def similar_users(
 
     for side in "ab":
         folded = active.select("spokesperson", "user_id").toDF(f"user_{side}", side)
-        pairs = skew_join(pairs, folded, f"user_{side}")
+        pairs = tiled_join(pairs, folded, f"user_{side}")
     return pairs.where((F.col("user_a") != F.col("user_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("user_a"),
         F.greatest("a", "b").alias("user_b"),

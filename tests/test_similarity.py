@@ -6,9 +6,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from reeltally.operators.lookalikes import candidate_pairs, similar_users
-from reeltally.operators.similarity import closest_users, similar_movies
+from reeltally.operators.audiences import overlaps, similar_movies
+from reeltally.operators.lookalikes import candidate_pairs, meetings, similar_users
+from reeltally.operators.similarity import closest_users
 from reeltally.plans.comparisons import approx_similar_users
 from reeltally.plans.comparisons_sql import ALL_SIMILAR_USERS_SQL
 from reeltally.sources import schemas
@@ -36,6 +38,8 @@ def test_similar_movies_is_exact_with_very_heavy_users(frame, catalog, min_commo
     chance = random.Random(2)
     lengths = [600, 590, 400, 300] + [chance.randint(1, 40) for _ in range(120)]
     histories = {user: chance.sample(CATALOG, n) for user, n in enumerate(lengths, 1)}
+    histories |= {1000 + copy: histories[user] for copy, user in enumerate([3, 4, 4, 4, 50, 51])}
+    histories |= {2000 + user: chance.sample(CATALOG, 45) for user in range(100)}
     viewers = defaultdict(set)
     for user, seen in histories.items():
         for movie in seen:
@@ -55,14 +59,22 @@ def test_similar_movies_is_exact_with_very_heavy_users(frame, catalog, min_commo
     assert rows(found) == expected
 
 
-def test_copies_of_a_huge_history_are_not_expanded_into_all_pairs(spark):
-    catalog = spark.range(40_000).toDF("movie_id")
-    given = catalog.selectExpr("movie_id", "explode(sequence(1L, 8L)) AS user_id")
-    found = similar_movies(catalog, given).where("movie_id IN (3, 39999)")
+@pytest.mark.parametrize("size, users", [(40_000, 8), (2_000, 200)])
+def test_copies_of_a_huge_history_are_not_expanded_into_all_pairs(spark, size, users):
+    catalog = spark.range(size).toDF("movie_id")
+    given = catalog.selectExpr("movie_id", f"explode(sequence(1L, {users}L)) AS user_id")
+    found = similar_movies(catalog, given).where(f"movie_id IN (3, {size - 1})")
     assert rows(found, "movie_id", "other_movie_id", "common_viewers", "similarity") == [
-        *((3, other, 8, 1.0) for other in range(11) if other != 3),
-        *((39_999, other, 8, 1.0) for other in range(10)),
+        *((3, other, users, 1.0) for other in range(11) if other != 3),
+        *((size - 1, other, users, 1.0) for other in range(10)),
     ]
+    assert overlaps(given, 10, 3).agg(F.sum("formed")).first()[0] <= 11 * size
+
+
+def test_many_long_histories_that_differ_form_a_fraction_of_their_pairs(spark):
+    given = spark.range(2000).selectExpr("id AS movie_id", "explode(sequence(1L, 200L)) AS user_id")
+    formed = overlaps(given.where("movie_id <> user_id"), 10, 3).agg(F.sum("formed")).first()[0]
+    assert formed < 200 * math.comb(2000, 2) / 8
 
 
 def test_closest_users_fills_up_with_the_first_fans_of_a_blockbuster(frame, catalog):
@@ -100,6 +112,12 @@ def test_users_who_share_only_the_hits_are_not_all_compared(frame):
     assert candidates.count() < 0.01 * math.comb(len(users), 2)
 
 
+def test_near_copies_meet_no_more_often_with_more_bands(spark):
+    given = spark.range(500).selectExpr("id AS movie_id", "explode(sequence(1L, 200L)) AS user_id")
+    seen = given.where("movie_id <> user_id")
+    assert meetings(seen, 0.5, 32, bands=72).count() == meetings(seen, 0.5, 32, bands=4).count()
+
+
 def test_approx_similar_users_on_the_sample_data(spark, odd_data):
     qualifying = set(run_sql(ALL_SIMILAR_USERS_SQL, odd_data).fetchall())
     found = set(rows(approx_similar_users(spark, str(odd_data))))
