@@ -1,21 +1,25 @@
-"""Passes of Lloyd's k-means from given centers, which MLlib's estimator cannot start from.
+"""Lloyd's k-means. Unlike MLlib's, it can start from given centers and ignores the partitioning.
 
 *Points* are rows of an array of ``cells`` and the number of ``users`` who have that vector. A task
 works on Arrow batches of points and hands back a few numbers per center, whatever its share of the
 data. Cells are whole numbers, so the sums are exact and do not depend on the partitioning.
 """
 
+import json
 import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TIE_TOLERANCE = 1e-9
 
+_DRAWS_PER_CENTER = 5
+_SEEDING_PASSES = 30
+
 # Tasks get these helpers with their work, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,16 +42,46 @@ def nearest(cells: np.ndarray, centers: np.ndarray) -> np.ndarray:
 def assign(vectors: DataFrame, centers: np.ndarray, scale: np.ndarray | float = 1.0) -> DataFrame:
     """Add the ``segment`` nearest to the scaled ``cells``, and the squared ``distance`` to it."""
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cells = _cells(batch) * scale
-            segments = nearest(cells, centers)
-            distances = ((cells - centers[segments]) ** 2).sum(axis=1)
-            batch = batch.append_column("segment", pa.array(segments, pa.int32()))
-            yield batch.append_column("distance", pa.array(distances))
-
-    added = [StructField("segment", IntegerType()), StructField("distance", DoubleType())]
-    return vectors.mapInArrow(label, StructType([*vectors.schema, *added]))
+    def constant(numbers: np.ndarray, data_type: str) -> Column:
+        return F.from_json(F.lit(json.dumps(numbers.tolist())), data_type)
+
+    def distance_to(center: Column) -> Column:
+        gaps = F.zip_with("_point", center, lambda own, central: own - central)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    factors = constant(np.broadcast_to(scale, centers.shape[-1:]), "array<double>")
+    least = F.array_min("_distances")
+    as_near = F.transform("_distances", lambda distance: distance <= least + TIE_TOLERANCE)
+    point = F.zip_with("cells", factors, lambda cell, factor: cell * factor)
+    distances = F.transform(constant(centers, "array<array<double>>"), distance_to)
+    # Coming from a generator, the point is scaled once instead of once per center.
+    return (
+        vectors.withColumn("_point", F.explode(F.array(point)))
+        .withColumn("_distances", distances)
+        .select(
+            *vectors.columns,
+            (F.array_position(as_near, True) - 1).cast("int").alias("segment"),
+            least.alias("distance"),
+        )
+    )
+
+
+def seed_centers(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """At most ``k`` starting centers from a weighted sample, by greedy k-means++."""
+    chance = np.random.default_rng(seed)
+    gaps, chosen = np.full(len(cells), np.inf), []
+    while len(chosen) < k and gaps.max(initial=0) > TIE_TOLERANCE:
+        odds = weights * gaps if chosen else weights
+        draws = chance.choice(len(cells), _DRAWS_PER_CENTER, p=odds / odds.sum())
+        outcomes = np.minimum(gaps, [((cells - cells[draw]) ** 2).sum(axis=1) for draw in draws])
+        best = (outcomes @ weights).argmin()
+        gaps = outcomes[best]
+        chosen.append(draws[best])
+    centers = cells[chosen]
+    for _ in range(_SEEDING_PASSES if chosen else 0):
+        membership = np.eye(len(centers))[nearest(cells, centers)] * weights[:, None]
+        centers = move_centers(centers, membership.sum(axis=0), membership.T @ cells)
+    return centers
 
 
 def _add_up(
@@ -67,11 +101,16 @@ def _add_up(
     return sum((np.reshape(row.total, shape) for row in partials), np.zeros(shape))
 
 
-def tally(points: DataFrame, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each center: the users nearest to it, their vectors' sum and their sum of squares."""
+def tally(
+    points: DataFrame, centers: np.ndarray, scale: np.ndarray | float = 1.0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each center: the users nearest to it, their vectors' sum and their sum of squares.
+
+    Nearness is that of the cells times ``scale``, but the sums are of the plain cells.
+    """
 
     def measure(cells: np.ndarray, users: np.ndarray) -> np.ndarray:
-        membership = np.eye(len(centers))[nearest(cells, centers)] * users[:, None]
+        membership = np.eye(len(centers))[nearest(cells * scale, centers)] * users[:, None]
         return membership.T @ np.column_stack([np.ones(len(cells)), cells, (cells**2).sum(axis=1)])
 
     totals = _add_up(points, measure, (len(centers), centers.shape[1] + 2))
@@ -89,17 +128,19 @@ def refine(
     iterations: int,
     settled_users: np.ndarray | float = 0.0,
     settled_sums: np.ndarray | float = 0.0,
+    scale: np.ndarray | float = 1.0,
+    tolerance: float = 0.0,
 ) -> np.ndarray:
-    """The centers after ``iterations`` passes, stopping early once they no longer move.
+    """The centers after ``iterations`` passes, or once no cell moves by more than ``tolerance``.
 
     The settled figures stand for further users who keep their center and still weigh on it.
     """
     for _ in range(iterations):
-        users, sums, _ = tally(points, centers)
-        moved = move_centers(centers, users + settled_users, sums + settled_sums)
-        if np.array_equal(moved, centers):
+        users, sums, _ = tally(points, centers, scale)
+        before = centers
+        centers = move_centers(centers, users + settled_users, (sums + settled_sums) * scale)
+        if np.abs(centers - before).max(initial=0) <= tolerance:
             break
-        centers = moved
     return centers
 
 

@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +26,11 @@ ITERATIONS = 20
 
 CANDIDATE_COUNTS = (4, 8, 16, 20, 32)
 
-_USERS_PER_TASK = 500_000
+# The start is drawn from so many vectors. All of them take part in the passes that follow.
+START_SAMPLE = 8192
+
+# A fit ends early once a pass moves no center by more than this in any cell.
+_TOLERANCE = 0.05
 _TRIAL_SCHEMA = (
     "k int, users long, segments int, smallest long, largest long, "
     "cost double, silhouette double, chosen boolean"
@@ -64,14 +66,8 @@ class SegmentModel:
 
 @contextmanager
 def weighted_points(vectors: TasteVectors) -> Iterator[DataFrame]:
-    """The distinct vectors with their ``users``, cached in an order of their own.
-
-    Every pass pays for each partition, so there is one per core unless that would be too large.
-    """
-    cores = vectors.frame.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, vectors.frame.count() // _USERS_PER_TASK)
-    distinct = vectors.frame.groupBy("cells").agg(F.count("*").alias("users"))
-    points = distinct.repartition(partitions, "cells").sortWithinPartitions("cells").persist()
+    """The distinct vectors with their ``users``, cached for the block."""
+    points = vectors.frame.groupBy("cells").agg(F.count("*").alias("users")).persist()
     try:
         yield points
     finally:
@@ -83,20 +79,26 @@ def commonest_vectors(points: DataFrame, k: int) -> np.ndarray:
     return np.array([row.cells for row in points.orderBy(F.desc("users"), "cells").head(k)], float)
 
 
+def _start_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and weights of a priority sample (Duffield et al., 2007), drawn by hash."""
+    draw = (F.shiftrightunsigned(F.xxhash64("cells", F.lit(seed)), 12) + 1) / 2.0**52
+    ranked = points.withColumn("priority", F.col("users") / draw)
+    top = ranked.orderBy(F.desc("priority"), "cells").head(START_SAMPLE + 1)
+    cutoff = top.pop().priority if len(top) > START_SAMPLE else 0.0
+    weights = np.maximum([row.users for row in top], cutoff)
+    return np.array([row.cells for row in top], float), weights
+
+
 def _seeded_centers(points: DataFrame, scale: np.ndarray, k: int, seed: int) -> np.ndarray:
-    if points.isEmpty():
-        return np.empty((0, len(scale)))
-    scaled = F.zip_with("cells", F.lit(scale), lambda cell, factor: cell * factor)
-    features = points.select(array_to_vector(scaled).alias("features"), "users")
-    # The block solver, which Spark would choose, fails if it finds fewer than k starting points.
-    kmeans = KMeans(k=k, seed=seed, maxIter=ITERATIONS, weightCol="users", solver="row")
-    return np.array(kmeans.fit(features).clusterCenters())
+    cells, weights = _start_sample(points, seed)
+    start = lloyd.seed_centers(cells.reshape(len(cells), len(scale)) * scale, weights, k, seed)
+    return lloyd.refine(points, start, ITERATIONS, scale=scale, tolerance=_TOLERANCE)
 
 
 def fit_segments(
     vectors: TasteVectors, k: int = SEGMENT_COUNT, seed: int = SEED, standardize: bool = False
 ) -> SegmentModel:
-    """Fit k-means from a seeded random start.
+    """Fit k-means from a seeded random start. A seed gives the same segments on any cluster.
 
     ``standardize`` measures each cell in standard deviations, so that rare genres weigh more.
     """
