@@ -34,18 +34,25 @@ def recency(rated_at: str = "rated_at", rating: str = "rating") -> Column:
     return F.struct(F.col(rated_at).alias("rated_at"), F.col(rating).alias("rating"))
 
 
-def rating_units(rating: Column | str = "rating") -> Column:
-    """The rating in whole millionths of a star, null as 0.
+def rating_parts(rating: Column | str = "rating") -> tuple[Column, Column]:
+    """The rating, null as 0, as whole millionths of a star or, if it is finer, as a wide decimal.
 
-    Whole numbers add up exactly in any order, so a mean that falls on a rounding boundary does not
-    depend on how the rows were split into partitions or deliveries.
+    Both add up exactly in any order, so a mean that falls on a rounding boundary does not depend on
+    how the rows were split. Decimals alone would do that too, at several times the cost.
     """
-    return F.rint(rating_or_zero(rating) * _UNITS_PER_STAR)
-
-
-def rounded_mean(units: Column, rows: Column) -> Column:
-    """Mean stars to one decimal, halves away from zero, from a sum of ``rating_units``."""
-    return F.when(rows > 0, F.round(units / (rows * _UNITS_PER_STAR), 1)).otherwise(0.0)
+    stars = rating_or_zero(rating)
+    units = F.rint(stars * _UNITS_PER_STAR)
+    fine = F.when(units / _UNITS_PER_STAR != stars, stars.try_cast("decimal(28, 18)"))
+    return F.when(fine.isNull(), units).otherwise(0.0), fine
+
+
+def rounded_mean(units: Column, fine: Column, rows: Column) -> Column:
+    """Mean stars to one decimal, halves away from zero, from the sums of ``rating_parts``."""
+    total = (units / _UNITS_PER_STAR).try_cast("decimal(21, 6)") + fine.try_cast("decimal(33, 18)")
+    tenths = F.call_function("div", F.call_function("div", F.abs(total) * 20, rows) + 1, F.lit(2))
+    if_fine = F.when(fine.isNotNull(), F.when(total < 0, -tenths).otherwise(tenths) / 10)
+    mean = F.coalesce(if_fine, F.round(units / (rows * _UNITS_PER_STAR), 1))
+    return F.when(rows > 0, mean).otherwise(0.0)
 
 
 def popularity_score(watches: str = "watches", avg_rating: str = "avg_rating") -> Column:

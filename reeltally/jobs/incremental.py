@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from reeltally.concurrency import side_by_side
 from reeltally.functions.ratings import recency
@@ -21,7 +22,13 @@ from reeltally.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from reeltally.sources.scratch import materialize
 from reeltally.sources.versions import VersionedFolder
 
-RATING_TOTALS = schema_of(movie_id=LONG, rating_units=DOUBLE, rating_rows=LONG, watches=LONG)
+RATING_TOTALS = schema_of(
+    movie_id=LONG,
+    rating_units=DOUBLE,
+    fine_stars=DecimalType(38, 18),
+    rating_rows=LONG,
+    watches=LONG,
+)
 RANKED_GENRES = schema_of(user_id=LONG, genre=TEXT, watch_count=LONG, genre_rank=INT)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import plain_tag, split_genres, title_year
-from reeltally.functions.ratings import is_user, popularity_score, rating_units, rounded_mean
+from reeltally.functions.ratings import is_user, popularity_score, rating_parts, rounded_mean
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.skew import skew_join
 
@@ -50,12 +50,14 @@ def movie_reviews(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:
-    """Per-movie sums that can be added across deliveries: rating_units, rating_rows, watches."""
+    """Per-movie sums that can be added across deliveries: of the ratings, rows and watches."""
+    units, fine = rating_parts()
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
         .agg(
-            F.sum(rating_units()).alias("rating_units"),
+            F.sum(units).alias("rating_units"),
+            F.sum(fine).alias("fine_stars"),
             F.count("*").alias("rating_rows"),
             F.count_if(is_user()).alias("watches"),
         )
@@ -64,10 +66,11 @@ def rating_totals(ratings: DataFrame) -> DataFrame:
 
 def stats_from_totals(movies: DataFrame, totals: DataFrame) -> DataFrame:
     """The ``stats`` frame from ``rating_totals``."""
+    mean = rounded_mean(F.col("rating_units"), F.col("fine_stars"), F.col("rating_rows"))
     return (
         with_year(movies)
         .join(totals, "movie_id", "left")
-        .withColumn("avg_rating", rounded_mean(F.col("rating_units"), F.col("rating_rows")))
+        .withColumn("avg_rating", mean)
         .select(*STATS_COLUMNS)
         .fillna(0, ["watches"])
     )

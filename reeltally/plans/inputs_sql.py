@@ -24,11 +24,12 @@ def stats_of(ratings: str) -> str:
     """Every movie's statistics over some rating rows. The mean is rounded in whole numbers."""
     return f"""(
         SELECT movie_id, title, genres, {YEAR} AS year,
-               coalesce(sign(total) * ((abs(total) + 50000 * n) // (100000 * n)) / 10, 0)::DOUBLE
-                   AS avg_rating,
+               coalesce(sign(total) * ((floor(abs(total) * 20)::HUGEINT // n + 1) // 2) / 10, 0)
+                   ::DOUBLE AS avg_rating,
                coalesce(watches, 0) AS watches
         FROM movies LEFT JOIN (
-            SELECT movie_id, sum((coalesce(rating, 0) * 1000000)::BIGINT) AS total, count(*) AS n,
+            SELECT movie_id, count(*) AS n,
+                   sum(coalesce(rating, 0)::VARCHAR::DECIMAL(38, 18)) AS total,
                    count(*) FILTER (user_id > 0) AS watches
             FROM {ratings} GROUP BY movie_id) USING (movie_id))"""
 
