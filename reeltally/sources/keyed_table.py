@@ -1,7 +1,7 @@
 """A Parquet table that takes deliveries of changed rows without being rewritten."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.sources import filesystem
+from reeltally.sources.key_filter import SHORT_PAGES, key_filter
 from reeltally.sources.tables import literal_frame, read_table
 from reeltally.sources.versions import Version, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
+# A snapshot starts the table afresh. A compacted one holds the same rows as the versions before it.
 _SNAPSHOT = "snapshot"
+_COMPACTED = "compacted"
 _MERGED = "merged"
 _VERSION = "_version"
 
@@ -28,7 +31,8 @@ class KeyedTable:
     Storing a delivery writes only its own rows, atomically and at most once per delivery name.
     Reading lays the deliveries over the snapshot: the newest row of a key wins, or, if ``combine``
     gives an aggregate for each other column, all rows of the key are aggregated. To keep reads
-    short, every ``compact_after`` deliveries are merged into one, or into a new snapshot.
+    short, every ``compact_after`` deliveries are merged into one, or into a new snapshot. All files
+    are sorted by key.
     """
 
     def __init__(
@@ -50,36 +54,30 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now. The frame does not change when more is stored later.
 
-        ``matching`` holds values of some key columns. Other rows are dropped as they are scanned,
-        so looking up a small batch shuffles only what it finds.
+        ``matching`` holds values of the first key column, and perhaps of others. Only the rows that
+        pass their ``key_filter`` are shuffled, and a few keys read only a few pages.
         """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            found = rows.join(matching.distinct(), matching.columns, "left_semi")
-            return found.select(rows.columns)
-
-        base, deliveries = narrow(self._scan(self._folder.find(_SNAPSHOT))), self._deliveries()
-        if not deliveries:
+        base, deliveries = self._scan(self._snapshot()), self._deliveries()
+        if matching is None:
+            return self._overlay(base, deliveries, lambda rows: rows)
+        if self._folder.latest() is None:
             return base
-        delivered = narrow(self._scan_all(deliveries))
-        if self._combine:
-            return self._one_per_key(delivered.unionByName(base, allowMissingColumns=True))
-        changed = delivered.drop(_VERSION) if len(deliveries) == 1 else self._one_per_key(delivered)
-        return changed.unionByName(base.join(delivered.select(self.key), self.key, "left_anti"))
+        leading = self._schema[self.key[0]]
+        narrow = key_filter(matching.select(F.col(leading.name).cast(leading.dataType)))
+        near = self._overlay(narrow(base), deliveries, narrow)
+        return near.join(matching.distinct(), matching.columns, "left_semi").select(base.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. The deliveries before are forgotten, names and all."""
         self._write(rows, _SNAPSHOT)
 
     def has(self, delivery: str) -> bool:
-        """Whether a delivery of this name has been stored."""
-        return self._folder.find(self._label(delivery)) is not None
+        """Whether the table holds a delivery of this name."""
+        return self._find(delivery) is not None
 
     def delivered(self, delivery: str) -> DataFrame:
         """The rows that were stored under this name."""
-        return self._scan(self._folder.find(self._label(delivery)))
+        return self._scan(self._find(delivery))
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Store a delivery with one row per key, unless its name has been stored before."""
@@ -93,9 +91,36 @@ class KeyedTable:
     def _label(delivery: str) -> str:
         return f"delivery-{delivery}"
 
+    def _find(self, delivery: str) -> Version | None:
+        found, fresh_start = self._folder.find(self._label(delivery)), self._folder.find(_SNAPSHOT)
+        return None if found and fresh_start and found.number < fresh_start.number else found
+
+    def _snapshot(self) -> Version | None:
+        return max(filter(None, map(self._folder.find, (_SNAPSHOT, _COMPACTED))), default=None)
+
+    def _overlay(
+        self, base: DataFrame, deliveries: list[Version], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Lay the deliveries over the snapshot. Only the keys that they hold are regrouped."""
+        if not deliveries:
+            return base
+        delivered = narrow(self._scan_all(deliveries))
+        keys = delivered.select(self.key)
+        if self._combine:
+            touched = base.join(keys, self.key, "left_semi")
+            changed = self._one_per_key(delivered.unionByName(touched, allowMissingColumns=True))
+        elif len(deliveries) > 1:
+            changed = self._one_per_key(delivered)
+        else:
+            changed = delivered.drop(_VERSION)
+        return changed.unionByName(base.join(keys, self.key, "left_anti"))
+
     def _write(self, rows: DataFrame, label: str) -> None:
+        typed = rows.select(self._schema.names).to(self._schema)
+        # Compaction also gives each file a range of keys of its own, so that a key is in one file.
+        by_key = typed.orderBy if label in (_COMPACTED, _MERGED) else typed.sortWithinPartitions
         with self._folder.commit(label) as path:
-            rows.select(self._schema.names).to(self._schema).write.parquet(path)
+            by_key(*self.key).write.options(**SHORT_PAGES).parquet(path)
 
     def _scan(self, version: Version | None) -> DataFrame:
         if version is None:
@@ -110,9 +135,9 @@ class KeyedTable:
         """The versions that have to be laid over the snapshot."""
         found = []
         for version in self._folder.newest_first():
-            if version.label != _SNAPSHOT:
+            if version.label not in (_SNAPSHOT, _COMPACTED):
                 found.append(version)
-            if version.label in (_SNAPSHOT, _MERGED):
+            if version.label in (_SNAPSHOT, _COMPACTED, _MERGED):
                 break
         return found
 
@@ -125,9 +150,9 @@ class KeyedTable:
         deliveries = self._deliveries()
         if len(deliveries) < self._compact_after:
             return
-        snapshot = self._folder.find(_SNAPSHOT)
+        snapshot = self._snapshot()
         added = sum(filesystem.size(self._spark, version.path) for version in deliveries)
         if snapshot and added < _REWRITE_SHARE * filesystem.size(self._spark, snapshot.path):
             self._write(self._one_per_key(self._scan_all(deliveries)), _MERGED)
         else:
-            self.replace(self.read())
+            self._write(self.read(), _COMPACTED)

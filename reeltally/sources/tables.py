@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reeltally.sources.key_filter import SHORT_PAGES
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a table. Declaring its schema saves the job that would read it from the files."""
@@ -20,13 +22,16 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return read_table(frame.sparkSession, path, frame.schema)
 
 
-def append_rows(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add files to a table.
+def append_rows(
+    frame: DataFrame, path: str, sort_by: Sequence[str], partition_by: Sequence[str] = ()
+) -> None:
+    """Add sorted files to a table, which a ``key_filter`` on the first sort key can search.
 
     Each write stages its files under an attempt number of its own. Under the default number, it
     would also publish whatever the finished tasks of a killed write had left behind.
     """
-    writer = frame.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer = frame.sortWithinPartitions(*partition_by, *sort_by).write.options(**SHORT_PAGES)
+    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     writer.partitionBy(*partition_by).parquet(path, mode="append")
 
 

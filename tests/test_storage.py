@@ -11,6 +11,7 @@ from reeltally.operators.taste import favorite_genres, user_genre_counts
 from reeltally.sources import filesystem, schemas, scratch
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.versions import VersionedFolder
+from tests.event_log import recorded
 from tests.support import rows
 
 PAIRS = schemas.schema_of(key=schemas.TEXT, value=schemas.LONG)
@@ -47,6 +48,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, movies):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_stored_result_outlives_the_tables_of_its_steps(spark, movies):
+    step_files = []
+
+    @scratch.stores_result
+    def in_two_steps():
+        step = scratch.materialize(movies)
+        step_files.extend(step.inputFiles())
+        return step
+
+    assert rows(in_two_steps()) == rows(movies)
+    assert step_files and not any(filesystem.exists(spark, path) for path in step_files)
+
+
 def test_a_label_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError), VersionedFolder(spark, str(tmp_path)).commit("../elsewhere"):
         pass
@@ -89,6 +103,42 @@ def test_small_deliveries_are_merged_without_rewriting_a_large_snapshot(
     assert rows(table.read(matching=wanted)) == [("0", value), ("7", 7), ("new 1", 1)]
 
 
+def test_a_delivery_counts_again_after_a_rebuild(spark, movies, ratings, updates, tmp_path):
+    store = incremental.MovieStatsStore(spark, str(tmp_path))
+    for _ in range(2):
+        store.rebuild(ratings)
+        assert store.table.delivered("january").isEmpty()
+        store.apply(updates, "january")
+    assert rows(store.stats(movies)) == rows(movie_stats(movies, ratings.union(updates)))
+
+
+def test_means_are_exact_beyond_six_decimals(spark, frame, movies, tmp_path):
+    given = [(1, 3.2499996), (2, 3.2499996), (2, 3.2500004), (3, -3.2499999999999996), (4, 1e30)]
+    given += [(5, 0.1000001), (5, 0.1999999), (5, 0.15)]
+    store = incremental.MovieStatsStore(spark, str(tmp_path))
+    for name, part in (("even", given[::2]), ("odd", given[1::2])):
+        store.apply(frame([(1, *rated, 1) for rated in part], schemas.RATINGS), name)
+    means = [mean for _, mean in rows(store.stats(movies), "movie_id", "avg_rating")]
+    assert means[:5] == pytest.approx([3.2, 3.3, -3.2, 1e30, 0.2])
+
+
+@pytest.mark.parametrize("users, scanned_share", [(10, 0.1), (500, None)])
+def test_a_batch_does_not_shuffle_the_stored_table_and_a_small_one_hardly_reads_it(
+    spark, movies, tmp_path, configure, users, scanned_share
+):
+    store = incremental.FavoritesStore(spark, str(tmp_path), movies)
+    everybody = spark.range(1, 200_001).selectExpr("id AS user_id", "8L AS movie_id")
+    store.rebuild(everybody)
+    stored_rows = store.table.read().count()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batch = scratch.materialize(everybody.where(F.col("user_id") % (200_000 // users) == 0))
+    with recorded(spark) as work:
+        store.apply(batch, "small")
+    assert rows(store.table.delivered("small"), "watch_count") == [(2,)] * 6 * users
+    assert work.rows_shuffled < 0.02 * stored_rows
+    assert scanned_share is None or work.rows_scanned < scanned_share * stored_rows
+
+
 def test_movie_stats_take_a_retried_delivery_once(
     spark, movies, ratings, updates, tmp_path, monkeypatch
 ):
