@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from reeltally.functions.times import is_plausible_time, month_label, utc_month
 from reeltally.sources import filesystem
+from reeltally.sources.key_filter import key_filter
 from reeltally.sources.schemas import RATINGS, TEXT, schema_of
 from reeltally.sources.tables import append_rows, literal_frame, read_table
 from reeltally.streaming.job import StreamJob
@@ -27,8 +28,9 @@ def _same_row(one: str, other: str) -> Column:
 class IngestRatings(StreamJob):
     """Stores each distinct rating row once, however long after the first its copies arrive.
 
-    The table itself is the memory: a batch is checked against the stored months that it touches, so
-    no state grows with the history, and a batch that is run again adds only what is still missing.
+    The table itself is the memory: a batch is checked against its users' rows in the months that it
+    touches, so no state grows with the history, and a batch that is run again adds only what is
+    still missing.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -51,9 +53,10 @@ class IngestRatings(StreamJob):
         resent = (
             self.result()
             .where(F.col("month").isin(months))
+            .transform(key_filter(batch.select("user_id")))
             .alias("stored")
             .join(arrived, _same_row("stored", "arrived"), "left_semi")
             .alias("resent")
         )
         new = arrived.join(resent, _same_row("arrived", "resent"), "left_anti")
-        append_rows(new.hint("rebalance", "month"), self._table, partition_by=["month"])
+        append_rows(new.hint("rebalance", "month"), self._table, ["user_id"], ["month"])

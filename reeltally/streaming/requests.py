@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reeltally.functions.commands import command_terms, is_command
 from reeltally.operators.skew import skew_join
+from reeltally.sources.key_filter import key_filter
 from reeltally.sources.schemas import DOUBLE, INT, LONG, schema_of
-from reeltally.sources.tables import read_table
-from reeltally.streaming.job import StreamJob
+from reeltally.sources.versions import VersionedFolder
+from reeltally.streaming.job import StreamJob, batch_name
 
 _ANSWERS = schema_of(command_id=LONG, user_id=LONG, position=INT, movie_id=LONG, score=DOUBLE)
 
@@ -16,21 +17,29 @@ _ANSWERS = schema_of(command_id=LONG, user_id=LONG, position=INT, movie_id=LONG,
 class AnswerRecRequests(StreamJob):
     """Appends the asked user's list for every ``rec`` command, and ignores other commands.
 
-    ``lists`` is a stored result of ``recommend_all``, so a batch is one lookup and never touches
-    the ratings. Spark's file sink logs each batch's files, so a restart answers nothing twice.
+    ``lists`` is a stored result of ``recommend_all``, best sorted by user. A batch looks up its own
+    users there and never touches the ratings. Its answers appear as one version under its name, so
+    a restart answers nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lists: DataFrame) -> None:
         super().__init__(spark, folder)
         self._lists = lists
-        self._answers = f"{folder}/answers"
+        self._answers = VersionedFolder(spark, f"{folder}/answers")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         text = F.col("command_text")
         user_id = F.get(command_terms(text), 0).try_cast("long")
         requests = stream.where(is_command(text, "rec")).withColumn("user_id", user_id)
-        answers = skew_join(requests, self._lists, "user_id").select(*_ANSWERS.names)
-        return answers.writeStream.format("parquet").option("path", self._answers)
+        return requests.writeStream.foreachBatch(self._answer)
 
     def result(self) -> DataFrame:
-        return read_table(self.spark, self._answers, _ANSWERS)
+        batches = (version.path for version in self._answers.newest_first())
+        return self.spark.read.schema(_ANSWERS).parquet(*batches)
+
+    def _answer(self, requests: DataFrame, batch_id: int) -> None:
+        if self._answers.find(batch_name(batch_id)):
+            return
+        asked = self._lists.transform(key_filter(requests.select("user_id")))
+        with self._answers.commit(batch_name(batch_id)) as path:
+            skew_join(requests, asked, "user_id").select(*_ANSWERS.names).write.parquet(path)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from reeltally.functions.catalog import split_genres
 from reeltally.jobs.incremental import FavoritesStore
 from reeltally.models import lloyd
 from reeltally.models.segments import SEGMENT_COUNT, commonest_vectors, weighted_points
-from reeltally.models.vectors import TasteVectors, list_genres, taste_vectors
+from reeltally.models.vectors import NOT_A_FAVORITE, TasteVectors, list_genres, taste_vectors
 from reeltally.sources import filesystem
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import INT, LONG, schema_of
@@ -36,10 +35,24 @@ class _State:
     def __post_init__(self) -> None:
         self.centers, self.users, self.sums = map(np.array, (self.centers, self.users, self.sums))
 
+    def widen(self, genres: list[str]) -> None:
+        """Append a cell for each genre that has none. So far it was nobody's favorite."""
+        new = [genre for genre in genres if genre not in self.genres]
+        cells = np.full((len(self.users), len(new)), float(NOT_A_FAVORITE))
+        self.genres += new
+        self.centers = np.hstack([self.centers, cells])
+        self.sums = np.hstack([self.sums, cells * self.users[:, None]])
+
+    def padded(self, members: DataFrame) -> DataFrame:
+        """Stored members with the cells that were appended after they were stored."""
+        missing = F.array_repeat(F.lit(NOT_A_FAVORITE), len(self.genres) - F.size("cells"))
+        return members.withColumn("cells", F.concat("cells", missing))
+
     def remove(self, members: DataFrame) -> None:
         """Take stored members out of their segments' totals."""
         sums = F.array(*(F.sum(F.col("cells")[index]) for index in range(len(self.genres))))
-        for segment, users, cells in members.groupBy("segment").agg(F.count("*"), sums).collect():
+        totals = self.padded(members).groupBy("segment").agg(F.count("*"), sums)
+        for segment, users, cells in totals.collect():
             self.users[segment] -= users
             self.sums[segment] -= cells
 
@@ -62,8 +75,8 @@ class LiveSegments(StreamJob):
 
     A batch takes its users out of their segments, rebuilds their vectors and runs a few passes of
     Lloyd's method over them alone, while all other users weigh on the centers as stored totals.
-    Reading places every user at the nearest current center. The cells stand for the genres that the
-    catalog had when the job first ran.
+    Reading places every user at the nearest current center. A genre gets its cell in the batch
+    that first makes it somebody's favorite, so the catalog may grow.
     """
 
     def __init__(
@@ -75,7 +88,6 @@ class LiveSegments(StreamJob):
         passes_per_batch: int = 5,
     ) -> None:
         super().__init__(spark, folder)
-        self._movies = movies
         self._k = k
         self._passes = passes_per_batch
         self._favorites = FavoritesStore(spark, f"{folder}/genres", movies)
@@ -86,8 +98,9 @@ class LiveSegments(StreamJob):
         return stream.select("user_id", "movie_id").writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
-        vectors = self._members.read().drop("segment")
-        return lloyd.assign(vectors, self._load_state().centers).select("user_id", "segment")
+        state = self._load_state()
+        vectors = state.padded(self._members.read().drop("segment"))
+        return lloyd.assign(vectors, state.centers).select("user_id", "segment")
 
     def _load_state(self) -> _State:
         """The state of the last batch whose members were stored, which completes a batch."""
@@ -95,17 +108,17 @@ class LiveSegments(StreamJob):
             if self._members.has(version.label):
                 text = filesystem.read_text(self.spark, f"{version.path}/{_STATE_FILE}")
                 return _State(**json.loads(text))
-        genres = list_genres(self._movies.select(F.explode(split_genres()).alias("genre")))
-        nothing = np.zeros((self._k, len(genres)))
-        return _State(genres, centers=nothing, users=np.zeros(self._k), sums=nothing)
+        nothing = np.zeros((self._k, 0))
+        return _State([], centers=nothing, users=np.zeros(self._k), sums=nothing)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
         if self._members.has(name):
             return
         self._favorites.apply(batch, name)
-        state = self._load_state()
-        vectors = taste_vectors(self._favorites.favorites_after(name), state.genres)
+        state, favorites = self._load_state(), self._favorites.favorites_after(name)
+        state.widen(list_genres(favorites))
+        vectors = taste_vectors(favorites, state.genres)
         with computed(vectors.frame):
             self._move_centers(state, vectors)
             with self._states.commit(name) as path:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reeltally.functions.ratings import is_user, rating_or_zero
 from reeltally.functions.times import is_plausible_time
 from reeltally.operators.skew import skew_join
+from reeltally.sources.key_filter import key_filter
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import DOUBLE, LONG, schema_of
 from reeltally.sources.tables import append_rows, read_table
@@ -89,7 +90,8 @@ class RatingSessions(StreamJob):
         if self._sessions.has(batch_name(batch_id)):
             return
         # These rows only ever feed distinct counts, so appending them again on a retry is harmless.
-        append_rows(batch.select(*_SLOT_MOVIES.names).dropna().distinct(), self._slot_movies)
+        slot_movies = batch.select(*_SLOT_MOVIES.names).dropna().distinct()
+        append_rows(slot_movies, self._slot_movies, sort_by=["user_id", "slot"])
 
         spans = batch.groupBy("user_id", "slot").agg(
             F.min("rated_at").alias("started_at"),
@@ -105,13 +107,14 @@ class RatingSessions(StreamJob):
             self._sessions.upsert(counted.fillna(0, ["movie_count"]), batch_name(batch_id))
 
     def _movie_counts(self, sessions: DataFrame) -> DataFrame:
-        """The distinct movies of each session. Files older than all of them are skipped."""
+        """The distinct movies of each session. Older files and other users are skipped."""
         first, last = self._slot("started_at"), self._slot("ended_at")
         earliest = sessions.agg(F.min(first)).first()[0]
         slots = sessions.select(*_KEY, F.explode(F.sequence(first, last)).alias("slot"))
         slot_movies = read_table(self.spark, self._slot_movies, _SLOT_MOVIES)
+        theirs = slot_movies.transform(key_filter(sessions.select("user_id")))
         return (
-            skew_join(slot_movies.where(F.col("slot") >= earliest), slots, ["user_id", "slot"])
+            skew_join(theirs.where(F.col("slot") >= earliest), slots, ["user_id", "slot"])
             .groupBy(*_KEY)
             .agg(F.count_distinct("movie_id").alias("movie_count"))
         )
