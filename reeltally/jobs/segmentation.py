@@ -10,13 +10,16 @@ from reeltally.models.segments import SegmentModel, fit_segments
 from reeltally.models.vectors import TasteVectors, user_vectors
 from reeltally.operators.watches import rows_of_users
 from reeltally.sources import csv_files, filesystem
-from reeltally.sources.schemas import INT, LONG, schema_of
-from reeltally.sources.scratch import materialize
+from reeltally.sources.schemas import INT, LONG, TEXT, schema_of
+from reeltally.sources.scratch import materialize, scratch_scope
+from reeltally.sources.tables import read_table
 from reeltally.sources.versions import VersionedFolder
 
 SEGMENTS = schema_of(user_id=LONG, segment=INT)
 
+_REPORT = schema_of(user_id=LONG, status=TEXT, old_segment=INT, segment=INT)
 _MODEL_FILE = "_model.json"
+_REPORT_FOLDER = "_report/rows"
 
 
 class Served(NamedTuple):
@@ -33,6 +36,10 @@ class SegmentStore:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
 
+    def is_fitted(self) -> bool:
+        """Whether complete segments are stored."""
+        return self._folder.latest() is not None
+
     def segments(self) -> DataFrame:
         """The stored segments."""
         return csv_files.read_csv(self._spark, self._folder.require_latest().path, SEGMENTS)
@@ -50,47 +57,66 @@ class SegmentStore:
         fit: Callable[[TasteVectors], SegmentModel] = fit_segments,
     ) -> Served:
         """Serve the stored segments; fit first if none are complete or ``refresh`` is set."""
-        if self._folder.latest() is not None and not refresh:
+        if self.is_fitted() and not refresh:
             return Served(self.segments(), "stored")
-        vectors = user_vectors(movies, ratings)
-        model = fit(vectors)
-        self._save(model, materialize(model.assign(vectors).select(*SEGMENTS.names)), "fitted")
+        with scratch_scope():
+            self.fit(user_vectors(movies, ratings), fit)
         return Served(self.segments(), "computed")
 
+    @scratch_scope()
+    def fit(
+        self, vectors: TasteVectors, fit: Callable[[TasteVectors], SegmentModel] = fit_segments
+    ) -> None:
+        """Fit segments to the vectors, and store them with their model."""
+        model = fit(vectors)
+        self.save(model, materialize(model.assign(vectors).select(*SEGMENTS.names)))
+
+    def save(self, model: SegmentModel, segments: DataFrame) -> None:
+        """Store rows of user_id and segment, with the model that they come from."""
+        with self._folder.commit("fitted") as path:
+            self._write(model, segments, path)
+
     def assign_updated_users(
-        self, movies: DataFrame, ratings: DataFrame, updates: DataFrame
+        self, movies: DataFrame, ratings: DataFrame, updates: DataFrame, delivery: str
     ) -> DataFrame:
         """Place the users of ``updates`` with the stored model, fitting nothing, and store them.
 
         ``ratings`` are those that the stored segments reflect. The report has every user, with the
-        ``status`` of their vector (``new``, ``changed`` or ``same``) and both of their segments.
+        ``status`` of their vector (``new``, ``changed`` or ``same``) and both of their segments. It
+        is stored too, so a ``delivery`` that is applied again changes nothing and reports the same.
         """
-        model = self.model()
+        label = f"assigned-{delivery}"
+        if self._folder.find(label) is None:
+            model = self.model()
+            report = self._report(model, movies, ratings, updates)
+            with self._folder.commit(label) as path, scratch_scope():
+                report = materialize(report)
+                self._write(model, report.select(*SEGMENTS.names), path)
+                report.write.parquet(f"{path}/{_REPORT_FOLDER}")
+        return read_table(self._spark, f"{self._folder.find(label).path}/{_REPORT_FOLDER}", _REPORT)
+
+    def _report(
+        self, model: SegmentModel, movies: DataFrame, ratings: DataFrame, updates: DataFrame
+    ) -> DataFrame:
         earlier = rows_of_users(ratings, updates)
         before = user_vectors(movies, earlier, model.genres).frame.toDF("user_id", "old_cells")
         after = user_vectors(movies, earlier.unionByName(updates), model.genres)
+        status = F.when(F.isnull("old_cells"), "new").otherwise("changed")
         changed = (
             model.assign(after)
             .join(before, "user_id", "left")
             .where(~F.col("cells").eqNullSafe(F.col("old_cells")))
-            .select(*SEGMENTS.names)
+            .select(*SEGMENTS.names, status.alias("status"))
         )
-        status = F.when(F.isnull("old_segment"), "new").when(F.isnull("segment"), "same")
-        report = materialize(
+        return (
             self.segments()
             .withColumnRenamed("segment", "old_segment")
             .join(changed, "user_id", "full")
-            .select(
-                "user_id",
-                status.otherwise("changed").alias("status"),
-                "old_segment",
-                F.coalesce("segment", "old_segment").alias("segment"),
-            )
+            .withColumn("segment", F.coalesce("segment", "old_segment"))
+            .fillna({"status": "same"})
+            .select(*_REPORT.names)
         )
-        self._save(model, report.select(*SEGMENTS.names), "assigned")
-        return report
 
-    def _save(self, model: SegmentModel, segments: DataFrame, label: str) -> None:
-        with self._folder.commit(label) as path:
-            csv_files.write_csv(segments.orderBy("user_id"), path)
-            filesystem.write_text(self._spark, f"{path}/{_MODEL_FILE}", model.to_json())
+    def _write(self, model: SegmentModel, segments: DataFrame, path: str) -> None:
+        csv_files.write_csv(segments.orderBy("user_id"), path)
+        filesystem.write_text(self._spark, f"{path}/{_MODEL_FILE}", model.to_json())

@@ -73,4 +73,4 @@ def assign_updated_users(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = SegmentStore(spark, work_folder(spark, "segments"))
     store.load_or_compute(data.movies, data.ratings)
-    return store.assign_updated_users(data.movies, data.ratings, data.rating_updates)
+    return store.assign_updated_users(data.movies, data.ratings, data.rating_updates, "next")

@@ -8,6 +8,7 @@ from reeltally.models import segments
 from reeltally.models.vectors import column_names, genre_rank_matrix, user_vectors
 from reeltally.operators.taste import favorite_genres, user_genre_counts
 from reeltally.plans import segments as queries
+from reeltally.plans.inputs import Inputs
 from reeltally.plans.segments_sql import TASTE_VECTORS_SQL
 from reeltally.plans.streams import stream_segment_users
 from reeltally.sources import schemas
@@ -80,6 +81,40 @@ def test_seeded_segments_are_good(spark, odd_data, population):
     assert_good_segments(queries.segment_users(spark, str(odd_data)), *population, 1.15)
 
 
+def test_a_seed_gives_the_same_segments_at_any_parallelism(
+    spark, odd_data, population, configure, monkeypatch
+):
+    monkeypatch.setattr(segments, "START_SAMPLE", 100)
+    results = []
+    for partitions in ("3", "17"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        results.append(queries.segment_users(spark, str(odd_data)))
+    assert rows(results[0]) == rows(results[1])
+    assert_good_segments(results[0], *population, 1.15)
+
+
+def test_no_tried_count_costs_much_more_than_from_the_fixed_start(spark, odd_data, population):
+    _, points = population
+    trials = queries.choose_segment_count(spark, str(odd_data)).collect()
+    assert [trial.k for trial in trials] == [4, 8, 16, 20, 32]
+    for trial in trials:
+        assert trial.cost <= 1.15 * fixed_start_kmeans(points, trial.k)[1].sum()
+
+
+def test_updated_users_are_nearest_to_their_segments_old_mean(spark, odd_data):
+    data = Inputs(spark, str(odd_data))
+    before = user_vectors(data.movies, data.ratings)
+    after = user_vectors(data.movies, data.ratings.union(data.rating_updates), before.genres)
+    report = queries.assign_updated_users(spark, str(odd_data))
+    fitted = rows(report.join(before.frame, "user_id"), "cells", "old_segment")
+    old, labels = map(np.array, zip(*fitted))
+    new, placed = map(np.array, zip(*rows(report.join(after.frame, "user_id"), "cells", "segment")))
+    used = np.unique(labels)
+    means = np.array([old[labels == label].mean(axis=0) for label in used])
+    assert len(new) == report.count()
+    assert np.mean(used[distances(new, means).argmin(axis=1)] == placed) >= 0.95
+
+
 def test_streamed_segments_are_good(spark, odd_data, population):
     assert_good_segments(stream_segment_users(spark, str(odd_data)), *population, 1.15)
 
@@ -97,6 +132,10 @@ def test_profiles_add_up_to_the_population(spark, odd_data, population):
     assert set(totals.users) == {len(points)}
     assert totals.fans.tolist() == (points <= 5).sum(axis=0).tolist()
     assert totals.cells.tolist() == pytest.approx(points.sum(axis=0))
+    centers = profiles.pivot(index="segment", columns="genre", values="mean_cell")
+    labels = [row[1] for row in rows(queries.segment_users(spark, str(odd_data)))]
+    nearest = centers.index[distances(points, centers.values).argmin(axis=1)]
+    assert np.mean(nearest == labels) >= 0.95
 
 
 def test_cost_and_silhouette_match_all_pairwise_distances(spark, odd_data, population):
@@ -156,7 +195,11 @@ def test_updated_users_are_placed_by_the_saved_model(spark, frame, movies, ratin
 
     store = SegmentStore(spark, str(tmp_path))
     centers = store.model().centers
-    report = store.assign_updated_users(movies, ratings, frame(updates, schemas.RATINGS))
+    report, retried = (
+        store.assign_updated_users(movies, ratings, frame(updates, schemas.RATINGS), "january")
+        for _ in range(2)
+    )
+    assert rows(retried) == rows(report)
 
     by_user = {user: tuple(rest) for user, *rest in rows(report)}
     assert by_user[1] == ("same", fitted[1], fitted[1])
