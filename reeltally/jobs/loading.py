@@ -2,15 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltally.concurrency import side_by_side
-from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, is_skipped, check_lines
+from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, check_lines
 from reeltally.operators.quality import rating_faults
 from reeltally.operators.skew import repeat_rows
 from reeltally.sources.schemas import CsvLayout
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, scratch_scope
 from reeltally.sources.tables import write_table
 from reeltally.sources.versions import VersionedFolder
 
@@ -25,16 +25,22 @@ class Split(NamedTuple):
 def _store_split(source: DataFrame, sound: DataFrame, faulty: DataFrame, folder: str) -> Split:
     """Publish both outputs as one version, and only if together they have every source row."""
     spark = source.sparkSession
+
+    def write(rows: DataFrame, target: str) -> tuple[DataFrame, int]:
+        written = Observation()
+        stored = write_table(rows.observe(written, F.count("*").alias("rows")), target)
+        return stored, written.get["rows"]
+
     with VersionedFolder(spark, folder).commit("load") as path:
-        writes = [
-            lambda: write_table(sound, f"{path}/table"),
-            lambda: write_table(faulty, f"{path}/quarantine"),
+        actions = [
+            lambda: write(sound, f"{path}/table"),
+            lambda: write(faulty, f"{path}/quarantine"),
+            source.count,
         ]
-        split = Split(*side_by_side(spark, writes))
-        expected, stored = source.count(), split.table.count() + split.quarantine.count()
-        if stored != expected:
-            raise RuntimeError(f"{expected} rows were read, but {stored} were written to {path}")
-    return split
+        (table, accepted), (quarantine, rejected), expected = side_by_side(spark, actions)
+        if accepted + rejected != expected:
+            raise RuntimeError(f"Of {expected} rows, {accepted + rejected} were written to {path}")
+    return Split(table, quarantine)
 
 
 def load_csv(lines: DataFrame, layout: CsvLayout, folder: str) -> Split:
@@ -43,18 +49,21 @@ def load_csv(lines: DataFrame, layout: CsvLayout, folder: str) -> Split:
     ``lines`` needs a ``line_text``, as from ``csv_files.read_lines``. Its other columns, such as
     the file name, are kept in the quarantine. Headers and empty lines are skipped.
     """
-    checked = check_lines(lines, layout)
     outcome = F.col("outcome")
-    return _store_split(
-        lines.where(~is_skipped(layout)),
-        checked.where(outcome == ACCEPTED).select(*layout.schema.names),
-        checked.where(~outcome.isin(ACCEPTED, SKIPPED)).select(
-            *lines.columns, outcome.alias("reason")
-        ),
-        folder,
-    )
+    # Cached, so that both outputs come from one parse of each line.
+    checked = check_lines(lines, layout).where(outcome != SKIPPED).persist()
+    try:
+        return _store_split(
+            checked,
+            checked.where(outcome == ACCEPTED).select(*layout.schema.names),
+            checked.where(outcome != ACCEPTED).select(*lines.columns, outcome.alias("reason")),
+            folder,
+        )
+    finally:
+        checked.unpersist()
 
 
+@scratch_scope()
 def validate_ratings(movies: DataFrame, ratings: DataFrame, folder: str) -> Split:
     """Split ratings into clean and quarantined rows. Copies of a clean row are a ``repeat``."""
     faults = materialize(rating_faults(movies, ratings))

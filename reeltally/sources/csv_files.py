@@ -1,12 +1,25 @@
 """Headered CSV files and folders that keep every value intact."""
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.sources import filesystem
-from reeltally.sources.schemas import LINKS_CSV, MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
+from reeltally.sources.schemas import (
+    CSV_LAYOUTS,
+    LINKS_CSV,
+    MOVIES_CSV,
+    RATINGS_CSV,
+    TAGS_CSV,
+    TEXT,
+    CsvLayout,
+)
+from reeltally.sources.scratch import materialize
+
+MALFORMED_LINE = "malformed_line"
 
 # Inner quotes are doubled, backslashes are ordinary characters and outer spaces are data.
 _DIALECT = {
@@ -31,19 +44,24 @@ def read_csv(
     *,
     multiline: bool = False,
     keep_empty_text: bool = False,
+    mark_malformed: bool = False,
 ) -> DataFrame:
-    """Read a headered CSV file or folder, failing on a wrong header or an unreadable record.
+    """Read a headered CSV file or folder, failing on a wrong header.
 
     Without a schema the types are inferred, at the price of a further pass. ``multiline`` allows
     line breaks inside quotes, but then a file cannot be split among tasks. ``keep_empty_text``
-    reads ``""`` as empty text instead of null.
+    reads ``""`` as empty text instead of null. An unreadable record is an error too, unless
+    ``mark_malformed`` puts its text in the column ``malformed_line``; see ``split_malformed``.
     """
+    if mark_malformed:
+        schema = StructType(list(schema)).add(MALFORMED_LINE, TEXT)
     return spark.read.csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         enforceSchema=False,
-        mode="FAILFAST",
+        mode="PERMISSIVE" if mark_malformed else "FAILFAST",
+        columnNameOfCorruptRecord=MALFORMED_LINE,
         multiLine=multiline,
         nullValue=_UNUSED_NULL_MARKER if keep_empty_text else "",
         **_DIALECT,
@@ -76,6 +94,7 @@ def scan(
     *,
     infer_schema: bool = False,
     line_breaks: bool = False,
+    mark_malformed: bool = False,
 ) -> DataFrame:
     """Read CSV files of one layout under the column names of its table.
 
@@ -87,8 +106,10 @@ def scan(
         None if infer_schema else layout.file_schema,
         multiline=line_breaks and layout.has_text,
         keep_empty_text=True,
+        mark_malformed=mark_malformed,
     )
-    return rows.select(*layout.file_schema.names).toDF(*layout.schema.names)
+    mark = [MALFORMED_LINE] if mark_malformed else []
+    return rows.select(*layout.file_schema.names, *mark).toDF(*layout.schema.names, *mark)
 
 
 def scan_movies(spark: SparkSession, path: str, **options: bool) -> DataFrame:
@@ -111,6 +132,51 @@ def scan_links(spark: SparkSession, path: str, **options: bool) -> DataFrame:
     return scan(spark, path, LINKS_CSV, **options)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines of the files at the path, as ``file_name`` and ``line_text``."""
-    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
+def split_malformed(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound rows and the malformed lines of a scan with ``mark_malformed``.
+
+    The rows are stored first, because Spark checks only the fields that a query uses.
+    """
+    parsed, is_sound = materialize(marked), F.isnull(MALFORMED_LINE)
+    return parsed.where(is_sound).drop(MALFORMED_LINE), parsed.select(MALFORMED_LINE).dropna()
+
+
+def read_lines(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """The raw lines of the files at the path, as ``file_name`` and ``line_text``.
+
+    Fields are taken by position, so a file that does not start with the layout's header is refused.
+    """
+    return _numbered_lines(spark, [path], layout).drop("line_id")
+
+
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` for the files or folders whose names start with a ``file_kind``.
+
+    ``line_id`` orders the lines by file and then by their place in it.
+    """
+    names, parts = filesystem.list_names(spark, folder), []
+    for kind, layout in CSV_LAYOUTS.items():
+        if paths := [f"{folder}/{name}" for name in names if name.startswith(kind)]:
+            parts.append(_numbered_lines(spark, paths, layout).withColumn("file_kind", F.lit(kind)))
+    if not parts:
+        raise FileNotFoundError(f"No name in {folder} starts with {', '.join(CSV_LAYOUTS)}")
+    return reduce(DataFrame.union, parts)
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str], layout: CsvLayout) -> DataFrame:
+    serial = F.monotonically_increasing_id().alias("serial")
+    lines = spark.read.text(paths).select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start", serial).alias("line_id"),
+        "_metadata.file_name",
+        F.col("value").alias("line_text"),
+    )
+    wrong = (
+        lines.where(F.col("line_text") != "")
+        .groupBy("line_id.file_path")
+        .agg(F.min_by("line_text", "line_id").alias("header"))
+        .where(F.replace("header", F.lit('"')) != layout.header)
+        .first()
+    )
+    if wrong:
+        raise ValueError(f"{wrong.file_path} is headed {wrong.header!r}, not {layout.header!r}")
+    return lines

@@ -21,6 +21,9 @@ class Dataset:
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
     @cached_property
     def movies(self) -> DataFrame:
         """The catalog, one row per movie."""

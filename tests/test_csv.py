@@ -101,7 +101,7 @@ def test_files_are_loaded_with_a_reason_for_each_bad_line(spark, tmp_path):
     # The damaged lines are made up for the test.
     lines = [schemas.RATINGS_CSV.header, "1,2,3.5,4", "", '1,"2', "1,2,3", "n/a,2,3,4", ",,,"]
     (tmp_path / "a.csv").write_text("\r\n".join(lines))
-    raw = csv_files.read_lines(spark, f"{tmp_path}/a.csv")
+    raw = csv_files.read_lines(spark, f"{tmp_path}/a.csv", schemas.RATINGS_CSV)
     table, quarantine = loading.load_csv(raw, schemas.RATINGS_CSV, f"{tmp_path}/out")
     assert rows(table) == [(None, None, None, None), (1, 2, 3.5, 4)]
     assert rows(quarantine) == [
