@@ -1,6 +1,7 @@
 """The command line: ``python -m reeltally --help``."""
 
 import argparse
+import hashlib
 import inspect
 import logging
 import sys
@@ -10,13 +11,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reeltally.explorer import Explorer
+from reeltally.jobs.delivery import publish_delivery
+from reeltally.jobs.erasure import erase_users
 from reeltally.jobs.incremental import deliver_ratings
 from reeltally.jobs.loading import load_csv
-from reeltally.jobs.publishing import build_derived_tables, describe_tables
+from reeltally.jobs.publishing import (
+    INPUT_TABLES,
+    Published,
+    build_derived_tables,
+    describe_tables,
+    read_published,
+)
 from reeltally.plans.registry import QUERIES
 from reeltally.session import get_session
-from reeltally.sources import schemas
-from reeltally.sources.csv_files import read_lines
+from reeltally.sources import filesystem, schemas
+from reeltally.sources.csv_files import read_delivery, read_lines, split_malformed
 from reeltally.sources.dataset import CsvDataset, Dataset
 from reeltally.sources.tables import read_table
 from reeltally.streaming.aggregates import LiveFavoriteGenres, LiveLatestRatings, LiveMovieStats
@@ -44,8 +53,20 @@ def _session(args: argparse.Namespace) -> SparkSession:
 def _explorer(spark: SparkSession, args: argparse.Namespace) -> Explorer:
     if args.format == "published":
         return Explorer.from_published(spark, args.data, args.segments)
-    data = CsvDataset(spark, args.data) if args.format == "csv" else Dataset(spark, args.data)
-    return Explorer(data.movies, data.ratings, args.segments)
+    if args.format == "csv":
+        data = CsvDataset(spark, args.data, mark_malformed=True)
+        movies, ratings = (split_malformed(rows)[0] for rows in (data.movies, data.ratings))
+    else:
+        data = Dataset(spark, args.data)
+        movies, ratings = data.movies, data.ratings
+    return Explorer(movies, ratings, args.segments or _segments_folder(spark, args.data))
+
+
+def _segments_folder(spark: SparkSession, data: str) -> str:
+    """A folder in Spark's warehouse that stays the same until the data set moves or grows."""
+    identity = f"{filesystem.qualified(spark, data)} {filesystem.size(spark, data)}"
+    digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/reeltally/segments-{digest}"
 
 
 def _ask(args: argparse.Namespace) -> None:
@@ -73,11 +94,28 @@ def _publish(args: argparse.Namespace) -> None:
     spark = _session(args)
     tables = build_derived_tables(spark, args.input, args.output, line_breaks=args.line_breaks)
     describe_tables(tables).show()
+    _print_quarantined(read_published(spark, args.output))
+
+
+def _merge(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    stored, lines = read_published(spark, args.tables), read_delivery(spark, args.delivery)
+    _print_quarantined(publish_delivery(stored, lines, args.tables, args.name))
+
+
+def _print_quarantined(version: Published) -> None:
+    print(f"quarantined: {sum(version[f'quarantine/{name}'].count() for name in INPUT_TABLES)}")
+
+
+def _erase(args: argparse.Namespace) -> None:
+    report = erase_users(args.tables, _session(args).read.parquet(args.users), args.name)
+    report.groupBy().sum("removed_ratings", "removed_tags").show()
 
 
 def _load(args: argparse.Namespace) -> None:
-    lines = read_lines(_session(args), args.input)
-    table, quarantine = load_csv(lines, schemas.CSV_LAYOUTS[args.kind], args.output)
+    layout = schemas.CSV_LAYOUTS[args.kind]
+    lines = read_lines(_session(args), args.input, layout)
+    table, quarantine = load_csv(lines, layout, args.output)
     print(f"accepted: {table.count()}, quarantined: {quarantine.count()}")
 
 
@@ -113,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("data", help="folder of the data set")
     ask.add_argument("command")
     ask.add_argument("--format", choices=["parquet", "csv", "published"], default="parquet")
-    ask.add_argument("--segments", help="folder in which 'cluster' keeps its result")
+    ask.add_argument("--segments", help="another folder for 'cluster' to keep its result in")
     order = ask.add_mutually_exclusive_group()
     order.add_argument("--sort", metavar="COLUMN", help="sort ascending")
     order.add_argument("--sortd", metavar="COLUMN", help="sort descending")
@@ -136,6 +174,18 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--line-breaks", action="store_true", help="titles or tags may span lines")
     publish.set_defaults(run=_publish)
 
+    merge = tasks.add_parser("merge", help="publish a new version with a CSV delivery merged in")
+    merge.add_argument("delivery", help="folder of movies*, ratings*, tags* and links* files")
+    merge.add_argument("tables", help="folder of the published tables")
+    merge.add_argument("--name", required=True, help="a name that is applied only once")
+    merge.set_defaults(run=_merge)
+
+    erase = tasks.add_parser("erase", help="publish a new version without some users")
+    erase.add_argument("users", help="Parquet table with a user_id column")
+    erase.add_argument("tables", help="folder of the published tables")
+    erase.add_argument("--name", required=True, help="a name that is applied only once")
+    erase.set_defaults(run=_erase)
+
     load = tasks.add_parser("load", help="load CSV files into a table, quarantining bad lines")
     load.add_argument("kind", choices=schemas.CSV_LAYOUTS)
     load.add_argument("input")

@@ -4,8 +4,11 @@ Each method wraps its arguments in a one-request frame and calls the operator th
 tables of requests, so a single question and a batch of them always agree.
 """
 
-from collections.abc import Iterable
+from collections import deque
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +20,11 @@ from reeltally.operators.catalog import movie_stats
 from reeltally.operators.commands import split_commands
 from reeltally.operators.recommend import recommend
 from reeltally.sources import schemas
-from reeltally.sources.scratch import work_folder
+from reeltally.sources.scratch import owned_by, work_folder
 from reeltally.sources.tables import literal_frame
 
+READABLE_ANSWERS = 8
+
 _REQUEST = 1
 
 
@@ -30,6 +35,7 @@ class Answer:
     rows: DataFrame
     order: ordering.Order
     summary: DataFrame
+    scratch: ExitStack | None = None
 
     def sorted_by(self, column: str, descending: bool = False) -> "Answer":
         """The same answer ordered by one of its columns. Ties keep their present order."""
@@ -37,18 +43,32 @@ class Answer:
 
     def page(self, start: int = 1, size: int = 50) -> DataFrame:
         """``size`` rows from place ``start`` on, in order and numbered."""
-        return ordering.sort_by(ordering.page(self.rows, self.order, start, size), "row_no")
+        with owned_by(self.scratch):
+            return ordering.sort_by(ordering.page(self.rows, self.order, start, size), "row_no")
 
 
 def _counted(rows: DataFrame, *order: str) -> Answer:
     return Answer(rows, order, ordering.result_count(rows))
 
 
+def _request(command: Callable[..., Answer]) -> Callable[..., Answer]:
+    """Tie a command's temporary tables to its answer, and free those of the oldest answer."""
+
+    @wraps(command)
+    def answer(explorer: "Explorer", *args: object, **kwargs: object) -> Answer:
+        scratch = explorer._new_scratch()
+        with owned_by(scratch):
+            return replace(command(explorer, *args, **kwargs), scratch=scratch)
+
+    return answer
+
+
 class Explorer:
     """Answers commands about a catalog and its ratings.
 
     ``stats`` and ``counts`` may be passed where they are stored, to spare deriving them each time.
-    ``segments_folder`` keeps the fitted segments from one session to the next.
+    ``segments_folder`` keeps the fitted segments from one session to the next. An answer can be
+    read until ``READABLE_ANSWERS`` further ones have been asked for; then its tables are freed.
     """
 
     def __init__(
@@ -65,48 +85,55 @@ class Explorer:
         self._segments_folder = segments_folder
         self._stats = movie_stats(movies, ratings) if stats is None else stats
         self._counts = counts
+        self._scratches: deque[ExitStack] = deque()
 
     @classmethod
     def from_published(
         cls, spark: SparkSession, folder: str, segments_folder: str | None = None
     ) -> "Explorer":
-        """An explorer over the tables that ``build_derived_tables`` last published."""
+        """An explorer over the newest published version, which by default keeps its segments."""
         tables = read_published(spark, folder)
         return cls(
             tables["movie_stats"].select(*schemas.MOVIES.names),
             tables["movie_reviews"].select(*schemas.RATINGS.names),
-            segments_folder,
+            segments_folder or tables.segments_folder,
             tables["movie_stats"],
             tables["user_genre_counts"],
         )
 
+    @_request
     def all(self) -> Answer:
         """Every movie with its rating statistics."""
         return _counted(self._stats, "movie_id")
 
+    @_request
     def movie(self, *terms: int | str) -> Answer:
         """The movies with one of these ids or exact titles."""
         rows = [(_REQUEST, None, t) if isinstance(t, str) else (_REQUEST, t, None) for t in terms]
         lookup = literal_frame(self._spark, rows, schemas.MOVIE_LOOKUPS)
         return _counted(search.find_movies(self._stats, lookup).drop("lookup_id"), "movie_id")
 
+    @_request
     def genre(self, *genres: str, match_all: bool = False) -> Answer:
         """The movies with any of these genres, or with all of them."""
         find = search.movies_with_all_genres if match_all else search.movies_by_genre
         found = find(self._stats, self._search((genre, None) for genre in genres))
         return _counted(found.drop("search_id"), "movie_id")
 
+    @_request
     def year(self, *years: int) -> Answer:
         """The movies from any of these years."""
         found = search.movies_by_year(self._stats, self._search((None, year) for year in years))
         return _counted(found.drop("search_id"), "movie_id")
 
+    @_request
     def watch(self, *user_ids: int, by_rating: bool = True) -> Answer:
         """What these users watched. The summary counts the distinct movies and genres."""
         inputs = self._movies, self._ratings_of(user_ids), self._group(user_ids)
         rows = history.watched_movies(*inputs, by_rating).drop("group_id")
         return Answer(rows, rows.columns, history.watch_summary(*inputs).drop("group_id"))
 
+    @_request
     def fav(self, *user_ids: int, pooled: bool = False) -> Answer:
         """Each of these users' favorite genres, or the favorite of all of them together."""
         counts = self._counts_of(user_ids)
@@ -115,6 +142,7 @@ class Explorer:
             return _counted(favorite.drop("group_id"), "genre")
         return _counted(taste.favorite_genres(counts), "user_id", "genre_rank", "genre")
 
+    @_request
     def comp(self, user_a: int, user_b: int, same_rating: bool = True) -> Answer:
         """The movies that two users rated alike. The summary adds their shared favorites."""
         if user_a == user_b:
@@ -124,6 +152,7 @@ class Explorer:
         rows = compare.shared_movies(*inputs).drop("pair_id")
         return Answer(rows, rows.columns, compare.compare_users(*inputs).drop("pair_id", "status"))
 
+    @_request
     def rec(self, user_id: int, n_genres: int = taste.LEADING_GENRES) -> Answer:
         """Every unwatched movie with all of the user's leading genres, best first."""
         request = literal_frame(self._spark, [(_REQUEST, user_id)], schemas.REC_REQUESTS)
@@ -131,6 +160,7 @@ class Explorer:
         rows = recommend(self._stats, counts, ratings, request, n_genres)
         return _counted(rows.drop("request_id", "user_id"), "position")
 
+    @_request
     def cluster(self, refresh: bool = False) -> Answer:
         """Every user's taste segment, fitted on first use and stored."""
         self._segments_folder = self._segments_folder or work_folder(self._spark, "segments")
@@ -150,6 +180,12 @@ class Explorer:
             terms = [term[1:-1] if term.startswith('"') else int(term) for term in terms]
         return getattr(self, command.verb)(*terms)
 
+    def _new_scratch(self) -> ExitStack:
+        if len(self._scratches) == READABLE_ANSWERS:
+            self._scratches.popleft().close()
+        self._scratches.append(ExitStack())
+        return self._scratches[-1]
+
     def _search(self, terms: Iterable[tuple[str | None, int | None]]) -> DataFrame:
         rows = [(_REQUEST, *term) for term in terms]
         return literal_frame(self._spark, rows, schemas.CATALOG_SEARCHES)

@@ -1,6 +1,11 @@
-"""The start-up job: from four CSV inputs to the derived tables that the commands query."""
+"""Publishing a data set: its four inputs and the derived tables that the commands query.
+
+All tables appear together as one version of the output folder, so a run that stops leaves the last
+version in service and can simply be started again.
+"""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,56 +15,84 @@ from reeltally.concurrency import side_by_side
 from reeltally.functions.ratings import is_user
 from reeltally.operators.catalog import movie_reviews, movie_stats
 from reeltally.operators.taste import favorite_genres, user_genre_counts
+from reeltally.sources.csv_files import split_malformed
 from reeltally.sources.dataset import CsvDataset
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import scratch_scope
 from reeltally.sources.tables import write_table
 from reeltally.sources.versions import VersionedFolder
 
+INPUT_TABLES = ("movies", "ratings", "movie_tags", "movie_links")
 DERIVED_TABLES = ("movie_reviews", "movie_stats", "user_genre_counts", "favorite_genres")
 
 
+@dataclass(frozen=True)
+class Published:
+    """One version of a published data set. Index it by a table's name to read that table."""
+
+    spark: SparkSession
+    path: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    @property
+    def segments_folder(self) -> str:
+        """Where the taste segments of this version are kept, once they have been fitted."""
+        return f"{self.path}/segments"
+
+    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write tables side by side into a version that is not complete yet, and scan them."""
+
+        def write_one(name: str, frame: DataFrame) -> DataFrame:
+            # Sorted files let a command about a few users skip nearly all of their pages.
+            key = "user_id" if "user_id" in frame.columns else frame.columns[0]
+            return write_table(frame.sortWithinPartitions(key), f"{self.path}/{name}")
+
+        written = side_by_side(self.spark, [partial(write_one, *table) for table in tables.items()])
+        return dict(zip(tables, written, strict=True))
+
+    def derive(self, movies: DataFrame, ratings: DataFrame) -> dict[str, DataFrame]:
+        """Write the four derived tables."""
+        derived = self.write(
+            {
+                "movie_reviews": movie_reviews(movies, ratings),
+                "movie_stats": movie_stats(movies, ratings),
+                "user_genre_counts": user_genre_counts(movies, ratings),
+            }
+        )
+        favorites = favorite_genres(derived["user_genre_counts"])
+        return derived | self.write({"favorite_genres": favorites})
+
+
+@scratch_scope()
 def build_derived_tables(
-    spark: SparkSession, input_folder: str, output_folder: str, **csv_options: bool
+    spark: SparkSession, input_folder: str, output_folder: str, line_breaks: bool = False
 ) -> dict[str, DataFrame]:
-    """Publish the four derived tables, and return them by name along with the four inputs.
+    """Publish a folder of CSV inputs, and return the eight tables by name.
 
-    They appear together as one new version of ``output_folder``, so a run that stops leaves the
-    last version in service and can simply be started again.
+    A malformed record does not stop the job. It goes to the table ``quarantine/<input table>``.
     """
-    data = CsvDataset(spark, input_folder, **csv_options)
-    # Every table needs these two, and parsing CSV costs more than any of them, so it is done once.
-    movies, ratings = side_by_side(
-        spark, [lambda: materialize(data.movies), lambda: materialize(data.ratings)]
-    )
+    data = CsvDataset(spark, input_folder, line_breaks=line_breaks, mark_malformed=True)
+    parses = [partial(split_malformed, getattr(data, name)) for name in INPUT_TABLES]
+    tables = {}
+    for name, (sound, malformed) in zip(INPUT_TABLES, side_by_side(spark, parses), strict=True):
+        tables |= {name: sound, f"quarantine/{name}": malformed}
+    published = publish_tables(tables, output_folder)
+    return {name: published[name] for name in (*INPUT_TABLES, *DERIVED_TABLES)}
+
+
+def publish_tables(inputs: Mapping[str, DataFrame], output_folder: str) -> dict[str, DataFrame]:
+    """Publish the input tables with those derived from them, and return all of them by name."""
+    spark = inputs["movies"].sparkSession
     with VersionedFolder(spark, output_folder).commit("tables") as path:
+        version = Published(spark, path)
+        stored = version.write(inputs)
+        return stored | version.derive(stored["movies"], stored["ratings"])
 
-        def publish(name: str, frame: DataFrame) -> DataFrame:
-            # Sorted files let a command about a few users skip nearly all of their pages.
-            key = "user_id" if "user_id" in frame.columns else "movie_id"
-            return write_table(frame.sortWithinPartitions(key), f"{path}/{name}")
-
-        from_inputs = {
-            "movie_reviews": movie_reviews(movies, ratings),
-            "movie_stats": movie_stats(movies, ratings),
-            "user_genre_counts": user_genre_counts(movies, ratings),
-        }
-        written = side_by_side(spark, [partial(publish, *table) for table in from_inputs.items()])
-        derived = dict(zip(from_inputs, written))
-        favorites = publish("favorite_genres", favorite_genres(derived["user_genre_counts"]))
-    return {
-        "movies": movies,
-        "ratings": ratings,
-        "movie_tags": data.movie_tags,
-        "movie_links": data.movie_links,
-        **derived,
-        "favorite_genres": favorites,
-    }
-
-
-def read_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The derived tables of the newest complete version, by name."""
-    path = VersionedFolder(spark, folder).require_latest().path
-    return {name: spark.read.parquet(f"{path}/{name}") for name in DERIVED_TABLES}
+
+def read_published(spark: SparkSession, folder: str) -> Published:
+    """The newest complete version."""
+    return Published(spark, VersionedFolder(spark, folder).require_latest().path)
 
 
 def _describe(name: str, table: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.jobs import incremental
+from reeltally.jobs import delivery, erasure, incremental, publishing
 from reeltally.operators.catalog import CATALOG_COLUMNS, with_year
 from reeltally.operators.watches import rows_of_users
 from reeltally.plans.inputs import Inputs
@@ -52,3 +52,19 @@ def refresh_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     before = rows_of_users(store.favorites(), data.rating_updates)
     store.apply(data.rating_updates, _DELIVERY)
     return incremental.favorite_changes(before, store.favorites_after(_DELIVERY))
+
+
+def publish_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the data set merged with its delivered CSV lines, and list its movies and users."""
+    data = Inputs(spark, data_dir)
+    stored = {name: data[name] for name in publishing.INPUT_TABLES}
+    output = output or work_folder(spark, "published")
+    version = delivery.publish_delivery(stored, data.csv_lines, output, _DELIVERY)
+    return delivery.describe_version(version)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the data set, erase every listed user, and report what each movie lost."""
+    data, output = Inputs(spark, data_dir), work_folder(spark, "published")
+    publishing.publish_tables({name: data[name] for name in publishing.INPUT_TABLES}, output)
+    return erasure.erase_users(output, data.user_groups, "listed")

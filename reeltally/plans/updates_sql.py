@@ -2,7 +2,7 @@
 
 from reeltally.plans.inputs_sql import ALL_RATINGS, YEAR, latest_of, ranks_of, stats_of
 from reeltally.plans.loading_sql import accepted_lines
-from reeltally.sources.schemas import MOVIES_CSV
+from reeltally.sources.schemas import LINKS_CSV, MOVIES_CSV, RATINGS_CSV, TAGS_CSV, CsvLayout
 
 UPSERT_RATINGS_SQL = f"""
 SELECT user_id, movie_id, n.rating, n.rated_at,
@@ -40,3 +40,33 @@ FROM (FROM {ranks_of("ratings")} WHERE genre_rank <= 5) o
 FULL JOIN (FROM {ranks_of(ALL_RATINGS)} WHERE genre_rank <= 5) n USING (user_id, genre)
 WHERE old_rank IS DISTINCT FROM new_rank
 """
+
+_IS_ERASED = "coalesce(user_id IN (SELECT user_id FROM user_groups WHERE user_id > 0), false)"
+
+ERASE_USERS_SQL = f"""
+SELECT movie_id,
+       (SELECT count(*) FROM ratings WHERE movie_id = o.movie_id AND {_IS_ERASED})
+           AS removed_ratings,
+       (SELECT count(*) FROM movie_tags WHERE movie_id = o.movie_id AND {_IS_ERASED})
+           AS removed_tags,
+       o.avg_rating AS old_avg_rating, n.avg_rating, n.watches
+FROM {stats_of("ratings")} o
+JOIN {stats_of(f"(FROM ratings WHERE NOT {_IS_ERASED})")} n USING (movie_id)
+"""
+
+
+def _with_delivery(table: str, layout: CsvLayout, condition: str = "") -> str:
+    rows = f"(FROM {accepted_lines(layout)} UNION ALL BY NAME FROM {table})"
+    return f"SELECT * EXCLUDE (line_id) FROM {rows} {condition}"
+
+
+_LAST_PER_MOVIE = """WHERE movie_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY line_id DESC NULLS LAST) = 1"""
+
+# The four inputs as they stand once the delivered lines are published.
+DELIVERED_INPUTS_SQL = {
+    "movies": _with_delivery("movies", MOVIES_CSV, _LAST_PER_MOVIE),
+    "ratings": _with_delivery("ratings", RATINGS_CSV),
+    "movie_tags": _with_delivery("movie_tags", TAGS_CSV),
+    "movie_links": _with_delivery("movie_links", LINKS_CSV, _LAST_PER_MOVIE),
+}

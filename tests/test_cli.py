@@ -4,6 +4,8 @@ import pytest
 
 from reeltally.cli import main
 from reeltally.jobs.incremental import MovieStatsStore
+from reeltally.jobs.publishing import read_published
+from reeltally.jobs.segmentation import SegmentStore
 from reeltally.operators.catalog import movie_stats
 from reeltally.plans.registry import QUERIES
 from reeltally.sources.dataset import Dataset
@@ -46,6 +48,50 @@ def test_published_tables_can_be_asked(csv_folder, tmp_path, capsys):
     assert "Comedy" in capsys.readouterr().out
 
 
+def test_a_malformed_line_stops_neither_asking_nor_publishing(spark, csv_folder, tmp_path, capsys):
+    with (csv_folder / "ratings.csv").open("a") as file:
+        file.write("3,2,1.0,n/a\n4,2\n")
+    assert main(["ask", str(csv_folder), "movie 2", "--format", "csv"]) == 0
+    assert "4.5" in capsys.readouterr().out
+    assert main(["publish", str(csv_folder), f"{tmp_path}/out"]) == 0
+    assert "quarantined: 2" in capsys.readouterr().out
+    published = read_published(spark, f"{tmp_path}/out")
+    assert rows(published["quarantine/ratings"]) == [("3,2,1.0,n/a",), ("4,2",)]
+    assert published["ratings"].count() == 2
+
+
+@pytest.mark.parametrize("form", ["csv", "published"])
+def test_segments_are_fitted_once_by_default(csv_folder, tmp_path, monkeypatch, form):
+    if form == "published":
+        assert main(["publish", str(csv_folder), f"{tmp_path}/published"]) == 0
+    assert main(["ask", f"{tmp_path}/{form}", "cluster", "--format", form]) == 0
+    monkeypatch.setattr(SegmentStore, "fit", lambda *_: pytest.fail("fitted again"))
+    assert main(["ask", f"{tmp_path}/{form}", "cluster", "--format", form]) == 0
+
+
+def test_a_file_with_its_columns_in_another_order_is_refused(tmp_path, capsys):
+    (tmp_path / "swapped.csv").write_text("movieId,userId,rating,timestamp\n100,7,4.0,5\n")
+    assert main(["load", "ratings", f"{tmp_path}/swapped.csv", f"{tmp_path}/out"]) == 1
+    assert "swapped.csv is headed 'movieId,userId" in capsys.readouterr().err
+
+
+def test_published_tables_take_a_delivery_and_an_erasure(spark, frame, csv_folder, tmp_path):
+    tables, delivery = f"{tmp_path}/out", tmp_path / "delivery"
+    delivery.mkdir()
+    (delivery / "movies-1.csv").write_text("movieId,title,genres\n2,Early,War\n")
+    (delivery / "movies-2.csv").write_text("movieId,title,genres\n2,Late,War\n2,Last,War\n")
+    (delivery / "ratings.csv").write_text("userId,movieId,rating,timestamp\n3,2,0.5,12\n")
+    frame([(2,)], "user_id long").write.parquet(f"{tmp_path}/users")
+    assert main(["publish", str(csv_folder), tables]) == 0
+    for _ in range(2):
+        assert main(["merge", str(delivery), tables, "--name", "february"]) == 0
+        assert main(["erase", f"{tmp_path}/users", tables, "--name", "ticket-1"]) == 0
+    published = read_published(spark, tables)
+    assert rows(published["movie_stats"], "title", "avg_rating", "watches")[0] == ("Last", 0.5, 1)
+    segments = SegmentStore(spark, published.segments_folder).segments()
+    assert rows(segments, "user_id") == [(1,), (3,)]
+
+
 def test_loaded_ratings_can_feed_a_stream(csv_folder, tmp_path, capsys):
     assert main(["load", "ratings", f"{csv_folder}/ratings.csv", f"{tmp_path}/loaded"]) == 0
     assert "accepted: 2, quarantined: 0" in capsys.readouterr().out

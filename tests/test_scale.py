@@ -1,14 +1,19 @@
 """Properties of the physical plans that the jobs' behaviour on large data rests on."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally import explorer
 from reeltally.explorer import Explorer
-from reeltally.operators.skew import skew_join
+from reeltally.operators.recommend import recommend_all
+from reeltally.operators.skew import hot_keys, salted_join, skew_join, tiled_join
 from reeltally.plans.inputs import Inputs
 from reeltally.plans.registry import QUERIES
+from reeltally.sources.scratch import materialize, shared_folder
+from tests.event_log import recorded
 from tests.support import bag
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -77,6 +82,50 @@ def test_no_plan_needs_a_broadcast_a_product_or_a_single_task(
     assert not re.findall("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, frame, how):
+    left = spark.range(900).selectExpr("if(id % 3 = 0, 7, nullif(id % 50, 1)) AS key", "id")
+    right = frame([(7, "a"), (7, "b"), (8, "c"), (None, "d")], "key long, text string")
+    assert hot_keys(left, "key", "id") == {"key": [7], "id": []}
+    assert bag(salted_join(left, right, ["key"], [7, 9], how)) == bag(left.join(right, "key", how))
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_by_several_tasks(spark):
+    members = spark.range(1000).selectExpr("if(id < 900, 0, id) AS key", "id AS a")
+    joined = tiled_join(members, members.toDF("key", "b"), "key")
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 900**2 + 100 == joined.distinct().count()
+    assert max(per_task) < sum(per_task) / 2
+
+
+def test_no_task_of_the_recommender_holds_a_hot_user_or_movie_whole(spark, configure):
+    configure(
+        NO_BROADCAST
+        | {
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    third = 60_000
+    genres = "if(id > 0, 'Action|Comedy|Drama', 'Drama') AS genres"
+    movies = materialize(spark.range(third).selectExpr("id AS movie_id", "'' AS title", genres))
+    pairs = "stack(3, 1L, id, id + 2, 0L, id % 500 + 2, id) AS (user_id, movie_id)"
+    ratings = materialize(spark.range(0, third, numPartitions=8).selectExpr(pairs, "3D AS rating"))
+    with recorded(spark) as work:
+        assert recommend_all(movies, ratings).count() == 500 * 10
+    assert work.most_rows_dealt_to_a_task < third / 2
+
+
+def test_an_explorer_frees_the_tables_of_old_answers(spark, movies, ratings, monkeypatch):
+    monkeypatch.setattr(explorer, "READABLE_ANSWERS", 2)
+    session, sizes = Explorer(movies, ratings), []
+    for _ in range(4):
+        assert session.rec(1).page().count() == 4
+        sizes.append(len(list(Path(shared_folder(spark).removeprefix("file:")).glob("*/step-*"))))
+    assert sizes[0] < sizes[1] == sizes[2] == sizes[3]
+
+
 def test_statistics_read_only_the_columns_that_they_need(spark, odd_data, plan_of):
     plan = plan_of(QUERIES["movie_stats"](spark, str(odd_data)))
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in plan
