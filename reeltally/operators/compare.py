@@ -136,24 +136,38 @@ def compare_users(
     A pair with a null user, or with one user twice, has the status ``invalid`` and no figures.
     """
     given = _opinions_of(movies, ratings, pairs)
-    favorites = (
-        shared_favorites(user_genre_counts(movies, given, times="times"), pairs)
-        .groupBy("pair_id")
-        .agg(
-            F.count("*").cast("int").alias("favorite_count"),
-            join_genres(F.collect_list("genre")).alias("shared_favorites"),
-        )
+    on = ["movie_id", "rating"] if same_rating else ["movie_id"]
+    items = given.select("user_id", *on) if same_rating else given.select("user_id", *on).distinct()
+    leading = (
+        favorite_genres(user_genre_counts(movies, given, times="times"), LEADING_GENRES)
+        .groupBy("user_id")
+        .agg(F.collect_list("genre"))
     )
-    figures = ("shared_count", "favorite_count", "shared_favorites")
-    return (
-        with_shared_count(given, pairs, same_rating)
-        .join(favorites, "pair_id", "left")
-        .fillna({"favorite_count": 0, "shared_favorites": ""})
-        .select(
-            "pair_id",
-            F.when(_is_comparable(), "ok").otherwise("invalid").alias("status"),
-            *(F.when(_is_comparable(), F.col(name)).alias(name) for name in figures),
-        )
+    users = materialize(items.groupBy("user_id").count().join(leading, "user_id", "left"))
+
+    # Requests that name the same two users, in either order, are worked out once.
+    couple = F.when(_is_comparable(), F.struct(F.least(*COUPLE), F.greatest(*COUPLE)))
+    requests = pairs.select("pair_id", couple.cast("struct<a long, b long>").alias("couple"))
+    couples = requests.select("couple").distinct().select("couple", "couple.*")
+    for side in "ab":
+        couples = skew_join(couples, users.toDF(side, f"size_{side}", f"genres_{side}"), side)
+    a_is_shorter = F.col("size_a") <= F.col("size_b")
+    roles = couples.select(
+        "couple",
+        F.when(a_is_shorter, F.col("a")).otherwise(F.col("b")).alias("shorter"),
+        F.when(a_is_shorter, F.col("b")).otherwise(F.col("a")).alias("longer"),
+    )
+    listed = skew_join(items.toDF("shorter", *on), roles, "shorter")
+    shared = skew_join(listed, items.toDF("longer", *on), ["longer", *on], "left_semi")
+    favorites = couples.select("couple", F.array_intersect("genres_a", "genres_b").alias("genres"))
+    figures = favorites.join(shared.groupBy("couple").count(), "couple", "left")
+    is_valid, genres = F.isnotnull("couple"), F.coalesce("genres", F.array())
+    return skew_join(requests, figures, "couple", "left").select(
+        "pair_id",
+        F.when(is_valid, "ok").otherwise("invalid").alias("status"),
+        F.when(is_valid, F.zeroifnull("count")).alias("shared_count"),
+        F.when(is_valid, F.size(genres)).alias("favorite_count"),
+        F.when(is_valid, join_genres(genres)).alias("shared_favorites"),
     )
 
 

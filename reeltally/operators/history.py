@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.catalog import split_genres
 from reeltally.functions.ratings import is_user, rating_or_zero, watcher_list
 from reeltally.operators.skew import skew_join, spread
 from reeltally.operators.taste import user_genre_counts
@@ -36,46 +37,44 @@ def watched_movies(
     return skew_join(entries, movies, "movie_id").select(*entry, "watchers", "title", "genres")
 
 
-def _movies_per_group(members: DataFrame, seen: DataFrame) -> DataFrame:
-    """Count each group's distinct movies as its longest history plus what the others add.
+def watch_summary(movies: DataFrame, ratings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The number of distinct movies and genres that each group has watched, 0 if none.
 
-    The longest history is only looked up, never listed, so a very active user who is in many groups
-    is not copied into each of them.
+    A group's movies are its longest history plus what the others add. The longest history is only
+    looked up, never listed, so a very active user who is in many groups is not copied into each.
     """
-    lengths = seen.groupBy("user_id").agg(F.count("*").alias("movie_count"))
+    seen = materialize(viewings(movies, rows_of_users(ratings, groups)))
+    users = (
+        skew_join(seen, movies.select("movie_id", split_genres().alias("genres")), "movie_id")
+        .select("user_id", F.posexplode_outer("genres").alias("place", "genre"))
+        .groupBy("user_id")
+        .agg(
+            F.count_if(F.zeroifnull("place") == 0).alias("length"),
+            F.collect_set("genre").alias("genres"),
+        )
+    )
+    members = groups.select("group_id", "user_id").distinct()
     leaders = materialize(
-        skew_join(members, lengths, "user_id")
+        skew_join(members, users, "user_id", "left")
+        .withColumn("genre", F.explode_outer("genres"))
         .groupBy("group_id")
-        .agg(F.max(F.struct("movie_count", F.col("user_id").alias("leader"))).alias("longest"))
-        .select("group_id", "longest.*")
+        .agg(
+            F.max_by("user_id", "length").alias("leader"),
+            F.max("length").alias("length"),
+            F.size(F.collect_set("genre")).cast("long").alias("genre_count"),
+        )
     )
     others = skew_join(members, leaders, "group_id").where(F.col("user_id") != F.col("leader"))
-    seen_by_others = skew_join(seen, others, "user_id")
+    seen_by_others = skew_join(seen, others.select("group_id", "user_id", "leader"), "user_id")
     seen_by_leader = seen.withColumnRenamed("user_id", "leader")
     added = (
         skew_join(seen_by_others, seen_by_leader, ["leader", "movie_id"], "left_anti")
         .groupBy("group_id")
-        .agg(F.count_distinct("movie_id").alias("movie_count"))
+        .agg(F.count_distinct("movie_id").alias("added"))
     )
-    return leaders.drop("leader").unionByName(added)
-
-
-def watch_summary(movies: DataFrame, ratings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The number of distinct movies and genres that each group has watched, 0 if none."""
-    members = members_of(groups)
-    seen = materialize(viewings(movies, rows_of_users(ratings, groups)))
-    genres = (
-        skew_join(members, user_genre_counts(movies, seen), "user_id")
-        .groupBy("group_id")
-        .agg(F.count_distinct("genre").alias("genre_count"))
-    )
-    return (
-        groups.select("group_id")
-        .unionByName(_movies_per_group(members, seen), allowMissingColumns=True)
-        .unionByName(genres, allowMissingColumns=True)
-        .groupBy("group_id")
-        .agg(F.sum("movie_count").alias("movie_count"), F.sum("genre_count").alias("genre_count"))
-        .fillna(0, ["movie_count", "genre_count"])
+    movie_count = F.zeroifnull("length") + F.zeroifnull("added")
+    return leaders.join(added, "group_id", "left").select(
+        "group_id", movie_count.alias("movie_count"), "genre_count"
     )
 
 
