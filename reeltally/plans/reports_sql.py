@@ -19,6 +19,26 @@ FROM movies LEFT JOIN {latest_of(WATCHES)} USING (movie_id)
 GROUP BY movie_id
 """
 
+DETECT_RATING_BURSTS_SQL = f"""
+WITH dated AS (
+    SELECT *, make_timestamp(rated_at * 1000000)::DATE AS day
+    FROM {WATCHES} WHERE {PLAUSIBLE_TIME}),
+days AS (SELECT movie_id, day, count(*) AS n FROM dated GROUP BY ALL HAVING n >= 5),
+spikes AS (
+    SELECT d.movie_id, d.day, count(p.day) AS prior_watches, avg(stars) AS prior_rating
+    FROM days d LEFT JOIN dated p ON p.movie_id = d.movie_id AND d.day - p.day BETWEEN 1 AND 28
+    GROUP BY d.movie_id, d.day, n HAVING 28 * n > 5 * prior_watches),
+bursts AS (
+    SELECT s.movie_id, s.day AS opens, min(e.day) AS closes, s.prior_watches, s.prior_rating
+    FROM spikes s JOIN spikes e ON e.movie_id = s.movie_id AND e.day >= s.day
+    WHERE NOT EXISTS (FROM spikes WHERE movie_id = s.movie_id AND day = s.day - 1)
+      AND NOT EXISTS (FROM spikes WHERE movie_id = e.movie_id AND day = e.day + 1)
+    GROUP BY ALL)
+SELECT movie_id, opens::VARCHAR AS first_day, closes::VARCHAR AS last_day, count(*) AS watches,
+       count(DISTINCT user_id) AS viewers, avg(stars) AS mean_rating, prior_watches, prior_rating
+FROM bursts JOIN dated USING (movie_id) WHERE day BETWEEN opens AND closes GROUP BY ALL
+"""
+
 TOP_MOVIES_PER_GENRE_SQL = f"""
 SELECT genre,
        row_number() OVER (PARTITION BY genre ORDER BY score DESC, movie_id)::INTEGER AS position,
@@ -72,3 +92,12 @@ VOTES_SQL = f"""
 SELECT user_id, movie_id, rating, rated_at
 FROM {latest_of(f"(FROM {WATCHES} WHERE rating BETWEEN 0.5 AND 5)")}
 """
+
+# Every movie's listed genres, and whether anything is known from which to infer them.
+LISTED_GENRES_SQL = """
+SELECT movie_id, unnest(list_distinct(string_split(coalesce(genres, ''), '|'))) AS genre,
+       movie_id IN (
+           SELECT movie_id FROM (FROM ratings UNION ALL BY NAME FROM movie_tags) WHERE user_id > 0
+       ) IS TRUE AS has_evidence
+FROM movies
+"""

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import is_from
 from reeltally.models import offsets
+from reeltally.models.affinity import best_unseen
+from reeltally.models.factors import fit_factors
+from reeltally.models.genres import infer_genres
 from reeltally.models.recommenders import recommend_learned
 from reeltally.operators import skew
 from reeltally.operators.evaluation import compare_recommenders
+from reeltally.operators.watches import viewings
 from reeltally.plans import recommendations, reports
 from reeltally.plans.inputs import HOLDOUT_START, Inputs
 from reeltally.plans.inputs_sql import SEEN, WATCHES
 from reeltally.plans.recommendations_sql import RECOMMENDATION_BACKTEST_SQL
-from reeltally.plans.reports_sql import VOTES_SQL
+from reeltally.plans.reports_sql import LISTED_GENRES_SQL, VOTES_SQL
+from reeltally.sources.scratch import materialize
 from tests.support import rows, run_sql, sample_data
 
 
@@ -111,6 +116,59 @@ def test_learned_lists_hit_more_often_and_vary_more_than_the_charts(spark, scale
     assert result.movie_id.nunique() > len(set().union(*baseline.values()))
 
 
+def test_learned_lists_are_the_top_of_all_affinities(spark, odd_data):
+    data = Inputs(spark, str(odd_data))
+    seen = materialize(viewings(data.movies, data.ratings))
+    model, history = fit_factors(seen, rank=16), movies_by_user(seen.toPandas())
+    appeals, expected = dict(model.movies.collect()), []
+    tastes = dict(sorted(model.users.collect()))
+    for user, taste in tastes.items():
+        unseen = [np.dot(taste, appeals[movie]) for movie in appeals.keys() - history[user]]
+        expected += sorted(unseen, reverse=True)[:10]
+
+    found = rows(best_unseen(model, seen, 10, stretch=20))
+    assert [row[3] for row in found] == pytest.approx(expected)
+    recomputed = [np.dot(tastes[user], appeals[movie]) for user, _, movie, _ in found]
+    assert recomputed == pytest.approx(expected)
+    assert not any(movie in history[user] for user, _, movie, _ in found)
+
+
+def test_later_watches_do_not_influence_learned_lists(spark, odd_data, tmp_path):
+    data = Inputs(spark, str(odd_data))
+    data.movies.write.parquet(f"{tmp_path}/movies.parquet")
+    data.ratings.where(~is_from(HOLDOUT_START)).write.parquet(f"{tmp_path}/ratings.parquet")
+    one, other = (
+        rows(recommendations.recommend_learned(spark, str(folder)).drop("movie_id"))
+        for folder in (odd_data, tmp_path)
+    )
+    assert [row[:2] for row in one] == [row[:2] for row in other]
+    assert [row[2] for row in one] == pytest.approx([row[2] for row in other], abs=1e-9)
+
+
+def test_inferred_genres_beat_the_commonest_ones(spark):
+    folder = sample_data("sf0.01")
+    found = reports.infer_movie_genres(spark, str(folder)).toPandas()
+    catalog = run_sql(LISTED_GENRES_SQL, folder).df()
+    commonest = catalog.genre.value_counts().index[:3]
+    assert set(found.movie_id) == set(catalog.movie_id[catalog.has_evidence])
+    assert set(found.groupby("movie_id").genre.nunique()) == {3}
+    ordered = found.sort_values(["movie_id", "position"])
+    assert (ordered.groupby("movie_id").confidence.diff().dropna() <= 0).all()
+    assert found.listed.sum() >= 1.5 * (catalog.has_evidence & catalog.genre.isin(commonest)).sum()
+
+
+def test_a_movies_own_genres_do_not_influence_its_suggestions(frame, movies, ratings):
+    tags = frame([(1, 1, "Slow"), (2, 6, " slow")], "user_id long, movie_id long, tag string")
+
+    def suggestions(genres):
+        changed = F.when(F.col("movie_id") == 1, genres).otherwise(F.col("genres"))
+        found = infer_genres(movies.withColumn("genres", changed), ratings, tags)
+        return rows(found.where("movie_id = 1"), "position", "genre", "confidence", "unlabeled")
+
+    labeled, unlabeled = suggestions("Horror|Sci-Fi|Unheard Of"), suggestions(None)
+    assert [(*row[:3], True) for row in labeled] == unlabeled and len(labeled) == 3
+
+
 def test_learned_lists_hold_all_that_is_left_of_a_small_catalog(movies, ratings):
     served = movies_by_user(recommend_learned(movies, ratings).toPandas())
     rated = movies_by_user(ratings.toPandas())
@@ -133,3 +191,5 @@ def test_the_comparison_agrees_with_the_genre_backtest(spark, odd_data):
     totals = {row.recommender: row[1:4] for row in compared.collect()}
     assert totals["genre"] == (len(per_user), sum(per_user.recommended > 0), sum(per_user.hits > 0))
     assert [users for users, _, _ in totals.values()] == [len(per_user)] * 4
+    assert all(served > 0 and hit > 0 for _, served, hit in totals.values())
+    assert totals["learned"][1] == totals["popular"][1] >= totals["segment"][1]
