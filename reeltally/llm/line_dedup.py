@@ -50,8 +50,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
     keep to drop and back.
     """
     occurrences = materialize(_line_hashes(docs, min_chars))
-    # A common line is ranged by document as well, which spreads it over as many tasks as it needs.
-    lane = F.when(F.isnotnull("known_owner"), F.hash("document")).otherwise(0)
+    # A common line's owner is known beforehand, so it can be spread over as many tasks as it needs.
+    anywhere = F.hash("document", "position", F.spark_partition_id())
+    lane = F.when(F.isnotnull("known_owner"), anywhere).otherwise(0)
     ranged = (
         occurrences.join(F.broadcast(_common_lines(occurrences)), "hash", "left")
         .withColumn("lane", lane)

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 def merge_spans(spans: DataFrame, *summaries: Column) -> DataFrame:
     """One row per run of overlapping or touching ``[start, end)`` spans of a ``document``.
 
-    ``summaries`` are further aggregates over the spans of a run.
+    ``summaries`` are further aggregates over the spans of a run. A document's distinct spans are
+    gathered before the shuffle, so a task gets no more of them than the text is long.
     """
+    span = F.struct(*spans.drop("document").columns)
+    distinct = spans.groupBy("document").agg(F.collect_set(span).alias("spans"))
     in_order = Window.partitionBy("document").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("after_gap", F.col("start") > reached)
+        distinct.select("document", F.inline("spans"))
+        .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("document", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), *summaries)

@@ -1,9 +1,11 @@
 """Dropping shared lines, against a count in memory."""
 
 import random
+import re
 from collections import defaultdict
 
 from reeltally.llm.line_dedup import drop_shared_lines, keep_bitmaps
+from tests.event_log import recorded
 from tests.llm.texts import awkward_docs, prose
 from tests.support import bag, rows
 
@@ -38,6 +40,15 @@ def test_common_and_rare_lines(corpus, no_broadcasts):
     assert rows(found, "doc_id", "text", "n_lines", "n_dropped") == brute_force(docs)
 
 
+def test_a_line_in_every_document_is_split_among_tasks_and_no_python_runs(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(40_000).selectExpr("id AS doc_id", f"concat('{BANNER}\\n', id) AS text")
+    with recorded(spark) as work:
+        assert rows(drop_shared_lines(docs).where("n_dropped = 0"), "doc_id") == [(39_999,)]
+    assert work.most_rows_dealt_to_a_task < 10_000
+    assert not re.findall("Python|Pandas|Arrow", "".join(work.plans))
+
+
 def test_bitmaps_list_where_keeping_and_dropping_change(corpus):
     docs = [(1, f"{BANNER}\n{BANNER}\nown\n{BANNER}"), (2, f"own\n{BANNER}\nown"), (3, BANNER)]
     assert rows(keep_bitmaps(corpus(docs)), "document.doc_id", "flips") == [
