@@ -15,10 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.documents import unpack
+from reeltally.operators.ordering import number_rows
 from reeltally.operators.skew import task_count
+from reeltally.sources.scratch import materialize, scratch_scope
 from reeltally.sources.tables import literal_frame, read_table
 
 _FRACTION_BITS = 52
+# A range that holds so many times a task's share of the rows, and so many rows, has a hot key.
+_HOT_FACTOR = 2
+_HOT_ROWS = 1_000
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -49,43 +54,58 @@ def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc
     Slots follow a hash of the key, which shuffles a shard the same way on any cluster. Rows with
     the same key, or with none, share a shard and take neighbouring slots. Only the key is looked
     at, so the other columns may hold anything.
-
-    Each shard is cut into ranges of that hash, which different tasks sort and number. The ranges
-    are counted from the key column alone, and whole rows are shuffled once.
     """
-    spark = rows.sparkSession
     packed = rows.select(F.col(key).cast("string").alias("key"), F.struct("*").alias("row"))
-    packed = packed.withColumn("shard", shard_of(F.col("key"), weights))
+    placed = packed.withColumn("shard", shard_of(F.col("key"), weights))
+    ranged, ranges = _in_ranges(placed, weights)
+    sizes = materialize(ranged.groupBy("shard", "range").count())
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(_HOT_FACTOR * total / task_count(rows.sparkSession), _HOT_ROWS):
+        # No range of the hash can split one key. A sampled sort can, but it stores the rows.
+        told_apart = ranged.withColumn("serial", F.monotonically_increasing_id())
+        numbered = number_rows(told_apart, ["order", "key", "serial"], ["shard"], "place")
+    else:
+        numbered = _number_ranges(ranged, sizes, ranges)
+    return unpack(numbered, shard=F.col("shard"), slot=F.col("place") - 1)
+
+
+@scratch_scope()
+def write_shards(
+    rows: DataFrame, folder: str, weights: Mapping[int, float], key: str = "doc_id"
+) -> DataFrame:
+    """Write ``assign_shards`` to a new folder, a subfolder per shard, and return a scan of it.
+
+    Each file holds its rows in the order of their slots.
+    """
+    sharded = assign_shards(rows, weights, key)
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return read_table(rows.sparkSession, folder, sharded.schema)
+
+
+def _in_ranges(placed: DataFrame, weights: Mapping[int, float]) -> tuple[DataFrame, int]:
+    """Cut each shard into ranges of the key's hash, about one per task, and count the ranges."""
+    spark = placed.sparkSession
     tasks_per_weight = task_count(spark) / sum(weights.values())
     widths = [math.ceil(weight * tasks_per_weight) for weight in weights.values()]
     layout = zip(weights, widths, accumulate([0, *widths[:-1]]), strict=True)
     shards = literal_frame(spark, layout, "shard int, width int, base int")
     ranged = (
-        packed.join(F.broadcast(shards), "shard")
+        placed.join(F.broadcast(shards), "shard")
         .withColumn("order", _fraction(F.xxhash64("key")))
         .withColumn("range", F.col("base") + F.floor(F.col("order") * F.col("width")).cast("int"))
     )
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
-    first_slots = ranged.groupBy("shard", "range").count().select("range", before.alias("first"))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("order", "key"))
-    numbered = (
-        ranged.join(F.broadcast(first_slots), "range")
-        .repartitionById(sum(widths), "range")
-        .withColumn("slot", F.col("first") + place - 1)
-    )
-    return unpack(numbered, shard=F.col("shard"), slot=F.col("slot"))
-
+    return ranged, sum(widths)
 
-def write_shards(
-    rows: DataFrame, folder: str, weights: Mapping[int, float], key: str = "doc_id"
-) -> DataFrame:
-    """Write ``assign_shards`` to a new folder, a subfolder per shard, and return a scan of it.
 
-    Each file holds a run of consecutive slots in order.
-    """
-    sharded = assign_shards(rows, weights, key)
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
-    return read_table(rows.sparkSession, folder, sharded.schema)
+def _number_ranges(ranged: DataFrame, sizes: DataFrame, ranges: int) -> DataFrame:
+    """Add each row's ``place`` in its shard, from 1, with one shuffle and a task per range."""
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
+    within = F.row_number().over(Window.partitionBy("range").orderBy("order", "key"))
+    return (
+        ranged.join(F.broadcast(sizes.select("range", before.alias("before"))), "range")
+        .repartitionById(ranges, "range")
+        .withColumn("place", F.col("before") + within)
+    )
 
 
 def _fraction(hashed: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm.sharding import assign_shards, equal_shards, shard_of, write_shards
+from tests.event_log import recorded
 from tests.llm.texts import awkward_docs
 from tests.support import bag, rows
 
@@ -38,6 +39,16 @@ def test_slots_depend_on_neither_the_partitioning_nor_the_key_type(spark, config
     assert rows(assign_shards(narrow, equal_shards(3))) == before
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keys = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    with recorded(spark) as work:
+        found = rows(assign_shards(keys, equal_shards(2)), "shard", "slot")
+    sizes = Counter(shard for shard, _ in found)
+    assert found == [(shard, slot) for shard in (0, 1) for slot in range(sizes[shard])]
+    assert len(found) == 30_000 and work.most_rows_dealt_to_a_task < 10_000
+
+
 def test_files_hold_runs_of_gapless_slots(corpus, tmp_path):
     docs = corpus([*awkward_docs(), *((n, "text") for n in range(300))])
     stored = write_shards(docs.withColumn("slot", F.lit("old")), f"{tmp_path}/out", equal_shards(3))
