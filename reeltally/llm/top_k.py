@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reeltally.operators.ordering import top_per_group
 from reeltally.operators.skew import spread
@@ -22,6 +23,7 @@ from reeltally.sources.scratch import materialize
 _QUERIES_PER_STEP = 32
 # The share of each list that is still unread when the bounds are checked.
 _UNREAD_SHARES = (1 / 4, 1 / 8, 1 / 16, 1 / 64, 0)
+_WINNERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -30,7 +32,7 @@ def quantize(vector: Column, scale: float) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int = 2**19) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int = 2**21) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer, other than that with its own id.
 
     Both frames have an integer ``vec_id`` and an integer array ``vector``; other columns are
@@ -41,8 +43,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int =
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
     queries, query_blocks = _in_blocks(queries, "query_block", block_cells)
-    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_cells)
+    candidates, candidate_blocks = _in_blocks(
+        candidates, "candidate_block", block_cells, at_least=math.ceil(cores / query_blocks)
+    )
     tile = ["query_block", "candidate_block"]
 
     def per_tile(vectors: DataFrame, other_side: str, blocks: int) -> DataFrame:
@@ -50,47 +55,47 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int =
         return spread(copies, *tile)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        # One more than asked for, as a query may find itself.
-        return _search_tile(asking, offered, k + 1)
+        return _search_tile(asking, offered.sort_by("vec_id"), k)
 
     winners = (
         per_tile(queries, "candidate_block", candidate_blocks)
         .groupBy(*tile)
         .cogroup(per_tile(candidates, "query_block", query_blocks).groupBy(*tile))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-        .where(F.col("query_id") != F.col("vec_id"))
+        .applyInArrow(search, from_arrow_schema(_WINNERS))
     )
     best = top_per_group(winners, [F.desc("score"), "vec_id"], ["query_id"], k, "rank")
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def _in_blocks(vectors: DataFrame, name: str, block_cells: int) -> tuple[DataFrame, int]:
+def _in_blocks(
+    vectors: DataFrame, name: str, block_cells: int, at_least: int = 1
+) -> tuple[DataFrame, int]:
     """The usable vectors with a block number, and the number of blocks."""
     usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     stored = materialize(by_id.agg(F.min(F.col("vector").cast("array<long>")).alias("vector")))
     count, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(math.ceil(count * (width or 1) / block_cells), 1)
+    blocks = max(math.ceil(count * (width or 1) / block_cells), at_least)
     return stored.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
 
 
 def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    offered = offered.sort_by("vec_id")
-    query_rows = rows = scores = np.empty(0, np.int64)
-    if len(asking) and len(offered):
-        queries, vectors = _matrix(asking["vector"]), _matrix(offered["vector"])
-        width = min(queries.shape[1], vectors.shape[1])
-        queries, vectors = _exactly_typed(queries[:, :width], vectors[:, :width])
-        found = list(_aggregate(queries, vectors, min(k, len(vectors))))
-        query_rows, rows = (np.concatenate(part) for part in zip(*found, strict=True))
-        scores = np.concatenate([(queries[who] * vectors[won]).sum(axis=1) for who, won in found])
-    return pa.table(
-        {
-            "query_id": asking["vec_id"].take(query_rows),
-            "vec_id": offered["vec_id"].take(rows),
-            "score": scores.astype(np.int64),
-        }
-    )
+    if not len(asking) or not len(offered):
+        return _WINNERS.empty_table()
+    query_ids, ids = asking["vec_id"].to_numpy(), offered["vec_id"].to_numpy()
+    queries, vectors = _matrix(asking["vector"]), _matrix(offered["vector"])
+    width = min(queries.shape[1], vectors.shape[1])
+    queries, vectors = _exactly_typed(queries[:, :width], vectors[:, :width])
+
+    def resolved(who: np.ndarray, won: np.ndarray) -> pa.Table:
+        others = query_ids[who] != ids[won]
+        who, won = who[others], won[others]
+        scores = (queries[who] * vectors[won]).sum(axis=1).astype(np.int64)
+        return pa.table([query_ids[who], ids[won], scores], _WINNERS)
+
+    # One more than asked for, as a query may find itself.
+    found = _aggregate(queries, vectors, min(k + 1, len(vectors)))
+    return pa.concat_tables(resolved(*winners) for winners in found)
 
 
 def _aggregate(

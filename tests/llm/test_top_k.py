@@ -39,7 +39,7 @@ def test_reading_stops_once_no_outsider_can_qualify(monkeypatch):
 
 
 def test_awkward_vectors(frame):
-    usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (4, [0, 0, 0]), (-5, [-1, 2, 3, 9])]
+    usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (4, [0, 0, 0]), (-5, [-1, 2, 3, 10**15])]
     unusable = [(None, [9, 9, 9]), (6, None), (7, [1, None, 3]), (1, [1, 2, 3]), (2, [5])]
     vectors = frame(usable + unusable, VECTORS).withColumns({"score": F.lit(0), "rank": F.lit(0)})
     assert rows(search.top_k(vectors, vectors, 20)) == brute_force(usable, usable, 20)
