@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reeltally.llm import queries, queries_sql
+from reeltally.llm.__main__ import main
 from reeltally.llm.corpus import BYTE_PAIR_FILE, SENTENCEPIECE_FILE, tokenizer_file
 from tests.llm.texts import awkward_docs
 from tests.support import assert_same_table, run_sql, sample_data
@@ -116,3 +117,8 @@ def test_shards_hold_every_document_in_gapless_slots(spark, data, texts):
     assert sorted(slots) == list(range(8))
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     assert {row.grown_shard for row in found if row.grown_shard != row.shard} == {8}
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, data, texts, tmp_path):
+    main(["shared_lines", str(data), "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(texts)
