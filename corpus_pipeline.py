@@ -5,6 +5,8 @@ All but the last return the columns that they were given. Null, empty and repeat
 as each stage's operator describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from reeltally.llm.line_dedup import drop_shared_lines
 from reeltally.llm.near_duplicates import remove_near_duplicates
 from reeltally.llm.piece_model import PieceModel
 from reeltally.llm.quality import remove_low_quality
+from reeltally.session import get_session
 from reeltally.sources.scratch import stores_result
 
 
@@ -55,9 +58,19 @@ STAGES = [
 ]
 
 
+@stores_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, each written as Parquet for the next."""
     docs = corpus.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = stores_result(stage)(spark, docs, sf_dir)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(get_session(), args.data).write.parquet(args.output)
