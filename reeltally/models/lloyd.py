@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.models.vectors import NOT_A_FAVORITE
+
 TIE_TOLERANCE = 1e-9
 
 _DRAWS_PER_CENTER = 5
@@ -40,29 +42,36 @@ def nearest(cells: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def assign(vectors: DataFrame, centers: np.ndarray, scale: np.ndarray | float = 1.0) -> DataFrame:
-    """Add the ``segment`` nearest to the scaled ``cells``, and the squared ``distance`` to it."""
+    """Add the ``segment`` nearest to the scaled ``cells``, and the squared ``distance`` to it.
+
+    Few of a user's cells are favorites. The distances therefore start as those of a user without
+    any, and are corrected for each cell that is one.
+    """
 
-    def constant(numbers: np.ndarray, data_type: str) -> Column:
+    def constant(numbers: np.ndarray) -> Column:
+        data_type = "array<" * numbers.ndim + "double" + ">" * numbers.ndim
         return F.from_json(F.lit(json.dumps(numbers.tolist())), data_type)
 
-    def distance_to(center: Column) -> Column:
-        gaps = F.zip_with("_point", center, lambda own, central: own - central)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    scale = np.broadcast_to(scale, centers.shape[1:])
+    gaps = NOT_A_FAVORITE * scale - centers
+    scales, slopes = constant(scale), constant(2 * gaps.T)
+
+    def departure(cell: Column, index: Column) -> Column:
+        step = (cell - NOT_A_FAVORITE) * scales[index]
+        return F.when(cell != NOT_A_FAVORITE, F.struct(index.alias("index"), step.alias("step")))
+
+    def corrected(distances: Column, cell: Column) -> Column:
+        step, of_cell = cell["step"], slopes[cell["index"]]
+        return F.zip_with(distances, of_cell, lambda before, slope: before + step * (slope + step))
 
-    factors = constant(np.broadcast_to(scale, centers.shape[-1:]), "array<double>")
-    least = F.array_min("_distances")
-    as_near = F.transform("_distances", lambda distance: distance <= least + TIE_TOLERANCE)
-    point = F.zip_with("cells", factors, lambda cell, factor: cell * factor)
-    distances = F.transform(constant(centers, "array<array<double>>"), distance_to)
-    # Coming from a generator, the point is scaled once instead of once per center.
+    departures = F.array_compact(F.transform("cells", departure))
+    distances = F.aggregate(departures, constant((gaps**2).sum(axis=1)), corrected)
+    as_near = F.transform("_distances", lambda other: other <= F.col("distance") + TIE_TOLERANCE)
+    segment = (F.array_position(as_near, True) - 1).cast("int")
     return (
-        vectors.withColumn("_point", F.explode(F.array(point)))
-        .withColumn("_distances", distances)
-        .select(
-            *vectors.columns,
-            (F.array_position(as_near, True) - 1).cast("int").alias("segment"),
-            least.alias("distance"),
-        )
+        vectors.withColumn("_distances", distances)
+        .withColumn("distance", F.greatest(F.array_min("_distances"), F.lit(0.0)))
+        .select(*vectors.columns, segment.alias("segment"), "distance")
     )
 
 

@@ -61,7 +61,8 @@ class SegmentModel:
     def from_json(cls, text: str) -> "SegmentModel":
         """The model that ``to_json`` wrote."""
         fields = json.loads(text)
-        return cls(fields["genres"], np.array(fields["centers"]), np.array(fields["scale"]))
+        centers = np.reshape(fields["centers"], (len(fields["centers"]), len(fields["genres"])))
+        return cls(fields["genres"], centers, np.array(fields["scale"]))
 
 
 @contextmanager
@@ -80,18 +81,19 @@ def commonest_vectors(points: DataFrame, k: int) -> np.ndarray:
 
 
 def _start_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells and weights of a priority sample (Duffield et al., 2007), drawn by hash."""
+    """The cells, end to end, and the weights of a priority sample (Duffield et al., 2007)."""
     draw = (F.shiftrightunsigned(F.xxhash64("cells", F.lit(seed)), 12) + 1) / 2.0**52
     ranked = points.withColumn("priority", F.col("users") / draw)
-    top = ranked.orderBy(F.desc("priority"), "cells").head(START_SAMPLE + 1)
-    cutoff = top.pop().priority if len(top) > START_SAMPLE else 0.0
-    weights = np.maximum([row.users for row in top], cutoff)
-    return np.array([row.cells for row in top], float), weights
+    top = ranked.orderBy(F.desc("priority"), "cells").limit(START_SAMPLE + 1).toArrow()
+    cutoff = top["priority"][-1].as_py() if len(top) > START_SAMPLE else 0.0
+    sample = top[:START_SAMPLE]
+    cells = sample["cells"].combine_chunks().flatten().to_numpy()
+    return cells, np.maximum(sample["users"].to_numpy(), cutoff)
 
 
 def _seeded_centers(points: DataFrame, scale: np.ndarray, k: int, seed: int) -> np.ndarray:
     cells, weights = _start_sample(points, seed)
-    start = lloyd.seed_centers(cells.reshape(len(cells), len(scale)) * scale, weights, k, seed)
+    start = lloyd.seed_centers(cells.reshape(len(weights), len(scale)) * scale, weights, k, seed)
     return lloyd.refine(points, start, ITERATIONS, scale=scale, tolerance=_TOLERANCE)
 
 
