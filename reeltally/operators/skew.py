@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# So few rows of ids are no burden on a task, even if they all have one key.
+MIN_ROWS_TO_SPLIT = 2_000_000
 
 _ROUTE = "_route"
 _SALT = "_salt"
@@ -42,7 +44,9 @@ def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list[int]]:
     That is at most two ids per task. They are read off a sample, so store ``frame`` first.
     """
     tasks, rows = task_count(frame.sparkSession), frame.count()
-    share = min(tasks * _SAMPLED_ROWS_PER_TASK / max(rows, 1), 1.0)
+    if rows <= MIN_ROWS_TO_SPLIT:
+        return {column: [] for column in columns}
+    share = min(tasks * _SAMPLED_ROWS_PER_TASK / rows, 1.0)
     sampled = frame.sample(share, seed=0).unpivot([], list(columns), "column", "id").dropna()
     found = sampled.groupBy("column", "id").count().where(F.col("count") * 2 * tasks > share * rows)
     hot = found.collect()

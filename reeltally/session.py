@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # For the same reason, a megabyte of shuffled ids is already work enough for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterations and micro-batches repeat the same stages, which can then share compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

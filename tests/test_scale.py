@@ -35,6 +35,11 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def split_small_tables(monkeypatch):
+    monkeypatch.setattr("reeltally.operators.skew.MIN_ROWS_TO_SPLIT", 0)
+
+
 @pytest.mark.parametrize("key_type", ["long", "string"])
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark, configure, key_type):
     configure(NO_BROADCAST | SPLIT_EARLY)
@@ -83,7 +88,7 @@ def test_no_plan_needs_a_broadcast_a_product_or_a_single_task(
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, frame, how):
+def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, frame, how, split_small_tables):
     left = spark.range(900).selectExpr("if(id % 3 = 0, 7, nullif(id % 50, 1)) AS key", "id")
     right = frame([(7, "a"), (7, "b"), (8, "c"), (None, "d")], "key long, text string")
     assert hot_keys(left, "key", "id") == {"key": [7], "id": []}
@@ -98,7 +103,9 @@ def test_a_key_with_many_rows_on_both_sides_is_joined_by_several_tasks(spark):
     assert max(per_task) < sum(per_task) / 2
 
 
-def test_no_task_of_the_recommender_holds_a_hot_user_or_movie_whole(spark, configure):
+def test_no_task_of_the_recommender_holds_a_hot_user_or_movie_whole(
+    spark, configure, split_small_tables
+):
     configure(
         NO_BROADCAST
         | {
