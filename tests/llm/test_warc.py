@@ -1,13 +1,17 @@
 """WARC archives: the round trip, revisits, and damaged files. All pages here are made up."""
 
 import gzip
+import hashlib
 import io
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from reeltally.llm import warc
 from reeltally.llm.warc import index_records, read_archives, write_archives
 from reeltally.llm.warc_format import encode_record, read_records
 from tests.support import rows
@@ -62,6 +66,23 @@ def test_no_pages_give_no_records_and_a_folder_is_never_reused(spark, frame, tmp
         write_archives(frame(PAGES, SCHEMA), f"{tmp_path}/out")
 
 
+def test_a_task_that_is_lost_or_repeated_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    page = {"page_id": 1, "url": "", "payload": b"", "record_id": "0" * 32, "refers_to": None}
+    batch = pa.RecordBatch.from_pylist([page | {"sha1": hashlib.sha1().digest()}])
+
+    def lost_midway():
+        yield batch
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(warc._write_archive(lost_midway(), tmp_path.as_uri(), "today"))
+    assert read_archives(spark, str(tmp_path)).isEmpty()
+    for _ in range(2):
+        list(warc._write_archive(iter([batch]), tmp_path.as_uri(), "today"))
+    assert read_archives(spark, str(tmp_path)).count() == 1
+
+
 def altered(old: bytes, new: bytes) -> bytes:
     """A record that is deliberately corrupted inside a sound gzip member."""
     return gzip.compress(gzip.decompress(encode_record({}, b"hello")).replace(old, new))
