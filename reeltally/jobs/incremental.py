@@ -19,7 +19,7 @@ from reeltally.operators.watches import latest_ratings
 from reeltally.sources import schemas
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import materialize, scratch_scope
 from reeltally.sources.versions import VersionedFolder
 
 RATING_TOTALS = schema_of(
@@ -120,6 +120,7 @@ class CatalogStore:
         """Start over from a complete catalog."""
         self.table.replace(movies)
 
+    @scratch_scope()
     def apply(self, lines: DataFrame, delivery: str) -> None:
         """Add or correct movies. Of several lines for one, the greatest ``line_id`` wins."""
         outcome = F.col("outcome")
