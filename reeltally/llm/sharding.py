@@ -61,8 +61,9 @@ def assign_shards(rows: DataFrame, weights: Mapping[int, float], key: str = "doc
     sizes = materialize(ranged.groupBy("shard", "range").count())
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     if total and largest > max(_HOT_FACTOR * total / task_count(rows.sparkSession), _HOT_ROWS):
-        # No range of the hash can split one key. A sampled sort can, but it stores the rows.
-        told_apart = ranged.withColumn("serial", F.monotonically_increasing_id())
+        # No range of the hash can split one key. A sampled sort can, given serial numbers that are
+        # stored so that a retried task sees the same ones.
+        told_apart = materialize(ranged.withColumn("serial", F.monotonically_increasing_id()))
         numbered = number_rows(told_apart, ["order", "key", "serial"], ["shard"], "place")
     else:
         numbered = _number_ranges(ranged, sizes, ranges)
