@@ -9,7 +9,7 @@ import json
 from base64 import b64encode
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from reeltally.llm.piece_lattice import segment_words
 from reeltally.llm.piece_model import SPACE_MARK, PieceModel
 from reeltally.llm.task_files import locate
-from reeltally.llm.text_arrays import cut_texts, in_slices, utf8_texts
+from reeltally.llm.text_arrays import cut_texts, in_slices, use_small_batches, utf8_texts
 from reeltally.operators.skew import task_count
 from reeltally.sources import filesystem
 from reeltally.sources.scratch import temporary_folder
@@ -31,8 +31,10 @@ from reeltally.sources.scratch import temporary_folder
 # So many input partitions share one segmentation of a word, which bounds the rows of a hot word.
 _PARTS_PER_GROUP = 64
 # A word has some thirty edges, so the lattice gets more tasks than its input would suggest.
-_LATTICE_SPREAD = 2
+_LATTICE_SPREAD = 4
 _PAIR_SLOTS = 2**22
+_CHARS_PER_STEP = 2**16
+_MAX_HELD_WORDS = 1_000_000
 _GLOSSARY = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 # Appended to a model, this turns off its character map, its leading space and its space trimming.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -49,6 +51,7 @@ def encode(docs: DataFrame, model: PieceModel, max_word_bytes: int = 512) -> Dat
     ``docs`` falls into other partitions on its second reading.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     cutter = partial(_WordCutter, model.serialized, _joined_pairs(model))
     folder = filesystem.qualified(spark, f"{temporary_folder(spark, 'glossaries')}/words")
     words = docs.select(F.spark_partition_id().alias("part"), "text").mapInArrow(
@@ -144,17 +147,33 @@ class _WordCutter:
 
     def _find_cuts(self, utf8: bytes) -> np.ndarray:
         codes = np.frombuffer(utf8.decode().encode("utf-32-le"), np.uint32)
-        offsets = np.flatnonzero(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80)
-        return offsets[1:][self._apart.take(_pair_slots(codes[:-1], codes[1:]))]
+        opens_word = np.zeros(len(codes), bool)
+        for at in range(0, len(codes), _CHARS_PER_STEP):
+            some = codes[at : at + _CHARS_PER_STEP + 1]
+            opens_word[at + 1 : at + len(some)] = self._apart.take(_pair_slots(some[:-1], some[1:]))
+        is_cut = np.zeros(len(utf8), bool)
+        np.place(is_cut, np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80, opens_word)
+        return np.flatnonzero(is_cut)
 
 
 def _distinct_words(
     batches: Iterator[pa.RecordBatch], cutter: _WordCutter
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        per_slice = (pc.unique(words) for words, _ in cutter.cut(batch["text"]))
-        words = pc.unique(pa.chunked_array(per_slice, pa.string()))
-        yield pa.record_batch({"part": pa.repeat(batch["part"][0], len(words)), "word": words})
+    """Each partition's words, once unless there are too many to hold."""
+    nothing = pa.array([], pa.string())
+
+    def as_rows(part: pa.Scalar, words: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"part": pa.repeat(part, len(words)), "word": words})
+
+    for part, of_part in groupby(batches, lambda batch: batch["part"][0]):
+        held = nothing
+        for batch in of_part:
+            per_slice = (pc.unique(words) for words, _ in cutter.cut(batch["text"]))
+            held = pc.unique(pa.chunked_array([held, *per_slice]))
+            if len(held) >= _MAX_HELD_WORDS:
+                yield as_rows(part, held)
+                held = nothing
+        yield as_rows(part, held)
 
 
 class _Encoder:
