@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reeltally.operators import ordering
 from reeltally.operators.shelves import build_shelves, first_unwatched
 from reeltally.operators.skew import repeat_rows
+from reeltally.operators.watches import store_histories
 from tests.support import bag, rows
 
 
@@ -77,7 +78,7 @@ def test_first_unwatched_skips_any_pattern_of_history(frame, top_n):
     served = first_unwatched(
         frame([(user, shelf) for user, (shelf, _) in readers], "user_id long, shelf string"),
         build_shelves(frame(entries, "shelf string, movie_id long"), ["movie_id"]),
-        frame(rated + rated[::3], "user_id long, movie_id long"),
+        store_histories(frame(rated + rated[::3], "user_id long, movie_id long")),
         top_n,
     )
     assert rows(served, "user_id", "position", "movie_id") == [
