@@ -52,16 +52,16 @@ def score_quality(
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError(f"The share to reject must be between 0 and 1, not {reject_share}")
     features = measure_documents(docs)
-    verdicts = materialize(
+    usable = materialize(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .where(F.col("quality").isin(0, 1))
         .join(features, "doc_id", "left_semi")
     )
-    weights = fit_weights(features, pair_up(verdicts, max_pairs), max_pairs)
+    weights = fit_weights(features, pair_up(usable, max_pairs), max_pairs)
     ranked = features.select("document", "doc_id", strength(weights).alias("strength"))
-    cut = _quantile_cut(skew_join(ranked, verdicts, "doc_id", "left"), reject_share)
+    cut = _quantile_cut(skew_join(ranked, usable, "doc_id", "left"), reject_share)
     odds_against = (1 - PASS_SCORE) / PASS_SCORE * F.exp(cut - F.col("strength"))
     scored = ranked.select("document", "doc_id", (1 / (1 + odds_against)).alias("score"))
     return scored.withColumn("accepted", F.col("score") >= PASS_SCORE)
