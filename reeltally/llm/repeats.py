@@ -9,16 +9,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.documents import document_key, unpack, with_findings
 from reeltally.llm.spans import merge_spans
-from reeltally.llm.text_arrays import text_function
+from reeltally.llm.text_arrays import hash_grams, hash_words, text_function
 from reeltally.operators.skew import skew_join
 from reeltally.sources.scratch import materialize, stores_result
 
-UNITS = ("paragraph", "line", "sentence")
+UNITS = ("paragraph", "line", "sentence", "fragment")
 
 # No white space lies above the ideographic space.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(ord("　") + 2)])
@@ -26,7 +27,7 @@ _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?。！？"], np.uint32)
 
 
 def remove_repeats(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 50, rank: Column | None = None
+    docs: DataFrame, unit: str = "fragment", min_words: int = 50, rank: Column | None = None
 ) -> DataFrame:
     """Cut from ``text`` every passage that ``find_repeats`` reports. No row is dropped.
 
@@ -42,16 +43,19 @@ def remove_repeats(
 
 @stores_result
 def find_repeats(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 50, rank: Column | None = None
+    docs: DataFrame, unit: str = "fragment", min_words: int = 50, rank: Column | None = None
 ) -> DataFrame:
     """The passages that occur earlier in the corpus, be it in the same document.
 
     Paragraphs end at an empty line, lines at a line feed, and sentences at a line feed or a word
-    that closes with ``.``, ``!`` or ``?``. Units are compared without regard to case and spacing.
-    A unit of fewer than ``min_words`` words takes in the words before it to reach that length, so a
-    stock phrase is a repeat only as part of a repeated passage. The occurrence that stays is the
-    first by ``rank`` (nulls first), then by document, then by offset. Repeated rows are one
-    document, and are no repeats of each other.
+    that closes with ``.``, ``!`` or ``?``. Fragments are sentences, cut further so that none is
+    longer than ``min_words``. With them, every repeat of one and a half times that length is found,
+    however it is punctuated or wrapped.
+
+    Units are compared without regard to case and spacing. A unit of fewer than ``min_words`` words
+    takes in the words before it to reach that length, so a stock phrase is a repeat only as part of
+    a repeated passage. The occurrence that stays is the first by ``rank`` (nulls first), then by
+    document, then by offset. Repeated rows are one document, and are no repeats of each other.
 
     Returns one row per passage: ``document``, ``start`` and ``end`` in code points from 0, and the
     ``first_doc_id`` and ``first_start`` of the earliest occurrence of its opening unit. A passage
@@ -97,16 +101,19 @@ def _digest_units(utf8: bytes, unit: str, min_words: int) -> tuple[np.ndarray, .
     if len(ends) < min_words:
         return None
 
+    plain = f" {' '.join(text.casefold().split())} ".encode()
     line_feeds_after = np.diff(np.searchsorted(np.flatnonzero(codes == ord("\n")), starts))
     closes = line_feeds_after >= (2 if unit == "paragraph" else 1)
-    if unit == "sentence":
-        closes |= (codes[ends - 1] == _SENTENCE_ENDS[:, None]).any(axis=0)
+    if unit in ("sentence", "fragment"):
+        marked = (codes[ends - 1] == _SENTENCE_ENDS[:, None]).any(axis=0)
+        closes |= marked
+        if unit == "fragment":
+            closes[min_words - 1] = closes[_fragment_ends(plain, marked, min_words)] = True
     closes[-1] = True
     stop = np.flatnonzero(closes) + 1
     begin = np.minimum(np.append(0, stop[:-1]), stop - min_words)
     begin, stop = begin[begin >= 0], stop[begin >= 0]
 
-    plain = f" {' '.join(text.casefold().split())} ".encode()
     gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" "))
     bounds = zip(gaps[begin].tolist(), gaps[stop].tolist(), strict=True)
     digests = b"".join([xxhash.xxh3_128_digest(plain[left:right]) for left, right in bounds])
@@ -114,6 +121,23 @@ def _digest_units(utf8: bytes, unit: str, min_words: int) -> tuple[np.ndarray, .
     return high, low, starts[begin].astype(np.int32), starts[stop].astype(np.int32)
 
 
+def _fragment_ends(plain: bytes, marked: np.ndarray, min_words: int) -> np.ndarray:
+    """The words after which long sentences are cut, given those ``marked`` as sentence ends.
+
+    In any unmarked stretch of half ``min_words``, a unit ends where the last ``min_words`` words
+    have the lowest hash. The words alone decide this, so all copies of a passage are cut alike.
+    """
+    marked, stretch = marked[min_words - 1 :], (min_words + 1) // 2
+    if np.diff(np.flatnonzero(marked), prepend=-1, append=len(marked)).max() <= stretch:
+        return np.empty(0, int)
+    draws = np.where(marked, 0, hash_grams(hash_words(plain.split()), min_words))
+    lowest = np.pad(sliding_window_view(draws, stretch).min(axis=1), stretch - 1)
+    chosen = np.flatnonzero(draws == sliding_window_view(lowest, stretch).max(axis=1))
+    # Where a text stutters, all places tie. One cut per stretch covers them all.
+    differs = (np.diff(draws[chosen]) != 0) | (np.diff(chosen // stretch) != 0)
+    return chosen[np.append(True, differs)] + min_words - 1
+
+
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     def kept(text: pa.Scalar, cut_starts: list[int] | None, cut_ends: list[int]) -> bytes | None:
         if not cut_starts:

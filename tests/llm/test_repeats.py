@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.llm.repeats import remove_repeats
-from tests.llm.texts import awkward_docs, prose
+from tests.llm.texts import awkward_docs, prose, words
 from tests.support import bag, rows
 
 
@@ -38,6 +38,27 @@ def test_a_passage_inside_a_line_goes_but_a_stock_phrase_stays(corpus):
     ]
 
 
+@pytest.mark.parametrize(("length", "found"), [(49, False), (74, True)])
+def test_a_long_passage_is_found_without_any_punctuation(corpus, length, found):
+    passages = [words(length, seed) for seed in range(100)]
+    passages += [[f"echo{n}.{at % (1 + n % 4)}" for at in range(length)] for n in range(100)]
+    docs = [
+        (n, " ".join([*words(n % 61, 1000 + n), f"<{n}", *passages[n // 2], f"{n}>", "end"]))
+        for n in range(2 * len(passages))
+    ]
+    cleaned = remove_repeats(corpus(docs)).orderBy("doc_id").collect()
+    assert [bool(row.removed) for row in cleaned[1::2]] == [found] * len(passages)
+    # Only an echo, which repeats itself, may be cut where it first occurs.
+    assert not any(row.removed for row in cleaned[:200:2])
+    for (n, text), row in zip(docs, cleaned, strict=True):
+        assert row.text.startswith(text[: text.index("<")]) and row.text.endswith(f"{n}> end")
+
+
+def test_a_stuttering_text_shrinks_to_its_opening(corpus):
+    (row,) = remove_repeats(corpus([(1, "Buy " + "now " * 5000)])).collect()
+    assert len(row.removed) == 1 and len(row.text.split()) <= 50
+
+
 def test_awkward_rows_and_other_columns_stay(corpus):
     docs = corpus(awkward_docs())
     cleaned = remove_repeats(docs)
