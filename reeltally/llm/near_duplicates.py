@@ -19,6 +19,7 @@ from reeltally.llm.components import connected_components
 from reeltally.llm.documents import document_key, keyed_texts, without
 from reeltally.llm.lookups import lookup_table
 from reeltally.llm.minhash import Banding, shingle_set
+from reeltally.llm.prefix_filter import pairs_across
 from reeltally.llm.text_arrays import text_function
 from reeltally.operators.skew import skew_join
 from reeltally.sources.scratch import materialize, stores_result
@@ -72,10 +73,9 @@ def find_near_duplicates(
 
     roots = connected_components(_confirm(_stars(members, min_percent), sets, min_percent))
     doubtful = _unsettled(members, roots).union(small).distinct()
-    pairs = _pairs_across(_with_roots(sets.join(doubtful, "node"), roots), min_percent)
-    missed = materialize(_confirm(pairs, sets, min_percent))
-    if not missed.isEmpty():
-        roots = connected_components(missed.union(roots))
+    pairs = pairs_across(_with_roots(sets.join(doubtful, "node"), roots), min_percent)
+    if not pairs.isEmpty():
+        roots = connected_components(_confirm(pairs, sets, min_percent).union(roots))
     return _name_groups(rows, roots)
 
 
@@ -152,50 +152,6 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     return skew_join(members, mixed.where("mixed"), "bucket").select("node")
 
 
-def _pairs_across(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs from different components, among which are all the links between components.
-
-    Take each set's shingles from rare to common. Two sets share no more than either has left at the
-    first shingle that they have in common, which limits the size of a partner to ``reach``. A
-    shingle that stays within one component is of no use, and a passage that many documents quote
-    comes last, where too little is left.
-    """
-    sized = sets.select("node", "root", F.size("shingles").alias("size"), "shingles")
-    tokens = sized.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    crossing = (
-        tokens.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("crosses"))
-        .where("crosses")
-    )
-    from_common = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
-    left = F.row_number().over(from_common).cast("long")
-    reach = F.floor(left * (100 + min_percent) / min_percent) - F.col("size")
-    prefixes = materialize(
-        skew_join(tokens, crossing, "shingle")
-        .select("node", "root", "size", "shingle", reach.alias("reach"))
-        .where(100 * F.col("reach") >= min_percent * F.col("size").cast("long"))
-    )
-    # The smaller set of a link reaches at least its own size.
-    smaller = prefixes.where(F.col("reach") >= F.col("size")).toDF(
-        "a", "root_a", "size_a", "shingle", "reach_a"
-    )
-    # Meeting whole components first keeps the members of a large one from meeting each other.
-    components = smaller.groupBy("shingle", "root_a").agg(
-        F.min("size_a").alias("least_size"), F.max("reach_a").alias("most_reach")
-    )
-    promising = skew_join(prefixes, components, "shingle").where(
-        (F.col("root") != F.col("root_a"))
-        & F.col("size").between(F.col("least_size"), F.col("most_reach"))
-        & (F.col("least_size") <= F.col("reach"))
-    )
-    return (
-        skew_join(promising, smaller, ["shingle", "root_a"])
-        .where(F.struct("size_a", "a") < F.struct("size", "node"))
-        .where((F.col("size") <= F.col("reach_a")) & (F.col("size_a") <= F.col("reach")))
-        .select("a", F.col("node").alias("b"))
-    )
-
-
 def _name_groups(rows: DataFrame, roots: DataFrame) -> DataFrame:
     placed = materialize(_with_roots(rows.select("document", "size", "node"), roots))
     firsts = placed.groupBy("root").agg(F.min("document").alias("first"))

@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from reeltally.llm import prefix_filter
 from reeltally.llm.components import connected_components
-from reeltally.llm.minhash import Banding
+from reeltally.llm.minhash import Banding, shingle_set
 from reeltally.llm.near_duplicates import find_near_duplicates, remove_near_duplicates
+from tests.event_log import recorded
 from tests.llm.texts import awkward_docs, words
 from tests.support import bag, rows
 
@@ -53,6 +55,39 @@ def test_short_texts_right_at_the_threshold(corpus):
     assert_matches_brute_force(corpus, [*texts, "A\tb", "a  B", "É", "é", "", " "])
 
 
+def near_misses(count: int) -> list[set[int]]:
+    """The shingles of copies that are edited so much that only a few of them link."""
+    texts = (edited(words(300, 0), 7, seed).encode() for seed in range(count))
+    return [set(shingle_set(text, 5).view(np.int64).tolist()) for text in texts]
+
+
+def links_and_candidates(frame, sets: list[set[int]], roots: list[int]) -> tuple[set, set]:
+    links = {
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if roots[a] != roots[b] and 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b]))
+    }
+    listed = [(node, roots[node], list(shingles)) for node, shingles in enumerate(sets)]
+    nodes = frame(listed, "node long, root long, shingles array<long>")
+    return links, {tuple(sorted(pair)) for pair in prefix_filter.pairs_across(nodes, 75).collect()}
+
+
+def test_a_family_that_nearly_links_is_not_paired_up(spark, frame, no_broadcasts):
+    sets = near_misses(600)
+    with recorded(spark) as work:
+        links, candidates = links_and_candidates(frame, sets, list(range(len(sets))))
+    assert links and links <= candidates
+    assert len(candidates) < len(sets)
+    assert work.rows_shuffled < 3 * sum(map(len, sets))
+
+
+def test_tiles_and_the_limits_of_whole_components_lose_no_link(frame, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_TILE_SIDE", 50)
+    sets = near_misses(600)
+    links, candidates = links_and_candidates(frame, sets, [node // 3 for node in range(len(sets))])
+    assert links and links <= candidates
+
+
 def test_awkward_rows(corpus):
     docs = [*awkward_docs(), (None, "one")]
     expected = [doc for doc in docs if doc[0] not in (904, 909)]
