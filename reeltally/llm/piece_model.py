@@ -1,5 +1,6 @@
 """A SentencePiece model as tables: its pieces, how they come about and how they are spelled."""
 
+import re
 from bisect import bisect_left
 from itertools import pairwise
 from pathlib import Path
@@ -12,9 +13,12 @@ from reeltally.sources.tables import literal_frame
 SPACE_MARK = "▁"
 MAX_PIECES = 1_000_000
 
+# In a model file, the text of a user-defined symbol is followed by its score and the kind 4.
+_AFTER_USER_DEFINED = re.compile(rb"\x15.{4}\x18\x04", re.DOTALL)
+
 
 class PieceModel:
-    """A unigram or byte-pair model without user-defined symbols.
+    """A unigram or byte-pair model. One with user-defined symbols is refused.
 
     Pieces are written with plain spaces instead of the model's space mark.
     """
@@ -24,12 +28,10 @@ class PieceModel:
         self._library = library = SentencePieceProcessor(model_proto=self.serialized)
         if len(library) > MAX_PIECES:
             raise ValueError(f"A model of more than {MAX_PIECES} pieces is too large to broadcast")
-        reserved = library.is_control, library.is_unknown, library.is_unused, library.is_byte
-        self.ids = {
-            library.id_to_piece(number).replace(SPACE_MARK, " "): number
-            for number in range(len(library))
-            if not any(is_kind(number) for is_kind in reserved)
-        }
+        if _has_user_defined_symbols(library, self.serialized):
+            raise ValueError("The lattice cannot give user-defined symbols their precedence")
+        pieces = ordinary_pieces(library).items()
+        self.ids = {piece.replace(SPACE_MARK, " "): number for number, piece in pieces}
         self._scores = {piece: library.get_score(number) for piece, number in self.ids.items()}
         if not set("".join(self.ids)) <= self.ids.keys():
             raise ValueError("Every character of a piece must be a piece too")
@@ -37,7 +39,7 @@ class PieceModel:
         byte_ids = [library.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.byte_ids = byte_ids if library.is_byte(byte_ids[0]) else None
         self.marks_start = library.normalize("a").startswith(SPACE_MARK)
-        self.is_unigram = _can_list_alternatives(library)
+        self.is_unigram = is_unigram(library)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per piece, with what decides between the pieces that end at the same place."""
@@ -100,9 +102,26 @@ class PieceModel:
         return parts[0], parts[1]
 
 
-def _can_list_alternatives(library: SentencePieceProcessor) -> bool:
+def ordinary_pieces(library: SentencePieceProcessor) -> dict[int, str]:
+    """By their ids, the pieces that stand for their own text."""
+    reserved = library.is_control, library.is_unknown, library.is_unused, library.is_byte
+    return {
+        number: library.id_to_piece(number)
+        for number in range(len(library))
+        if not any(is_kind(number) for is_kind in reserved)
+    }
+
+
+def is_unigram(library: SentencePieceProcessor) -> bool:
     """The library does not tell a model's type, but only unigram models have n-best lists."""
     try:
         return bool(library.nbest_encode_as_ids("a", 2))
     except RuntimeError:
         return False
+
+
+def _has_user_defined_symbols(library: SentencePieceProcessor, serialized: bytes) -> bool:
+    """The library has no test for this kind of piece, so it is looked up in the model file."""
+    pieces = tuple(library.id_to_piece(number).encode() for number in range(len(library)))
+    marks = _AFTER_USER_DEFINED.finditer(serialized)
+    return any(serialized.endswith(pieces, 0, mark.start()) for mark in marks)

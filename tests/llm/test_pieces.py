@@ -1,9 +1,7 @@
 """The relational lattice against the sentencepiece library."""
 
 import random
-import struct
 from collections import Counter
-from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from reeltally.llm import pieces
 from reeltally.llm.piece_lattice import segment_words
 from reeltally.llm.piece_model import PieceModel
+from tests.llm.small_model import write_unigram_model
 from tests.llm.texts import DOCS, awkward_docs, prose
 
 
@@ -65,21 +64,12 @@ def test_odd_ids_are_decoded(frame, piece_model):
 
 @pytest.fixture
 def unigram_model(tmp_path) -> PieceModel:
-    """A small model with made-up scores and no byte pieces, in the protocol buffer wire format."""
+    return PieceModel(write_unigram_model(tmp_path))
 
-    def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
 
-    def piece(text: str, score: float, kind: int = 1) -> bytes:
-        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
-
-    draw = random.Random(1)
-    spellings = ["".join(letters) for size in (1, 2, 3) for letters in product("abc", repeat=size)]
-    spellings += ["▁", "▁a", "▁bc"]
-    scored = [piece(text, -draw.uniform(1, 3) * len(text)) for text in spellings]
-    path = tmp_path / "unigram.model"
-    path.write_bytes(b"".join([piece("<unk>", 0, kind=2), *scored]))
-    return PieceModel(str(path))
+def test_a_model_with_user_defined_symbols_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel(write_unigram_model(tmp_path, user_defined=["abca"]))
 
 
 def test_a_unigram_model_takes_the_best_scoring_path(corpus, unigram_model):
