@@ -7,48 +7,45 @@ right chunk goes on exactly as the whole text would. The counts are spliced ther
 seam that has no such place is tried again with wider overlaps, and at worst as a single chunk.
 """
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reeltally.llm.documents import keyed_texts
-from reeltally.llm.text_arrays import cut_texts, in_slices, text_function, utf8_texts
+from reeltally.llm.text_arrays import in_slices, text_function, utf8_texts
+from reeltally.llm.token_counters import TokenCounter, counter_factory
 from reeltally.operators.skew import spread
 from reeltally.sources.scratch import materialize, stores_result
 
 _WIDENING = 8
-# How far beyond the longest special token the edge of a chunk can change where words start.
-_LOOKAHEAD_CHARS = 8
-_MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 10_000
 
 
 @stores_result
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768, overlap_chars: int = 128
 ) -> DataFrame:
-    """Count tokens as the ``tokenizers`` library does for the whole text and the given JSON file.
+    """Count tokens as the file's library does for the whole text.
 
-    No special tokens are added, and nothing is padded or cut off. A text of more than
-    ``chunk_chars`` code points is split into chunks that reach ``overlap_chars`` past each seam.
+    That is ``tokenizers`` for a ``.json`` file and ``sentencepiece`` for a ``.model`` file. No
+    special tokens are added, and nothing is padded or cut off. A text of more than ``chunk_chars``
+    code points is split into chunks that reach ``overlap_chars`` past each seam.
 
     Returns ``doc_id``, ``n_bytes`` and ``n_tokens`` for every row, repeats included, and none of
     its other columns. A null text is empty and has no tokens.
     """
     if not 0 < 2 * overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and at most half of a chunk")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    new_counter = counter_factory(tokenizer_file)
 
     def count_whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_Counter(definition).count, batches)
+        counter = new_counter()
+        for texts in batches:
+            counts = map(counter.count, in_slices(utf8_texts(texts)))
+            yield pa.chunked_array(counts, pa.int64()).combine_chunks()
 
     is_long = F.length("text") > chunk_chars
     rows = materialize(
@@ -62,7 +59,7 @@ def count_tokens(
     pending = rows.where(F.isnotnull("text")).select("document", "text")
     attempts = []
     while True:
-        attempt = materialize(_splice(_encode(pending, definition, chunk_chars, overlap_chars)))
+        attempt = materialize(_splice(_encode(pending, new_counter, chunk_chars, overlap_chars)))
         attempts.append(attempt.where("aligned"))
         failed = attempt.where(~F.col("aligned"))
         if failed.isEmpty():
@@ -75,7 +72,9 @@ def count_tokens(
     )
 
 
-def _encode(texts: DataFrame, definition: str, chunk_chars: int, overlap_chars: int) -> DataFrame:
+def _encode(
+    texts: DataFrame, new_counter: Callable[[], TokenCounter], chunk_chars: int, overlap_chars: int
+) -> DataFrame:
     """For each chunk, its number of tokens and the word starts in its two overlaps."""
     cut = text_function(
         partial(_chunks, size=chunk_chars, overlap=overlap_chars),
@@ -83,12 +82,9 @@ def _encode(texts: DataFrame, definition: str, chunk_chars: int, overlap_chars:
     )
 
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        tokenizer = _load(definition)
-        special = tokenizer.get_added_tokens_decoder().values()
-        margin = _LOOKAHEAD_CHARS + max((len(token.content) for token in special), default=0)
         marks = pa.map_(pa.int64(), pa.int64())
         result = pa.struct({"tokens": pa.int64(), "head": marks, "tail": marks})
-        describe = partial(_describe_chunk, tokenizer, 2 * overlap_chars, margin)
+        describe = partial(_describe_chunk, new_counter(), 2 * overlap_chars)
         for origins, chunks in batches:
             yield pa.array(map(describe, origins.to_pylist(), chunks.to_pylist()), result)
 
@@ -126,85 +122,17 @@ def _chunks(utf8: bytes, size: int, overlap: int) -> list[tuple[int, str]]:
     return [(origin, text[origin:end]) for origin, end in bounds]
 
 
-def _describe_chunk(
-    tokenizer: Tokenizer, shared_chars: int, margin: int, origin: int, chunk: str
-) -> tuple:
+def _describe_chunk(counter: TokenCounter, shared_chars: int, origin: int, chunk: str) -> tuple:
     """The token count, and for each trusted word start near either end, the tokens before it.
 
     A word start is marked by its offset in the whole text together with the id of its first token.
     """
-    encoding = tokenizer.encode(chunk, add_special_tokens=False)
-    firsts = np.flatnonzero(np.diff(encoding.word_ids)) + 1
-    starts = np.array([encoding.token_to_chars(first)[0] for first in firsts.tolist()], np.int64)
-    marks = (origin + starts) << 32 | np.array(encoding.ids, np.int64)[firsts]
-    trusted = (starts >= margin) & (starts <= len(chunk) - margin)
+    ids, firsts, starts = (np.array(numbers, np.int64) for numbers in counter.split(chunk))
+    marks = (origin + starts) << 32 | ids[firsts]
+    trusted = (starts >= counter.margin) & (starts <= len(chunk) - counter.margin)
 
     def listed(chosen: np.ndarray) -> dict[int, int]:
         return dict(zip(marks[chosen].tolist(), firsts[chosen].tolist(), strict=True))
 
     in_head, in_tail = starts < shared_chars, starts >= len(chunk) - shared_chars
-    return len(encoding), listed(trusted & in_head), listed(trusted & in_tail)
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
-
-
-class _Counter:
-    """Counts the tokens of texts that need no seams.
-
-    A plain byte-level tokenizer always starts a word at a space that follows a visible character.
-    For such a tokenizer, a task encodes each stretch between those places only once.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = _load(definition)
-        self._by_word = _splits_at_spaces(self._tokenizer)
-        self._words, self._counts = pa.array([], pa.string()), np.empty(0, np.int64)
-
-    def count(self, texts: pa.Array) -> pa.Array:
-        """The number of tokens of each text."""
-        count = self._count_by_word if self._by_word else self._count_by_text
-        counts = map(count, in_slices(utf8_texts(texts)))
-        return pa.chunked_array(counts, pa.int64()).combine_chunks()
-
-    def _count_by_text(self, texts: list[bytes]) -> list[int]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return [len(encode(text.decode(errors="replace"))) for text in texts]
-
-    def _count_by_word(self, texts: list[bytes]) -> np.ndarray:
-        words, bounds = cut_texts(texts, _spaces_after_visible)
-        # The words met first are the common ones, so those are the ones to keep.
-        known = self._words[:_MAX_REMEMBERED_WORDS]
-        numbered = pc.dictionary_encode(pa.concat_arrays([known, words]))
-        self._words = numbered.dictionary
-        steps = range(len(known), len(self._words), _WORDS_PER_CALL)
-        new = [self._count_words(self._words[at : at + _WORDS_PER_CALL]) for at in steps]
-        self._counts = np.concatenate([self._counts[: len(known)], *new])
-        per_word = self._counts[numbered.indices[len(known) :].to_numpy()]
-        return np.diff(np.append(0, np.cumsum(per_word))[bounds])
-
-    def _count_words(self, words: pa.Array) -> np.ndarray:
-        listed = [word.decode(errors="replace") for word in words.view(pa.binary()).to_pylist()]
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        return np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    special = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and all(splitter.get(name) == value for name, value in plain.items())
-        and not any(token.rstrip or " " in token.content for token in special)
-    )
-
-
-def _spaces_after_visible(utf8: bytes) -> np.ndarray:
-    codes = np.frombuffer(utf8, np.uint8)
-    visible = (codes >= ord("!")) & (codes <= ord("~"))
-    return np.flatnonzero(visible[:-1] & (codes[1:] == ord(" "))) + 1
+    return len(ids), listed(trusted & in_head), listed(trusted & in_tail)

@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from reeltally.llm.corpus import BYTE_PAIR_FILE, tokenizer_file
+from reeltally.llm.corpus import BYTE_PAIR_FILE, SENTENCEPIECE_FILE, tokenizer_file
 from reeltally.llm.token_counts import count_tokens
+from tests.llm.small_model import write_unigram_model
 from tests.llm.texts import awkward_docs, prose
 from tests.support import bag
 
@@ -15,29 +18,42 @@ TRICKY = ("'ll", "'s", " ", "   ", "\n\n", "<|endoftext|>", "<|", "é", "é", "
 
 
 def assert_counts_like_the_library(corpus, docs, name=BYTE_PAIR_FILE, **sizes):
-    library = Tokenizer.from_file(tokenizer_file(name))
+    path = tokenizer_file(name)
+    if path.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
     texts = [(doc_id, text or "") for doc_id, text in docs]
-    expected = Counter(
-        (doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False)))
-        for doc_id, text in texts
-    )
-    assert bag(count_tokens(corpus(docs), tokenizer_file(name), **sizes)) == expected
+    expected = Counter((doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts)
+    assert bag(count_tokens(corpus(docs), path, **sizes)) == expected
 
 
-@pytest.mark.parametrize("name", [BYTE_PAIR_FILE, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [BYTE_PAIR_FILE, "word_bpe_49k.json", SENTENCEPIECE_FILE])
 def test_seams_may_fall_inside_special_tokens_contractions_and_spaces(corpus, name):
     draw = random.Random(0)
     docs = [(n, "".join(draw.choices(TRICKY, k=n))) for n in range(400)]
     assert_counts_like_the_library(corpus, docs, name, chunk_chars=100, overlap_chars=45)
 
 
-def test_overlaps_widen_around_words_that_are_longer_than_they_are(corpus):
+@pytest.mark.parametrize("name", [BYTE_PAIR_FILE, SENTENCEPIECE_FILE])
+def test_overlaps_widen_around_words_that_are_longer_than_they_are(corpus, name):
     docs = [
         (size, f"{prose(900, size)} {filler * size} {prose(900, 0)}")
         for size in (70, 600, 9000)
         for filler in ("ab", " ", "7")
     ]
-    assert_counts_like_the_library(corpus, docs, chunk_chars=200, overlap_chars=40)
+    assert_counts_like_the_library(corpus, docs, name, chunk_chars=200, overlap_chars=40)
+
+
+def test_a_unigram_model_widens_to_whole_texts(corpus, tmp_path):
+    draw, model = random.Random(0), write_unigram_model(tmp_path, user_defined=["abca"])
+    docs = [(n, "".join(draw.choices("aabbcc ?", k=10 * n))) for n in range(60)]
+    assert_counts_like_the_library(corpus, docs, model, chunk_chars=100, overlap_chars=45)
+
+
+def test_an_unknown_kind_of_file_is_refused(corpus):
+    with pytest.raises(ValueError, match="must end in"):
+        count_tokens(corpus([]), "ranks.txt")
 
 
 def test_awkward_rows(corpus, no_broadcasts):
