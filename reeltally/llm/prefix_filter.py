@@ -93,7 +93,7 @@ def _limits(prefixes: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _within_limits(min_percent: int) -> Column:
-    """Whether a row of ``_prefixes`` may link with a set, no larger, behind a row of ``_limits``."""
+    """Whether a prefix row's set may link with one, no larger, behind a row of ``_limits``."""
 
     def unlike_all(name: str) -> Column:
         own = F.col(name)
