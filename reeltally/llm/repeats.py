@@ -1,7 +1,7 @@
-"""Removing repeated passages by hashing paragraphs, lines or sentences.
+"""Removing repeated passages by hashing paragraphs, lines, sentences or fragments.
 
-Only digests and offsets are shuffled to find the repeats. A digest's earliest occurrence is a
-partial aggregate, so a passage that is in a third of the corpus reaches it as one row per task.
+Passages are compared by their digests alone. A digest's earliest occurrence is a partial
+aggregate, so a passage that is in a third of the corpus reaches it as one row per task.
 """
 
 from functools import partial
@@ -12,15 +12,20 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from reeltally.llm.documents import document_key, unpack, with_findings
+from reeltally.llm.documents import document_key, keyed_texts, unpack, with_findings
+from reeltally.llm.lookups import lookup_table
 from reeltally.llm.spans import merge_spans
-from reeltally.llm.text_arrays import hash_grams, hash_words, text_function
+from reeltally.llm.text_arrays import hash_grams, hash_words, text_function, utf8_texts
 from reeltally.operators.skew import skew_join
 from reeltally.sources.scratch import materialize, stores_result
 
 UNITS = ("paragraph", "line", "sentence", "fragment")
 
+_DIGESTS = "high array<long>, low array<long>, start array<int>, end array<int>"
+
 # No white space lies above the ideographic space.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(ord("　") + 2)])
 _SENTENCE_ENDS = np.array([ord(mark) for mark in ".!?。！？"], np.uint32)
@@ -48,9 +53,8 @@ def find_repeats(
     """The passages that occur earlier in the corpus, be it in the same document.
 
     Paragraphs end at an empty line, lines at a line feed, and sentences at a line feed or a word
-    that closes with ``.``, ``!`` or ``?``. Fragments are sentences, cut further so that none is
-    longer than ``min_words``. With them, every repeat of one and a half times that length is found,
-    however it is punctuated or wrapped.
+    that closes with ``.``, ``!`` or ``?``. With fragments, every window of ``min_words`` words is
+    a unit, so every repeat of that length or more is found, however it is punctuated or wrapped.
 
     Units are compared without regard to case and spacing. A unit of fewer than ``min_words`` words
     takes in the words before it to reach that length, so a stock phrase is a repeat only as part of
@@ -63,27 +67,14 @@ def find_repeats(
     """
     if unit not in UNITS or min_words < 1:
         raise ValueError(f"The unit must be one of {UNITS} and min_words at least 1")
-    digest_units = text_function(
-        partial(_digest_units, unit=unit, min_words=min_words),
-        "high array<long>, low array<long>, start array<int>, end array<int>",
-    )
-    ranked = docs.select(
-        document_key(),
-        (F.lit(0) if rank is None else rank).alias("rank"),
-        digest_units("text").alias("units"),
-    ).select("document", "rank", "units.*")
-    units = materialize(
-        ranked.select("document", "rank", F.inline(F.arrays_zip("high", "low", "start", "end")))
-    )
-    place = F.struct("rank", "document", "start")
-    earliest = (
-        units.groupBy("high", "low")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-    repeats = skew_join(units, earliest, ["high", "low"]).where(place != F.col("first"))
-    opening = F.min_by("first", F.struct("start", "end")).alias("first")
-    return merge_spans(repeats, opening).select(
+    rank = F.lit(0) if rank is None else rank
+    if unit == "fragment":
+        passages = _passages_of_windows(docs, min_words, rank)
+    else:
+        digest = text_function(partial(_digest_units, unit=unit, min_words=min_words), _DIGESTS)
+        units = _stored_units(docs, document_key(), rank, digest("text"))
+        passages = _passages(_later(units, _earliest(units)))
+    return passages.select(
         "document",
         "start",
         "end",
@@ -92,50 +83,153 @@ def find_repeats(
     )
 
 
+def _passages_of_windows(docs: DataFrame, min_words: int, rank: Column) -> DataFrame:
+    """What comparing all windows of ``min_words`` words would find, without a row for each.
+
+    Every window lies in one fragment, and equal windows lie in fragments with equal anchors. A
+    fragment that has an earlier copy is a repeat throughout. Any other can share a window only with
+    a different fragment of its anchor, and only those are compared window by window.
+    """
+    fragments = _shared_fragments(docs, min_words, rank)
+    details = F.min("anchor").alias("anchor"), F.min_by("end", _place()).alias("first_end")
+    originals = materialize(_earliest(fragments, *details))
+    windows = _windows_in(_with_shared_anchor(originals), docs, min_words)
+    later_windows = materialize(_later(windows, _earliest(windows)))
+    passages = _passages(_later(fragments, originals).unionByName(later_windows))
+
+    # The window that opens a fragment can be older than the fragment's first copy.
+    older = later_windows.select(_place().alias("first"), F.col("first").alias("older"))
+    traced = skew_join(passages, older.distinct(), "first", "left")
+    return traced.withColumn("first", F.coalesce("older", "first"))
+
+
+@stores_result
+def _shared_fragments(docs: DataFrame, min_words: int, rank: Column) -> DataFrame:
+    """The fragments whose anchor occurs more than once. No other holds a window that does."""
+    digest = text_function(
+        partial(_digest_fragments, min_words=min_words), f"anchor array<long>, {_DIGESTS}"
+    )
+    return _with_shared_anchor(_stored_units(docs, document_key(), rank, digest("text")))
+
+
+def _with_shared_anchor(fragments: DataFrame) -> DataFrame:
+    shared = fragments.groupBy("anchor").count().where(F.col("count") > 1)
+    return skew_join(fragments, shared.select("anchor"), "anchor")
+
+
+def _windows_in(originals: DataFrame, docs: DataFrame, min_words: int) -> DataFrame:
+    """Every window of these first copies of fragments, as a unit."""
+    span = F.struct("first.start", F.col("first_end").alias("end"))
+    wanted = originals.groupBy("first.document", "first.rank").agg(F.collect_list(span).alias("at"))
+    spans = lookup_table(wanted.select("document", "rank", "at.start", "at.end"))
+    result = DataType.fromDDL(_DIGESTS)
+    arrow_type = to_arrow_type(result)
+
+    def digest_windows(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(utf8_texts(texts), starts.to_pylist(), ends.to_pylist(), strict=True)
+        return pa.array([_digest_windows(*row, min_words) for row in rows], arrow_type)
+
+    digests = F.arrow_udf(digest_windows, result).asNondeterministic()("text", "start", "end")
+    texts = keyed_texts(docs).join(spans, "document")
+    return _stored_units(texts, F.col("document"), F.col("rank"), digests)
+
+
+def _stored_units(texts: DataFrame, document: Column, rank: Column, digests: Column) -> DataFrame:
+    """A table with one row for each entry of the arrays in ``digests``."""
+    arrays = texts.select(document, rank.alias("rank"), digests.alias("units"))
+    arrays = arrays.select("document", "rank", "units.*")
+    units = F.inline(F.arrays_zip(*arrays.drop("document", "rank").columns))
+    return materialize(arrays.select("document", "rank", units))
+
+
+def _place() -> Column:
+    return F.struct("rank", "document", "start")
+
+
+def _earliest(units: DataFrame, *details: Column) -> DataFrame:
+    """The ``first`` place of each digest, and the number of its ``occurrences``."""
+    return units.groupBy("high", "low").agg(
+        F.min(_place()).alias("first"), F.count("*").alias("occurrences"), *details
+    )
+
+
+def _later(units: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The units that are not at the ``first`` place of their digest."""
+    repeated = earliest.where(F.col("occurrences") > 1).select("high", "low", "first")
+    later = skew_join(units, repeated, ["high", "low"]).where(_place() != F.col("first"))
+    return later.select("document", "rank", "start", "end", "first")
+
+
+def _passages(repeats: DataFrame) -> DataFrame:
+    opening = F.min_by("first", F.struct("start", "end")).alias("first")
+    return merge_spans(repeats.drop("rank"), opening)
+
+
+class _Words:
+    """The words of a text. ``starts`` has one entry more than ``ends``: the end of the text."""
+
+    def __init__(self, utf8: bytes):
+        text = utf8.decode(errors="replace")
+        self.codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        is_space = _IS_SPACE.take(self.codes, mode="clip")
+        edges = np.flatnonzero(np.diff(is_space, prepend=True, append=True))
+        self.starts, self.ends = np.append(edges[::2], len(self.codes)), edges[1::2]
+        self.plain = f" {' '.join(text.casefold().split())} ".encode()
+
+    def digests(self, begin: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The two halves of the 128-bit digest of each run of words, and its offsets."""
+        plain, starts = self.plain, self.starts
+        gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" "))
+        bounds = zip(gaps[begin].tolist(), gaps[stop].tolist(), strict=True)
+        digests = b"".join([xxhash.xxh3_128_digest(plain[left:right]) for left, right in bounds])
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        return high, low, starts[begin].astype(np.int32), starts[stop].astype(np.int32)
+
+
 def _digest_units(utf8: bytes, unit: str, min_words: int) -> tuple[np.ndarray, ...] | None:
-    """The two halves of each unit's 128-bit digest, and its offsets."""
-    text = utf8.decode(errors="replace")
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    edges = np.flatnonzero(np.diff(_IS_SPACE.take(codes, mode="clip"), prepend=True, append=True))
-    starts, ends = np.append(edges[::2], len(codes)), edges[1::2]
-    if len(ends) < min_words:
+    """The digest and the offsets of each paragraph, line or sentence."""
+    words = _Words(utf8)
+    if len(words.ends) < min_words:
         return None
 
-    plain = f" {' '.join(text.casefold().split())} ".encode()
-    line_feeds_after = np.diff(np.searchsorted(np.flatnonzero(codes == ord("\n")), starts))
-    closes = line_feeds_after >= (2 if unit == "paragraph" else 1)
-    if unit in ("sentence", "fragment"):
-        marked = (codes[ends - 1] == _SENTENCE_ENDS[:, None]).any(axis=0)
-        closes |= marked
-        if unit == "fragment":
-            closes[min_words - 1] = closes[_fragment_ends(plain, marked, min_words)] = True
+    line_feeds = np.flatnonzero(words.codes == ord("\n"))
+    closes = np.diff(np.searchsorted(line_feeds, words.starts)) >= (2 if unit == "paragraph" else 1)
+    if unit == "sentence":
+        closes |= (words.codes[words.ends - 1] == _SENTENCE_ENDS[:, None]).any(axis=0)
     closes[-1] = True
     stop = np.flatnonzero(closes) + 1
     begin = np.minimum(np.append(0, stop[:-1]), stop - min_words)
-    begin, stop = begin[begin >= 0], stop[begin >= 0]
-
-    gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" "))
-    bounds = zip(gaps[begin].tolist(), gaps[stop].tolist(), strict=True)
-    digests = b"".join([xxhash.xxh3_128_digest(plain[left:right]) for left, right in bounds])
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    return high, low, starts[begin].astype(np.int32), starts[stop].astype(np.int32)
+    return words.digests(begin[begin >= 0], stop[begin >= 0])
 
 
-def _fragment_ends(plain: bytes, marked: np.ndarray, min_words: int) -> np.ndarray:
-    """The words after which long sentences are cut, given those ``marked`` as sentence ends.
+def _digest_fragments(utf8: bytes, min_words: int) -> tuple[np.ndarray, ...] | None:
+    """The anchor, the digest and the offsets of each fragment.
 
-    In any unmarked stretch of half ``min_words``, a unit ends where the last ``min_words`` words
-    have the lowest hash. The words alone decide this, so all copies of a passage are cut alike.
+    A window's anchor is the lowest hash among its runs of just over half ``min_words``, so its own
+    words alone decide it. A fragment is made of the windows that have their anchor at one place,
+    the leftmost in a tie. Each has it at another offset, so no two of them are equal.
     """
-    marked, stretch = marked[min_words - 1 :], (min_words + 1) // 2
-    if np.diff(np.flatnonzero(marked), prepend=-1, append=len(marked)).max() <= stretch:
-        return np.empty(0, int)
-    draws = np.where(marked, 0, hash_grams(hash_words(plain.split()), min_words))
-    lowest = np.pad(sliding_window_view(draws, stretch).min(axis=1), stretch - 1)
-    chosen = np.flatnonzero(draws == sliding_window_view(lowest, stretch).max(axis=1))
-    # Where a text stutters, all places tie. One cut per stretch covers them all.
-    differs = (np.diff(draws[chosen]) != 0) | (np.diff(chosen // stretch) != 0)
-    return chosen[np.append(True, differs)] + min_words - 1
+    words = _Words(utf8)
+    if len(words.ends) < min_words:
+        return None
+
+    stretch = (min_words + 1) // 2
+    draws = hash_grams(hash_words(words.plain.split()), min_words - stretch + 1)
+    anchors = sliding_window_view(draws, stretch).min(axis=1)
+    closes = np.append(anchors[1:] != anchors[:-1], True) | (anchors == draws[: len(anchors)])
+    last = np.flatnonzero(closes)
+    begin = np.append(0, last[:-1] + 1)
+    return anchors[last].view(np.int64), *words.digests(begin, last + min_words)
+
+
+def _digest_windows(
+    utf8: bytes, starts: list[int], ends: list[int], min_words: int
+) -> tuple[np.ndarray, ...]:
+    """The digest and the offsets of each window that lies within one of the given spans."""
+    words = _Words(utf8)
+    first, stop = np.searchsorted(words.starts, [starts, ends])
+    begin = np.concatenate(list(map(np.arange, first, stop - min_words + 1)))
+    return words.digests(begin, begin + min_words)
 
 
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

@@ -54,6 +54,17 @@ def test_a_long_passage_is_found_without_any_punctuation(corpus, length, found):
         assert row.text.startswith(text[: text.index("<")]) and row.text.endswith(f"{n}> end")
 
 
+def test_a_passage_barely_long_enough_is_found(corpus):
+    passages = [words(length, 100 * seed + length) for length in range(50, 74) for seed in range(4)]
+    docs = [
+        (n, " ".join([*words(n % 61, 1000 + n), f"<{n}", *passages[n // 2], f"{n}>", "end"]))
+        for n in range(2 * len(passages))
+    ]
+    cleaned = remove_repeats(corpus(docs)).orderBy("doc_id").collect()
+    sources = [[cut.first_doc_id for cut in row.removed] for row in cleaned]
+    assert sources == [[n - 1] if n % 2 else [] for n, _ in docs]
+
+
 def test_a_stuttering_text_shrinks_to_its_opening(corpus):
     (row,) = remove_repeats(corpus([(1, "Buy " + "now " * 5000)])).collect()
     assert len(row.removed) == 1 and len(row.text.split()) <= 50
