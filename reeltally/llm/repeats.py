@@ -54,7 +54,8 @@ def find_repeats(
 
     Paragraphs end at an empty line, lines at a line feed, and sentences at a line feed or a word
     that closes with ``.``, ``!`` or ``?``. With fragments, every window of ``min_words`` words is
-    a unit, so every repeat of that length or more is found, however it is punctuated or wrapped.
+    a unit, so every repeat of that length or more is found from its first word to its last, however
+    it is punctuated or wrapped.
 
     Units are compared without regard to case and spacing. A unit of fewer than ``min_words`` words
     takes in the words before it to reach that length, so a stock phrase is a repeat only as part of

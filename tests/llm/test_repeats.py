@@ -1,5 +1,6 @@
 """Removing repeated paragraphs, lines and passages."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -65,6 +66,32 @@ def test_a_passage_barely_long_enough_is_found(corpus):
     assert sources == [[n - 1] if n % 2 else [] for n, _ in docs]
 
 
+def test_a_repeated_line_is_cut_from_its_first_word_to_its_last(corpus):
+    lines = [" ".join(words(81 + seed, seed)) for seed in range(20)]
+    docs = [(n, f"<{n}\n{lines[n // 2]}\n{n}>") for n in range(2 * len(lines))]
+    expected = [(n, f"<{n}\n{n}>" if n % 2 else text) for n, text in docs]
+    assert rows(remove_repeats(corpus(docs)), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("min_words", [9, 12])
+def test_cuts_and_their_sources_are_those_of_all_windows(corpus, no_broadcasts, min_words):
+    # Texts of two made-up words overlap, stutter and tie in every way.
+    docs = [(n, "".join(random.Random(n % 25).choices(["a ", "b "], k=30 + n))) for n in range(40)]
+    earliest, expected = {}, {n: [] for n, _ in docs}
+    for n, text in docs:
+        for end in range(2 * min_words, len(text) + 1, 2):
+            start, cuts = end - 2 * min_words, expected[n]
+            first = earliest.setdefault(text[start:end], (n, start))
+            if first == (n, start):
+                continue
+            if cuts and start <= cuts[-1][1]:
+                cuts[-1][1] = end
+            else:
+                cuts.append([start, end, *first])
+    cleaned = remove_repeats(corpus(docs + docs[:5]), min_words=min_words).collect()
+    assert {row.doc_id: [list(cut) for cut in row.removed] for row in cleaned} == expected
+
+
 def test_a_stuttering_text_shrinks_to_its_opening(corpus):
     (row,) = remove_repeats(corpus([(1, "Buy " + "now " * 5000)])).collect()
     assert len(row.removed) == 1 and len(row.text.split()) <= 50
