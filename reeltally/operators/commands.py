@@ -16,7 +16,7 @@ from reeltally.operators.compare import with_shared_count
 from reeltally.operators.evaluation import recommendation_coverage
 from reeltally.operators.history import watch_summary
 from reeltally.operators.ordering import result_count
-from reeltally.operators.search import matching_genre_lists
+from reeltally.operators.search import count_by_genre
 from reeltally.operators.skew import skew_join
 from reeltally.operators.taste import favorite_genres, user_genre_counts
 from reeltally.operators.watches import opinions, rows_of_users, watches
@@ -82,8 +82,7 @@ def _answer_movie(questions: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _answer_genre(questions: DataFrame, movies: DataFrame) -> DataFrame:
     searches = _terms(questions, "genre", "genre", "string").toDF("search_id", "genre")
-    lists = matching_genre_lists(movies, searches).withColumnRenamed("search_id", "question")
-    return _add_up(lists, movies, "genres")
+    return count_by_genre(movies, searches).withColumnRenamed("search_id", "question")
 
 
 def _answer_fav(questions: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.catalog import bare_title, distinct_genres, plain_title
-from reeltally.operators.skew import skew_join
+from reeltally.operators.ordering import result_count
+from reeltally.operators.skew import skew_join, spread, tiled_join
+from reeltally.sources.scratch import materialize
 
 
 def _terms(requests: DataFrame, key: str, column: str) -> DataFrame:
@@ -59,7 +61,7 @@ def matching_genre_lists(movies: DataFrame, searches: DataFrame) -> DataFrame:
     """
     pieces = movies.select("genres").distinct().withColumn("genre", F.explode(distinct_genres()))
     return (
-        skew_join(_terms(searches, "search_id", "genre"), pieces, "genre")
+        tiled_join(_terms(searches, "search_id", "genre"), pieces, "genre")
         .groupBy("search_id", "genres")
         .agg(F.count("*").alias("matched"))
     )
@@ -71,6 +73,51 @@ def movies_by_genre(stats: DataFrame, searches: DataFrame) -> DataFrame:
     return skew_join(stats, lists, "genres").select("search_id", *stats.columns)
 
 
+def _subsets(rows: DataFrame) -> DataFrame:
+    """Each row once for every sorted ``subset`` of its ``names`` but the empty one."""
+    picks = F.sequence(F.lit(1), F.pow(2, F.size("names")).cast("int") - 1)
+    subset = F.filter("names", lambda _, place: F.bit_get("pick", place) == 1)
+    return (
+        spread(rows.withColumn("names", F.sort_array("names")), *rows.columns)
+        .withColumn("pick", F.explode(picks))
+        .withColumn("subset", subset)
+        .drop("names", "pick")
+    )
+
+
+def count_by_genre(movies: DataFrame, searches: DataFrame) -> DataFrame:
+    """For each ``search_id`` that finds any, the ``result_count`` of its ``movies_by_genre``.
+
+    Most searches match a large part of all genre lists, so the two are not paired. Movies are
+    counted per subset of their genres, and a search adds the counts of its odd subsets and takes
+    off those of its even ones. Only a search or list that would have more subsets than there are
+    rows on the other side is paired with these.
+    """
+    terms = _terms(searches, "search_id", "genre")
+    asked = materialize(terms.groupBy("search_id").agg(F.collect_list("genre").alias("names")))
+    listed = result_count(movies.where(F.isnotnull("genres")), ["genres"])
+    lists = materialize(listed.withColumn("names", distinct_genres()))
+    is_short_search = F.size("names") < lists.count().bit_length()
+    is_short_list = F.size("names") < asked.count().bit_length()
+    total = F.sum("result_count").alias("result_count")
+
+    def paired(some_asked: DataFrame, some_lists: DataFrame) -> DataFrame:
+        their_terms = some_asked.withColumn("genre", F.explode("names"))
+        matches = matching_genre_lists(some_lists, their_terms)
+        return skew_join(matches, some_lists, "genres").select("search_id", "result_count")
+
+    having_all = _subsets(lists.where(is_short_list)).groupBy("subset").agg(total)
+    sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
+    return (
+        skew_join(_subsets(asked.where(is_short_search)), having_all, "subset")
+        .select("search_id", (sign * F.col("result_count")).alias("result_count"))
+        .union(paired(asked.where(is_short_search), lists.where(~is_short_list)))
+        .union(paired(asked.where(~is_short_search), lists))
+        .groupBy("search_id")
+        .agg(total)
+    )
+
+
 def movies_with_all_genres(stats: DataFrame, searches: DataFrame) -> DataFrame:
     """For each ``search_id`` that names genres, the movies having every one of them."""
     asked = (

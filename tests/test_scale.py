@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs' behaviour on large data rests on."""
 
 import re
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from reeltally import explorer
 from reeltally.explorer import Explorer
+from reeltally.functions.catalog import STANDARD_GENRES
+from reeltally.operators.commands import answer_commands
 from reeltally.operators.recommend import recommend_all
 from reeltally.operators.skew import hot_keys, salted_join, skew_join, tiled_join
 from reeltally.plans.inputs import Inputs
 from reeltally.plans.registry import QUERIES
+from reeltally.sources import schemas
 from reeltally.sources.scratch import materialize, shared_folder
 from tests.event_log import recorded
 from tests.support import bag
@@ -146,3 +150,19 @@ def test_one_request_filters_its_users_in_the_scan(spark, odd_data, plan_of):
 
 def test_charts_trim_each_task_before_the_shuffle(spark, odd_data, plan_of):
     assert ", 20, Partial" in plan_of(QUERIES["top_movies_per_genre"](spark, str(odd_data)))
+
+
+def test_genre_commands_are_counted_without_meeting_every_genre_list(spark, frame, ratings):
+    triples = list(combinations(STANDARD_GENRES, 3))
+    many = (*STANDARD_GENRES[1:], *(f"Style {number}" for number in range(17)))
+    lists = [*triples, *triples[:50], many, many, ("War", "War"), ("", "War"), ("",), ("war",)]
+    searches = [*triples, many, ("War", "War"), ("Action|Adventure",), ("Style 3",), ("Unknown",)]
+    catalog = [(number, "", "|".join(names)) for number, names in enumerate(lists)]
+    typed = [(number, "genre " + ",".join(names)) for number, names in enumerate(searches)]
+    movies = frame([*catalog, (-1, "", None)], schemas.MOVIES)
+    commands = frame(typed, "command_id long, command_text string")
+    with recorded(spark) as work:
+        answers = sorted(answer_commands(movies, ratings, commands).collect())
+    expected = [sum(not set(asked).isdisjoint(names) for names in lists) for asked in searches]
+    assert [answer.result_count for answer in answers] == expected
+    assert work.rows_shuffled < 40 * (len(lists) + len(searches))
