@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.catalog import plain_tag, split_genres, title_year
 from reeltally.functions.ratings import is_user, popularity_score, rating_parts, rounded_mean
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.skew import skew_join
+from reeltally.operators.skew import bounded_join
 
 CATALOG_COLUMNS = ("movie_id", "title", "genres", "year")
 STATS_COLUMNS = (*CATALOG_COLUMNS, "avg_rating", "watches")
@@ -36,10 +36,11 @@ def movie_reviews(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every rating with its movie, and one row per unrated movie. Missing numbers are 0.
 
     This is an outer join taken apart: Spark can neither broadcast the preserved side of such a join
-    nor split a hot key on its other side.
+    nor split a hot key on its other side. The ratings are measured at once, so that each task gets
+    a bounded share of them.
     """
     catalog = with_year(movies)
-    rated = skew_join(ratings, catalog, "movie_id")
+    rated = bounded_join(ratings, catalog, "movie_id")
     unrated = catalog.join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
     numbers = ["user_id", "rating", "rated_at"]
     return (

@@ -1,6 +1,8 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql.types import IntegralType
 MAX_BROADCAST_BYTES = 64 * 2**20
 # So few rows of ids are no burden on a task, even if they all have one key.
 MIN_ROWS_TO_SPLIT = 2_000_000
+# The share of a measured table that one task sorts or aggregates, however large the table is.
+ROWS_PER_TASK = 500_000
 
 _ROUTE = "_route"
 _SALT = "_salt"
@@ -53,21 +57,86 @@ def hot_keys(frame: DataFrame, *columns: str) -> dict[str, list[int]]:
     return {column: [row.id for row in hot if row.column == column] for column in columns}
 
 
+class Load(NamedTuple):
+    """How many ``tasks`` a table needs, None if it is small, and each column's ``hot`` ids."""
+
+    tasks: int | None
+    hot: dict[str, list[int]]
+
+
+def measure_load(frame: DataFrame, *columns: str) -> Load:
+    """Estimate a table's ``Load`` in one pass. It decides where rows go, never which are kept.
+
+    An id is hot if it would fill a quarter of a task, so a column has at most four per task.
+    """
+    small = Load(None, {column: [] for column in columns})
+    if frame.isStreaming:
+        return small
+    share = min(_SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, 1.0)
+    sampled = frame.select(*columns).sample(share, seed=0)
+    found = (
+        sampled.unpivot([], list(columns), "column", "id")
+        .rollup("column", "id")
+        .agg((F.count("*") / share).alias("rows"))
+        .where(F.col("rows") * 4 > ROWS_PER_TASK)
+        .collect()
+    )
+    rows = max((row.rows for row in found if row.column), default=0)
+    if rows <= MIN_ROWS_TO_SPLIT:
+        return small
+    hot = [row for row in found if row.id is not None]
+    return Load(
+        max(task_count(frame.sparkSession), math.ceil(rows / ROWS_PER_TASK)),
+        {column: [row.id for row in hot if row.column == column] for column in columns},
+    )
+
+
+def _one_salt(frame: DataFrame, key: str, hot: Sequence[int], tasks: int) -> Column:
+    is_split = F.col(key).isin(hot) | F.isnull(key)
+    return F.when(is_split, F.pmod(F.hash(*frame.columns), F.lit(tasks))).otherwise(0)
+
+
+def deal(frame: DataFrame, by: str, load: Load) -> DataFrame:
+    """Share out a large table for an aggregate whose keys include ``by``.
+
+    A task then holds the groups of a bounded number of rows. Only hot ids span several tasks.
+    """
+    if not load.tasks:
+        return frame
+    if not load.hot[by]:
+        return frame.repartition(load.tasks, by)
+    return frame.repartition(load.tasks, by, _one_salt(frame, by, load.hot[by], load.tasks))
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    hot: Sequence[int],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """An equi-join that deals the ``hot`` values of its first key over all tasks.
 
     Unlike ``skew_join`` it needs no session settings, and it works where a hot key's rows compress
     too well to look large. The rows of ``right`` with such a key are copied to every task.
+    With ``tasks``, the join runs in just that many, which adaptive execution does not merge.
     """
-    if not hot:
+    if not hot and not tasks:
         return skew_join(left, right, on, how)
-    is_hot, tasks = F.col(on[0]).isin(hot), task_count(left.sparkSession)
-    one_salt = F.when(is_hot, F.pmod(F.hash(*left.columns), F.lit(tasks))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+    hot, keys, salts = list(hot), [*on, _SALT], tasks or task_count(left.sparkSession)
+    every_salt = F.sequence(F.lit(0), F.when(F.col(on[0]).isin(hot), salts - 1).otherwise(0))
+    salted = left.withColumn(_SALT, _one_salt(left, on[0], hot, salts))
     copied = right.withColumn(_SALT, F.explode(every_salt))
-    return left.withColumn(_SALT, one_salt).join(copied, [*on, _SALT], how).drop(_SALT)
+    if tasks:
+        salted, copied = salted.repartition(tasks, *keys), copied.repartition(tasks, *keys)
+    return salted.join(copied, keys, how).drop(_SALT)
+
+
+def bounded_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An equi-join in which a task gets a bounded share of ``left``, which is measured at once."""
+    load = measure_load(left, on)
+    return salted_join(left, right, [on], load.hot[on], how, load.tasks)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

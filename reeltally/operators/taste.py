@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.catalog import split_genres
 from reeltally.functions.ratings import is_user
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.skew import salted_join, skew_join
+from reeltally.operators.skew import deal, measure_load, salted_join, skew_join
 from reeltally.operators.watches import members_of
 
 # The worst rank that still makes a genre a favorite, and how many genres lead a user's taste.
@@ -27,12 +27,16 @@ def user_genre_counts(
     """The ``counts`` frame. A watch counts for each genre as often as its movie lists it.
 
     If a row of ``ratings`` stands for several watches, ``times`` names the column that says so.
-    Known ``hot_movies`` are salted; otherwise their split is left to adaptive execution.
+    The ratings are measured at once, so that each task gets a bounded share of them. Known
+    ``hot_movies`` are salted along with those that this finds.
     """
-    genre_lists = movies.select("movie_id", split_genres().alias("genre_list"))
+    rated = ratings.where(is_user()).select("user_id", "movie_id", *([times] if times else []))
+    load = measure_load(rated, "user_id", "movie_id")
+    genre_lists, hot = movies.select("movie_id", "genres"), [*hot_movies, *load.hot["movie_id"]]
+    watched = salted_join(rated, genre_lists, ["movie_id"], hot, tasks=load.tasks)
     return (
-        salted_join(ratings.where(is_user()), genre_lists, ["movie_id"], hot_movies)
-        .withColumn("genre", F.explode("genre_list"))
+        deal(watched, "user_id", load)
+        .withColumn("genre", F.explode(split_genres()))
         .groupBy("user_id", "genre")
         .agg((F.sum(times) if times else F.count("*")).alias("watch_count"))
     )
