@@ -13,7 +13,7 @@ from reeltally.functions.ratings import is_user
 from reeltally.jobs.publishing import INPUT_TABLES, Published
 from reeltally.jobs.segmentation import SegmentStore
 from reeltally.operators.catalog import movie_reviews, movie_stats
-from reeltally.operators.skew import skew_join
+from reeltally.operators.skew import bounded_join
 from reeltally.operators.watches import rows_of_users
 from reeltally.sources.scratch import materialize, scratch_scope
 from reeltally.sources.versions import VersionedFolder
@@ -39,7 +39,7 @@ def erase_users(folder: str, users: DataFrame, request: str) -> DataFrame:
     def remaining(rows: DataFrame) -> DataFrame:
         if "user_id" not in rows.columns:
             return rows
-        return skew_join(rows, erased, "user_id", "left_anti").select(*rows.columns)
+        return bounded_join(rows, erased, "user_id", "left_anti").select(*rows.columns)
 
     with versions.commit(label) as path:
         new = Published(spark, path)
@@ -61,7 +61,7 @@ def erase_users(folder: str, users: DataFrame, request: str) -> DataFrame:
 
 def _require_no_trace(tables: dict[str, DataFrame], erased: DataFrame) -> None:
     traces = (
-        rows_of_users(rows.select("user_id"), erased).withColumn("table", F.lit(name))
+        rows_of_users(rows.select("user_id").distinct(), erased).withColumn("table", F.lit(name))
         for name, rows in tables.items()
         if "user_id" in rows.columns
     )
