@@ -72,23 +72,21 @@ def measure_load(frame: DataFrame, *columns: str) -> Load:
     small = Load(None, {column: [] for column in columns})
     if frame.isStreaming:
         return small
-    share = min(_SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, 1.0)
+    share, width = min(_SAMPLED_ROWS_PER_TASK / ROWS_PER_TASK, 1.0), task_count(frame.sparkSession)
     sampled = frame.select(*columns).sample(share, seed=0)
     found = (
         sampled.unpivot([], list(columns), "column", "id")
         .rollup("column", "id")
         .agg((F.count("*") / share).alias("rows"))
-        .where(F.col("rows") * 4 > ROWS_PER_TASK)
+        .where(F.col("rows") * 4 > min(ROWS_PER_TASK, MIN_ROWS_TO_SPLIT / width))
         .collect()
     )
     rows = max((row.rows for row in found if row.column), default=0)
     if rows <= MIN_ROWS_TO_SPLIT:
         return small
-    hot = [row for row in found if row.id is not None]
-    return Load(
-        max(task_count(frame.sparkSession), math.ceil(rows / ROWS_PER_TASK)),
-        {column: [row.id for row in hot if row.column == column] for column in columns},
-    )
+    tasks = max(width, math.ceil(rows / ROWS_PER_TASK))
+    hot = [row for row in found if row.id is not None and row.rows * 4 > rows / tasks]
+    return Load(tasks, {name: [row.id for row in hot if row.column == name] for name in columns})
 
 
 def _one_salt(frame: DataFrame, key: str, hot: Sequence[int], tasks: int) -> Column:
