@@ -13,7 +13,7 @@ from reeltally.functions.ratings import is_user
 from reeltally.jobs.publishing import INPUT_TABLES, Published
 from reeltally.jobs.segmentation import SegmentStore
 from reeltally.operators.catalog import movie_reviews, movie_stats
-from reeltally.operators.skew import bounded_join
+from reeltally.operators.skew import measure_load, salted_join, skew_join
 from reeltally.operators.watches import rows_of_users
 from reeltally.sources.scratch import materialize, scratch_scope
 from reeltally.sources.versions import VersionedFolder
@@ -39,7 +39,12 @@ def erase_users(folder: str, users: DataFrame, request: str) -> DataFrame:
     def remaining(rows: DataFrame) -> DataFrame:
         if "user_id" not in rows.columns:
             return rows
-        return bounded_join(rows, erased, "user_id", "left_anti").select(*rows.columns)
+        tasks, hot = measure_load(rows, "user_id")
+        if tasks:
+            others = salted_join(rows, erased, ["user_id"], hot["user_id"], "left_anti", tasks)
+        else:
+            others = skew_join(rows, erased, "user_id", "left_anti")
+        return others.select(*rows.columns)
 
     with versions.commit(label) as path:
         new = Published(spark, path)
