@@ -51,7 +51,7 @@ def log_settings(folder: Path) -> dict[str, str]:
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Work]:
     """Yield a record that is filled when the block ends."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     listeners, work = spark.sparkContext._jsc.sc().listenerBus(), Work()
     listeners.waitUntilEmpty()
     start = log.stat().st_size
