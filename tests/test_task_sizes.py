@@ -60,6 +60,7 @@ def test_more_ratings_make_more_tasks_and_not_larger_ones(spark, movies, small_t
         "genre_rank_matrix",
         "refresh_favorites",
         "segment_profiles",
+        "segment_users",
     ],
 )
 def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, small_tasks, name):
