@@ -10,7 +10,7 @@ from reeltally.functions.times import is_plausible_time, month_label, utc_month
 from reeltally.operators.catalog import with_score, with_year
 from reeltally.operators.ordering import number_rows, top_per_group
 from reeltally.operators.recommend import best_first
-from reeltally.operators.skew import skew_join
+from reeltally.operators.skew import deal, measure_load, salted_join, skew_join
 from reeltally.operators.watches import latest_ratings
 from reeltally.sources.scratch import materialize
 
@@ -119,17 +119,21 @@ def genre_year_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def monthly_genre_trends(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each genre's audience per UTC month, its ``share`` of all watches and its ``change``."""
-    dated = ratings.where(is_user() & is_plausible_time()).withColumn("month", utc_month())
-    catalog = movies.select("movie_id", _genres_and_total().alias("genres"))
-    viewer = F.when(F.col("genre").isNotNull(), F.col("user_id"))
+    dated = ratings.where(is_user() & is_plausible_time()).select(
+        "user_id", "movie_id", "rating", utc_month().alias("month")
+    )
+    catalog, load = movies.select("movie_id", "genres"), measure_load(dated, "user_id", "movie_id")
+    watched = salted_join(dated, catalog, ["movie_id"], load.hot["movie_id"], tasks=load.tasks)
     monthly = (
-        skew_join(dated, catalog, "movie_id")
-        .withColumn("genre", F.explode("genres"))
+        deal(watched, "user_id", load)
+        .withColumn("genre", F.explode(_genres_and_total()))
+        .groupBy("genre", "month", "user_id")
+        .agg(F.count("*").alias("times"), F.sum(rating_or_zero()).alias("stars"))
         .groupBy("genre", "month")
         .agg(
-            F.count("*").alias("watches"),
-            F.count_distinct(viewer).alias("viewers"),
-            F.avg(rating_or_zero()).alias("mean_rating"),
+            F.sum("times").alias("watches"),
+            F.count("*").alias("viewers"),
+            (F.sum("stars") / F.sum("times")).alias("mean_rating"),
         )
     )
     all_watches = F.max("watches").over(Window.partitionBy("month"))
