@@ -68,6 +68,7 @@ def test_more_ratings_make_more_tasks_and_not_larger_ones(spark, movies, small_t
         "top_genres",
         "user_genre_counts",
         "monthly_genre_trends",
+        "publish_delivery",
     ],
 )
 def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, small_tasks, name):
