@@ -12,13 +12,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.models.factors import FactorModel
 from reeltally.operators.ordering import number_rows, top_per_group
-from reeltally.operators.skew import skew_join, spread, task_count
+from reeltally.operators.skew import sized_join, skew_join, spread, task_count
 from reeltally.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +28,8 @@ _USERS_PER_TILE = 4096
 _GROWTH = 4
 # Keeps rounding from making a bound look smaller than it is.
 _SAFETY = 1 + 1e-9
+_BYTES_PER_ID = 48
+_ENTRY_SCHEMA = "user_id long, movie_id long, slot long, affinity double"
 
 
 def best_unseen(model: FactorModel, seen: DataFrame, top_n: int, stretch: int = 1024) -> DataFrame:
@@ -38,14 +41,25 @@ def best_unseen(model: FactorModel, seen: DataFrame, top_n: int, stretch: int =
     shelf = materialize(
         number_rows(model.movies.withColumn("length", _length("appeal")), by_length, name="slot")
     ).withColumn("stretch", F.floor((F.col("slot") - 1) / stretch))
-    readers, carried, finished, first = model.users, [], [], 0
-    while True:
-        after = max(first * _GROWTH, 1)
+
+    def longest_appeal(number: int) -> float | None:
+        return shelf.where(F.col("stretch") == number).agg(F.max("length")).first()[0]
+
+    opening = materialize(_first_lists(model.users, shelf, seen, top_n, longest_appeal(1)))
+    readers = opening.where(F.isnull("position")).select("user_id", "taste")
+    entries = opening.where(F.isnotnull("position")).drop("taste")
+    finished, first = [entries.where("settled").drop("settled")], 1
+    lists = entries.where(~F.col("settled")).drop("settled")
+    if reading := readers.count():
+        ids = readers.select("user_id")
+        seen = materialize(sized_join(seen, ids, "user_id", right_bytes=reading * _BYTES_PER_ID))
+    while reading:
+        after = first * _GROWTH
         scored = _score(readers, shelf, seen, range(first, after), top_n)
-        offered = reduce(DataFrame.unionByName, carried, scored)
+        offered = scored.unionByName(lists.drop("position"))
         best_first = [F.desc("affinity"), "slot"]
         lists = materialize(top_per_group(offered, best_first, ["user_id"], top_n))
-        longest_unread = shelf.where(F.col("stretch") == after).agg(F.max("length")).first()[0]
+        longest_unread = longest_appeal(after)
         if longest_unread is None:
             break
         last_entries = lists.where(F.col("position") == top_n).select("user_id", "affinity")
@@ -58,7 +72,7 @@ def best_unseen(model: FactorModel, seen: DataFrame, top_n: int, stretch: int =
         if readers.isEmpty():
             break
         finished.append(lists.join(readers, "user_id", "left_anti"))
-        carried, first = [lists.join(readers, "user_id", "left_semi").drop("position")], after
+        lists, first = lists.join(readers, "user_id", "left_semi"), after
     lists = reduce(DataFrame.unionByName, finished, lists)
     return lists.select("user_id", "position", "movie_id", "affinity")
 
@@ -67,6 +81,48 @@ def _length(vector: str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, cell: total + cell * cell))
 
 
+def _block_count(readers: DataFrame) -> int:
+    return max(math.ceil(readers.count() / _USERS_PER_TILE), task_count(readers.sparkSession))
+
+
+def _first_lists(
+    readers: DataFrame, shelf: DataFrame, seen: DataFrame, top_n: int, longest_unread: float | None
+) -> DataFrame:
+    """Everybody's list from the first stretch, which is short enough to go to every task.
+
+    A list is ``settled`` if no unread movie can enter it. If not, its user has one more row, with
+    the ``taste`` and no ``position``.
+    """
+    head = shelf.where(F.col("stretch") == 0)
+    movies = head.select("movie_id", "slot", "appeal").toArrow().sort_by("slot")
+
+    def list_tile(users: pa.Table, watched: pa.Table) -> pa.Table:
+        viewers = pc.index_in(watched["user_id"], users["user_id"].combine_chunks())
+        slots = watched["slot"].filter(viewers.is_valid())
+        best, top = _best_in_tile(users, movies, viewers.drop_null(), slots, top_n)
+        settled = np.full(len(users), True)
+        if longest_unread is not None and len(users):
+            lengths = np.linalg.norm(_matrix(users["taste"]), axis=1)
+            settled = top[:, -1] >= lengths * longest_unread * _SAFETY
+        rows, places = np.nonzero(np.isfinite(top))
+        lists = (
+            _entries(users, movies, best, top)
+            .append_column("position", pa.array(places + 1, pa.int32()))
+            .append_column("settled", pa.array(settled[rows]))
+        )
+        reading = users.select(["user_id", "taste"]).filter(~settled)
+        return pa.concat_tables([lists, reading], promote_options="default")
+
+    block = F.pmod(F.xxhash64("user_id"), F.lit(_block_count(readers)))
+    slots = seen.join(F.broadcast(head.select("movie_id", "slot")), "movie_id")
+    tastes, watched = (
+        spread(side.select(F.col("user_id").alias("user_id"), value, block.alias("block")), "block")
+        for side, value in ((readers, "taste"), (slots, "slot"))
+    )
+    schema = f"{_ENTRY_SCHEMA}, position int, settled boolean, taste array<double>"
+    return tastes.groupBy("block").cogroup(watched.groupBy("block")).applyInArrow(list_tile, schema)
+
+
 def _score(
     readers: DataFrame, shelf: DataFrame, seen: DataFrame, stretches: range, top_n: int
 ) -> DataFrame:
@@ -76,9 +132,11 @@ def _score(
         return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
     def score_tile(users: pa.Table, movies: pa.Table) -> pa.Table:
-        return _best_in_tile(users, movies.sort_by("slot"), top_n)
+        movies, seen = movies.sort_by("slot"), users["seen"].combine_chunks()
+        best, top = _best_in_tile(users, movies, seen.value_parent_indices(), seen.flatten(), top_n)
+        return _entries(users, movies, best, top)
 
-    blocks = max(math.ceil(readers.count() / _USERS_PER_TILE), task_count(shelf.sparkSession))
+    blocks = _block_count(readers)
     movies = shelf.where(F.col("stretch").between(stretches[0], stretches[-1]))
     seen_slots = (
         skew_join(skew_join(seen, movies, "movie_id"), readers, "user_id", "left_semi")
@@ -97,22 +155,31 @@ def _score(
         spread(users, *tile)
         .groupBy(*tile)
         .cogroup(spread(copies, *tile).groupBy(*tile))
-        .applyInArrow(score_tile, "user_id long, movie_id long, slot long, affinity double")
+        .applyInArrow(score_tile, _ENTRY_SCHEMA)
     )
 
 
-def _best_in_tile(users: pa.Table, movies: pa.Table, top_n: int) -> pa.Table:
-    def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-        return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _best_in_tile(
+    users: pa.Table, movies: pa.Table, seen_rows: pa.Array, seen_slots: pa.Array, top_n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each user's best unseen movies, and their affinities; -inf if none is left."""
+    best, top = np.zeros((len(users), top_n), int), np.full((len(users), top_n), -np.inf)
+    if len(users) and len(movies):
+        affinities = _matrix(users["taste"]) @ _matrix(movies["appeal"]).T
+        rows, places = np.arange(len(users)), seen_slots.to_numpy() - movies["slot"][0].as_py()
+        affinities[seen_rows.to_numpy(), places] = -np.inf
+        for turn in range(min(top_n, len(movies))):
+            best[:, turn] = chosen = affinities.argmax(axis=1)
+            top[:, turn] = affinities[rows, chosen]
+            affinities[rows, chosen] = -np.inf
+    return best, top
+
 
-    affinities = np.empty((len(users), len(movies)))
-    if affinities.size:
-        affinities = matrix(users["taste"]) @ matrix(movies["appeal"]).T
-        seen = users["seen"].combine_chunks()
-        places = seen.flatten().to_numpy() - movies["slot"][0].as_py()
-        affinities[seen.value_parent_indices().to_numpy(), places] = -np.inf
-    best = np.argsort(-affinities, axis=1, kind="stable")[:, :top_n]
-    top = np.take_along_axis(affinities, best, axis=1)
+def _entries(users: pa.Table, movies: pa.Table, best: np.ndarray, top: np.ndarray) -> pa.Table:
     unseen = np.isfinite(top)
     chosen = movies.select(["movie_id", "slot"]).take(best[unseen])
     readers = users["user_id"].take(np.nonzero(unseen)[0])

@@ -1,6 +1,6 @@
 """Latent factors of who watched what: a truncated SVD (Cremonesi et al., 2010).
 
-It is computed by subspace iteration (Halko et al., 2011), in which every step is a join and a sum.
+It is computed by subspace iteration (Halko et al., 2011), each pass within blocks of users.
 Sums are formed in parts, so a movie that everybody watched is no burden on any one task. MLlib's
 ALS, by contrast, gathers all viewers of a movie in one block and takes only 32-bit ids.
 """
@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import sized_join
+from reeltally.models.user_blocks import store_blocks
+from reeltally.operators.skew import spread
 from reeltally.sources.scratch import materialize
 
 # A watch counts for less the more viewers its movie has, or the factors would only echo the charts.
@@ -37,10 +38,14 @@ def scaled(vector: Column, factor: Column) -> Column:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Frames of (user_id, taste) and (movie_id, appeal). Their inner product is the affinity."""
+    """Frames of (user_id, taste) and (movie_id, appeal). Their inner product is the affinity.
+
+    ``seen`` reads the (user_id, movie_id) that they were fitted to from a stored table.
+    """
 
     users: DataFrame
     movies: DataFrame
+    seen: DataFrame
 
 
 def _orthonormalize(movies: DataFrame, rank: int) -> DataFrame:
@@ -61,30 +66,26 @@ def _orthonormalize(movies: DataFrame, rank: int) -> DataFrame:
 
 
 def fit_factors(seen: DataFrame, rank: int, iterations: int = 3, seed: int = 0) -> FactorModel:
-    """Factorize distinct (user_id, movie_id) rows. They are read often, so store them first."""
-    ids = ("user_id", "movie_id")
-    sizes = seen.agg(*(F.approx_count_distinct(key).alias(key) for key in ids)).first()
-    factors, weight, count = F.col("factors"), F.col("weight"), F.col("count")
-
-    def gather(side: DataFrame, key: str, by: str) -> DataFrame:
-        """For each ``by``, the count and the weighted sum of the factors of its partners."""
-        joined = sized_join(seen, side, key, right_bytes=sizes[key] * 8 * (rank + 6))
-        return joined.groupBy(by).agg(
-            F.count("*").alias("count"), array_sum(factors, rank, weight).alias("factors")
-        )
-
-    discount = F.pow(count, -_POPULARITY_DISCOUNT)
+    """Factorize distinct (user_id, movie_id) rows, which are read once."""
+    blocks = store_blocks(seen)
+    factors, weight = F.col("factors"), F.col("weight")
+
+    def per_movie(parts: DataFrame, *sums: Column) -> DataFrame:
+        """Unite the rows that a movie has in several blocks."""
+        discount = F.pow(F.sum("count"), -_POPULARITY_DISCOUNT).alias("weight")
+        watched_in = F.collect_list("block").alias("blocks")
+        return spread(parts, "movie_id").groupBy("movie_id").agg(discount, watched_in, *sums)
+
     noise = (F.xxhash64("movie_id", F.lit(seed), F.lit(index)) / 2.0**63 for index in range(rank))
-    movies = seen.groupBy("movie_id").count().withColumn("weight", discount)
-    movies = movies.withColumn("factors", F.array(*noise))
+    movies, current = per_movie(blocks.seen.groupBy("movie_id", "block").count()), F.array(*noise)
     for _ in range(iterations):
-        users = gather(movies, "movie_id", by="user_id").withColumn("weight", 1 / F.sqrt(count))
-        movies = gather(users, "user_id", by="movie_id").withColumn("weight", discount)
+        parts = blocks.audience_sums(movies, current)
+        movies = per_movie(parts, array_sum(factors, rank).alias("factors"))
         movies = materialize(movies.withColumn("factors", scaled(factors, weight)))
-        movies = _orthonormalize(movies, rank)
+        movies, current = _orthonormalize(movies, rank), factors
 
-    users = gather(movies, "movie_id", by="user_id")
     return FactorModel(
-        materialize(users.select("user_id", scaled(factors, 1 / count).alias("taste"))),
-        materialize(movies.select("movie_id", scaled(factors, 1 / weight).alias("appeal"))),
+        materialize(blocks.tastes(movies, current)),
+        materialize(movies.select("movie_id", scaled(current, 1 / weight).alias("appeal"))),
+        blocks.seen.drop("block"),
     )

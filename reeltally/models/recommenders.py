@@ -58,5 +58,5 @@ def recommend_learned(
 
     The affinity is the inner product of all ``rank`` factors, and the lists are its exact top.
     """
-    seen = materialize(viewings(movies, ratings))
-    return best_unseen(fit_factors(seen, rank), seen, top_n)
+    model = fit_factors(viewings(movies, ratings, bounded=True), rank)
+    return best_unseen(model, model.seen, top_n)

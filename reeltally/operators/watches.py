@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import is_user, rating_or_zero, recency
-from reeltally.operators.skew import hot_keys, skew_join
+from reeltally.operators.skew import bounded_join, hot_keys, skew_join
 from reeltally.sources.scratch import materialize
 
 
@@ -31,9 +31,17 @@ def watches(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return skew_join(ratings.where(is_user()), movies.select("movie_id"), "movie_id", "left_semi")
 
 
-def viewings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Who watched what: each (user_id, movie_id) once."""
-    return watches(movies, ratings).select("user_id", "movie_id").distinct()
+def viewings(movies: DataFrame, ratings: DataFrame, bounded: bool = False) -> DataFrame:
+    """Who watched what: each (user_id, movie_id) once.
+
+    With ``bounded``, the ratings are measured at once, so that each task gets a bounded share.
+    """
+    if bounded:
+        rated = ratings.where(is_user()).select("user_id", "movie_id")
+        watched = bounded_join(rated, movies.select("movie_id"), "movie_id", "left_semi")
+    else:
+        watched = watches(movies, ratings)
+    return watched.select("user_id", "movie_id").distinct()
 
 
 def opinions(movies: DataFrame, ratings: DataFrame) -> DataFrame:

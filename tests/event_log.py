@@ -24,6 +24,10 @@ class Work:
     def rows_shuffled(self) -> int:
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)
 
+    @property
+    def bytes_shuffled(self) -> int:
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self.tasks)
+
     @property
     def most_rows_dealt_to_a_task(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
