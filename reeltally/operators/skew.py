@@ -106,6 +106,42 @@ def deal(frame: DataFrame, by: str, load: Load) -> DataFrame:
     return frame.repartition(load.tasks, by, _one_salt(frame, by, load.hot[by], load.tasks))
 
 
+def _share_out(frame: DataFrame, tasks: int | None, *by: str) -> DataFrame:
+    return frame.repartition(tasks, *by) if tasks else frame.repartition(*by)
+
+
+def deal_by_size(frame: DataFrame, rows: int, *by: str) -> DataFrame:
+    """Share out keys of which none is hot, over as many tasks as a step on ``rows`` rows needs.
+
+    Windows, aggregates and joins on ``by`` stay in these tasks.
+    """
+    tasks = max(task_count(frame.sparkSession), math.ceil(rows / ROWS_PER_TASK))
+    return _share_out(frame, tasks if rows > MIN_ROWS_TO_SPLIT else None, *by)
+
+
+def deal_stored(frame: DataFrame, *by: str) -> DataFrame:
+    """``deal_by_size`` for a stored table, whose rows are counted at once."""
+    return deal_by_size(frame, frame.count(), *by)
+
+
+def item_totals(frame: DataFrame, by: str, items: Column, total: Column, load: Load) -> DataFrame:
+    """For each id and ``item`` of its rows' ``items``, the ``total``, which is a count or a sum.
+
+    All totals of an id end up in one of the ``load``'s tasks, where later steps on ``by`` stay.
+    Hot ids are added up in parts first.
+    """
+
+    def add_up(rows: DataFrame, *keys: str) -> DataFrame:
+        listed = _share_out(rows, load.tasks, *keys).withColumn("item", F.explode(items))
+        return listed.groupBy(*keys, "item").agg(total.alias("total"))
+
+    if not load.hot[by]:
+        return add_up(frame, by)
+    salted = frame.withColumn(_SALT, _one_salt(frame, by, load.hot[by], load.tasks))
+    parts = _share_out(add_up(salted, by, _SALT), load.tasks, by)
+    return parts.groupBy(by, "item").agg(F.sum("total").alias("total"))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

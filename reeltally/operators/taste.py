@@ -1,8 +1,8 @@
 """Genre preferences of users and groups.
 
-Every window here runs over counts, so it sees one row per genre however active a user is. Groups
-that small gain nothing from the sort with which Spark trims them ahead of the window's shuffle, and
-repartitioning by hand leaves that sort out.
+Every window here runs over counts, so it sees one row per genre however active a user is. A
+user's counts are ranked in the task that formed them, and those tasks multiply with the ratings.
+Counts that are read from a large table get such tasks from ``skew.deal_stored``.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.catalog import split_genres
 from reeltally.functions.ratings import is_user
 from reeltally.operators.ordering import top_per_group
-from reeltally.operators.skew import deal, measure_load, salted_join, skew_join
+from reeltally.operators.skew import item_totals, measure_load, salted_join, skew_join
 from reeltally.operators.watches import members_of
 
 # The worst rank that still makes a genre a favorite, and how many genres lead a user's taste.
@@ -34,18 +34,15 @@ def user_genre_counts(
     load = measure_load(rated, "user_id", "movie_id")
     genre_lists, hot = movies.select("movie_id", "genres"), [*hot_movies, *load.hot["movie_id"]]
     watched = salted_join(rated, genre_lists, ["movie_id"], hot, tasks=load.tasks)
-    return (
-        deal(watched, "user_id", load)
-        .withColumn("genre", F.explode(split_genres()))
-        .groupBy("user_id", "genre")
-        .agg((F.sum(times) if times else F.count("*")).alias("watch_count"))
-    )
+    total = F.sum(times) if times else F.count("*")
+    counts = item_totals(watched, "user_id", split_genres(), total, load)
+    return counts.withColumnsRenamed({"item": "genre", "total": "watch_count"})
 
 
 def rank_genres(counts: DataFrame, by: str = "user_id") -> DataFrame:
     """Add ``genre_rank``, most watched first. Ties share a rank and leave gaps: 1, 1, 3."""
     most_watched = Window.partitionBy(by).orderBy(F.desc("watch_count"))
-    return counts.repartition(by).withColumn("genre_rank", F.rank().over(most_watched))
+    return counts.withColumn("genre_rank", F.rank().over(most_watched))
 
 
 def favorite_genres(
@@ -58,7 +55,7 @@ def favorite_genres(
 def top_genres(counts: DataFrame, n: int = LEADING_GENRES) -> DataFrame:
     """Each user's first ``n`` genres and never more. Ties go to the first name by code point."""
     most_watched = [F.desc("watch_count"), "genre"]
-    leading = top_per_group(counts.repartition("user_id"), most_watched, ["user_id"], n)
+    leading = top_per_group(counts, most_watched, ["user_id"], n)
     return leading.select("user_id", "position", "genre", "watch_count")
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from reeltally.functions.catalog import STANDARD_GENRES
 from reeltally.operators import skew
 from reeltally.operators.taste import user_genre_counts
 from reeltally.plans.registry import QUERIES
@@ -17,6 +18,7 @@ from tests.test_queries_match_sql import sql_for
 
 HOT_ROWS = 40_000
 ROWS_PER_TASK = 4_000
+BROAD_USERS = 4_000
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +34,26 @@ def hot_data(odd_data, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def broad_data(empty_data, tmp_path_factory):
+    """Many users who watch every genre, one of them very active, and a delivery for them all."""
+    folder = shutil.copytree(empty_data, tmp_path_factory.mktemp("broad") / "data")
+    users = range(1, BROAD_USERS + 1)
+    # The titles are made up for the test.
+    catalog = [(1, "Everything (2001)", "|".join(STANDARD_GENRES))]
+    catalog += [(2 + n, f"Only {genre} (2002)", genre) for n, genre in enumerate(STANDARD_GENRES)]
+    rated = [(user, movie, 3.5, 1000) for user in users for movie in (1, 2 + user % 7)]
+    rated += [(7, 1 + row % len(catalog), 2.0, 1000 + row) for row in range(1500)]
+    tables = {
+        "movies": arrow_table(catalog, schemas.MOVIES),
+        "ratings": arrow_table(rated, schemas.RATINGS),
+        "rating_updates": arrow_table([(user, 12, 4.0, 9000) for user in users], schemas.RATINGS),
+    }
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return folder
+
+
 @pytest.fixture
 def small_tasks(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -79,3 +101,21 @@ def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, sm
     assert result.num_rows > 0
     if sql := sql_for(name):
         assert_same_table(result, run_sql(sql, hot_data).to_arrow_table())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "segment_users",
+    ],
+)
+def test_genre_counts_stay_spread_in_a_narrow_session(
+    spark, configure, broad_data, small_tasks, name
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    with recorded(spark) as work:
+        result = QUERIES[name](spark, str(broad_data)).toArrow()
+    assert work.most_rows_dealt_to_a_task < BROAD_USERS * len(STANDARD_GENRES) / 4
+    assert result.num_rows > 0
+    if sql := sql_for(name):
+        assert_same_table(result, run_sql(sql, broad_data).to_arrow_table())
