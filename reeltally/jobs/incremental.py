@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from reeltally.concurrency import side_by_side
+from reeltally.functions.catalog import STANDARD_GENRES
 from reeltally.functions.ratings import recency
 from reeltally.operators.catalog import rating_totals, stats_from_totals
 from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, check_lines
+from reeltally.operators.skew import deal_by_size, deal_stored
 from reeltally.operators.taste import FAVORITE_RANKS, rank_genres, user_genre_counts
 from reeltally.operators.watches import latest_ratings
 from reeltally.sources import schemas
@@ -69,9 +71,13 @@ class FavoritesStore:
 
     def apply(self, ratings: DataFrame, delivery: str) -> None:
         """Count further ratings. Only the users who gave them are ranked and written again."""
-        stored = self.table.read(matching=ratings.select("user_id")).drop("genre_rank")
+        # One rating brings in all counts of its user. This estimate only sizes the tasks.
+        rows = ratings.count() * len(STANDARD_GENRES)
+        users = deal_by_size(ratings.select("user_id").distinct(), rows, "user_id")
+        stored = self.table.read(matching=users).drop("genre_rank")
+        added = user_genre_counts(self._movies, ratings)
         counts = (
-            stored.unionByName(user_genre_counts(self._movies, ratings))
+            deal_by_size(stored.unionByName(added), rows, "user_id")
             .groupBy("user_id", "genre")
             .agg(F.sum("watch_count").alias("watch_count"))
         )
@@ -164,10 +170,13 @@ def label_changes(before: DataFrame, table: KeyedTable, delivery: str) -> DataFr
 
 
 def favorite_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The genres that ``entered``, ``left`` or ``moved`` within a user's favorites."""
+    """The genres that ``entered``, ``left`` or ``moved`` within a user's favorites.
+
+    ``after`` is counted at once, to size the tasks of the comparison.
+    """
     key, old, new = ["user_id", "genre"], F.col("old_rank"), F.col("new_rank")
     old_ranks = before.select(*key, F.col("genre_rank").alias("old_rank"))
-    new_ranks = after.select(*key, F.col("genre_rank").alias("new_rank"))
+    new_ranks = deal_stored(after.select(*key, F.col("genre_rank").alias("new_rank")), *key)
     change = F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("moved")
     return (
         old_ranks.join(new_ranks, key, "full")

@@ -63,10 +63,14 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows, unchanged, whose ``user_id`` is a real user and occurs in ``users``."""
+def rows_of_users(rows: DataFrame, users: DataFrame, bounded: bool = False) -> DataFrame:
+    """The rows, unchanged, whose ``user_id`` is a real user and occurs in ``users``.
+
+    With ``bounded``, the rows are measured at once, so that each task gets a bounded share.
+    """
     listed = users.select("user_id").where(is_user()).distinct()
-    return skew_join(rows.where(is_user()), listed, "user_id", "left_semi").select(*rows.columns)
+    join = bounded_join if bounded else skew_join
+    return join(rows.where(is_user()), listed, "user_id", "left_semi").select(*rows.columns)
 
 
 def members_of(groups: DataFrame) -> DataFrame:

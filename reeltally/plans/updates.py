@@ -49,7 +49,7 @@ def refresh_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = incremental.FavoritesStore(spark, work_folder(spark, "favorites"), data.movies)
     store.rebuild(data.ratings)
-    before = rows_of_users(store.favorites(), data.rating_updates)
+    before = rows_of_users(store.favorites(), data.rating_updates, bounded=True)
     store.apply(data.rating_updates, _DELIVERY)
     return incremental.favorite_changes(before, store.favorites_after(_DELIVERY))
 
