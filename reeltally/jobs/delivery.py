@@ -13,6 +13,7 @@ from reeltally.jobs.segmentation import SegmentStore
 from reeltally.models.vectors import taste_vectors
 from reeltally.operators.catalog import movie_details
 from reeltally.operators.csv_lines import ACCEPTED, SKIPPED, check_lines
+from reeltally.operators.skew import deal_stored
 from reeltally.sources import schemas
 from reeltally.sources.scratch import materialize, scratch_scope
 from reeltally.sources.versions import VersionedFolder
@@ -57,7 +58,7 @@ def publish_delivery(
         version = Published(spark, path)
         merges = [partial(merge, version, name) for name in _LAYOUTS]
         movies, ratings, *_ = side_by_side(spark, merges)
-        favorites = version.derive(movies, ratings)["favorite_genres"]
+        favorites = deal_stored(version.derive(movies, ratings)["favorite_genres"], "user_id")
         SegmentStore(spark, version.segments_folder).fit(taste_vectors(favorites))
     return version
 
@@ -72,7 +73,7 @@ def describe_version(version: Published) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("genre_rank", "genre")))["genre"]
     users = (
-        version["favorite_genres"]
+        deal_stored(version["favorite_genres"], "user_id")
         .groupBy("user_id")
         .agg(F.array_join(in_order, GENRE_SEPARATOR).alias("favorites"))
         .join(SegmentStore(version.spark, version.segments_folder).segments(), "user_id")

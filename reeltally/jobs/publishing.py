@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.concurrency import side_by_side
 from reeltally.functions.ratings import is_user
 from reeltally.operators.catalog import movie_reviews, movie_stats
+from reeltally.operators.skew import deal_stored
 from reeltally.operators.taste import favorite_genres, user_genre_counts
 from reeltally.sources.csv_files import split_malformed
 from reeltally.sources.dataset import CsvDataset
@@ -60,7 +61,7 @@ class Published:
                 "user_genre_counts": user_genre_counts(movies, ratings),
             }
         )
-        favorites = favorite_genres(derived["user_genre_counts"])
+        favorites = favorite_genres(deal_stored(derived["user_genre_counts"], "user_id"))
         return derived | self.write({"favorite_genres": favorites})
 
 

@@ -108,6 +108,7 @@ def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, sm
     [
         "refresh_favorites",
         "segment_users",
+        "publish_delivery",
     ],
 )
 def test_genre_counts_stay_spread_in_a_narrow_session(
