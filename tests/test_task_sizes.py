@@ -107,6 +107,7 @@ def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, sm
     "name",
     [
         "choose_segment_count",
+        "favorite_genres",
         "refresh_favorites",
         "segment_users",
         "publish_delivery",
