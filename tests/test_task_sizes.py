@@ -110,6 +110,7 @@ def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, sm
         "favorite_genres",
         "genre_rank_matrix",
         "refresh_favorites",
+        "segment_profiles",
         "segment_users",
         "publish_delivery",
     ],
