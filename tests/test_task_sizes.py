@@ -115,6 +115,7 @@ def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, sm
         "segment_users_reproducible",
         "segment_users_standardized",
         "standardize_vectors",
+        "taste_vectors",
         "publish_delivery",
     ],
 )
