@@ -116,6 +116,7 @@ def test_no_task_holds_the_ratings_of_a_hot_movie(spark, configure, hot_data, sm
         "segment_users_standardized",
         "standardize_vectors",
         "taste_vectors",
+        "top_genres",
         "publish_delivery",
     ],
 )
