@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reeltally.models.factors import FactorModel
 from reeltally.operators.ordering import number_rows, top_per_group
-from reeltally.operators.skew import sized_join, skew_join, spread, task_count
+from reeltally.operators.skew import BYTES_PER_ID, sized_join, skew_join, spread, task_count
 from reeltally.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +28,6 @@ _USERS_PER_TILE = 4096
 _GROWTH = 4
 # Keeps rounding from making a bound look smaller than it is.
 _SAFETY = 1 + 1e-9
-_BYTES_PER_ID = 48
 _ENTRY_SCHEMA = "user_id long, movie_id long, slot long, affinity double"
 
 
@@ -37,25 +36,32 @@ def best_unseen(model: FactorModel, seen: DataFrame, top_n: int, stretch: int =
 
     Ties go to the longer appeal, then to the smaller id. ``stretch`` affects only the speed.
     """
-    by_length = [F.desc("length"), "movie_id"]
-    shelf = materialize(
-        number_rows(model.movies.withColumn("length", _length("appeal")), by_length, name="slot")
-    ).withColumn("stretch", F.floor((F.col("slot") - 1) / stretch))
+    lengths = model.movies.select("movie_id", _length("appeal").alias("length"))
+    shelf = materialize(number_rows(lengths, [F.desc("length"), "movie_id"], name="slot"))
+    shelf = shelf.withColumn("stretch", F.floor((F.col("slot") - 1) / stretch))
 
     def longest_appeal(number: int) -> float | None:
         return shelf.where(F.col("stretch") == number).agg(F.max("length")).first()[0]
 
-    opening = materialize(_first_lists(model.users, shelf, seen, top_n, longest_appeal(1)))
+    def appeals(stretches: range) -> DataFrame:
+        """The movies of some stretches. Appeals that nobody reads are never moved."""
+        slots = shelf.where(F.col("stretch").between(stretches[0], stretches[-1])).drop("length")
+        size = len(stretches) * stretch * BYTES_PER_ID
+        return materialize(sized_join(model.movies, slots, "movie_id", right_bytes=size))
+
+    head = appeals(range(1))
+    opening = materialize(_first_lists(model.users, head, seen, top_n, longest_appeal(1)))
     readers = opening.where(F.isnull("position")).select("user_id", "taste")
     entries = opening.where(F.isnotnull("position")).drop("taste")
     finished, first = [entries.where("settled").drop("settled")], 1
     lists = entries.where(~F.col("settled")).drop("settled")
     if reading := readers.count():
         ids = readers.select("user_id")
-        seen = materialize(sized_join(seen, ids, "user_id", right_bytes=reading * _BYTES_PER_ID))
+        seen = materialize(sized_join(seen, ids, "user_id", right_bytes=reading * BYTES_PER_ID))
     while reading:
         after = first * _GROWTH
-        scored = _score(readers, shelf, seen, range(first, after), top_n)
+        stretches = range(first, after)
+        scored = _score(readers, appeals(stretches), seen, stretches, top_n)
         offered = scored.unionByName(lists.drop("position"))
         best_first = [F.desc("affinity"), "slot"]
         lists = materialize(top_per_group(offered, best_first, ["user_id"], top_n))
@@ -86,14 +92,13 @@ def _block_count(readers: DataFrame) -> int:
 
 
 def _first_lists(
-    readers: DataFrame, shelf: DataFrame, seen: DataFrame, top_n: int, longest_unread: float | None
+    readers: DataFrame, head: DataFrame, seen: DataFrame, top_n: int, longest_unread: float | None
 ) -> DataFrame:
     """Everybody's list from the first stretch, which is short enough to go to every task.
 
     A list is ``settled`` if no unread movie can enter it. If not, its user has one more row, with
     the ``taste`` and no ``position``.
     """
-    head = shelf.where(F.col("stretch") == 0)
     movies = head.select("movie_id", "slot", "appeal").toArrow().sort_by("slot")
 
     def list_tile(users: pa.Table, watched: pa.Table) -> pa.Table:
@@ -124,7 +129,7 @@ def _first_lists(
 
 
 def _score(
-    readers: DataFrame, shelf: DataFrame, seen: DataFrame, stretches: range, top_n: int
+    readers: DataFrame, movies: DataFrame, seen: DataFrame, stretches: range, top_n: int
 ) -> DataFrame:
     """Each reader's best unseen movies of each stretch, from tiles of bounded size."""
 
@@ -137,7 +142,6 @@ def _score(
         return _entries(users, movies, best, top)
 
     blocks = _block_count(readers)
-    movies = shelf.where(F.col("stretch").between(stretches[0], stretches[-1]))
     seen_slots = (
         skew_join(skew_join(seen, movies, "movie_id"), readers, "user_id", "left_semi")
         .groupBy("user_id", "stretch")

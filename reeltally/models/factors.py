@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltally.models.user_blocks import store_blocks
 from reeltally.operators.skew import spread
+from reeltally.operators.watchlists import Watchlists
 from reeltally.sources.scratch import materialize
 
 # A watch counts for less the more viewers its movie has, or the factors would only echo the charts.
@@ -40,7 +41,7 @@ def scaled(vector: Column, factor: Column) -> Column:
 class FactorModel:
     """Frames of (user_id, taste) and (movie_id, appeal). Their inner product is the affinity.
 
-    ``seen`` reads the (user_id, movie_id) that they were fitted to from a stored table.
+    ``seen`` reads the (user_id, movie_id) that the tastes were fitted to from a stored table.
     """
 
     users: DataFrame
@@ -65,8 +66,13 @@ def _orthonormalize(movies: DataFrame, rank: int) -> DataFrame:
     return movies.withColumn("factors", F.transform(axes, lambda axis: dot(axis, factors, rank)))
 
 
-def fit_factors(seen: DataFrame, rank: int, iterations: int = 3, seed: int = 0) -> FactorModel:
-    """Factorize distinct (user_id, movie_id) rows, which are read once."""
+def fit_factors(
+    seen: DataFrame | Watchlists, rank: int, iterations: int = 3, seed: int = 0
+) -> FactorModel:
+    """Factorize distinct (user_id, movie_id) rows, which are read once, or stored watchlists.
+
+    All watchlists shape the appeals; the users whom they mark as served get a taste.
+    """
     blocks = store_blocks(seen)
     factors, weight = F.col("factors"), F.col("weight")
 
@@ -78,14 +84,17 @@ def fit_factors(seen: DataFrame, rank: int, iterations: int = 3, seed: int = 0)
 
     noise = (F.xxhash64("movie_id", F.lit(seed), F.lit(index)) / 2.0**63 for index in range(rank))
     movies, current = per_movie(blocks.seen.groupBy("movie_id", "block").count()), F.array(*noise)
-    for _ in range(iterations):
+    for passes_left in reversed(range(iterations)):
         parts = blocks.audience_sums(movies, current)
+        if not passes_left:
+            # Only the tastes follow, so a block needs just the movies of its served users.
+            parts = parts.withColumn("block", F.when(F.col("is_served"), F.col("block")))
         movies = per_movie(parts, array_sum(factors, rank).alias("factors"))
         movies = materialize(movies.withColumn("factors", scaled(factors, weight)))
         movies, current = _orthonormalize(movies, rank), factors
 
     return FactorModel(
-        materialize(blocks.tastes(movies, current)),
+        materialize(blocks.served.tastes(movies, current)),
         materialize(movies.select("movie_id", scaled(current, 1 / weight).alias("appeal"))),
-        blocks.seen.drop("block"),
+        blocks.served.seen.drop("block"),
     )

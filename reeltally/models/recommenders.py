@@ -1,4 +1,8 @@
-"""Rivals of the genre recommender."""
+"""Rivals of the genre recommender.
+
+Each may be given the stored ``watchlists`` of its ratings. It then learns from all of them, as it
+would from the ratings, and makes lists for the users whom they mark as served.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +13,26 @@ from reeltally.models.segments import fit_segments
 from reeltally.models.vectors import user_vectors
 from reeltally.operators.recommend import LIST_LENGTH
 from reeltally.operators.shelves import build_shelves, first_unwatched
-from reeltally.operators.skew import salted_join
-from reeltally.operators.watches import store_histories, viewings, watches
+from reeltally.operators.watches import Histories
+from reeltally.operators.watchlists import Watchlists, store_watchlists
 from reeltally.sources.scratch import materialize, stores_result
 
 
+def _most_viewed(
+    readers: DataFrame, viewings: DataFrame, histories: Histories, top_n: int
+) -> DataFrame:
+    """Each reader's unwatched movies with the most ``viewers`` in the viewings of their shelf."""
+    audiences = viewings.groupBy("shelf", "movie_id").agg(F.count("*").alias("viewers"))
+    shelves = build_shelves(audiences, [F.desc("viewers"), "movie_id"])
+    return first_unwatched(readers, shelves, histories, top_n)
+
+
 def recommend_by_segment(
     movies: DataFrame,
     ratings: DataFrame,
     segments: DataFrame | None = None,
     top_n: int = LIST_LENGTH,
+    watchlists: Watchlists | None = None,
 ) -> DataFrame:
     """For each (user_id, segment), the unwatched movies that most users of the segment saw.
 
@@ -27,36 +41,46 @@ def recommend_by_segment(
     if segments is None:
         vectors = user_vectors(movies, ratings)
         segments = fit_segments(vectors).assign(vectors)
-    readers = materialize(segments.select("user_id", F.col("segment").alias("shelf")))
-    histories = store_histories(watches(movies, ratings))
-    audiences = (
-        salted_join(histories.rows, readers, ["user_id"], histories.hot_users)
-        .groupBy("shelf", "movie_id")
-        .agg(F.count("*").alias("segment_viewers"))
-    )
-    shelves = build_shelves(audiences, [F.desc("segment_viewers"), "movie_id"])
-    return first_unwatched(readers, shelves, histories, top_n).select(
-        "user_id", "position", F.col("shelf").alias("segment"), "movie_id", "segment_viewers"
+    members = readers = materialize(segments.select("user_id", F.col("segment").alias("shelf")))
+    if watchlists:
+        readers = materialize(members.join(watchlists.served.lengths, "user_id", "left_semi"))
+    else:
+        watchlists = store_watchlists(movies, ratings)
+    return (
+        _most_viewed(readers, watchlists.viewings(members), watchlists.served, top_n)
+        .withColumnsRenamed({"shelf": "segment", "viewers": "segment_viewers"})
+        .select("user_id", "position", "segment", "movie_id", "segment_viewers")
     )
 
 
-def recommend_popular(movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH) -> DataFrame:
+def recommend_popular(
+    movies: DataFrame,
+    ratings: DataFrame,
+    top_n: int = LIST_LENGTH,
+    watchlists: Watchlists | None = None,
+) -> DataFrame:
     """For every user with a watch, the unwatched movies with the most ``viewers``.
 
     It serves those whose history is too short for the others, and is the baseline they must beat.
     """
-    everybody = watches(movies, ratings).select("user_id", F.lit(0).alias("segment")).distinct()
-    lists = recommend_by_segment(movies, ratings, everybody, top_n)
-    return lists.drop("segment").withColumnRenamed("segment_viewers", "viewers")
+    watchlists = watchlists or store_watchlists(movies, ratings)
+    readers = watchlists.served.lengths.withColumn("shelf", F.lit(0))
+    viewings = watchlists.viewings().withColumn("shelf", F.lit(0))
+    lists = _most_viewed(readers, viewings, watchlists.served, top_n)
+    return lists.select("user_id", "position", "movie_id", "viewers")
 
 
 @stores_result
 def recommend_learned(
-    movies: DataFrame, ratings: DataFrame, top_n: int = LIST_LENGTH, rank: int = 16
+    movies: DataFrame,
+    ratings: DataFrame,
+    top_n: int = LIST_LENGTH,
+    rank: int = 16,
+    watchlists: Watchlists | None = None,
 ) -> DataFrame:
     """For every user with a watch, the unwatched movies of the highest learned ``affinity``.
 
     The affinity is the inner product of all ``rank`` factors, and the lists are its exact top.
     """
-    model = fit_factors(viewings(movies, ratings, bounded=True), rank)
+    model = fit_factors(watchlists or store_watchlists(movies, ratings), rank)
     return best_unseen(model, model.seen, top_n)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.skew import spread
+from reeltally.operators.watchlists import Watchlists
 from reeltally.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,7 +33,7 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class UserBlocks:
-    """``histories`` of user_id, the ``watched`` movie ids and a ``block`` under ``count``.
+    """``histories`` of user_id, is_served, the ``watched`` ids and a ``block`` under ``count``.
 
     The methods take ``movies`` with a ``weight`` and the ``blocks`` that watched them. Their
     ``factors`` are evaluated within the block, so those that follow from the id do not travel.
@@ -46,12 +47,18 @@ class UserBlocks:
         """One row of user_id, block and movie_id for each entry of a history."""
         return self.histories.select("user_id", "block", F.explode("watched").alias("movie_id"))
 
+    @property
+    def served(self) -> "UserBlocks":
+        """The same blocks with only the users who get lists."""
+        return UserBlocks(self.histories.where("is_served"), self.count)
+
     def audience_sums(self, movies: DataFrame, factors: Column) -> DataFrame:
         """Per movie and block, the ``count`` of its viewers and the sum of their ``factors``.
 
         A viewer's factors are the weighted sum over their movies, divided by the root of how many.
+        ``is_served`` tells whether any of these viewers is.
         """
-        schema = "movie_id long, block int, count long, factors array<double>"
+        schema = "movie_id long, block int, count long, is_served boolean, factors array<double>"
         return self._meet(movies, factors).mapInArrow(_audience_sums, schema)
 
     def tastes(self, movies: DataFrame, factors: Column) -> DataFrame:
@@ -62,17 +69,25 @@ class UserBlocks:
         copies = movies.withColumn("block", F.explode("blocks"))
         of_movies = F.when(F.isnotnull("movie_id"), factors).alias("factors")
         return (
-            self.histories.unionByName(copies, allowMissingColumns=True)
+            self.histories.mapInArrow(_compressed, "block int, histories binary")
+            .unionByName(copies, allowMissingColumns=True)
             .repartitionById(self.count, "block")
-            .select("block", "user_id", "watched", "movie_id", "weight", of_movies)
+            .select("block", "histories", "movie_id", "weight", of_movies)
         )
 
 
-def store_blocks(seen: DataFrame) -> UserBlocks:
-    """Store distinct (user_id, movie_id) rows by user. More rows make more blocks."""
-    pairs = seen.select(*(F.col(key).cast("long") for key in ("user_id", "movie_id"))).dropna()
+def _store_by_user(seen: DataFrame) -> DataFrame:
+    pairs = seen.select("user_id", "movie_id").dropna()
     watched = F.sort_array(F.collect_list("movie_id")).alias("watched")
     histories = materialize(spread(pairs, "user_id").groupBy("user_id").agg(watched))
+    return histories.withColumn("is_served", F.lit(True))
+
+
+def store_blocks(seen: DataFrame | Watchlists) -> UserBlocks:
+    """Block watchlists or distinct (user_id, movie_id) rows by user. More make more blocks."""
+    histories = seen.whole() if isinstance(seen, Watchlists) else _store_by_user(seen)
+    ids = F.col("user_id").cast("long"), F.col("watched").cast("array<long>")
+    histories = histories.select(*ids, "is_served")
     watches = histories.agg(F.sum(F.size("watched"))).first()[0] or 0
     count = max(math.ceil(watches / WATCHES_PER_BLOCK), _MIN_BLOCKS)
     block = F.pmod(F.hash("user_id"), F.lit(count))
@@ -83,6 +98,7 @@ class _Viewers(NamedTuple):
     """Some users, the ``lengths`` of their histories and, end to end, their movies' ``places``."""
 
     ids: np.ndarray
+    is_served: np.ndarray
     lengths: np.ndarray
     places: np.ndarray
 
@@ -90,22 +106,36 @@ class _Viewers(NamedTuple):
         return np.add.reduceat(per_movie[self.places], self.lengths.cumsum() - self.lengths)
 
 
+def _compressed(batches: Batches) -> Batches:
+    """A batch's histories as one value per block. They travel in every pass, at half the size."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        for block in np.unique(blocks):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch.filter(blocks == block))
+            yield pa.record_batch({"block": [block], "histories": [sink.getvalue().to_pybytes()]})
+
+
 def _read_block(batches: Batches) -> tuple[int, np.ndarray, np.ndarray, list[_Viewers]]:
     """A block's number, its movies' ids and weighted factors, and its users."""
     block, ids, cells, histories = 0, bytearray(), bytearray(), []
     for batch in filter(len, batches):
         block = batch["block"][0].as_py()
-        if users := batch.filter(batch["user_id"].is_valid()):
-            parts = users["user_id"], users["watched"].value_lengths(), users["watched"].flatten()
-            histories.append([part.to_numpy() for part in parts])
+        for value in batch["histories"].drop_null():
+            users = pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+            watched = users["watched"]
+            parts = users["user_id"], users["is_served"], watched.value_lengths(), watched.flatten()
+            histories.append([part.to_numpy(zero_copy_only=False) for part in parts])
         if movies := batch.filter(batch["movie_id"].is_valid()):
             factors = movies["factors"].flatten().to_numpy().reshape(len(movies), -1)
             ids += movies["movie_id"].to_numpy().tobytes()
             cells += (factors * movies["weight"].to_numpy()[:, None]).tobytes()
     catalog, viewers = pd.Index(np.frombuffer(ids, np.int64)), []
     while histories:
-        user_ids, lengths, watched = histories.pop()
-        viewers.append(_Viewers(user_ids, lengths, catalog.get_indexer(watched).astype(np.int32)))
+        *of_users, watched = histories.pop()
+        viewers.append(_Viewers(*of_users, catalog.get_indexer(watched).astype(np.int32)))
     return block, catalog.to_numpy(), np.frombuffer(cells).reshape(len(catalog) or 1, -1), viewers
 
 
@@ -116,9 +146,10 @@ def _arrays(rows: np.ndarray) -> pa.ListArray:
 
 def _audience_sums(batches: Batches) -> Batches:
     block, ids, factors, viewers = _read_block(batches)
-    counts = np.zeros(len(ids), np.int64)
+    counts, is_served = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool)
     for some in viewers:
         np.add.at(counts, some.places, 1)
+        is_served[some.places[some.is_served.repeat(some.lengths)]] = True
     # The sums take the place of the factors one column at a time, which halves the memory.
     for column in factors.T:
         given, total = column.copy(), np.zeros(len(ids))
@@ -127,7 +158,7 @@ def _audience_sums(batches: Batches) -> Batches:
             np.add.at(total, some.places, of_users.repeat(some.lengths))
         column[:] = total
     blocks = np.full(len(ids), block, np.int32)
-    sums = {"movie_id": ids, "block": blocks, "count": counts}
+    sums = {"movie_id": ids, "block": blocks, "count": counts, "is_served": is_served}
     for start in range(0, len(ids), _ROWS_PER_BATCH):
         rows = slice(start, start + _ROWS_PER_BATCH)
         columns = {name: values[rows] for name, values in sums.items()}

@@ -12,7 +12,8 @@ from reeltally.functions.times import is_from
 from reeltally.operators.recommend import cohorts, recommend_all, shelf_entries
 from reeltally.operators.skew import skew_join
 from reeltally.operators.taste import user_genre_counts
-from reeltally.operators.watches import rows_of_users, viewings, watches
+from reeltally.operators.watches import watches
+from reeltally.operators.watchlists import Watchlists, store_watchlists
 from reeltally.sources.scratch import materialize
 
 # Turns ratings into lists: rows of user_id, position and movie_id.
@@ -91,28 +92,23 @@ def recommendation_exposure(stats: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def _held_out(movies: DataFrame, ratings: DataFrame, cutoff: int) -> DataFrame:
-    """The (user_id, movie_id) first watched from ``cutoff`` on, by users with an earlier watch."""
-    later = viewings(movies, ratings.where(is_from(cutoff)))
-    earlier = viewings(movies, rows_of_users(ratings.where(~is_from(cutoff)), later))
-    new = later.join(earlier, ["user_id", "movie_id"], "left_anti")
-    return materialize(rows_of_users(new, earlier))
-
-
-def _score_lists(lists: DataFrame, held_out: DataFrame) -> DataFrame:
-    """For each user with held-out movies, their number and how the user's list fared on them."""
-    tested = held_out.groupBy("user_id").agg(F.count("*").alias("held_out"))
-    outcomes = (
-        rows_of_users(lists, held_out)
-        .join(held_out.withColumn("is_hit", F.lit(True)), ["user_id", "movie_id"], "left")
+def _score_lists(lists: DataFrame, watchlists: Watchlists) -> DataFrame:
+    """For each user with held-out movies, their number, the movies ``shown`` and how they fared."""
+    entries = F.collect_list(F.struct("position", "movie_id")).alias("entries")
+    found = F.filter("entries", lambda entry: F.array_contains("later", entry["movie_id"]))
+    return (
+        watchlists.parts.where("is_served")
+        .join(lists.groupBy("user_id").agg(entries), "user_id", "left")
         .groupBy("user_id")
         .agg(
-            F.count("*").cast("int").alias("recommended"),
-            F.count("is_hit").cast("int").alias("hits"),
-            F.min(F.when(F.col("is_hit"), F.col("position"))).alias("first_hit"),
+            F.sum(F.size("later")).alias("held_out"),
+            F.max(F.array_size("entries")).alias("recommended"),
+            F.sum(F.array_size(found)).cast("int").alias("hits"),
+            F.min(F.array_min(found["position"])).alias("first_hit"),
+            F.first("entries.movie_id").alias("shown"),
         )
+        .fillna(0, ["held_out", "recommended", "hits"])
     )
-    return tested.join(outcomes, "user_id", "left").fillna(0, ["recommended", "hits"])
 
 
 def recommendation_backtest(movies: DataFrame, ratings: DataFrame, cutoff: int) -> DataFrame:
@@ -121,24 +117,31 @@ def recommendation_backtest(movies: DataFrame, ratings: DataFrame, cutoff: int)
     A movie is held out if the user first watched it from the cutoff on. Only users who have such a
     movie and an earlier watch are tested, so lists are made for them alone.
     """
-    held_out = _held_out(movies, ratings, cutoff)
-    return _score_lists(recommend_all(movies, ratings.where(~is_from(cutoff)), held_out), held_out)
+    watchlists = store_watchlists(movies, ratings, cutoff)
+    lists = recommend_all(movies, ratings.where(~is_from(cutoff)), watchlists=watchlists)
+    return _score_lists(lists, watchlists).drop("shown")
 
 
 def compare_recommenders(
-    movies: DataFrame, ratings: DataFrame, recommenders: Mapping[str, Recommender], cutoff: int
+    movies: DataFrame,
+    ratings: DataFrame,
+    recommenders: Mapping[str, Recommender],
+    cutoff: int,
+    watchlists: Watchlists | None = None,
 ) -> DataFrame:
     """One row of backtest totals for each named recommender, all on the same users.
 
     Of the tested ``users``, ``served`` got a list and ``satisfied`` went on to watch something from
-    it. ``movies_shown`` counts the distinct movies in their lists.
+    it. ``movies_shown`` counts the distinct movies in their lists. Pass the ``watchlists`` of
+    these ratings and this cutoff if they are already stored.
     """
-    held_out = _held_out(movies, ratings, cutoff)
+    watchlists = watchlists or store_watchlists(movies, ratings, cutoff)
 
     def totals(name: str) -> DataFrame:
         lists = recommenders[name](ratings.where(~is_from(cutoff)))
-        shown = materialize(rows_of_users(lists, held_out))
-        figures = _score_lists(shown, held_out).agg(
+        scores = materialize(_score_lists(lists, watchlists))
+        shown = scores.select(F.explode("shown").alias("movie_id"))
+        figures = scores.agg(
             F.lit(name).alias("recommender"),
             F.count("*").alias("users"),
             F.count_if(F.col("recommended") > 0).alias("served"),

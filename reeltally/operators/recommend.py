@@ -16,6 +16,7 @@ from reeltally.operators.shelves import build_shelves, first_unseen, first_unwat
 from reeltally.operators.skew import skew_join
 from reeltally.operators.taste import LEADING_GENRES, group_genre_counts, user_genre_counts
 from reeltally.operators.watches import Histories, members_of, rows_of_users, store_histories
+from reeltally.operators.watchlists import Watchlists
 from reeltally.sources.scratch import materialize
 
 LIST_LENGTH = 10
@@ -89,11 +90,18 @@ def recommend_all(
     users: DataFrame | None = None,
     top_n: int = LIST_LENGTH,
     n_genres: int = LEADING_GENRES,
+    watchlists: Watchlists | None = None,
 ) -> DataFrame:
-    """The first ``top_n`` rows of ``recommend`` for everybody, or for a frame of ``users``."""
+    """The first ``top_n`` rows of ``recommend`` for everybody, or for a frame of ``users``.
+
+    In place of ``users``, the stored ``watchlists`` of these ratings may say who is served.
+    """
+    if watchlists and users is not None:
+        raise ValueError("Give either users or watchlists, not both")
 
     def read_users() -> tuple[Histories, DataFrame]:
-        histories = store_histories(ratings if users is None else rows_of_users(ratings, users))
+        theirs = ratings if users is None else rows_of_users(ratings, users)
+        histories = watchlists.served if watchlists else store_histories(theirs)
         counts = user_genre_counts(movies, histories.rows, "times", histories.hot_movies)
         return histories, materialize(_readers(counts, n_genres))
 

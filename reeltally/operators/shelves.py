@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.bits import WORD_BITS, count_below, slot_at, slot_bit
 from reeltally.operators.ordering import Order, number_rows, top_per_group
-from reeltally.operators.skew import salted_join, skew_join
+from reeltally.operators.skew import can_broadcast, salted_join, skew_join
 from reeltally.operators.watches import Histories
 from reeltally.sources.scratch import materialize
 
+# What a slot takes in a broadcast table, with its shelf's name and a few figures.
+_BYTES_PER_SLOT = 160
+
 
 def build_shelves(entries: DataFrame, order: Order) -> DataFrame:
     """Add ``slot`` to rows of shelf, movie_id and anything else, numbering each shelf in order."""
@@ -68,14 +71,38 @@ def first_unseen(
     return skew_join(picks, shelves, ["shelf", "slot"]).select(reader, "position", *shelves.columns)
 
 
+def _within_reach(shelves: DataFrame, longest: int, top_n: int) -> tuple[DataFrame, int, int]:
+    """The slots that any list can reach, their number and the most that a movie has on a shelf."""
+    repeats = 1
+    while True:
+        near = shelves.where(F.col("slot") <= longest * repeats + top_n)
+        per_movie = near.groupBy("shelf", "movie_id").count()
+        slots, most = per_movie.agg(F.sum("count"), F.max("count")).first()
+        if not slots or most <= repeats:
+            return near, slots or 0, repeats
+        repeats = most
+
+
 def first_unwatched(
     readers: DataFrame, shelves: DataFrame, histories: Histories, top_n: int
 ) -> DataFrame:
-    """``first_unseen`` for rows of (user_id, shelf), skipping the movies that the user rated."""
-    readers, (rated, hot_users, hot_movies) = readers.select("user_id", "shelf"), histories
+    """``first_unseen`` for rows of (user_id, shelf), skipping the movies that the user rated.
+
+    A list ends at most ``top_n`` slots beyond the number that its reader's history can take. Where
+    the lengths of the histories are known, the slots after that stay out of the shuffles.
+    """
+    readers, (rated, hot_users, hot_movies, lengths) = readers.select("user_id", "shelf"), histories
+    raters, is_in_reach = readers, F.lit(True)
+    if lengths is not None:
+        longest = lengths.agg(F.max("length")).first()[0] or 0
+        shelves, slot_count, repeats = _within_reach(shelves, longest, top_n)
+        raters = readers.join(lengths, "user_id")
+        is_in_reach = F.col("slot") <= F.col("length") * repeats + top_n
+        if can_broadcast(slot_count * _BYTES_PER_SLOT):
+            shelves, hot_movies = F.broadcast(shelves), []
     slots = shelves.select("shelf", "movie_id", "slot")
     shelved = salted_join(rated, slots.select("movie_id"), ["movie_id"], hot_movies, "left_semi")
-    of_readers = salted_join(shelved.drop("times"), readers, ["user_id"], hot_users)
+    of_readers = salted_join(shelved.drop("times"), raters, ["user_id"], hot_users)
     seen = salted_join(of_readers, slots, ["movie_id", "shelf"], hot_movies)
-    marks = seen.select("user_id", "shelf", *slot_bit())
+    marks = seen.where(is_in_reach).select("user_id", "shelf", *slot_bit())
     return first_unseen(readers, shelves, marks, "user_id", top_n)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# What one id takes in a broadcast table.
+BYTES_PER_ID = 48
 # So few rows of ids are no burden on a task, even if they all have one key.
 MIN_ROWS_TO_SPLIT = 2_000_000
 # The share of a measured table that one task sorts or aggregates, however large the table is.
@@ -110,6 +112,17 @@ def _share_out(frame: DataFrame, tasks: int | None, *by: str) -> DataFrame:
     return frame.repartition(tasks, *by) if tasks else frame.repartition(*by)
 
 
+def deal_in_parts(frame: DataFrame, by: str, item: str, load: Load) -> tuple[DataFrame, list[str]]:
+    """Share out the rows by id, cutting a hot id into parts that have no ``item`` in common.
+
+    Also returns the columns that identify a part. Aggregates on them stay in the ``load``'s tasks.
+    """
+    if not load.hot[by]:
+        return _share_out(frame, load.tasks, by), [by]
+    salted = frame.withColumn(_SALT, _one_salt(frame.select(item), by, load.hot[by], load.tasks))
+    return _share_out(salted, load.tasks, by, _SALT), [by, _SALT]
+
+
 def deal_by_size(frame: DataFrame, rows: int, *by: str) -> DataFrame:
     """Share out keys of which none is hot, over as many tasks as a step on ``rows`` rows needs.
 

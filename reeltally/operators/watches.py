@@ -12,11 +12,15 @@ from reeltally.sources.scratch import materialize
 
 
 class Histories(NamedTuple):
-    """Stored ``rows`` of user_id, movie_id and times, and the ids that hold many of them."""
+    """Stored ``rows`` of user_id, movie_id and times, and the ids that hold many of them.
+
+    ``lengths``, where known, holds each user_id with the ``length`` of their history.
+    """
 
     rows: DataFrame
     hot_users: list[int]
     hot_movies: list[int]
+    lengths: DataFrame | None = None
 
 
 def store_histories(ratings: DataFrame) -> Histories:

@@ -8,6 +8,7 @@ from reeltally.functions.times import is_from
 from reeltally.models import offsets, recommenders
 from reeltally.operators import evaluation
 from reeltally.operators import recommend as by_genre
+from reeltally.operators.watchlists import store_watchlists
 from reeltally.plans.inputs import HOLDOUT_START, Inputs
 
 
@@ -79,13 +80,14 @@ def compare_recommenders(
 ) -> DataFrame:
     """How well each of the four recommenders foresaw what users watched after the cutoff."""
     data = Inputs(spark, data_dir)
+    watchlists = store_watchlists(data.movies, data.ratings, cutoff)
     rivals = {
-        "genre": partial(by_genre.recommend_all, data.movies),
-        "popular": partial(recommenders.recommend_popular, data.movies),
-        "segment": partial(recommenders.recommend_by_segment, data.movies),
-        "learned": partial(recommenders.recommend_learned, data.movies),
+        "genre": partial(by_genre.recommend_all, data.movies, watchlists=watchlists),
+        "popular": partial(recommenders.recommend_popular, data.movies, watchlists=watchlists),
+        "segment": partial(recommenders.recommend_by_segment, data.movies, watchlists=watchlists),
+        "learned": partial(recommenders.recommend_learned, data.movies, watchlists=watchlists),
     }
-    return evaluation.compare_recommenders(data.movies, data.ratings, rivals, cutoff)
+    return evaluation.compare_recommenders(data.movies, data.ratings, rivals, cutoff, watchlists)
 
 
 def taste_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
